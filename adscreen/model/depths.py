@@ -1,0 +1,66 @@
+"""The scores of shallower forests, read off one deep forest.
+
+Trees grow level by level from the same seed, so a forest of depth 2 is the top of the forest of
+depth 10. Tuning therefore fits only the deepest forest and asks it in which leaves an ad lands; each
+leaf lies under exactly one leaf of any shallower forest.
+"""
+
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from adscreen.model.forest import Forest
+from adscreen.operators.distributed import constant_array
+from adscreen.sources.storage import scratch_folder
+
+# A tree's nodes by id, with the root at 0: class weights (genuine, fraud), left child and right child.
+Tree = Mapping[int, tuple[list[float], int, int]]
+
+_SAVED_NODES = "treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int, rightChild: int>"
+
+
+def _read_trees(spark: SparkSession, model: RandomForestClassificationModel) -> list[Tree]:
+    """MLlib shows the class weights of inner nodes only in a saved model."""
+    folder = scratch_folder(spark, "trees")
+    model.save(folder)
+    nodes = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    trees = defaultdict(dict)
+    for tree, node, *content in zip(*nodes.toArrow().to_pydict().values()):
+        trees[tree][node] = content
+    return [trees[number] for number in sorted(trees)]
+
+
+def _cut(tree: Tree, depth: int, node: int = 0) -> list[float]:
+    """For each leaf under a node, from the left, the fraud share that the tree cut to ``depth`` gives it.
+
+    MLlib turns a subtree whose leaves all predict the same class into one leaf, and so does this.
+    """
+    (genuine, fraud), left, right = tree[node]
+    own_share = fraud / (fraud + genuine)
+    if left < 0:
+        return [own_share]
+    below = _cut(tree, depth - 1, left) + _cut(tree, depth - 1, right)
+    stays_split = depth > 0 and min(below) <= 0.5 < max(below)
+    return below if stays_split else [own_share] * len(below)
+
+
+def scores_by_depth(forest: Forest, vectors: DataFrame, depths: Sequence[int]) -> DataFrame:
+    """One row per input row and ``max_depth``, with the ``probability`` that a forest of that depth gives."""
+    if forest.trees is None:
+        return forest.score_vectors(vectors).drop("prediction").withColumn("max_depth", F.explode(F.lit(list(depths))))
+    # On a tiny training set a tree's bootstrap sample can be empty; such a tree has no vote.
+    trees = [tree if sum(tree[0][0]) else None for tree in _read_trees(vectors.sparkSession, forest.trees)]
+
+    def scores(depth: int) -> Column:
+        shares = constant_array([_cut(tree, depth) if tree else [0.0] for tree in trees], "array<double>")
+        votes = F.zip_with(shares, "leaves", lambda of_tree, leaf: of_tree[leaf.cast("int")])
+        probability = F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote) / sum(map(bool, trees))
+        return F.struct(probability.alias("probability"), F.lit(depth).alias("max_depth"))
+
+    model = forest.trees
+    leaves = model.transform(vectors, {model.leafCol: "leaves"}).withColumn("leaves", vector_to_array("leaves"))
+    return leaves.select(*vectors.columns, F.inline(F.array(*map(scores, depths))))
