@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from adscreen.functions.keys import company_key
 from adscreen.functions.labels import class_tallies, is_fraud
-from adscreen.functions.spam import SpamPattern, spam_flag
-from adscreen.functions.text import full_description
+from adscreen.functions.spam import SpamPattern
 from adscreen.ledger.log import total
 from adscreen.operators.distributed import lookup
+from adscreen.operators.features import with_features
 from adscreen.schema import INT
 from adscreen.sources.tables import small_table
 
@@ -28,11 +28,11 @@ Scorer = Callable[[DataFrame], DataFrame]
 
 def spam_scorer(patterns: Sequence[SpamPattern]) -> Scorer:
     """A scorer that calls an ad fake exactly when a spam pattern matches it."""
-    flag = spam_flag(F.col("_text"), patterns)
 
     def score(ads: DataFrame) -> DataFrame:
-        flagged = ads.withColumn("_text", full_description()).withColumn("prediction", flag).drop("_text")
-        return flagged.withColumn("probability", F.col("prediction").cast("double"))
+        flag = F.col("spamwords")
+        verdict = [flag.cast("double").alias("probability"), flag.alias("prediction")]
+        return with_features(ads, patterns).select(*ads.columns, *verdict)
 
     return score
 
@@ -91,37 +91,30 @@ def reconcile(confirmed: DataFrame, ledger: DataFrame, threshold: int = BLOCK_AB
     return both.select("company_id", total(), "stored_fake_ads", source.otherwise("neither").alias("blocked_by"))
 
 
-def judge(counted: DataFrame, scorer: Scorer, threshold: int = BLOCK_ABOVE) -> DataFrame:
+def with_standing(senders: DataFrame, ledger: DataFrame, exempt: DataFrame) -> DataFrame:
+    """Add to rows aggregated by company its count ``fake_ads``, and whether its fakes are ``counted``."""
+    marks = exempt.select("company_id", F.lit(False).alias("counted")).distinct()
+    known = senders.join(ledger.select("company_id", "fake_ads"), "company_id", "left").join(marks, "company_id", "left")
+    return known.withColumn("counted", F.coalesce("counted", F.col("company_id").isNotNull()))
+
+
+def judge(ads: DataFrame, scorer: Scorer, threshold: int = BLOCK_ABOVE) -> DataFrame:
     """Give one delivery's ads, which carry their company's count ``fake_ads``, a ``status``.
 
     Only ads that are not 'blocked' reach the scorer; they get a ``probability`` and are 'fake' or 'genuine'.
     """
-    kept = ["ad_id", "delivery_no", "company_id", "fake_ads"]
     blocked = is_blocked(F.col("fake_ads"), threshold)
     status = F.when(F.col("prediction") == 1, "fake").otherwise("genuine")
-    scored = scorer(counted.where(~blocked)).select(*kept, status.alias("status"), "probability", "prediction")
-    stopped = counted.where(blocked).select(*kept, F.lit("blocked").alias("status"))
-    return scored.unionByName(stopped, allowMissingColumns=True)
-
-
-def counts_after(judged: DataFrame, exempt: DataFrame) -> DataFrame:
-    """``fake_ads_after`` for the companies of a judged delivery; null for one that still has no entry."""
-    senders = judged.groupBy("company_id").agg(
-        F.max("fake_ads").alias("fake_ads"),
-        F.bool_or(F.col("status") == "blocked").alias("blocked"),
-        F.count_if(F.col("status") == "fake").alias("judged_fake"),
-    )
-    gain = F.when(F.col("blocked"), 1).otherwise(F.col("flagged_ads"))
-    after = F.when(gain > 0, total() + gain).otherwise(F.col("fake_ads"))
-    return _with_flagged_ads(senders, exempt).select("company_id", after.alias("fake_ads_after"))
+    scored = scorer(ads.where(~blocked)).withColumn("status", status).drop("prediction")
+    return scored.unionByName(ads.where(blocked).withColumn("status", F.lit("blocked")), allowMissingColumns=True)
 
 
-def _with_flagged_ads(senders: DataFrame, exempt: DataFrame) -> DataFrame:
-    """Add ``flagged_ads``: the count ``judged_fake``, or 0 where there is no company or it is exempt."""
-    marks = exempt.select("company_id", F.lit(True).alias("exempt")).distinct()
-    counts = F.col("company_id").isNotNull() & F.col("exempt").isNull()
-    marked = senders.join(marks, "company_id", "left")
-    return marked.withColumn("flagged_ads", F.when(counts, F.col("judged_fake")).otherwise(0)).drop("exempt")
+def counts_after(judged: DataFrame) -> DataFrame:
+    """``fake_ads_after`` for each company of a judged delivery; null for one that still has no entry."""
+    flagged_ads = F.count_if((F.col("status") == "fake") & F.col("counted"))
+    gain = F.when(F.bool_or(F.col("status") == "blocked"), 1).otherwise(flagged_ads)
+    after = F.when(gain > 0, F.max(total()) + gain).otherwise(F.max("fake_ads"))
+    return judged.groupBy("company_id").agg(after.alias("fake_ads_after"))
 
 
 def rescreen(scored: DataFrame, ledger: DataFrame, exempt: DataFrame, thresholds: Sequence[int]) -> DataFrame:
@@ -137,11 +130,12 @@ def rescreen(scored: DataFrame, ledger: DataFrame, exempt: DataFrame, thresholds
     activity = scored.groupBy("company_id", "delivery_no").agg(
         *class_tallies(), F.count_if(F.col("prediction") == 1).alias("judged_fake")
     )
-    started = _with_flagged_ads(activity, exempt).join(ledger.select("company_id", "fake_ads"), "company_id", "left")
     in_order = Window.partitionBy("company_id", "threshold").orderBy("delivery_no")
     unhindered_before = total() + F.sum("flagged_ads").over(in_order) - F.col("flagged_ads")
     return (
-        started.withColumn("threshold", F.explode(F.lit(list(thresholds))))
+        with_standing(activity, ledger, exempt)
+        .withColumn("flagged_ads", F.when(F.col("counted"), F.col("judged_fake")).otherwise(0))
+        .withColumn("threshold", F.explode(F.lit(list(thresholds))))
         .withColumn("blocked", F.col("company_id").isNotNull() & (unhindered_before > F.col("threshold")))
         .withColumn("gain", F.when(F.col("blocked"), 1).otherwise(F.col("flagged_ads")))
         .withColumn("fake_ads", total() + F.sum("gain").over(in_order))

@@ -49,14 +49,14 @@ class Ledger:
     def read(self, before_batch: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """``company_id``, ``fake_ads`` and the ``batch_no`` that wrote it.
 
-        ``before_batch`` gives the ledger as it stood before that batch. ``among`` limits it to the
-        companies of another table before anything is aggregated.
+        ``before_batch`` gives the ledger as it stood before that batch. ``among``, a table with one
+        row per company, limits it to those companies before anything is aggregated.
         """
         writes = self.writes()
         if before_batch is not None:
             writes = writes.where(log.precedes(before_batch))
         if among is not None:
-            writes = writes.join(among.select("company_id").distinct(), "company_id", "left_semi")
+            writes = writes.join(among, "company_id", "left_semi")
         return log.winning_writes(writes).drop("written_at")
 
     def reset(self, counts: DataFrame) -> "Ledger":

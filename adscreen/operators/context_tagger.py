@@ -1,45 +1,83 @@
 """A statistical part-of-speech tagger that lets one lemma be a noun here and a verb there.
 
 It needs no annotated corpus. Most words of the ads are in the lexicon with the right tag, so
-counting them shows which tags stand between which. A word then gets the tag t that maximizes
-P(neighbours' tags | t) * P(t | the word's dictionary tag).
+counting them shows which tags stand between which. That in turn gives each common unlisted word the
+tag that best fits all its occurrences. A single occurrence then gets the tag t that maximizes
+P(the neighbours' dictionary tags | t) * P(t | the word's own dictionary tag).
 """
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adscreen.functions.batches import NOUN, SUFFIX_TAGS, WordBatch, regroup
+from adscreen.operators.distributed import constant_array, materialize
 from adscreen.operators.phrases import ANNOTATIONS, map_words
-from adscreen.operators.words import Dictionaries
+from adscreen.operators.words import Dictionaries, guess_tag
 from adscreen.sources import storage
+from adscreen.sources.tables import read_table
 
 # The classes that words move between. A listed word of any other class, such as "the", keeps its tag.
 OPEN_TAGS = (NOUN, "VB", "JJ")
 # The prior probability that a word has its listed tag, and that it has the tag guessed from its ending.
 TRUST_IN_LISTED = 0.95
 TRUST_IN_GUESSED = 0.3
+
+MIN_OCCURRENCES = 5
 MAX_TAGS = 100
 
 
-def _codes(batch: WordBatch, tags: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The dictionary tags before, after and of each word. Beyond a text's ends the code is ``len(tags)``."""
+def _dictionary_tags(batch: WordBatch, tags: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tags before, after and of each word as places in ``tags``; beyond a text's ends, ``len(tags)``."""
     own = batch.tag_codes(tags)
     before = np.where(np.diff(batch.rows, prepend=-1) == 0, np.roll(own, 1), len(tags))
     after = np.where(np.diff(batch.rows, append=-1) == 0, np.roll(own, -1), len(tags))
     return before, after, own
 
 
+def _likelihoods(counts: np.ndarray) -> np.ndarray:
+    """P(before, after | tag). A pair of neighbours that was never seen is judged by each on its own."""
+    joint = (counts + 0.01) / (counts + 0.01).sum(axis=(0, 1))
+    return (joint + joint.sum(axis=0, keepdims=True) * joint.sum(axis=1, keepdims=True)) / 2
+
+
+def _learn_words(unlisted: DataFrame, tags: tuple[str, ...], counts: np.ndarray) -> DataFrame:
+    """The open ``tag`` under which the contexts of each common ``lemma`` are likeliest.
+
+    A word whose contexts are likelier under a mix of the tags is ambiguous, and stays unlisted so
+    that each occurrence is decided on its own.
+    """
+    places = [tags.index(tag) for tag in OPEN_TAGS]
+    by_tag = _likelihoods(counts).reshape(-1, len(tags))[:, places]
+    mixed = np.average(by_tag, axis=1, weights=counts.sum(axis=(0, 1))[places] + 1)
+    context = F.floor(F.col("cell") / len(tags))
+
+    def evidence(tag: str | None, likelihoods: np.ndarray) -> Column:
+        per_occurrence = constant_array(np.log(likelihoods).tolist(), "double")[context]
+        return F.struct(F.sum(F.col("count") * per_occurrence).alias("evidence"), F.lit(tag).alias("tag"))
+
+    best = F.greatest(*map(evidence, OPEN_TAGS, by_tag.T), evidence(None, mixed))["tag"]
+    return (
+        unlisted.where(guess_tag(F.col("lemma")).isin(*OPEN_TAGS))
+        .groupBy("lemma")
+        .agg(F.when(F.sum("count") >= MIN_OCCURRENCES, best).alias("tag"))
+        .dropna()
+    )
+
+
 @dataclass(frozen=True)
 class ContextTagger:
-    """``counts[before, after, tag]`` is how often a listed word with that tag had those neighbours."""
+    """``counts[before, after, tag]`` is how often a listed word with that tag had those neighbours,
+    and ``learned_words(lemma, tag)`` extends the lexicon."""
 
     tags: tuple[str, ...]
     counts: np.ndarray
+    learned_words: DataFrame
 
     @classmethod
     def train(cls, rows: DataFrame, text: Column, dictionaries: Dictionaries) -> "ContextTagger":
@@ -50,35 +88,27 @@ class ContextTagger:
         shape = (len(tags) + 1, len(tags) + 1, len(tags))
 
         def contexts(batch: WordBatch) -> pa.Array:
-            known = ~batch.flags("guessed")
-            return regroup(np.ravel_multi_index(_codes(batch, tags), shape)[known], batch.rows[known], batch.row_count)
+            """Each word's cell in the table of counts, and its lemma if that is unlisted."""
+            unlisted = pc.if_else(batch.entries.field("guessed"), batch.entries.field("lemma"), None).take(batch.ids)
+            cells = np.ravel_multi_index(_dictionary_tags(batch, tags), shape)
+            return regroup(pa.StructArray.from_arrays([unlisted, cells], ["lemma", "cell"]), batch.rows, batch.row_count)
 
-        seen = map_words(rows, text, dictionaries, {"contexts": ("array<bigint>", contexts)})
+        seen = map_words(rows, text, dictionaries, {"seen": ("array<struct<lemma: string, cell: bigint>>", contexts)})
+        tallies = materialize(seen.select(F.inline_outer("seen")).dropna("all").groupBy("lemma", "cell").count())
         counts = np.zeros(shape, np.int64)
-        for context, count in seen.select(F.explode_outer("contexts")).dropna().groupBy("col").count().collect():
-            counts.flat[context] = count
-        return cls(tags, counts)
-
-    def _decisions(self) -> np.ndarray:
-        """The best tag for every ``[guessed, before, after, own]``."""
-        context_shares = (self.counts.sum(axis=2, keepdims=True) + 1) / (self.counts.sum() + 1)
-        likelihood = (self.counts + context_shares) / (self.counts.sum(axis=(0, 1)) + 1)
-        is_open = np.isin(self.tags, OPEN_TAGS)
-        open_counts = is_open * (self.counts.sum(axis=(0, 1)) + 1)
-        decisions = np.empty((2, *self.counts.shape), np.int8)
-        for guessed, own in np.ndindex(2, len(self.tags)):
-            trust = TRUST_IN_GUESSED if guessed else TRUST_IN_LISTED if is_open[own] else 1.0
-            prior = (1 - trust) * open_counts / open_counts.sum()
-            prior[own] += trust
-            decisions[guessed, :, :, own] = (likelihood * prior).argmax(axis=2)
-        return decisions
+        for _, cell, count in tallies.where(F.col("lemma").isNull()).collect():
+            counts.flat[cell] = count
+        return cls(tags, counts, _learn_words(tallies.dropna(), tags, counts))
 
     def tag(self, rows: DataFrame, text: Column, dictionaries: Dictionaries) -> DataFrame:
-        """Add ``lemmas``, their ``tags`` in context, and how many were ``retagged`` against the dictionary."""
+        """Add ``lemmas``, their ``tags``, and how many of them their neighbours have ``retagged``.
+
+        ``dictionaries`` are those that the tagger was trained with.
+        """
         tags, decisions = self.tags, self._decisions()
 
         def decide(batch: WordBatch) -> np.ndarray:
-            return decisions[(batch.flags("guessed").astype(np.int8), *_codes(batch, tags))]
+            return decisions[(batch.flags("guessed").astype(np.int8), *_dictionary_tags(batch, tags))]
 
         def chosen_tags(batch: WordBatch) -> pa.Array:
             return regroup(pa.array(tags).take(decide(batch)), batch.rows, batch.row_count)
@@ -91,13 +121,28 @@ class ContextTagger:
             "tags": (ANNOTATIONS["tags"], chosen_tags),
             "retagged": ("int", retagged),
         }
-        return map_words(rows, text, dictionaries, outputs)
+        extended = replace(dictionaries, pos_lexicon=dictionaries.pos_lexicon.unionByName(self.learned_words))
+        return map_words(rows, text, extended, outputs)
+
+    def _decisions(self) -> np.ndarray:
+        """The best tag for every ``[guessed, before, after, own]``."""
+        likelihoods = _likelihoods(self.counts)
+        is_open = np.isin(self.tags, OPEN_TAGS)
+        open_counts = is_open * (self.counts.sum(axis=(0, 1)) + 1)
+        decisions = np.empty((2, *self.counts.shape), np.int8)
+        for guessed, own in np.ndindex(2, len(self.tags)):
+            trust = TRUST_IN_GUESSED if guessed else TRUST_IN_LISTED if is_open[own] else 1.0
+            prior = (1 - trust) * open_counts / open_counts.sum()
+            prior[own] += trust
+            decisions[guessed, :, :, own] = (likelihoods * prior).argmax(axis=2)
+        return decisions
 
     def save(self, spark: SparkSession, path: str) -> None:
         with storage.publishing(spark, path) as draft:
-            storage.write_text(spark, draft, json.dumps({"tags": self.tags, "counts": self.counts.tolist()}))
+            self.learned_words.write.parquet(f"{draft}/pos_lexicon.parquet")
+            storage.write_text(spark, f"{draft}/tagger.json", json.dumps([self.tags, self.counts.tolist()]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ContextTagger":
-        saved = json.loads(storage.read_text(spark, path))
-        return cls(tuple(saved["tags"]), np.array(saved["counts"], np.int64))
+        tags, counts = json.loads(storage.read_text(spark, f"{path}/tagger.json"))
+        return cls(tuple(tags), np.array(counts, np.int64), read_table(spark, path, "pos_lexicon"))

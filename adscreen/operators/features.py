@@ -1,6 +1,7 @@
 """Per-ad features. These are plain projections, so they serve stored tables and streams alike."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,22 +20,26 @@ def fill_missing_text(ads: DataFrame, columns: Sequence[str] = FILLED_COLUMNS) -
     return ads.fillna("", subset=list(columns))
 
 
-def with_features(ads: DataFrame, patterns: Sequence[SpamPattern] = DEFAULT_PATTERNS) -> DataFrame:
-    """Add the joined text, the measures taken of it, the list flag and the company id to raw ads."""
+@lru_cache(maxsize=8)
+def _feature_columns(patterns: tuple[SpamPattern, ...]) -> dict[str, Column]:
+    """Kept for reuse, because a stream asks for them with every micro-batch and they are slow to build."""
     joined = F.col("full_description")
     short, ultra_short = text.short_flags(text.word_count(joined))
-    return ads.withColumn("full_description", text.full_description()).withColumns(
-        {
-            "short_description": short,
-            "ultra_short_description": ultra_short,
-            "upper_ratio_letters": text.uppercase_ratio(joined),
-            "tags_ratio": text.tag_ratio(joined),
-            "spamwords": spam_flag(joined, patterns),
-            "upper_wc": text.uppercase_word_count(joined),
-            "nohtml_benefits": text.no_html_lists(),
-            "company_id": company_key(),
-        }
-    )
+    return {
+        "short_description": short,
+        "ultra_short_description": ultra_short,
+        "upper_ratio_letters": text.uppercase_ratio(joined),
+        "tags_ratio": text.tag_ratio(joined),
+        "spamwords": spam_flag(joined, patterns),
+        "upper_wc": text.uppercase_word_count(joined),
+        "nohtml_benefits": text.no_html_lists(),
+        "company_id": company_key(),
+    }
+
+
+def with_features(ads: DataFrame, patterns: Sequence[SpamPattern] = DEFAULT_PATTERNS) -> DataFrame:
+    """Add the joined text, the measures taken of it, the list flag and the company id to raw ads."""
+    return ads.withColumn("full_description", text.full_description()).withColumns(_feature_columns(tuple(patterns)))
 
 
 def ad_features(ads: DataFrame, patterns: Sequence[SpamPattern] = DEFAULT_PATTERNS) -> DataFrame:
@@ -42,6 +47,12 @@ def ad_features(ads: DataFrame, patterns: Sequence[SpamPattern] = DEFAULT_PATTER
     return with_features(ads, patterns).select(*FEATURE_SCHEMA.names)
 
 
+def text_measures(ads: DataFrame) -> DataFrame:
+    """``ad_id`` and the counts that the length flags and the two ratios are made of."""
+    measures = (text.word_count, text.nonspace_length, text.uppercase_length, text.tag_char_count)
+    return ads.select("ad_id", *[measure(text.full_description()).alias(measure.__name__) for measure in measures])
+
+
 def with_rule_score(features: DataFrame) -> DataFrame:
     """Add the baseline ``score`` and its 0/1 ``prediction``, which need no training."""
     return features.withColumns({"score": rule_score(), "prediction": predict(rule_score())})

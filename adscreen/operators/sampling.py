@@ -1,12 +1,13 @@
 """Splits, folds and oversampling. Every draw is a hash of the row's key, so it is repeatable."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adscreen.functions.keys import random_fraction
-from adscreen.functions.labels import is_fraud, is_genuine, is_labelled
+from adscreen.functions.labels import class_tallies, is_fraud, is_genuine, is_labelled
 
 SEED = 42
 TRAIN_SHARE = 0.7
@@ -36,6 +37,12 @@ def count_classes(ads: DataFrame) -> ClassCounts:
     return ClassCounts(*ads.agg(F.count_if(is_fraud()), F.count_if(is_genuine())).first())
 
 
+def class_balance(ads: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: ``ads``, ``fraud_ads``, ``genuine_ads`` and the ``ratio`` of :class:`ClassCounts`."""
+    counts = ads.groupBy(*by).agg(*class_tallies())
+    return counts.withColumn("ratio", F.expr("greatest(genuine_ads div nullif(fraud_ads, 0), 1)"))
+
+
 def split_side(key: Column, train_share: float = TRAIN_SHARE, seed: int = SEED) -> Column:
     """'train' or 'test', at random and unstratified. Rows with the same key are on the same side."""
     return F.when(random_fraction(key, "split", seed) < train_share, "train").otherwise("test")

@@ -1,6 +1,6 @@
 """Ready-made reports and job runs over a folder of Parquet tables.
 
-Every public function takes ``(spark, data_dir)`` and returns a DataFrame. ``data_dir`` holds the
+Every query takes ``(spark, data_dir)`` and returns a DataFrame. ``data_dir`` holds the
 tables of :data:`adscreen.schema.TABLE_SCHEMAS` and is only read; whatever a query stores goes to a
 new folder under ``spark.checkpoint.dir``. The ``*_sql`` module beside each group restates the exact
 results in DuckDB's SQL, and the tests compare the two.

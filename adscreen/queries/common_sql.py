@@ -43,8 +43,8 @@ def measured(table: str) -> str:
         length(regexp_replace(full_description, '[^A-Z]', '', 'g')) AS uppercase_length,
         length(replace(full_description, ' ', '')) AS nonspace_length,
         uppercase_length / nullif(nonspace_length, 0) AS upper_ratio_letters,
-        length(regexp_replace(full_description, '[^<>]', '', 'g')) AS tag_chars,
-        tag_chars / word_count AS tags_ratio,
+        length(regexp_replace(full_description, '[^<>]', '', 'g')) AS tag_char_count,
+        tag_char_count / word_count AS tags_ratio,
         len([piece FOR piece IN string_split(full_description, ' ') IF regexp_matches(piece, '[A-Z]')])::INT AS upper_wc,
         {NO_HTML_LISTS} AS nohtml_benefits,
         {COMPANY_ID} AS company_id
@@ -164,14 +164,14 @@ def frequency_index(learned: str, applied: str) -> str:
         (SELECT count(DISTINCT {learned}) FROM job_ads))"""
 
 
-def screened(thresholds=(1,)) -> str:
+def screened(thresholds=(1,), table: str = "new_ads") -> str:
     """The screening rules with the spam patterns as scorer, applied one delivery after the other.
 
-    Defines ``feed``, the featured new ads, and ``steps``: each company's ``fake_ads`` after each of
+    Defines ``feed``, the featured ads, and ``steps``: each company's ``fake_ads`` after each of
     its deliveries (null without an entry), with step 0 for its starting count.
     """
     return f"""
-    feed AS MATERIALIZED ({featured("new_ads")}),
+    feed AS MATERIALIZED ({featured(table)}),
     activity AS (
         SELECT company_id, delivery_no, row_number() OVER (PARTITION BY company_id ORDER BY delivery_no) AS step,
             if(company_id IN (SELECT company_id FROM exempt_companies), 0, sum(spamwords))::BIGINT AS flagged

@@ -3,16 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adscreen.plans import ingest
-from adscreen.sources.csv_files import unpack_uploads
+from adscreen.queries.inputs import unpacked_uploads
 from adscreen.sources.storage import scratch_folder
-from adscreen.sources.tables import read_table, spread
-
-
-def unpacked_uploads(spark: SparkSession, data_dir: str) -> str:
-    """A new folder that holds each row of ``ad_files`` as the CSV file it was."""
-    folder = scratch_folder(spark, "uploads")
-    unpack_uploads(spread(read_table(spark, data_dir, "ad_files")), folder)
-    return folder
+from adscreen.sources.tables import read_table
 
 
 def ingest_ad_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from adscreen.ledger import log, rules
 from adscreen.ledger.table import Ledger
 from adscreen.operators.distributed import materialize
 from adscreen.plans.backfill import backfill_ledger
+from adscreen.queries.inputs import exempt_companies, seeded_ledger, starting_counts
 from adscreen.sources.storage import scratch_folder
 from adscreen.sources.tables import read_ads, read_patterns, read_table, write_dataset
 
@@ -15,19 +16,6 @@ COMPACTION_CUTOFF = 40
 SWEPT_THRESHOLDS = (0, 1, 2, 5, 10)
 
 
-def starting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "company_ledger")
-
-
-def exempt_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "exempt_companies")
-
-
-def seeded_ledger(spark: SparkSession, data_dir: str) -> Ledger:
-    """A new stored ledger that starts as ``company_ledger``."""
-    return Ledger(spark, scratch_folder(spark, "ledger")).reset(starting_counts(spark, data_dir))
-
-
 def _spam_scored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.spam_scorer(read_patterns(spark, data_dir))(rules.with_company(read_ads(spark, data_dir, "new_ads")))
 

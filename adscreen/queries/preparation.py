@@ -31,6 +31,15 @@ def prepare_training_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("ad_id", "split", "copies", *SCALARS, "company_id", "fraudulent")
 
 
+def imbalance_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class counts on each side of the split and the oversampling ``ratio`` they call for.
+
+    It reads only ids and labels, so it tells cheaply how large the prepared sets will be.
+    """
+    sides = read_table(spark, data_dir, "job_ads").withColumn("split", sampling.split_side(F.col("ad_id")))
+    return sampling.class_balance(sides, by=["split"])
+
+
 def rebalance_labelled_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stored copy of each labelled ad, with fraud repeated until the classes are about even."""
     ads = read_table(spark, data_dir, "job_ads")

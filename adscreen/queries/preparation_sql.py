@@ -2,6 +2,7 @@
 
 from adscreen.model.space import SCALARS
 from adscreen.queries.common_sql import (
+    CLASS_TALLIES,
     FRAUDS,
     GENUINE,
     LABELLED,
@@ -33,6 +34,10 @@ SELECT ad_id, split,
     {", ".join(SCALARS)}, company_id, fraudulent
 FROM sides"""
 
+IMBALANCE_RATIO = f"""
+SELECT if({_draw("split")} < 0.7, 'train', 'test') AS split, {CLASS_TALLIES}, {_RATIO} AS ratio
+FROM job_ads GROUP BY split"""
+
 REBALANCE_LABELLED_ADS = f"""
 SELECT ad_id, unnest(generate_series(1, if(fraudulent = 't', ratio, 1))) AS copy_no, fraudulent, ratio
 FROM (SELECT *, (SELECT {_RATIO} FROM job_ads) AS ratio FROM job_ads WHERE {LABELLED})"""

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from adscreen.functions.labels import encode_label, is_fraud, is_labelled
 from adscreen.model.space import SCALARS
+from adscreen.model.tuning import BINS
 from adscreen.operators import features, profile
 from adscreen.operators.binning import bin_edges
 from adscreen.operators.correlation import estimate_spearman_matrix, spearman_matrix
-from adscreen.model.tuning import BINS
 from adscreen.plans.profile import profile_files
-from adscreen.queries.ingestion import unpacked_uploads
+from adscreen.queries.inputs import unpacked_uploads
 from adscreen.sources.storage import scratch_folder
 from adscreen.sources.tables import read_ads, read_patterns, read_table
 
@@ -28,6 +28,16 @@ def profile_ads_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_files(spark, unpacked_uploads(spark, data_dir), scratch_folder(spark, "report"))
 
 
+def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ads carry each label value, including null and the odd values that count as unlabelled."""
+    return profile.class_counts(_archive(spark, data_dir))
+
+
+def fill_missing_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive as analysts use it: missing texts and categories as '', without the unused flag."""
+    return features.fill_missing_text(_archive(spark, data_dir)).drop("in_balanced_dataset")
+
+
 def column_profile_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and exact distinct values of every column, for all, fraudulent and genuine ads."""
     return profile.column_profile(_archive(spark, data_dir))
@@ -53,6 +63,11 @@ def field_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_field_lengths(_archive(spark, data_dir)).select("ad_id", "fraudulent", *features.LENGTHS)
 
 
+def text_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts of words, characters, capitals and brackets behind every ad's length flags and ratios."""
+    return features.text_measures(read_ads(spark, data_dir))
+
+
 def length_spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact rank correlations among the six lengths and the label, over labelled ads with a title."""
     return spearman_matrix(_labelled_lengths(spark, data_dir), profile.LENGTHS_AND_LABEL)

@@ -19,7 +19,7 @@ from adscreen.queries.common_sql import (
     spearman,
     stacked,
 )
-from adscreen.schema import CATEGORIES, FLAGS, PROFILED_COLUMNS
+from adscreen.schema import CATEGORIES, FILLED_COLUMNS, FLAGS, PROFILED_COLUMNS
 
 _NULLS = "count(*) FILTER (value IS NULL)"
 _DISTINCT = f"count(DISTINCT value) + least({_NULLS}, 1)"
@@ -60,6 +60,11 @@ UNION ALL SELECT column_name, pair, row_value, value
     FROM ({stacked("contingency", ("f", "t", "f_rp", "t_rp"), "pair, row_value")})
 UNION ALL SELECT 'spearman', * FROM ({_length_correlations("uploaded_ads")})"""
 
+CLASS_COUNTS = "SELECT fraudulent, count(*) AS ads FROM job_ads GROUP BY fraudulent"
+
+_FILLED = ", ".join(f"""coalesce("{name}", '') AS "{name}" """ for name in FILLED_COLUMNS)
+FILL_MISSING_TEXT = f"SELECT * EXCLUDE (in_balanced_dataset) REPLACE ({_FILLED}) FROM job_ads"
+
 COLUMN_PROFILE_BY_CLASS = " UNION ALL ".join(
     f"""SELECT '{ad_class}' AS ad_class, '{name}' AS column_name, count(*) AS ads, {_NULLS} AS "nulls",
     {_DISTINCT} AS distinct_values FROM (SELECT "{name}" AS value FROM job_ads WHERE '{ad_class}' IN ('all', fraudulent))"""
@@ -77,6 +82,8 @@ FROM job_ads ad"""
 
 FIELD_LENGTHS = f"SELECT ad_id, fraudulent, {', '.join(LENGTHS)} FROM ({lengths('job_ads')})"
 
+TEXT_MEASURES = f"SELECT ad_id, word_count, nonspace_length, uppercase_length, tag_char_count FROM ({measured('job_ads')})"
+
 LENGTH_SPEARMAN_MATRIX = _length_correlations("job_ads")
 
 FEATURE_SPEARMAN_MATRIX = spearman(

@@ -32,13 +32,21 @@ SCREEN_STREAM_LEDGER = f"""
 WITH RECURSIVE {screened()}
 SELECT company_id, arg_max(fake_ads, step) AS fake_ads FROM steps WHERE fake_ads IS NOT NULL GROUP BY company_id"""
 
-SCREEN_STREAM_RESTART = f"""
-WITH RECURSIVE {screened()}
-SELECT ad_id, delivery_no, company_id,
-    CASE WHEN blocked THEN 'blocked' WHEN spamwords = 1 THEN 'fake' ELSE 'genuine' END AS status,
+_VERDICTS = """
+    company_id, CASE WHEN blocked THEN 'blocked' WHEN spamwords = 1 THEN 'fake' ELSE 'genuine' END AS status,
     fake_ads AS fake_ads_after
 FROM feed LEFT JOIN steps USING (company_id, delivery_no)"""
 
+SCREEN_STREAM_RESTART = f"WITH RECURSIVE {screened()} SELECT ad_id, delivery_no, {_VERDICTS}"
+
+SCREEN_UPLOADED_FILES = f"""
+WITH RECURSIVE {CSV_RECORDS},
+deliveries AS (
+    SELECT file_name, dense_rank() OVER (ORDER BY floor(epoch(modified_at) / (14 * 24 * 3600))) - 1 AS delivery_no
+    FROM ad_files),
+{screened(table="uploaded_ads JOIN deliveries USING (file_name)")}
+SELECT delivery_no, file_name, title, {_VERDICTS}"""
+
 STREAM_LEDGER_UPSERTS = f"""
 SELECT *, fake_ads > 1 AS blocked
 FROM (SELECT company_id, coalesce(winner.fake_ads, stored.fake_ads) AS fake_ads, batch_no

@@ -49,7 +49,7 @@ def tag_parts_of_speech(spark: SparkSession, data_dir: str) -> DataFrame:
 def contextual_pos_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ad's lemmas with tags that depend on their neighbours, from a tagger trained and saved first."""
     ads, text, dictionaries = read_ads(spark, data_dir), full_description(), Dictionaries.read(spark, data_dir)
-    path = f"{scratch_folder(spark, 'tagger')}/tagger.json"
+    path = scratch_folder(spark, "tagger")
     ContextTagger.train(ads, text, dictionaries).save(spark, path)
     return ContextTagger.load(spark, path).tag(ads, text, dictionaries).select("ad_id", "lemmas", "tags", "retagged")
 

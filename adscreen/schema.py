@@ -81,7 +81,14 @@ REQUIRED_FEATURES = (
 )
 
 VERDICT_SCHEMA = struct_of(
-    ad_id=LONG, delivery_no=INT, company_id=LONG, status=STRING, probability=DOUBLE, fake_ads_after=LONG
+    ad_id=LONG,
+    delivery_no=INT,
+    file_name=STRING,
+    title=STRING,
+    company_id=LONG,
+    status=STRING,
+    probability=DOUBLE,
+    fake_ads_after=LONG,
 )
 
 TABLE_SCHEMAS = {

@@ -20,12 +20,14 @@ from pyspark.sql.streaming import DataStreamReader
 from adscreen.schema import AD_COLUMNS, STRING, struct_of
 from adscreen.sources import storage
 
+# The second option would default to NUL, which would then vanish from quoted text.
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Left to detect line ends, Spark turns CRLF into LF inside quoted text, which would change a
 # company's identity. So LF is the declared line end, a line that starts with CR is skipped as the
 # empty line of a CRLF file, and `_clean_last_field` takes the CR off the end of a record.
 _READ_OPTIONS = {
     "multiLine": True,
-    "escape": '"',
+    **_DOUBLED_QUOTES,
     "lineSep": "\n",
     "comment": "\r",
     "maxColumns": 2**17,
@@ -34,7 +36,7 @@ _READ_OPTIONS = {
 }
 WRITE_OPTIONS = {
     "header": True,
-    "escape": '"',
+    **_DOUBLED_QUOTES,
     "quoteAll": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

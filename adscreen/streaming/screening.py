@@ -1,6 +1,7 @@
 """Screening a stream of ads against the company ledger, and keeping a copy of a ledger current."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,12 +49,17 @@ class Screen:
         """Store one delivery's verdicts, then upsert the totals that those stored verdicts name."""
         if "ad_id" not in delivery.columns:
             delivery = assign_ad_ids(delivery).withColumn("delivery_no", F.lit(batch_id))
-        with cached(rules.with_company(delivery.drop("fraudulent"))) as ads:
-            size = ads.count()
-            before = self.ledger.read(before_batch=batch_id, among=ads).drop("batch_no")
-            with cached(rules.judge(lookup(ads, before, "company_id", size), self.scorer, self.block_above)) as judged:
-                verdicts = lookup(judged, rules.counts_after(judged, self.exempt), "company_id", size)
-                stored = runner.store_batch(verdicts.select(*VERDICT_SCHEMA.names), self.output, batch_id)
+        with ExitStack() as caches:
+            ads = caches.enter_context(cached(rules.with_company(delivery.drop("fraudulent"))))
+            senders = ads.select("company_id").dropna().distinct()
+            before = self.ledger.read(before_batch=batch_id, among=senders)
+            standing = caches.enter_context(cached(rules.with_standing(senders, before, self.exempt)))
+            companies = standing.count()
+
+            judged = rules.judge(lookup(ads, standing, "company_id", companies), self.scorer, self.block_above)
+            judged = caches.enter_context(cached(judged.select(*VERDICT_SCHEMA.names[:-1], "fake_ads", "counted")))
+            verdicts = lookup(judged, rules.counts_after(judged), "company_id", companies)
+            stored = runner.store_batch(verdicts.select(*VERDICT_SCHEMA.names), self.output, batch_id)
 
         caught = stored.where((F.col("status") != "genuine") & F.col("fake_ads_after").isNotNull())
         self.ledger.upsert(caught.select("company_id", F.col("fake_ads_after").alias("fake_ads")).distinct(), batch_id)
