@@ -26,8 +26,8 @@ TAGS = {
 _WORDS = (
     *LEMMAS,
     *TAGS,
-    *("Manage", "LARGE", "teams,", "<li>SQL</li>", "<UL>", "<ul>", "<ol>", "100%", "a\vb", "ing", "quickly", "verify"),
-    *("İstanbul", "Straße", "éclair", "🚀", "𝒜𝒷", "ｚ", "チーム", "a b", "​", "back\\slash", '"quoted"', "a,b"),
+    *("Manage", "LARGE", "teams,", "<li>SQL</li>", "<UL>", "<ul>", "<ol>", "100%", "a\vb", "\0", "ing", "quickly", "verify"),
+    *("İstanbul", "Straße", "e\u0301clair", "🚀", "𝒜𝒷", "ｚ", "チーム", "a\u00a0b", "\u200b", "back\\slash", '"quoted"', "a,b"),
     *("RIGHT NOW", "right now", "Get\teasy  CASH", "get very easy cash", "norecruiters", "<IMG>", "_" * 81, "x" * 70),
 )
 _GAPS = (" ",) * 12 + ("  ", "\n", "\r\n", "\t", "\f", "\r")
@@ -81,9 +81,9 @@ def _random_files(draw: random.Random) -> list[str]:
         values = [*(repeated if draw.random() < 1 / 3 else _random_ad(draw)).values(), "", "surplus"]
         return csv_record(values[:width], always_quote=draw.random() < 0.2)
 
-    headers = (HEADER,) * 4 + ("﻿" + HEADER, "\r\n\n" + HEADER, HEADER.upper(), HEADER + ",", "a,b")
+    headers = (HEADER,) * 4 + ("\ufeff" + HEADER, "\r\n\n" + HEADER, HEADER.upper(), HEADER + ",", "a,b")
     headers += (csv_record(AD_COLUMNS, always_quote=True),)
-    files = ["", "\n", "﻿", HEADER, HEADER + "\r\n", f"{HEADER}\n{HEADER}\n", f'{HEADER}\nx,"', f"{HEADER}\n \n,"]
+    files = ["", "\n", "\ufeff", HEADER, HEADER + "\r\n", f"{HEADER}\n{HEADER}\n", f'{HEADER}\nx,"', f"{HEADER}\n \n,"]
     files += [f'{HEADER}\r\nx,"cut off, ""inside"" a quote\r', f'{HEADER}\n#a,b"c,d\\,"e\\"\n']
     for _ in range(25):
         ends = draw.choice((["\n"], ["\r\n"], ["\n", "\r\n", "\n\n", "\r\n\r\n"]))

@@ -4,11 +4,18 @@ import math
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from adscreen.schema import TABLE_SCHEMAS
 
 
+def table_of(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Rows with the schema of an input table; columns that a row does not give are null."""
+    schema = TABLE_SCHEMAS[name]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
@@ -38,9 +45,9 @@ def sorted_rows(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_order)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and the same rows equally often, in any order and up to floating-point noise."""
-    assert actual.columns == expected.schema.names
+    assert actual.schema.names == expected.schema.names
     found, wanted = sorted_rows(actual), sorted_rows(expected)
     assert len(found) == len(wanted)
     for row, wanted_row in zip(found, wanted):

@@ -1,6 +1,8 @@
 """Every query with an exact result, against the SQL of the same name in the module beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from inspect import getmembers, isfunction
 
 import pytest
 
@@ -12,11 +14,9 @@ GROUPS = ("ingestion", "profiling", "text", "preparation", "evaluation", "ledger
 SQL = {
     query: sql
     for group in GROUPS
-    for name, sql in vars(import_module(f"adscreen.queries.{group}_sql")).items()
-    if name.isupper()
-    and (query := getattr(import_module(f"adscreen.queries.{group}"), name.lower(), None))
-    and name not in vars(import_module("adscreen.queries.common_sql"))
-    and callable(query)
+    for name, query in getmembers(import_module(f"adscreen.queries.{group}"), isfunction)
+    if query.__module__.endswith(group)
+    and (sql := getattr(import_module(f"adscreen.queries.{group}_sql"), name.upper(), None))
 }
 
 # The queries that plan differently once a table is too large to broadcast or to sort in one range.
@@ -43,11 +43,26 @@ def name_of(query) -> str:
     return query.__name__
 
 
+@pytest.fixture(scope="class")
+def results(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The folder and pending result of each selected case. Small queries mostly wait, so several run at once."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+
+    def start(tables, query):
+        return folders[tables], pool.submit(lambda: query(spark, folders[tables]).toArrow())
+
+    yield {(case["tables"], case["query"]): start(**case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", SQL, ids=name_of)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_result_equals_sql(spark, request, tables, query):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(query(spark, data_dir), run_sql(SQL[query], data_dir))
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+class TestWithDefaultPlans:
+    def test_result_equals_sql(self, results, tables, query):
+        data_dir, pending = results[tables, query]
+        assert_same_rows(pending.result(), run_sql(SQL[query], data_dir))
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=name_of)
