@@ -6,7 +6,7 @@ distinct token of a batch is looked up once, and the rest is array arithmetic.
 """
 
 from collections.abc import Mapping, Set
-from functools import cached_property
+from functools import cache, cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -71,10 +71,11 @@ class WordBatch:
         # Arrow would also split at a vertical tab, which here is one more non-letter inside a token.
         tokens = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, "\v", "-"))
         encoded = tokens.flatten().dictionary_encode()
-        words = ["".join(filter(str.isalpha, token.lower())) for token in encoded.dictionary.to_pylist()]
+        distinct_tokens = encoded.dictionary.to_numpy(zero_copy_only=False)
+        words = ["".join(filter(str.isalpha, token.lower())) for token in distinct_tokens]
         ids = encoded.indices.to_numpy()
         has_letters = np.fromiter(map(bool, words), bool, len(words))[ids]
-        entries = pa.array([lookups.entry(word) for word in words], _ENTRY)
+        entries = pa.array(list(map(cache(lookups.entry), words)), _ENTRY)
         return cls(len(texts), row_numbers(tokens)[has_letters], ids[has_letters], entries)
 
     @classmethod
@@ -165,7 +166,15 @@ class WordBatch:
 
     def bag(self) -> pa.MapArray:
         rows, matches = self._matches
-        encoded = matches.field("phrase").dictionary_encode()
+        return self._tally(matches.field("phrase"), rows)
+
+    def gaps(self) -> pa.MapArray:
+        guessed = self.flags("guessed")
+        return self._tally(self.entries.field("lemma").take(self.ids[guessed]), self.rows[guessed])
+
+    def _tally(self, terms: pa.Array, rows: np.ndarray) -> pa.MapArray:
+        """Per text, each distinct term with its count."""
+        encoded = terms.dictionary_encode()
         distinct = max(len(encoded.dictionary), 1)
         cells, counts = np.unique(rows * distinct + encoded.indices.to_numpy(), return_counts=True)
         per_row = regroup(counts.astype(np.int32), cells // distinct, self.row_count)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from adscreen.functions.labels import encode_label, is_labelled, predict
 from adscreen.model.space import SCALARS, FeatureSpace
 from adscreen.operators import sampling
-from adscreen.operators.distributed import lookup, materialize
+from adscreen.operators.distributed import lookup, materialize, materialize_columns
 from adscreen.operators.phrases import annotate
 from adscreen.operators.sampling import ClassCounts
 from adscreen.operators.words import Dictionaries
@@ -57,7 +57,7 @@ def labelled_examples(features: DataFrame, dictionaries: Dictionaries | None = N
     """The examples of a feature table. Phrase extraction learns nothing, so all fits share this pass."""
     inputs = with_model_inputs(features.where(is_labelled()), dictionaries)
     bag = [] if dictionaries is None else ["bag"]
-    return materialize(inputs.select("ad_id", "company_id", "fraudulent", *SCALARS, *bag))
+    return materialize_columns(inputs.select("ad_id", "company_id", "fraudulent", *SCALARS, *bag))
 
 
 @dataclass(frozen=True)

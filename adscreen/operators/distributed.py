@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adscreen.sources import storage
+from adscreen.sources.tables import write_dataset
 
 # Lookup tables hold numbers and compact keys only, so this is at most about 100 MB.
 BROADCAST_ROWS = 1_000_000
@@ -32,6 +33,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """As :func:`materialize`, but as Parquet: half the size, and later passes read only their columns."""
+    return write_dataset(rows, storage.scratch_folder(rows.sparkSession, "rows"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Their lineage stays, so lost blocks are recomputed."""

@@ -5,6 +5,8 @@ A phrase is a match of one of six rules on the tags, where + means one or more:
 its own, leftmost and greedy, so the matches of different rules may overlap.
 """
 
+from collections.abc import Callable, Mapping
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +28,18 @@ ANNOTATIONS = {
     "removed": "int",
     "tags": "array<string>",
     "guessed": "int",
+    "gaps": "map<string, int>",
     "chunks": "array<struct<rule_no: int, start_pos: int, phrase: string>>",
     "phrases": "array<string>",
     "bag": "map<string, int>",
 }
 
+# Working on this many texts at a time keeps a Python worker near 100 MB, at no cost in speed.
+TEXTS_PER_STEP = 2_500
+
+# A column's type, and the function that computes it for a batch of texts.
+WordOutput = tuple[str, Callable[[WordBatch], pa.Array]]
+
 
 def _with_joined_entries(rows: DataFrame, text: Column, dictionaries: Dictionaries) -> DataFrame:
     """Add ``_words``, each row's dictionary entries in text order, by joins on the word table."""
@@ -42,12 +51,8 @@ def _with_joined_entries(rows: DataFrame, text: Column, dictionaries: Dictionari
     return keyed.join(in_order, "_row", "left").drop("_row")
 
 
-def map_words(rows: DataFrame, text: Column, dictionaries: Dictionaries, outputs: dict) -> DataFrame:
-    """Add columns computed from each row's looked-up words.
-
-    ``outputs`` maps a column name to its type and a function from a ``WordBatch`` to an Arrow array.
-    With small dictionaries this is one pass without a shuffle.
-    """
+def map_words(rows: DataFrame, text: Column, dictionaries: Dictionaries, outputs: Mapping[str, WordOutput]) -> DataFrame:
+    """Add columns computed from each row's looked-up words: with small dictionaries, without a shuffle."""
     if dictionaries.are_small:
         lookups = dictionaries.broadcast
         rows = rows.withColumn("_words", text)
@@ -58,11 +63,15 @@ def map_words(rows: DataFrame, text: Column, dictionaries: Dictionaries, outputs
         rows = _with_joined_entries(rows, text, dictionaries)
         read_batch = WordBatch.from_entries
 
-    @F.arrow_udf(", ".join(f"{name} {data_type}" for name, (data_type, _) in outputs.items()))
-    def compute(source: pa.Array) -> pa.Array:
+    def step(source: pa.Array) -> pa.Array:
         batch = read_batch(source)
         return pa.StructArray.from_arrays([function(batch) for _, function in outputs.values()], list(outputs))
 
+    @F.arrow_udf(", ".join(f"{name} {data_type}" for name, (data_type, _) in outputs.items()))
+    def compute(source: pa.Array) -> pa.Array:
+        starts = range(0, len(source), TEXTS_PER_STEP)
+        return pa.concat_arrays([step(source.slice(start, TEXTS_PER_STEP)) for start in starts])
+
     return rows.withColumn("_words", compute("_words")).select("*", "_words.*").drop("_words")
 
 
@@ -72,6 +81,7 @@ def annotate(rows: DataFrame, text: Column, dictionaries: Dictionaries, *names:
     - ``lemmas`` has the base form of every word, and ``changed`` counts those that differ from it.
     - ``kept`` has the lemmas that are not stop words, and ``removed`` counts the others.
     - ``tags`` has the word class of every lemma, and ``guessed`` counts those not in the lexicon.
+      ``gaps`` maps each of those lemmas to its number of occurrences.
     - ``chunks`` has every match of a phrase rule, by rule and then position; ``phrases`` has just
       their texts, and ``bag`` maps each distinct phrase to its number of matches.
     """
@@ -91,6 +101,13 @@ def term_counts(bags: DataFrame) -> DataFrame:
     return cells.where(F.col("phrase").isNotNull()).withColumn("tf", F.col("tf").cast("long"))
 
 
+def lexicon_gaps(ads: DataFrame, dictionaries: Dictionaries) -> DataFrame:
+    """The lemmas that the lexicon lacks, with their ``guessed_tag``, ``occurrences`` and number of ``ads``."""
+    per_ad = annotate(ads, full_description(), dictionaries, "gaps").select(F.explode_outer("gaps").alias("lemma", "n"))
+    counts = per_ad.dropna().groupBy("lemma").agg(F.sum("n").alias("occurrences"), F.count("*").alias("ads"))
+    return counts.select("lemma", words.guess_tag(F.col("lemma")).alias("guessed_tag"), "occurrences", "ads")
+
+
 def phrase_contrast(ads: DataFrame, dictionaries: Dictionaries, min_ads: int = 5) -> DataFrame:
     """For each phrase in at least ``min_ads`` labelled ads, how much likelier it is in fraud.
 

@@ -1,8 +1,7 @@
 """Dictionaries, and text processing on a table with one row per word.
 
-These operators are joins, so they take dictionaries of any size. Reports on words use them
-directly; :mod:`adscreen.operators.phrases` turns to them when the dictionaries are too large to
-send to every task.
+These operators are joins, so they take dictionaries of any size. :mod:`adscreen.operators.phrases`
+turns to them when the dictionaries are too large to send to every task.
 """
 
 from dataclasses import dataclass
@@ -101,14 +100,3 @@ def mark_stop_words(lemmas: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     stop_words = dictionaries.stop_words.select(F.lower("word").alias("lowered"), F.lit(True).alias("stop")).distinct()
     marked = dictionaries.join(lemmas.withColumn("lowered", F.lower("lemma")), stop_words, "lowered")
     return marked.drop("lowered").fillna(False, subset=["stop"])
-
-
-def lexicon_gaps(ads: DataFrame, text: Column, dictionaries: Dictionaries) -> DataFrame:
-    """The lemmas that the lexicon lacks, with their guessed tag, occurrences and number of ads."""
-    tagged = tag_lemmas(lemmatize(word_table(ads, "ad_id", text), dictionaries), dictionaries)
-    counts = (
-        tagged.where("guessed")
-        .groupBy("lemma")
-        .agg(F.count("*").alias("occurrences"), F.count_distinct("ad_id").alias("ads"))
-    )
-    return counts.select("lemma", guess_tag(F.col("lemma")).alias("guessed_tag"), "occurrences", "ads")

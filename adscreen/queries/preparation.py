@@ -8,7 +8,7 @@ from adscreen.functions.text import no_html_lists, or_empty
 from adscreen.model.forest import with_model_inputs
 from adscreen.model.space import SCALARS, FeatureSpace
 from adscreen.operators import sampling
-from adscreen.operators.distributed import materialize
+from adscreen.operators.distributed import materialize_columns
 from adscreen.operators.features import ad_features
 from adscreen.operators.indexing import TableIndex, learn_index
 from adscreen.operators.words import Dictionaries
@@ -68,5 +68,5 @@ def scaled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ad's model input, scaled to unit standard deviation: one row per slot that is not 0."""
     features = ad_features(read_ads(spark, data_dir), read_patterns(spark, data_dir))
     inputs = with_model_inputs(features, Dictionaries.read(spark, data_dir))
-    inputs = materialize(inputs.select("ad_id", "fraudulent", *SCALARS, "bag"))
+    inputs = materialize_columns(inputs.select("ad_id", "fraudulent", *SCALARS, "bag"))
     return FeatureSpace.learn(inputs, read_table(spark, data_dir, "job_ads").count()).cells(inputs)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from adscreen.functions.text import full_description, split_tokens, split_words
 from adscreen.operators import phrases
 from adscreen.operators.context_tagger import ContextTagger
-from adscreen.operators.distributed import materialize
+from adscreen.operators.distributed import materialize_columns
 from adscreen.operators.vocabulary import Vocabulary
-from adscreen.operators.words import Dictionaries, lexicon_gaps
+from adscreen.operators.words import Dictionaries
 from adscreen.sources.storage import scratch_folder
 from adscreen.sources.tables import read_ads, read_table, write_dataset
 
@@ -69,7 +69,7 @@ def ad_phrase_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lemmas that the lexicon lacks and how common they are, to guide its upkeep."""
-    return lexicon_gaps(read_ads(spark, data_dir), full_description(), Dictionaries.read(spark, data_dir))
+    return phrases.lexicon_gaps(read_ads(spark, data_dir), Dictionaries.read(spark, data_dir))
 
 
 def fraud_phrase_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,8 @@ def phrase_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phrase_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and weight of every vocabulary phrase in every archived ad that holds it."""
-    bags = materialize(_annotated(spark, data_dir, Dictionaries.read(spark, data_dir), "bag").select("ad_id", "bag"))
+    bags = _annotated(spark, data_dir, Dictionaries.read(spark, data_dir), "bag")
+    bags = materialize_columns(bags.select("ad_id", "bag"))
     vocabulary = Vocabulary.learn(bags, read_table(spark, data_dir, "job_ads").count())
     return vocabulary.tf_idf(bags).select("ad_id", "phrase", "tf", "tf_idf")
 

@@ -89,17 +89,19 @@ def read_ads_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_files(folder_uri: str, files: Iterator[Row]) -> None:
-    """Write one task's files. A retried task replaces what its predecessor wrote with the same bytes."""
+    """Write one task's files. Each appears whole, so a retried task leaves alone those that it finds."""
     file_system, folder = arrow_fs.FileSystem.from_uri(folder_uri)
     for name, modified_micros, content in files:
         if not _PLAIN_FILE_NAME.fullmatch(name):
             raise ValueError(f"{name!r} is not a plain file name")
-        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+        path, draft = f"{folder}/{name}", f"{folder}/_draft-{uuid.uuid4().hex}"
+        if file_system.get_file_info(path).is_file:
+            continue
         with file_system.open_output_stream(draft) as stream:
             stream.write(content)
         if isinstance(file_system, arrow_fs.LocalFileSystem):
             os.utime(draft, ns=(1000 * modified_micros,) * 2)
-        file_system.move(draft, f"{folder}/{name}")
+        file_system.move(draft, path)
 
 
 def unpack_uploads(uploads: DataFrame, folder: str) -> None:

@@ -15,13 +15,13 @@ from adscreen.sources import storage
 MAX_PATTERNS = 10_000
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a file scan that has too few splits; leave any other as it is.
+def spread(scan: DataFrame, splits_per_core: int = 1) -> DataFrame:
+    """Deal the rows of a file scan out evenly if it has too few splits; leave any other as it is.
 
     Text processing costs far more than reading, so a small input is worth one shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(max(cores, splits)) if splits < splits_per_core * cores else scan
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -44,7 +44,7 @@ def monitor_stream(
     """Append every arriving ad, with long values shortened, to a table, or without one to the console."""
     shortened = ads.withColumns({name: shorten(F.col(name)) for name in AD_COLUMNS})
     if table is None:
-        return runner.start(shortened.writeStream.format("console"), checkpoint, seconds)
+        return runner.start(ads.sparkSession, shortened.writeStream.format("console"), checkpoint, seconds)
     return runner.append_to_table(shortened, table, checkpoint, seconds)
 
 

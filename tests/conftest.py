@@ -47,6 +47,7 @@ def cluster_plans(spark, monkeypatch):
     monkeypatch.setattr("adscreen.operators.distributed.BROADCAST_ROWS", -1)
     monkeypatch.setattr("adscreen.operators.distributed.HOT_KEY_ROWS", 5)
     monkeypatch.setattr("adscreen.operators.indexing.MAX_INLINE_VALUES", 1)
+    monkeypatch.setattr("adscreen.operators.phrases.TEXTS_PER_STEP", 7)
     monkeypatch.setattr("adscreen.operators.sampling.COPIES_PER_TASK", 2)
     monkeypatch.setattr("adscreen.operators.words.BROADCAST_BYTES", -1)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
