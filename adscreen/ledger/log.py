@@ -35,7 +35,8 @@ def counts_now_and_before(writes: DataFrame, batch_no: int) -> DataFrame:
     winners = writes.groupBy("company_id").agg(
         F.max(_write()).alias("now"), F.max(F.when(precedes(batch_no), _write())).alias("before")
     )
-    return winners.select("company_id", "now.fake_ads", "now.batch_no", F.col("before.fake_ads").alias("fake_ads_before"))
+    before = F.col("before.fake_ads").alias("fake_ads_before")
+    return winners.select("company_id", "now.fake_ads", "now.batch_no", before)
 
 
 def compact(writes: DataFrame, cutoff: int) -> DataFrame:

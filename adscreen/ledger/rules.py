@@ -75,7 +75,7 @@ def merge_fraud_counts(ledger: DataFrame, flagged: DataFrame) -> DataFrame:
     """Every company of either table with its ``flagged_ads`` and its count ``fake_ads`` with them added."""
     stored = ledger.select("company_id", F.lit(0).alias("flagged_ads"), total())
     both = stored.unionByName(flagged.withColumn("fake_ads", F.col("flagged_ads")))
-    return both.groupBy("company_id").agg(F.sum("flagged_ads").alias("flagged_ads"), F.sum("fake_ads").alias("fake_ads"))
+    return both.groupBy("company_id").agg(*[F.sum(name).alias(name) for name in ("flagged_ads", "fake_ads")])
 
 
 def confirmed_counts(ads: DataFrame, exempt: DataFrame) -> DataFrame:
@@ -94,7 +94,8 @@ def reconcile(confirmed: DataFrame, ledger: DataFrame, threshold: int = BLOCK_AB
 def with_standing(senders: DataFrame, ledger: DataFrame, exempt: DataFrame) -> DataFrame:
     """Add to rows aggregated by company its count ``fake_ads``, and whether its fakes are ``counted``."""
     marks = exempt.select("company_id", F.lit(False).alias("counted")).distinct()
-    known = senders.join(ledger.select("company_id", "fake_ads"), "company_id", "left").join(marks, "company_id", "left")
+    counts = ledger.select("company_id", "fake_ads")
+    known = senders.join(counts, "company_id", "left").join(marks, "company_id", "left")
     return known.withColumn("counted", F.coalesce("counted", F.col("company_id").isNotNull()))
 
 

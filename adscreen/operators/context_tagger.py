@@ -91,7 +91,8 @@ class ContextTagger:
             """Each word's cell in the table of counts, and its lemma if that is unlisted."""
             unlisted = pc.if_else(batch.entries.field("guessed"), batch.entries.field("lemma"), None).take(batch.ids)
             cells = np.ravel_multi_index(_dictionary_tags(batch, tags), shape)
-            return regroup(pa.StructArray.from_arrays([unlisted, cells], ["lemma", "cell"]), batch.rows, batch.row_count)
+            pairs = pa.StructArray.from_arrays([unlisted, cells], ["lemma", "cell"])
+            return regroup(pairs, batch.rows, batch.row_count)
 
         seen = map_words(rows, text, dictionaries, {"seen": ("array<struct<lemma: string, cell: bigint>>", contexts)})
         tallies = materialize(seen.select(F.inline_outer("seen")).dropna("all").groupBy("lemma", "cell").count())

@@ -27,7 +27,8 @@ def _value_counts(values: DataFrame) -> DataFrame:
 def _correlate(centred: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``col_a``, ``col_b``, ``ads`` and Pearson's ``rho`` for all pairs of columns whose mean is 0."""
     places = range(len(columns))
-    products = [f"sum(`{columns[a]}` * `{columns[b]}`) AS s_{a}_{b}" for a, b in combinations_with_replacement(places, 2)]
+    pairs = combinations_with_replacement(places, 2)
+    products = [f"sum(`{columns[a]}` * `{columns[b]}`) AS s_{a}_{b}" for a, b in pairs]
     cells = [
         f"struct('{columns[a]}' AS col_a, '{columns[b]}' AS col_b, "
         f"s_{min(a, b)}_{max(a, b)} AS joint, s_{a}_{a} * s_{b}_{b} AS apart)"
@@ -51,7 +52,8 @@ def spearman_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     distinct_values = dict(ranks.groupBy("variable").count().collect())
     for name in columns:
         own_ranks = ranks.where(F.col("variable") == name).select(F.col("value").alias(name), "rank")
-        values = lookup(values, own_ranks, name, distinct_values.get(name, 0)).drop(name).withColumnRenamed("rank", name)
+        ranked = lookup(values, own_ranks, name, distinct_values.get(name, 0))
+        values = ranked.drop(name).withColumnRenamed("rank", name)
     return _correlate(values, columns).drop("ads")
 
 

@@ -51,7 +51,9 @@ def _with_joined_entries(rows: DataFrame, text: Column, dictionaries: Dictionari
     return keyed.join(in_order, "_row", "left").drop("_row")
 
 
-def map_words(rows: DataFrame, text: Column, dictionaries: Dictionaries, outputs: Mapping[str, WordOutput]) -> DataFrame:
+def map_words(
+    rows: DataFrame, text: Column, dictionaries: Dictionaries, outputs: Mapping[str, WordOutput]
+) -> DataFrame:
     """Add columns computed from each row's looked-up words: with small dictionaries, without a shuffle."""
     if dictionaries.are_small:
         lookups = dictionaries.broadcast
@@ -116,7 +118,8 @@ def phrase_contrast(ads: DataFrame, dictionaries: Dictionaries, min_ads: int = 5
     """
     classes = count_classes(ads)
     bags = with_bag(ads.where(is_labelled()), dictionaries)
-    cells = term_counts(bags.select(is_fraud().alias("fraud"), F.when(is_fraud(), company_key()).alias("culprit"), "bag"))
+    culprit = F.when(is_fraud(), company_key())
+    cells = term_counts(bags.select(is_fraud().alias("fraud"), culprit.alias("culprit"), "bag"))
     counts = (
         cells.groupBy("phrase")
         .agg(

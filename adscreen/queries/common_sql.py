@@ -26,7 +26,8 @@ def joined(names) -> str:
 
 def stacked(table: str, names, kept: str = "fraudulent") -> str:
     """One row per row of the table and named column: ``column_name`` and ``value``, nulls included."""
-    return " UNION ALL ".join(f"SELECT {kept}, '{name}' AS column_name, \"{name}\" AS value FROM {table}" for name in names)
+    selects = [f"""SELECT {kept}, '{name}' AS column_name, "{name}" AS value FROM {table}""" for name in names]
+    return " UNION ALL ".join(selects)
 
 
 TEXT = joined(LONG_TEXTS)
@@ -45,7 +46,7 @@ def measured(table: str) -> str:
         uppercase_length / nullif(nonspace_length, 0) AS upper_ratio_letters,
         length(regexp_replace(full_description, '[^<>]', '', 'g')) AS tag_char_count,
         tag_char_count / word_count AS tags_ratio,
-        len([piece FOR piece IN string_split(full_description, ' ') IF regexp_matches(piece, '[A-Z]')])::INT AS upper_wc,
+        len([word FOR word IN string_split(full_description, ' ') IF regexp_matches(word, '[A-Z]')])::INT AS upper_wc,
         {NO_HTML_LISTS} AS nohtml_benefits,
         {COMPANY_ID} AS company_id
     FROM {table}"""

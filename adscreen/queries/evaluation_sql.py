@@ -5,8 +5,10 @@ from adscreen.queries.common_sql import FRAUD_RATE, FRAUDS, GENUINE, LABELLED, T
 _NUMERIC_FEATURES = ("word_count", "upper_ratio_letters", "tags_ratio", "upper_wc")
 
 _CONFUSION = """
-    count(*) FILTER (fraudulent = 't' AND score > 0.5) AS tp, count(*) FILTER (fraudulent = 'f' AND score <= 0.5) AS tn,
-    count(*) FILTER (fraudulent = 'f' AND score > 0.5) AS fp, count(*) FILTER (fraudulent = 't' AND score <= 0.5) AS fn"""
+    count(*) FILTER (fraudulent = 't' AND score > 0.5) AS tp,
+    count(*) FILTER (fraudulent = 'f' AND score <= 0.5) AS tn,
+    count(*) FILTER (fraudulent = 'f' AND score > 0.5) AS fp,
+    count(*) FILTER (fraudulent = 't' AND score <= 0.5) AS fn"""
 
 # From `scored(part, score, fraudulent)`: the `points` of each part's curve, and its `areas`.
 _CURVES = f"""

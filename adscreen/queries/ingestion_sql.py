@@ -23,7 +23,8 @@ SELECT file_name, row_number() OVER (PARTITION BY {quoted(AD_COLUMNS)} ORDER BY
 FROM uploaded_ads"""
 
 INVALID_FLAG_VALUES = f"""
-WITH both_tables AS (SELECT 'job_ads' AS source, * FROM job_ads UNION ALL BY NAME SELECT 'new_ads' AS source, * FROM new_ads)
+WITH both_tables AS (
+    SELECT 'job_ads' AS source, * FROM job_ads UNION ALL BY NAME SELECT 'new_ads' AS source, * FROM new_ads)
 SELECT source, column_name, value, count(*) AS ads, min(ad_id) AS min_ad_id
 FROM ({stacked("both_tables", YES_NO_COLUMNS, "source, ad_id")})
 WHERE value NOT IN ('t', 'f') GROUP BY ALL"""

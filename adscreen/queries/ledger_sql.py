@@ -24,7 +24,8 @@ LEDGER_WRITE_AUDIT = f"""
 WITH log AS (
     SELECT *, EXISTS (
         FROM ledger_writes newer
-        WHERE newer.company_id = this.company_id AND newer.batch_no > this.batch_no AND newer.written_at < this.written_at
+        WHERE newer.company_id = this.company_id AND newer.batch_no > this.batch_no
+            AND newer.written_at < this.written_at
     ) AS overtaken
     FROM ({WRITES}) this),
 batches AS (

@@ -73,4 +73,5 @@ centred AS (
 deviations AS (
     SELECT slot, sqrt((sum((value - mean) ** 2) + (n - count(*)) * max(mean) ** 2) / (n - 1)) AS deviation
     FROM centred GROUP BY slot, n HAVING count(*) < n OR min(value) < max(value))
-SELECT ad_id, slot, feature, value / deviation AS value FROM cells JOIN deviations USING (slot) WHERE cells.value <> 0"""
+SELECT ad_id, slot, feature, value / deviation AS value
+FROM cells JOIN deviations USING (slot) WHERE cells.value <> 0"""

@@ -67,7 +67,8 @@ FILL_MISSING_TEXT = f"SELECT * EXCLUDE (in_balanced_dataset) REPLACE ({_FILLED})
 
 COLUMN_PROFILE_BY_CLASS = " UNION ALL ".join(
     f"""SELECT '{ad_class}' AS ad_class, '{name}' AS column_name, count(*) AS ads, {_NULLS} AS "nulls",
-    {_DISTINCT} AS distinct_values FROM (SELECT "{name}" AS value FROM job_ads WHERE '{ad_class}' IN ('all', fraudulent))"""
+        {_DISTINCT} AS distinct_values
+    FROM (SELECT "{name}" AS value FROM job_ads WHERE '{ad_class}' IN ('all', fraudulent))"""
     for ad_class in ("all", "t", "f")
     for name in PROFILED_COLUMNS
 )
@@ -82,7 +83,8 @@ FROM job_ads ad"""
 
 FIELD_LENGTHS = f"SELECT ad_id, fraudulent, {', '.join(LENGTHS)} FROM ({lengths('job_ads')})"
 
-TEXT_MEASURES = f"SELECT ad_id, word_count, nonspace_length, uppercase_length, tag_char_count FROM ({measured('job_ads')})"
+TEXT_MEASURES = f"""
+SELECT ad_id, word_count, nonspace_length, uppercase_length, tag_char_count FROM ({measured("job_ads")})"""
 
 LENGTH_SPEARMAN_MATRIX = _length_correlations("job_ads")
 

@@ -1,6 +1,14 @@
 """The final results of :mod:`adscreen.queries.streams` in DuckDB's SQL."""
 
-from adscreen.queries.common_sql import CLASS_TALLIES, CSV_RECORDS, STARTING_COUNTS, WINNERS, featured, screened, stacked
+from adscreen.queries.common_sql import (
+    CLASS_TALLIES,
+    CSV_RECORDS,
+    STARTING_COUNTS,
+    WINNERS,
+    featured,
+    screened,
+    stacked,
+)
 from adscreen.schema import AD_COLUMNS
 from adscreen.streaming.intake import RULE_SCORE_SCHEMA
 
@@ -8,20 +16,29 @@ _SHORTENED = ", ".join(
     f"""if(length("{name}") > 20, "{name}"[:17] || '...', nullif("{name}", '')) AS "{name}" """ for name in AD_COLUMNS
 )
 _CONTENT = ", ".join(f"""coalesce("{name}", '')""" for name in AD_COLUMNS)
-_WATCHED = ("short_description", "ultra_short_description", "spamwords", "nohtml_benefits", "has_company_logo", "company_id")
+_WATCHED = (
+    "short_description",
+    "ultra_short_description",
+    "spamwords",
+    "nohtml_benefits",
+    "has_company_logo",
+    "company_id",
+)
 
 
 def _conditions_met(table: str) -> str:
     return f"""
     SELECT * REPLACE ((nohtml_benefits = 'true')::INT AS nohtml_benefits,
-        (has_company_logo IS NOT DISTINCT FROM 't')::INT AS has_company_logo, (company_id IS NOT NULL)::INT AS company_id)
+        (has_company_logo IS NOT DISTINCT FROM 't')::INT AS has_company_logo,
+        (company_id IS NOT NULL)::INT AS company_id)
     FROM ({featured(table)})"""
 
 
 MONITOR_AD_STREAM = f"SELECT ad_id, delivery_no, {_SHORTENED} FROM new_ads"
 
 STREAM_SCORE_ADS = f"""
-SELECT {", ".join(RULE_SCORE_SCHEMA.names)} FROM (SELECT *, (score > 0.5)::INT AS prediction FROM ({featured("new_ads")}))"""
+SELECT {", ".join(RULE_SCORE_SCHEMA.names)}
+FROM (SELECT *, (score > 0.5)::INT AS prediction FROM ({featured("new_ads")}))"""
 
 STREAM_INGEST_AD_FILES = f"""
 WITH {CSV_RECORDS}
@@ -57,8 +74,10 @@ WITH feed AS (SELECT *, min(delivery_no) OVER (PARTITION BY company_id) AS first
 SELECT upto AS delivery_no, count(*) FILTER (feed.delivery_no = upto) AS ads,
     count(DISTINCT company_id) FILTER (first_seen = upto) AS new_companies,
     count(*) AS total_ads, count(DISTINCT company_id) AS total_companies,
-    count(*) FILTER (fraudulent = 't' AND spamwords = 1) AS tp, count(*) FILTER (fraudulent = 'f' AND spamwords = 0) AS tn,
-    count(*) FILTER (fraudulent = 'f' AND spamwords = 1) AS fp, count(*) FILTER (fraudulent = 't' AND spamwords = 0) AS fn
+    count(*) FILTER (fraudulent = 't' AND spamwords = 1) AS tp,
+    count(*) FILTER (fraudulent = 'f' AND spamwords = 0) AS tn,
+    count(*) FILTER (fraudulent = 'f' AND spamwords = 1) AS fp,
+    count(*) FILTER (fraudulent = 't' AND spamwords = 0) AS fn
 FROM (SELECT DISTINCT delivery_no AS upto FROM new_ads) JOIN feed ON feed.delivery_no <= upto GROUP BY upto"""
 
 STREAM_FEATURE_DRIFT = f"""

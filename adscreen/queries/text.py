@@ -24,8 +24,8 @@ def _archive_vocabulary(spark: SparkSession, data_dir: str, dictionaries: Dictio
 
 def tokenize_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ad's ``tokens`` as written, and its ``words``: the tokens' letters in lower case."""
-    text = full_description()
-    return read_ads(spark, data_dir).select("ad_id", split_tokens(text).alias("tokens"), split_words(text).alias("words"))
+    ads, text = read_ads(spark, data_dir), full_description()
+    return ads.select("ad_id", split_tokens(text).alias("tokens"), split_words(text).alias("words"))
 
 
 def lemmatize_ads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,16 @@ one file is read by one task: parallelism comes from the number of files.
 import os
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
-from adscreen.schema import AD_COLUMNS, STRING, struct_of
+from adscreen.schema import AD_COLUMNS, AD_SCHEMA, STRING
 from adscreen.sources import storage
 
 # The second option would default to NUL, which would then vanish from quoted text.
@@ -57,17 +58,17 @@ def _clean_last_field(value: Column) -> Column:
 
 
 def read_records(
-    reader: DataFrameReader | DataStreamReader, path: str, columns: Sequence[str] = AD_COLUMNS, header: bool = True
+    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType = AD_SCHEMA, header: bool = True
 ) -> DataFrame:
-    """The records of CSV files: ``file_name``, the string columns, ``fields`` and ``raw_record``.
+    """The records of CSV files: ``file_name``, the schema's string columns, ``fields`` and ``raw_record``.
 
     ``fields`` is the number of fields before padding or dropping. ``raw_record`` is the text of a
     record that has the wrong number, else null. Without ``header``, a file's first record is kept.
     """
-    schema = struct_of(**dict.fromkeys(columns, STRING), raw_record=STRING)
+    columns = schema.names
     outline = F.regexp_replace("raw_record", _QUOTED_FIELD, '"')
     records = (
-        reader.schema(schema)
+        reader.schema(StructType([*schema, StructField("raw_record", STRING)]))
         .options(header=header, **_READ_OPTIONS)
         .csv(path)
         .select(

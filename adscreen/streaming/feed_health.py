@@ -43,8 +43,8 @@ def totals_stream(
     """
     spark = ads.sparkSession
     runner.open_output(spark, output, checkpoint)
-    spam = F.col("spamwords") == 1
-    outcomes = {"tp": is_fraud() & spam, "tn": is_genuine() & ~spam, "fp": is_genuine() & spam, "fn": is_fraud() & ~spam}
+    fraud, genuine, spam = is_fraud(), is_genuine(), F.col("spamwords") == 1
+    outcomes = {"tp": fraud & spam, "tn": genuine & ~spam, "fp": genuine & spam, "fn": fraud & ~spam}
     state = (
         with_features(ads, patterns)
         .groupingSets([["delivery_no"], ["company_id"]], "delivery_no", "company_id")

@@ -26,8 +26,9 @@ TAGS = {
 _WORDS = (
     *LEMMAS,
     *TAGS,
-    *("Manage", "LARGE", "teams,", "<li>SQL</li>", "<UL>", "<ul>", "<ol>", "100%", "a\vb", "\0", "ing", "quickly", "verify"),
-    *("İstanbul", "Straße", "e\u0301clair", "🚀", "𝒜𝒷", "ｚ", "チーム", "a\u00a0b", "\u200b", "back\\slash", '"quoted"', "a,b"),
+    *("Manage", "LARGE", "teams,", "<li>SQL</li>", "<UL>", "<ul>", "<ol>", "100%", "a\vb", "\0", "ing", "quickly"),
+    *("verify", "İstanbul", "Straße", "e\u0301clair", "🚀", "𝒜𝒷", "ｚ", "チーム", "a\u00a0b", "\u200b"),
+    *("back\\slash", '"quoted"', "a,b"),
     *("RIGHT NOW", "right now", "Get\teasy  CASH", "get very easy cash", "norecruiters", "<IMG>", "_" * 81, "x" * 70),
 )
 _GAPS = (" ",) * 12 + ("  ", "\n", "\r\n", "\t", "\f", "\r")
@@ -116,11 +117,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "job_ads": [{"ad_id": 3 * number - 5, **row} for number, row in enumerate(archive)],
         "new_ads": feed,
         "ad_files": [
-            {"file_name": f"{'aZ'[number % 2]}_{number}.csv", "modified_at": START + timedelta(number % 30), "content": text}
-            for number, text in enumerate(_random_files(draw))
+            {"file_name": f"{'aZ'[no % 2]}_{no}.csv", "modified_at": START + timedelta(days=no % 30), "content": text}
+            for no, text in enumerate(_random_files(draw))
         ],
         "company_ledger": [
-            {"company_id": key, "fake_ads": count} for key, count in zip([*companies, 5], (0, 1, 2, None, 3000, 1, None, 2, 9))
+            {"company_id": key, "fake_ads": count}
+            for key, count in zip([*companies, 5], (0, 1, 2, None, 3000, 1, None, 2, 9))
         ],
         "ledger_writes": writes + writes[:5],
         "exempt_companies": [{"company_id": key} for key in (*companies[-3:], companies[-1], company_id("Company 3"))],

@@ -9,6 +9,7 @@ import pytest
 from adscreen.operators import quality
 from adscreen.plans import ingest
 from adscreen.queries import ingestion, ingestion_sql
+from adscreen.schema import STRING, struct_of
 from adscreen.sources.csv_files import read_ads_csv, read_records, unpack_uploads
 from tests.made_up import HEADER, START, ad, csv_record
 from tests.support import assert_same_rows, run_sql, sorted_rows, table_of
@@ -23,7 +24,8 @@ def write_files(folder, contents: dict[str, str]) -> str:
 
 def random_file(draw: random.Random) -> str:
     def field():
-        return "".join(draw.choices(["a", " ", ",", '"', "\n", "\r\n", "\\", "#", "\t", "é", "\0"], k=draw.randint(0, 4)))
+        characters = ["a", " ", ",", '"', "\n", "\r\n", "\\", "#", "\t", "é", "\0"]
+        return "".join(draw.choices(characters, k=draw.randint(0, 4)))
 
     def record():
         return csv_record([field() for _ in range(draw.randint(1, 5))], always_quote=draw.random() < 0.2)
@@ -44,7 +46,8 @@ def test_random_and_cut_off_files_are_read_as_python_reads_them(spark, tmp_path)
     draw = random.Random(1)
     contents = {f"f{number}.csv": random_file(draw) for number in range(1500)}
     found = {name: [] for name in contents}
-    for row in read_records(spark.read, write_files(tmp_path, contents), ("a", "b", "c")).collect():
+    three_columns = struct_of(a=STRING, b=STRING, c=STRING)
+    for row in read_records(spark.read, write_files(tmp_path, contents), three_columns).collect():
         found[row.file_name].append((row.a, row.b, row.c, row.fields))
     for name, content in contents.items():
         records = python_records(content)
@@ -75,7 +78,8 @@ def test_validation_lists_empty_files_and_quarantines_malformed_records(spark, t
 
 
 def test_an_ad_with_several_invalid_flags_is_quarantined_once(spark, tmp_path):
-    ads = table_of(spark, "job_ads", [{"ad_id": 1, "telecommuting": "T", "fraudulent": ""}, {"ad_id": 2, "fraudulent": "t"}])
+    rows = [{"ad_id": 1, "telecommuting": "T", "fraudulent": ""}, {"ad_id": 2, "fraudulent": "t"}]
+    ads = table_of(spark, "job_ads", rows)
     ingest.quarantine_invalid_flags({"archive": ads}, f"{tmp_path}/aside")
     stored = spark.read.parquet(f"{tmp_path}/aside").select("source", "ad_id", "invalid_columns")
     assert sorted_rows(stored) == [("archive", 1, ["telecommuting", "fraudulent"])]

@@ -36,7 +36,8 @@ def training(examples):
 
 def test_vectors_hold_the_scaled_cells_of_every_slot_that_could_fill_a_leaf(examples, training):
     space = training.space
-    cells = space.cells(examples).join(examples.select("ad_id", sampling.copies(training.ratio).alias("copies")), "ad_id")
+    copies = examples.select("ad_id", sampling.copies(training.ratio).alias("copies"))
+    cells = space.cells(examples).join(copies, "ad_id")
     holders = dict(cells.groupBy("slot").sum("copies").collect())
     splittable = sorted(slot for slot, ads in holders.items() if slot < len(SCALARS) or ads >= 0.05 * training.rows)
     assert space.splittable_slots == splittable != sorted(holders)
@@ -64,7 +65,7 @@ def test_a_forest_does_not_depend_on_how_its_examples_are_partitioned(examples):
     assert_same_rows(*[forest.score(examples).select("ad_id", "probability") for forest in forests])
 
 
-@pytest.mark.parametrize(("kept", "probability"), [("fraudulent = 't'", 1.0), ("fraudulent = 'f'", 0.0), ("false", 0.0)])
+@pytest.mark.parametrize(("kept", "probability"), [("fraudulent = 't'", 1), ("fraudulent = 'f'", 0), ("false", 0)])
 def test_with_one_class_every_ad_gets_its_label(spark, examples, kept, probability):
     forest = fit_forest(examples.where(kept), SMALL)
     assert forest.score(examples).select("probability", "prediction").distinct().collect() == [(probability,) * 2]
@@ -79,7 +80,7 @@ def test_an_ads_own_label_never_reaches_its_out_of_fold_score(examples):
 
 
 def test_ties_between_settings_go_to_the_simpler_one():
-    areas = {(10, 5): [0.5, None], (5, 20): [0.25, 0.75], (5, 10): [0.5, 0.5], (2, 5): [None, None], (2, 10): [0.0, 0.1]}
+    areas = {(10, 5): [0.5, None], (5, 20): [0.25, 0.75], (5, 10): [0.5, 0.5], (2, 5): [None], (2, 10): [0.0, 0.1]}
     search = tuning.GridSearch([tuning.Candidate(*setting, folds) for setting, folds in areas.items()], [])
     assert search.best[:2] == (5, 10)
 
@@ -103,7 +104,8 @@ def test_a_saved_model_replaces_the_last_and_brings_all_it_needs(spark, awkward_
 )
 def test_held_out_frauds_rank_above_genuine_ads(spark, sample_dir, query):
     scores = query(spark, sample_dir).toPandas()
-    assert len(scores) == scores.ad_id.nunique() == sampling.count_classes(read_table(spark, sample_dir, "job_ads")).labelled
+    labelled = sampling.count_classes(read_table(spark, sample_dir, "job_ads")).labelled
+    assert len(scores) == scores.ad_id.nunique() == labelled
     assert scores.probability.between(0, 1).all()
     assert (scores.prediction == (scores.probability > 0.5)).all()
     test = scores[scores.split == "test"]
@@ -173,7 +175,9 @@ def test_forest_verdicts_follow_from_their_probabilities(spark, awkward_dir):
         blocked = {row.company_id for row in rows if ledger.get(row.company_id, 0) > 1}
         for row in rows:
             assert (row.probability is None) == (row.company_id in blocked)
-            assert row.status == ("blocked" if row.probability is None else "fake" if row.probability > 0.5 else "genuine")
-        for key in [*blocked, *(row.company_id for row in rows if row.status == "fake" and row.company_id not in spared)]:
+            judged = "blocked" if row.probability is None else "fake" if row.probability > 0.5 else "genuine"
+            assert row.status == judged
+        flagged = [row.company_id for row in rows if row.status == "fake" and row.company_id not in spared]
+        for key in [*blocked, *flagged]:
             ledger[key] = ledger.get(key, 0) + 1
         assert [row.fake_ads_after for row in rows] == [ledger.get(row.company_id) for row in rows]

@@ -122,5 +122,6 @@ def test_context_recovers_tags_that_are_held_out_of_the_lexicon(spark, sample_di
         return np.mean([truth[lemma] == tag for lemma, tag in pairs if lemma in truth])
 
     by_ending = accuracy(annotate(test, full_description(), partial, "lemmas", "tags"))
-    by_context = accuracy(ContextTagger.train(train, full_description(), partial).tag(test, full_description(), partial))
+    tagger = ContextTagger.train(train, full_description(), partial)
+    by_context = accuracy(tagger.tag(test, full_description(), partial))
     assert by_context > max(by_ending + 0.05, 0.85)

@@ -1,3 +1,4 @@
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -14,7 +15,7 @@ def test_an_existing_dataset_is_never_overwritten(spark, tmp_path):
     assert stored.count() == 3
 
 
-@pytest.mark.parametrize("check", [lambda rows: require_unique(rows, "id"), lambda rows: require_no_nulls(rows, ["id"])])
+@pytest.mark.parametrize("check", [partial(require_unique, key="id"), partial(require_no_nulls, columns=["id"])])
 def test_rows_that_fail_their_check_leave_nothing_behind(spark, tmp_path, check):
     with pytest.raises(DataQualityError):
         write_dataset(spark.createDataFrame([(1,), (1,), (None,)], "id int"), f"{tmp_path}/ids", check)

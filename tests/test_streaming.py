@@ -132,7 +132,8 @@ def test_a_ledger_copy_is_right_even_if_the_newest_writes_come_first(spark, awkw
 def test_the_monitor_runs_on_a_timer_until_it_is_stopped(spark, tmp_path):
     (tmp_path / "watched").mkdir()
     (tmp_path / "watched" / "a.csv").write_text(f"{HEADER}\nA title of over twenty characters\n")
-    query = intake.monitor_stream(Feed(f"{tmp_path}/watched").ads(spark), f"{tmp_path}/seen", f"{tmp_path}/checkpoint", 0.2)
+    ads = Feed(f"{tmp_path}/watched").ads(spark)
+    query = intake.monitor_stream(ads, f"{tmp_path}/seen", f"{tmp_path}/checkpoint", seconds=0.2)
     query.processAllAvailable()
     assert query.isActive
     query.stop()
@@ -154,7 +155,8 @@ def test_a_refreshed_model_never_scores_a_delivery_that_it_has_learned_from(
 
     labelled = "fraudulent IN ('t', 'f')"
     known = archive.where(labelled).count()
-    for delivery, trained_on in sorted(scorer("failed").predictions().select("delivery_no", "trained_on").distinct().collect()):
+    models_used = scorer("failed").predictions().select("delivery_no", "trained_on").distinct()
+    for delivery, trained_on in sorted(models_used.collect()):
         assert trained_on == known
         known += new_ads.where(f"{labelled} AND delivery_no = {delivery}").count()
     assert FraudModel.load(spark, scorer("failed").model_path).forest.trained_on == known
