@@ -6,7 +6,7 @@ distinct token of a batch is looked up once, and the rest is array arithmetic.
 """
 
 from collections.abc import Mapping, Set
-from functools import cache, cached_property
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -139,7 +139,6 @@ class WordBatch:
             spans[rule_no] = (starts[runs - len(lead_in)], starts[runs] + 1)
         return dict(sorted(spans.items()))
 
-    @cached_property
     def _matches(self) -> tuple[np.ndarray, pa.StructArray]:
         """The row number and ``(rule_no, start_pos, phrase)`` of every match, sorted by those."""
         spans = self._spans()
@@ -157,15 +156,15 @@ class WordBatch:
         return rows, pa.StructArray.from_arrays([rules, positions, phrases], ["rule_no", "start_pos", "phrase"])
 
     def chunks(self) -> pa.ListArray:
-        rows, matches = self._matches
+        rows, matches = self._matches()
         return regroup(matches, rows, self.row_count)
 
     def phrases(self) -> pa.ListArray:
-        rows, matches = self._matches
+        rows, matches = self._matches()
         return regroup(matches.field("phrase"), rows, self.row_count)
 
     def bag(self) -> pa.MapArray:
-        rows, matches = self._matches
+        rows, matches = self._matches()
         return self._tally(matches.field("phrase"), rows)
 
     def gaps(self) -> pa.MapArray:

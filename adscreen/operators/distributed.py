@@ -11,6 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adscreen.session import SHUFFLE_TASKS
 from adscreen.sources import storage
 from adscreen.sources.tables import write_dataset
 
@@ -77,7 +78,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """
     busiest = rows.groupBy(F.xxhash64(key)).count().where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"))
     is_hot = F.xxhash64(key).isin([key_hash for key_hash, _ in busiest.take(MAX_HOT_KEYS)])
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = int(rows.sparkSession.conf.get(SHUFFLE_TASKS))
     # The input partition is a salt that also separates identical rows, and that a retry reproduces.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
@@ -107,7 +108,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column], name: str) -> tuple
 
 
 def small_running_totals(
-    rows: DataFrame, order_by: Sequence[Column], amounts: Sequence[str], by: Sequence[str] = ()
+    rows: DataFrame, order_by: Sequence[Column], amounts: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
     """:func:`running_totals` by a plain window, for groups whose size has a known small bound."""
     group = Window.partitionBy(*by)
@@ -128,10 +129,12 @@ def running_totals(
     tie within a group. The rows are cut into ranges of the ordering; each range sums its own rows
     and adds what the ranges before it hold, which takes one subtotal per group and range.
     """
-    ranged = materialize(rows.repartitionByRange(*by, *order_by).withColumn("_range", F.spark_partition_id()))
-    piece = [*by, "_range"]
+    ranges = rows.repartitionByRange(*by, *order_by)
+    ranged = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_all": F.lit(0)}))
+    group = list(by) or ["_all"]
+    piece = [*group, "_range"]
     subtotals = ranged.groupBy(*piece).agg(*[F.sum(amount).alias(amount) for amount in amounts])
-    carried = small_running_totals(subtotals, [F.col("_range")], amounts, by).select(
+    carried = small_running_totals(subtotals, [F.col("_range")], amounts, group).select(
         *piece,
         *[(F.col(f"{amount}_so_far") - F.col(amount)).alias(f"_before_{amount}") for amount in amounts],
         *[f"{amount}_total" for amount in amounts],

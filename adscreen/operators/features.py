@@ -53,8 +53,9 @@ def text_measures(ads: DataFrame) -> DataFrame:
     return ads.select("ad_id", *[measure(text.full_description()).alias(measure.__name__) for measure in measures])
 
 
-def with_rule_score(features: DataFrame) -> DataFrame:
-    """Add the baseline ``score`` and its 0/1 ``prediction``, which need no training."""
+def with_rule_score(ads: DataFrame, patterns: Sequence[SpamPattern] = DEFAULT_PATTERNS) -> DataFrame:
+    """Add the scalar features, and the baseline ``score`` and 0/1 ``prediction``, which need no training."""
+    features = with_features(ads, patterns).drop("full_description")
     return features.withColumns({"score": rule_score(), "prediction": predict(rule_score())})
 
 

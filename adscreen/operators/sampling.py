@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adscreen.functions.keys import random_fraction
 from adscreen.functions.labels import class_tallies, is_fraud, is_genuine, is_labelled
+from adscreen.session import SHUFFLE_TASKS
 
 SEED = 42
 TRAIN_SHARE = 0.7
@@ -69,7 +70,7 @@ def oversample(rows: DataFrame, times: int) -> DataFrame:
     first_copies = F.sequence(F.lit(1).cast("long"), F.lit(times), F.lit(COPIES_PER_TASK))
     blocks = rows.withColumn("_first", F.explode(first_copies))
     if times > COPIES_PER_TASK:
-        blocks = blocks.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        blocks = blocks.repartition(int(rows.sparkSession.conf.get(SHUFFLE_TASKS)))
     last_copy = F.least(F.col("_first") + (COPIES_PER_TASK - 1), F.lit(times))
     return blocks.withColumn("copy_no", F.explode(F.sequence("_first", last_copy))).drop("_first")
 

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from adscreen.functions.batches import NOUN, SUFFIX_TAGS
 from adscreen.functions.text import split_words
 from adscreen.operators.distributed import salted_lookup
-from adscreen.schema import TABLE_SCHEMAS
-from adscreen.sources.tables import read_table
+from adscreen.sources.tables import read_table, stand_in_table
 
 # Dictionaries are broadcast up to this size, counting ENTRY_OVERHEAD bytes besides each entry's text.
 BROADCAST_BYTES = 128 * 2**20
@@ -36,13 +35,8 @@ class Dictionaries:
         cls, spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("lemma_forms", "pos_lexicon")
     ) -> "Dictionaries":
         """The named tables of a folder; the others are empty. The model keeps stop words."""
-
-        def table(name: str) -> DataFrame:
-            if name in names:
-                return read_table(spark, data_dir, name)
-            return spark.range(0).select(*[F.lit("").alias(column) for column in TABLE_SCHEMAS[name].names])
-
-        return cls(table("lemma_forms"), table("pos_lexicon"), table("stop_words"))
+        every_name = ("lemma_forms", "pos_lexicon", "stop_words")
+        return cls(*(read_table(spark, data_dir, n) if n in names else stand_in_table(spark, n) for n in every_name))
 
     def write(self, folder: str) -> None:
         """Store the two tables that phrases depend on, for :meth:`read` to find."""

@@ -19,6 +19,7 @@ from adscreen.schema import ARCHIVE_SCHEMA
 from adscreen.sources import storage
 from adscreen.sources.feed import Feed
 from adscreen.sources.tables import spread
+from adscreen.streaming.runner import DRAIN
 from adscreen.streaming.screening import read_verdicts
 
 
@@ -55,7 +56,7 @@ def run_all(spark: SparkSession, inputs: Inputs, folder: str, settings: ForestSe
         ledger.reset(inputs.starting_counts)
 
     verdicts, checkpoint = f"{folder}/verdicts", f"{folder}/checkpoint"
-    screen_folder(spark, inputs.feed, model, ledger.path, verdicts, checkpoint, inputs.exempt, None).awaitTermination()
+    screen_folder(spark, inputs.feed, model, ledger.path, verdicts, checkpoint, inputs.exempt, DRAIN).awaitTermination()
     return summarize(spark, folder)
 
 

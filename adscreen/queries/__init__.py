@@ -5,3 +5,22 @@ tables of :data:`adscreen.schema.TABLE_SCHEMAS` and is only read; whatever a que
 new folder under ``spark.checkpoint.dir``. The ``*_sql`` module beside each group restates the exact
 results in DuckDB's SQL, and the tests compare the two.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+GROUPS = ("ingestion", "profiling", "text", "preparation", "evaluation", "modelling", "ledger", "streams")
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name: the public functions that the modules of :data:`GROUPS` define."""
+    modules = [import_module(f"{__name__}.{group}") for group in GROUPS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

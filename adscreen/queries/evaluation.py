@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from adscreen.functions.labels import share
 from adscreen.functions.text import or_empty
 from adscreen.operators import metrics, spam_evidence
-from adscreen.operators.features import numeric_features, with_features, with_rule_score
+from adscreen.operators.features import numeric_features, with_rule_score
 from adscreen.schema import STRING
 from adscreen.sources.tables import read_ads, read_patterns, small_table
 
 
 def _rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_rule_score(with_features(read_ads(spark, data_dir), read_patterns(spark, data_dir)))
+    return with_rule_score(read_ads(spark, data_dir), read_patterns(spark, data_dir))
 
 
 def _for_every_feature(results: DataFrame, counts: list[str]) -> DataFrame:
@@ -32,7 +32,7 @@ def spam_pattern_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_scorer_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion counts and curve areas of the rule-based score, the baseline that a model must beat."""
-    return metrics.evaluate(_rule_scores(spark, data_dir), "score", few_scores=True).drop("thresholds")
+    return metrics.evaluate(_rule_scores(spark, data_dir), "score").drop("thresholds")
 
 
 def rule_errors_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,7 @@ from adscreen.queries.common_sql import (
     screened,
     stacked,
 )
-from adscreen.schema import AD_COLUMNS
-from adscreen.streaming.intake import RULE_SCORE_SCHEMA
+from adscreen.schema import AD_COLUMNS, RULE_SCORE_SCHEMA
 
 _SHORTENED = ", ".join(
     f"""if(length("{name}") > 20, "{name}"[:17] || '...', nullif("{name}", '')) AS "{name}" """ for name in AD_COLUMNS

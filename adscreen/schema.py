@@ -80,6 +80,21 @@ REQUIRED_FEATURES = (
     "nohtml_benefits",
 )
 
+RULE_SCORE_SCHEMA = struct_of(
+    ad_id=LONG,
+    delivery_no=INT,
+    company_id=LONG,
+    short_description=INT,
+    ultra_short_description=INT,
+    upper_ratio_letters=DOUBLE,
+    tags_ratio=DOUBLE,
+    spamwords=INT,
+    upper_wc=INT,
+    nohtml_benefits=STRING,
+    score=DOUBLE,
+    prediction=INT,
+)
+
 VERDICT_SCHEMA = struct_of(
     ad_id=LONG,
     delivery_no=INT,

@@ -1,7 +1,16 @@
-"""The session that the command line runs in. Library functions use the caller's session as it is."""
+"""Session settings. An SQL setting that the cluster or the caller has made is never changed."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Unless this is set, a stream keeps its state in 200 partitions on a cluster of any size.
+SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+# Unless this is set, a stream starts one task per file of a micro-batch just to list it.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+_MIN_TASKS = 8
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
 DEFAULT_SQL_SETTINGS = {
@@ -13,10 +22,23 @@ DEFAULT_SQL_SETTINGS = {
 
 
 def build_session() -> SparkSession:
-    """A session with :data:`DEFAULT_SQL_SETTINGS` wherever the cluster has not set its own."""
+    """A session for long jobs: it removes checkpoints that are out of use, and has :data:`DEFAULT_SQL_SETTINGS`."""
     builder = SparkSession.builder.appName("adscreen")
     spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
     for name, value in DEFAULT_SQL_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def one_task_per_core(spark: SparkSession, setting: str) -> Iterator[None]:
+    """For the length of a block, make a number of tasks that the session leaves unset follow its cores."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, max(spark.sparkContext.defaultParallelism, _MIN_TASKS))
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from adscreen.functions.spam import DEFAULT_PATTERNS, SpamPattern
-from adscreen.schema import TABLE_SCHEMAS
 from adscreen.sources import storage
-from adscreen.sources.tables import read_patterns, read_table, small_table
+from adscreen.sources.tables import read_patterns, read_table, stand_in_table
 
 # English function words by tag. They are enough to end a phrase where it should end; content words
 # are then tagged by their endings alone.
@@ -35,7 +34,7 @@ _DEFAULT_ROWS = {
 
 @dataclass(frozen=True)
 class SettingsFolder:
-    """A folder that may hold any of ``spam_patterns``, ``lemma_forms``, ``pos_lexicon``, ``stop_words``,
+    """A folder that may hold any of ``spam_patterns``, ``lemma_forms``, ``pos_lexicon``,
     ``exempt_companies`` and ``company_ledger``, each as ``<name>.parquet``."""
 
     spark: SparkSession
@@ -52,8 +51,7 @@ class SettingsFolder:
         """The stored table, else the built-in English dictionary of that name, else an empty table."""
         if self._has(name):
             return read_table(self.spark, self.folder, name)
-        types = {field.name: field.dataType for field in TABLE_SCHEMAS[name]}
-        return small_table(self.spark, _DEFAULT_ROWS.get(name, []), **types)
+        return stand_in_table(self.spark, name, _DEFAULT_ROWS.get(name, ()))
 
     def patterns(self) -> tuple[SpamPattern, ...]:
         return read_patterns(self.spark, self.folder) if self._has("spam_patterns") else DEFAULT_PATTERNS

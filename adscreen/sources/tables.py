@@ -54,6 +54,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], **types: DataType
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def stand_in_table(spark: SparkSession, name: str, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A few rows, or none, with the schema of the named input table."""
+    return small_table(spark, rows, **{field.name: field.dataType for field in TABLE_SCHEMAS[name]})
+
+
 def write_dataset(rows: DataFrame, path: str, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Store rows as Parquet, whole or not at all, and return them as read back.
 

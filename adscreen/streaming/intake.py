@@ -1,35 +1,18 @@
 """Streams without state: each arriving ad is transformed on its own and appended to a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adscreen.functions.spam import SpamPattern
 from adscreen.functions.text import shorten
-from adscreen.operators.features import with_features, with_rule_score
-from adscreen.schema import AD_COLUMNS, DOUBLE, INT, LONG, STRING, struct_of
+from adscreen.schema import AD_COLUMNS
 from adscreen.sources.feed import Feed
 from adscreen.streaming import runner
 
 MONITOR_SECONDS = 5
 
-RULE_SCORE_SCHEMA = struct_of(
-    ad_id=LONG,
-    delivery_no=INT,
-    company_id=LONG,
-    short_description=INT,
-    ultra_short_description=INT,
-    upper_ratio_letters=DOUBLE,
-    tags_ratio=DOUBLE,
-    spamwords=INT,
-    upper_wc=INT,
-    nohtml_benefits=STRING,
-    score=DOUBLE,
-    prediction=INT,
-)
-
 
 def ingest_stream(
     spark: SparkSession, feed: Feed, table: str, checkpoint: str, seconds: float | None = runner.SCREEN_SECONDS
@@ -50,11 +33,10 @@ def monitor_stream(
 
 def score_stream(
     ads: DataFrame,
-    patterns: Sequence[SpamPattern],
+    scorer: Callable[[DataFrame], DataFrame],
     table: str,
     checkpoint: str,
     seconds: float | None = runner.SCREEN_SECONDS,
 ) -> StreamingQuery:
-    """Store the features and the rule-based score of every arriving ad, as :data:`RULE_SCORE_SCHEMA`."""
-    scored = with_rule_score(with_features(ads, patterns)).select(*RULE_SCORE_SCHEMA.names)
-    return runner.append_to_table(scored, table, checkpoint, seconds)
+    """Store what a scorer, such as a model's ``score``, adds to every arriving ad. Nobody is blocked."""
+    return runner.append_to_table(scorer(ads).drop(*AD_COLUMNS), table, checkpoint, seconds)

@@ -1,6 +1,9 @@
 """Comparing results, and brute-force versions of what has no SQL."""
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +19,20 @@ def table_of(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 
+@contextmanager
+def running_ahead(spark: SparkSession, cases: list[tuple[Callable, str]]) -> Iterator[Callable[..., pa.Table]]:
+    """Start each query on its folder, and yield a function that waits for one of the results.
+
+    On small tables a query mostly waits for Spark's scheduler, so running several at once saves minutes.
+    """
+    pool = ThreadPoolExecutor(4)
+    pending = {case: pool.submit(lambda query, folder: query(spark, folder).toArrow(), *case) for case in cases}
+    try:
+        yield lambda *case: pending[case].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:

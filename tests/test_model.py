@@ -1,11 +1,10 @@
-"""The forest has no exact answer, so it is held to accuracy on unseen ads and to its invariants."""
+"""The forest has no exact answer, so its parts are held to their invariants."""
 
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from adscreen.functions.labels import encode_label
 from adscreen.functions.spam import SpamPattern
 from adscreen.model import tuning
 from adscreen.model.depths import scores_by_depth
@@ -15,10 +14,8 @@ from adscreen.model.space import SCALARS
 from adscreen.operators import sampling
 from adscreen.operators.features import ad_features
 from adscreen.operators.words import Dictionaries
-from adscreen.queries import modelling, streams
 from adscreen.sources.tables import read_table
-from tests.made_up import company_id
-from tests.support import assert_same_rows, roc_area
+from tests.support import assert_same_rows
 
 SMALL = ForestSettings(trees=8, max_depth=3)
 
@@ -97,87 +94,3 @@ def test_a_saved_model_replaces_the_last_and_brings_all_it_needs(spark, awkward_
     assert_same_rows(FraudModel.load(spark, path).score(unseen), scores)
     assert len(scores["probability"].unique()) > 1
     assert FraudModel.load(spark, path, version=1).score(unseen).select("probability").distinct().collect() == [(1.0,)]
-
-
-@pytest.mark.parametrize(
-    "query", [modelling.text_forest_scores, modelling.scalar_forest_scores, modelling.unseen_company_scores]
-)
-def test_held_out_frauds_rank_above_genuine_ads(spark, sample_dir, query):
-    scores = query(spark, sample_dir).toPandas()
-    labelled = sampling.count_classes(read_table(spark, sample_dir, "job_ads")).labelled
-    assert len(scores) == scores.ad_id.nunique() == labelled
-    assert scores.probability.between(0, 1).all()
-    assert (scores.prediction == (scores.probability > 0.5)).all()
-    test = scores[scores.split == "test"]
-    assert roc_area(test.probability, test.label) > 0.8
-
-
-def test_out_of_fold_scores_rank_frauds_high(spark, sample_dir):
-    scores = modelling.out_of_fold_scores(spark, sample_dir).toPandas()
-    assert scores.ad_id.is_unique
-    assert (scores.disputed == (scores.label != (scores.probability > 0.5))).all()
-    assert roc_area(scores.probability, scores.label) > 0.85
-
-
-def test_the_grid_has_one_winner_that_beats_chance_by_far(spark, sample_dir):
-    grid = modelling.forest_grid_search(spark, sample_dir).toPandas()
-    classes = sampling.count_classes(read_table(spark, sample_dir, "job_ads"))
-    best = grid[grid.best]
-    assert (len(grid), len(best)) == (45, 5)
-    assert (best.valid_ads.sum(), best.valid_frauds.sum()) == (classes.labelled, classes.fraud)
-    assert best.area_pr.mean() == pytest.approx(grid.mean_area_pr.max())
-    assert best.area_pr.mean() > 0.4
-
-
-def test_every_variant_is_judged_on_the_same_test_ads(spark, sample_dir):
-    variants = modelling.model_variant_comparison(spark, sample_dir).toPandas()
-    plain = variants[~variants.oversampled]
-    labelled = sampling.count_classes(read_table(spark, sample_dir, "job_ads")).labelled
-    assert (len(variants), (variants.tp + variants.fn).nunique(), (variants.tn + variants.fp).nunique()) == (6, 1, 1)
-    assert set(plain.train_rows + plain.tp + plain.tn + plain.fp + plain.fn) == {labelled}
-    assert variants.area_roc.min() > 0.8
-
-
-def test_higher_thresholds_accuse_fewer_ads(spark, sample_dir):
-    table = modelling.forest_threshold_table(spark, sample_dir).toPandas().sort_values("threshold_percent")
-    assert list(table.threshold_percent) == list(range(5, 100, 5))
-    assert table.tp.is_monotonic_decreasing and table.fp.is_monotonic_decreasing
-    assert (table.tp + table.fn).nunique() == (table.fp + table.tn).nunique() == 1
-    assert (table.fake_recall - table.fp / (table.fp + table.tn)).max() > 0.5
-
-
-def test_importances_cover_every_slot_and_sum_to_one(spark, awkward_dir):
-    table = modelling.forest_feature_importance(spark, awkward_dir).toPandas().sort_values("slot")
-    assert list(table.slot) == list(range(len(table)))
-    assert tuple(table.feature[: len(SCALARS)]) == SCALARS
-    assert (table.importance.min(), table.importance.sum()) == (0, pytest.approx(1))
-
-
-@pytest.mark.parametrize("query", [modelling.score_with_saved_model, streams.stream_model_refresh])
-def test_new_frauds_rank_above_new_genuine_ads(spark, sample_dir, query):
-    new_ads, scores = read_table(spark, sample_dir, "new_ads"), query(spark, sample_dir)
-    assert_same_rows(scores.select("ad_id", "delivery_no"), new_ads.select("ad_id", "delivery_no"))
-    labels = new_ads.select("ad_id", "delivery_no", encode_label().alias("label")).distinct()
-    joined = scores.join(labels, ["ad_id", "delivery_no"]).toPandas()
-    assert roc_area(joined.probability, joined.label) > 0.8
-
-
-def test_forest_verdicts_follow_from_their_probabilities(spark, awkward_dir):
-    verdicts = streams.screen_new_ads(spark, awkward_dir).collect()
-    new_ads = read_table(spark, awkward_dir, "new_ads").collect()
-    senders = [company_id(ad.company_profile) if (ad.company_profile or "").strip(" ") else -1 for ad in new_ads]
-    assert sorted(row.company_id or -1 for row in verdicts) == sorted(senders)
-
-    ledger = {key: count or 0 for key, count in read_table(spark, awkward_dir, "company_ledger").collect()}
-    spared = {None, *(key for (key,) in read_table(spark, awkward_dir, "exempt_companies").collect())}
-    for delivery in sorted({row.delivery_no for row in verdicts}):
-        rows = [row for row in verdicts if row.delivery_no == delivery]
-        blocked = {row.company_id for row in rows if ledger.get(row.company_id, 0) > 1}
-        for row in rows:
-            assert (row.probability is None) == (row.company_id in blocked)
-            judged = "blocked" if row.probability is None else "fake" if row.probability > 0.5 else "genuine"
-            assert row.status == judged
-        flagged = [row.company_id for row in rows if row.status == "fake" and row.company_id not in spared]
-        for key in [*blocked, *flagged]:
-            ledger[key] = ledger.get(key, 0) + 1
-        assert [row.fake_ads_after for row in rows] == [ledger.get(row.company_id) for row in rows]

@@ -1,22 +1,16 @@
 """Every query with an exact result, against the SQL of the same name in the module beside it."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
-from inspect import getmembers, isfunction
 
 import pytest
 
-from adscreen.queries import evaluation, ledger, preparation, profiling, streams, text
-from tests.support import assert_same_rows, run_sql
-
-GROUPS = ("ingestion", "profiling", "text", "preparation", "evaluation", "ledger", "streams")
+from adscreen.queries import catalogue, evaluation, ledger, preparation, profiling, streams, text
+from tests.support import assert_same_rows, run_sql, running_ahead
 
 SQL = {
-    query: sql
-    for group in GROUPS
-    for name, query in getmembers(import_module(f"adscreen.queries.{group}"), isfunction)
-    if query.__module__.endswith(group)
-    and (sql := getattr(import_module(f"adscreen.queries.{group}_sql"), name.upper(), None))
+    query: getattr(import_module(f"{query.__module__}_sql"), name.upper())
+    for name, query in catalogue().items()
+    if not query.__module__.endswith("modelling") and hasattr(import_module(f"{query.__module__}_sql"), name.upper())
 }
 
 # The queries that plan differently once a table is too large to broadcast or to sort in one range.
@@ -44,27 +38,26 @@ def name_of(query) -> str:
 
 
 @pytest.fixture(scope="class")
-def results(request, spark, sample_dir, awkward_dir, empty_dir):
-    """The folder and pending result of each selected case. Small queries mostly wait, so several run at once."""
-    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
-    cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
-    pool = ThreadPoolExecutor(4)
-
-    def start(tables, query):
-        return folders[tables], pool.submit(lambda: query(spark, folders[tables]).toArrow())
-
-    yield {(case["tables"], case["query"]): start(**case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+def results(request, spark):
+    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    with running_ahead(spark, [(case["query"], request.getfixturevalue(case["tables"])) for case in selected]) as wait:
+        yield wait
 
 
 @pytest.mark.parametrize("query", SQL, ids=name_of)
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 class TestWithDefaultPlans:
-    def test_result_equals_sql(self, results, tables, query):
-        data_dir, pending = results[tables, query]
-        assert_same_rows(pending.result(), run_sql(SQL[query], data_dir))
+    def test_result_equals_sql(self, request, results, tables, query):
+        data_dir = request.getfixturevalue(tables)
+        assert_same_rows(results(query, data_dir), run_sql(SQL[query], data_dir))
 
 
 @pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=name_of)
 def test_result_equals_sql_with_cluster_plans(spark, awkward_dir, cluster_plans, query):
     assert_same_rows(query(spark, awkward_dir), run_sql(SQL[query], awkward_dir))
+
+
+@pytest.mark.parametrize("wrong", ["SELECT 1001e-3 AS x", "SELECT NULL AS x", "SELECT 1 AS y", "FROM range(2) t(x)"])
+def test_the_comparison_notices_a_difference(spark, empty_dir, wrong):
+    with pytest.raises(AssertionError):
+        assert_same_rows(spark.sql("SELECT 1D AS x"), run_sql(wrong, empty_dir))

@@ -11,6 +11,8 @@ from adscreen.ledger import rules
 from adscreen.ledger.table import Ledger
 from adscreen.model.forest import ForestSettings
 from adscreen.model.fraud_model import FraudModel
+from adscreen.operators.features import ad_features
+from adscreen.operators.words import Dictionaries
 from adscreen.queries import streams_sql
 from adscreen.sources.feed import Feed, replay, replay_deliveries
 from adscreen.sources.tables import read_table
@@ -141,6 +143,17 @@ def test_the_monitor_runs_on_a_timer_until_it_is_stopped(spark, tmp_path):
     assert [row.title for row in spark.read.parquet(f"{tmp_path}/seen").collect()] == ["A title of over t..."]
 
 
+def test_a_model_scores_a_stream_as_it_scores_a_table(spark, awkward_dir, feed, tmp_path):
+    features = ad_features(read_table(spark, awkward_dir, "job_ads"))
+    model = FraudModel.fit(features, DEFAULT_PATTERNS, Dictionaries.read(spark, awkward_dir), ForestSettings(trees=3))
+    paths = (f"{tmp_path}/scores", f"{tmp_path}/checkpoint")
+    intake.score_stream(feed.ads(spark), model.score, *paths, None).awaitTermination()
+    # CSV has no empty strings, so in the stream an empty flag is a missing one.
+    table = read_table(spark, awkward_dir, "new_ads").replace("", None)
+    streamed = spark.read.parquet(paths[0]).drop("file_name")
+    assert_same_rows(streamed, model.score(table).select(*streamed.columns))
+
+
 def test_a_refreshed_model_never_scores_a_delivery_that_it_has_learned_from(
     spark, awkward_dir, feed, tmp_path, fail_once_then_finish
 ):
