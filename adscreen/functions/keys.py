@@ -17,7 +17,8 @@ def company_key(profile: Column | str = "company_profile") -> Column:
 
     An ad whose profile is null, empty or only spaces has no company and gets null.
     """
-    return F.when(F.trim(profile) != "", _md5_prefix(profile, 15))
+    # `coalesce` tells Spark that the hash is never null, so the null test before a join need not compute it.
+    return F.when(F.trim(profile) != "", F.coalesce(_md5_prefix(profile, 15), F.lit(0)))
 
 
 def compact_key(value: Column) -> Column:

@@ -8,7 +8,11 @@ import math
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +32,20 @@ MAX_ROWS_PER_PARTITION = 50_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+class _Model(RandomForestClassificationModel):
+    """PySpark caches ``trees`` in a way that makes each new model wrap all its trees, which takes
+    some 6,000 calls into the JVM. As a plain property it costs nothing until it is used."""
+
+    @property
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        return super().trees
+
+
+class _Classifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> _Model:
+        return _Model(java_model)
+
+
 @dataclass(frozen=True)
 class ForestSettings:
     """A forest with Gini impurity, bootstrap samples and square-root feature subsets.
@@ -150,7 +168,7 @@ class TrainingSet:
         settings = replace(self.settings, **changes)
         trees = None
         if self.classes.fraud and self.classes.genuine and self.space.splittable_slots:
-            trees = RandomForestClassifier(
+            trees = _Classifier(
                 featuresCol="vector",
                 weightCol="weight",
                 rawPredictionCol="",

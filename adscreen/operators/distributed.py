@@ -5,6 +5,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import accumulate
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,7 +19,7 @@ from adscreen.sources.tables import write_dataset
 # Lookup tables hold numbers and compact keys only, so this is at most about 100 MB.
 BROADCAST_ROWS = 1_000_000
 # Beyond that, up to MAX_HOT_KEYS keys with more than HOT_KEY_ROWS rows each are salted. Any key
-# left over has less than a thousandth of the rows.
+# left over is smaller than that or has less than a thousandth of the rows.
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 
@@ -100,10 +101,8 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column], name: str) -> tuple
     placed = materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
     range_no = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(range_no).count().collect())
-    starts = [0]
-    for number in range(max(sizes, default=0)):
-        starts.append(starts[-1] + sizes.get(number, 0))
-    start = constant_array(starts, "bigint")[range_no]
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    start = constant_array(list(starts), "bigint")[range_no]
     return placed.withColumn(name, start + F.col(name) % 2**_PLACE_BITS), sum(sizes.values())
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ def fill_missing_text(ads: DataFrame, columns: Sequence[str] = FILLED_COLUMNS) -
 
 
 @lru_cache(maxsize=8)
-def _feature_columns(patterns: tuple[SpamPattern, ...]) -> dict[str, Column]:
-    """Kept for reuse, because a stream asks for them with every micro-batch and they are slow to build."""
+def _feature_columns(_context: SparkContext, patterns: tuple[SpamPattern, ...]) -> dict[str, Column]:
+    """Kept per context, in whose JVM they live: they are slow to build, and every micro-batch needs them."""
     joined = F.col("full_description")
     short, ultra_short = text.short_flags(text.word_count(joined))
     return {
@@ -39,7 +40,8 @@ def _feature_columns(patterns: tuple[SpamPattern, ...]) -> dict[str, Column]:
 
 def with_features(ads: DataFrame, patterns: Sequence[SpamPattern] = DEFAULT_PATTERNS) -> DataFrame:
     """Add the joined text, the measures taken of it, the list flag and the company id to raw ads."""
-    return ads.withColumn("full_description", text.full_description()).withColumns(_feature_columns(tuple(patterns)))
+    features = _feature_columns(ads.sparkSession.sparkContext, tuple(patterns))
+    return ads.withColumn("full_description", text.full_description()).withColumns(features)
 
 
 def ad_features(ads: DataFrame, patterns: Sequence[SpamPattern] = DEFAULT_PATTERNS) -> DataFrame:

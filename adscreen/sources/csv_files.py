@@ -4,6 +4,10 @@ A file has a header and then one record per ad. LF or CRLF ends a record, empty
 and a field in double quotes may hold commas, line breaks and doubled quotes. Empty fields are null,
 short records are padded with nulls and surplus fields are dropped. Because records can span lines,
 one file is read by one task: parallelism comes from the number of files.
+
+Spark's parser leaves three corners: a line that starts with an unquoted CR is skipped as empty, and
+the last column of a complete record loses a final CR even in quotes, and holds a quote if the file
+breaks off right after opening it.
 """
 
 import os

@@ -1,7 +1,6 @@
 """Screening a stream of ads against the company ledger, and keeping a copy of a ledger current."""
 
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +11,11 @@ from adscreen.ledger import log, rules
 from adscreen.ledger.table import Ledger
 from adscreen.operators.distributed import cached, lookup
 from adscreen.operators.quality import assign_ad_ids
-from adscreen.schema import VERDICT_SCHEMA
+from adscreen.schema import AD_COLUMNS, VERDICT_SCHEMA
 from adscreen.streaming import runner
 
 _AFTER_ALL_BATCHES = 2**31 - 1
+_UNRECORDED_COLUMNS = [name for name in AD_COLUMNS if name not in VERDICT_SCHEMA.names]
 
 
 @dataclass(frozen=True)
@@ -49,24 +49,26 @@ class Screen:
         """Store one delivery's verdicts, then upsert the totals that those stored verdicts name."""
         if "ad_id" not in delivery.columns:
             delivery = assign_ad_ids(delivery).withColumn("delivery_no", F.lit(batch_id))
-        with ExitStack() as caches:
-            ads = caches.enter_context(cached(rules.with_company(delivery.drop("fraudulent"))))
-            senders = ads.select("company_id").dropna().distinct()
-            before = self.ledger.read(before_batch=batch_id, among=senders)
-            standing = caches.enter_context(cached(rules.with_standing(senders, before, self.exempt)))
-            companies = standing.count()
-
-            judged = rules.judge(lookup(ads, standing, "company_id", companies), self.scorer, self.block_above)
-            judged = caches.enter_context(cached(judged.select(*VERDICT_SCHEMA.names[:-1], "fake_ads", "counted")))
-            verdicts = lookup(judged, rules.counts_after(judged), "company_id", companies)
-            stored = runner.store_batch(verdicts.select(*VERDICT_SCHEMA.names), self.output, batch_id)
+        with cached(rules.with_company(delivery.drop("fraudulent"))) as ads:
+            verdicts = self._store_verdicts(ads, batch_id)
 
-        caught = stored.where((F.col("status") != "genuine") & F.col("fake_ads_after").isNotNull())
+        caught = verdicts.where((F.col("status") != "genuine") & F.col("fake_ads_after").isNotNull())
         self.ledger.upsert(caught.select("company_id", F.col("fake_ads_after").alias("fake_ads")).distinct(), batch_id)
         self.ledger.compact_if_due(cutoff=batch_id)
         if self.on_stored is not None:
             self.on_stored(batch_id)
 
+    def _store_verdicts(self, ads: DataFrame, batch_id: int) -> DataFrame:
+        """The ledger is cut down to the delivery's companies first, so the ads rarely have to be shuffled."""
+        senders = ads.select("company_id").dropna().distinct()
+        counts_before = self.ledger.read(before_batch=batch_id, among=senders)
+        with cached(rules.with_standing(senders, counts_before, self.exempt)) as standing:
+            companies = standing.count()
+            with_status = rules.judge(lookup(ads, standing, "company_id", companies), self.scorer, self.block_above)
+            with cached(with_status.drop(*_UNRECORDED_COLUMNS)) as judged:
+                verdicts = lookup(judged, rules.counts_after(judged), "company_id", companies)
+                return runner.store_batch(verdicts.select(*VERDICT_SCHEMA.names), self.output, batch_id)
+
 
 def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
     """All verdicts that a :class:`Screen` has stored, with ``VERDICT_SCHEMA``."""
