@@ -81,6 +81,7 @@ def roc_area(scores, labels) -> float:
 
 
 def physical_plan(rows: DataFrame, capsys) -> str:
+    """The plan of a fresh copy, because one that has run is printed twice: as planned and as adapted."""
     capsys.readouterr()
-    rows.explain()
+    rows.select("*").explain()
     return capsys.readouterr().out

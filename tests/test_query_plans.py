@@ -1,11 +1,13 @@
 """Properties of physical plans that decide the cost at scale, and that results alone would not show."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from adscreen.functions.spam import DEFAULT_PATTERNS
 from adscreen.model.forest import ForestSettings
 from adscreen.model.fraud_model import FraudModel
-from adscreen.operators import phrases, spam_evidence
+from adscreen.operators import distributed, phrases, spam_evidence
 from adscreen.operators.features import ad_features
 from adscreen.operators.words import Dictionaries
 from adscreen.queries import evaluation, ledger, profiling
@@ -40,8 +42,11 @@ def test_exploding_does_not_repeat_the_work_on_the_text(spark, awkward_dir, ads,
     "query",
     [evaluation.rule_scorer_evaluation, evaluation.spam_pattern_precision, ledger.block_threshold_sweep],
 )
-def test_texts_are_searched_for_spam_once(spark, awkward_dir, capsys, query):
-    plan = physical_plan(query(spark, awkward_dir), capsys)
+def test_texts_are_searched_for_spam_once(spark, awkward_dir, capsys, monkeypatch, query):
+    materialize = Mock(wraps=distributed.materialize)
+    monkeypatch.setattr(distributed, "materialize", materialize)
+    steps = [query(spark, awkward_dir), *(call.args[0] for call in materialize.call_args_list)]
+    plan = "".join(physical_plan(rows, capsys) for rows in steps)
     assert plan.count("six figure salary") == 1
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
