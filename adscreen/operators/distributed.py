@@ -18,10 +18,11 @@ from adscreen.sources.tables import write_dataset
 
 # Lookup tables hold numbers and compact keys only, so this is at most about 100 MB.
 BROADCAST_ROWS = 1_000_000
-# Beyond that, up to MAX_HOT_KEYS keys with more than HOT_KEY_ROWS rows each are salted. Any key
-# left over is smaller than that or has less than a thousandth of the rows.
-HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 1_000
+# Beyond that, a key gets one task for every so many of its rows.
+HOT_KEY_ROWS = 1_000
+# Of n keys by falling size, the last has at most one nth of the rows. So looking at this many keys
+# per shuffle task finds every key that would fill more than a quarter of a task.
+_KEYS_PER_TASK = 4
 
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -71,19 +72,43 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, at_most: float = math.in
     return salted_lookup(rows, table, key)
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join a table of any size with one row per key, however unevenly ``rows`` use the keys.
+def key_salts(counts: DataFrame, key: str) -> dict[int, int]:
+    """From the ``count`` of rows per key: the number of tasks for each hot key, by the key's hash."""
+    tasks = int(counts.sparkSession.conf.get(SHUFFLE_TASKS))
+    busiest = counts.where(F.col("count") > HOT_KEY_ROWS).select(F.xxhash64(key), "count").orderBy(F.desc("count"))
+    return {
+        key_hash: min(tasks, math.ceil(count / HOT_KEY_ROWS))
+        for key_hash, count in busiest.take(_KEYS_PER_TASK * tasks)
+    }
 
-    The rows of each hot key, null included, are dealt over many tasks, each of which gets a copy of
-    that key's table row.
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", salts: dict[int, int] | None = None
+) -> DataFrame:
+    """Join a table of any size with few rows per key, however unevenly ``rows`` use the keys.
+
+    The rows of each hot key, null included, are dealt over as many tasks as their number calls for,
+    each of which gets a copy of that key's table rows. ``how`` is any join that adds no unmatched
+    table rows. Unless ``salts`` from :func:`key_salts` are given, ``rows`` are read once more for them.
     """
-    busiest = rows.groupBy(F.xxhash64(key)).count().where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"))
-    is_hot = F.xxhash64(key).isin([key_hash for key_hash, _ in busiest.take(MAX_HOT_KEYS)])
-    salts = int(rows.sparkSession.conf.get(SHUFFLE_TASKS))
+    if salts is None:
+        salts = key_salts(rows.groupBy(key).count(), key)
+    if not salts:
+        return rows.join(table, key, how)
+    pairs = rows.sparkSession.range(1, numPartitions=1).select(
+        F.explode(constant_array(list(salts.items()), "array<bigint>")).alias("pair")
+    )
+    hot = F.broadcast(pairs.select(F.col("pair")[0].alias("_hot_key"), F.col("pair")[1].alias("_salts")))
+    n_salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, F.xxhash64(key) == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+
     # The input partition is a salt that also separates identical rows, and that a retry reproduces.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    salted = with_salt(rows, F.spark_partition_id() % n_salts)
+    copies = with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def constant_array(values: list, element_type: str) -> Column:

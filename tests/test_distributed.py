@@ -3,7 +3,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from adscreen.operators.distributed import concurrently, lookup, number_rows, running_totals
+from adscreen.operators.distributed import concurrently, key_salts, lookup, number_rows, running_totals, salted_lookup
 from tests.support import assert_same_rows, physical_plan, sorted_rows
 
 
@@ -30,6 +30,16 @@ def test_a_large_table_is_joined_with_hot_keys_spread_over_tasks(skewed, table,
     assert per_task.agg(F.max("count")).first()[0] <= 1000
 
 
+def test_each_hot_key_gets_tasks_by_its_own_size(spark):
+    counts = spark.createDataFrame([(1, 900), (2, 2_500), (3, 10**9)], "key long, count long")
+    assert sorted(key_salts(counts, "key").values()) == [3, 8]
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_salted_joins_equal_plain_ones(skewed, table, cluster_plans, how):
+    assert_same_rows(salted_lookup(skewed, table, "key", how), skewed.join(table, "key", how))
+
+
 def test_rows_are_numbered_across_ranges(spark, cluster_plans):
     rows = spark.range(500).selectExpr("id * 37 % 500 AS value")
     numbered, count = number_rows(rows, [F.desc("value")], "number")
