@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ class Retrieval:
 
     The latent space has ``rank`` dimensions and takes ``passes`` scans to fit. A candidate needs
     ``min_cosine`` of the cosine that it would have if the shorter passage stood whole in the longer.
-    It is a leak if ``min_lcs`` of the item passage's words stand in order around it, or
+    It is a leak if ``min_lcs`` of the item passage's words stand in order and close together, or
     ``min_lcs_with_answer`` of them and the answer does too. Either way they must be ``min_words``
     words or more, because fewer are found by chance. An item without an answer is taken to end in
     it: its last ``answer_words`` words.
@@ -218,6 +219,18 @@ def common_subsequence_lengths(patterns: np.ndarray, texts: np.ndarray) -> np.nd
     return np.bitwise_count(~state)
 
 
+def compact_subsequence_lengths(patterns: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """As :func:`common_subsequence_lengths`, within the best stretch that is half as long again as the passage.
+
+    Given more room, any text holds a short item's common words in order sooner or later.
+    """
+    widest = PASSAGE * 3 // 2
+    stretches = sliding_window_view(np.pad(texts, ((0, 0), (0, widest - 1))), widest, axis=1)
+    stretches = stretches * (2 * np.arange(widest) < 3 * np.count_nonzero(patterns, axis=1)[:, None, None])
+    lengths = common_subsequence_lengths(patterns.repeat(texts.shape[1], axis=0), stretches.reshape(-1, widest))
+    return lengths.reshape(texts.shape).max(axis=1)
+
+
 @dataclass(frozen=True)
 class BenchmarkIndex:
     """One block of a benchmark in its latent space."""
@@ -280,14 +293,17 @@ class BenchmarkIndex:
     def _aligned(self, passages: Passages) -> Iterator[tuple[int, int, float, float]]:
         """Passage, item, share of words in order and cosine of each candidate that may be a leak."""
         candidates = self.candidates(passages)
-        at_once = _CELLS // PASSAGE
+        at_once = _CELLS // PASSAGE**2
         for start in range(0, len(candidates[0]), at_once):
             passage, probe, cosine = (column[start : start + at_once] for column in candidates)
-            patterns = self.passages.around(probe, 0, 0)
-            lengths = common_subsequence_lengths(patterns, passages.around(passage, STRIDE, STRIDE))
-            share = lengths / np.count_nonzero(patterns, axis=1)
-            long = (lengths >= self.retrieval.min_words) & (share >= self.retrieval.min_lcs_with_answer)
-            yield from zip(*(column[long].tolist() for column in (passage, self.passages.text[probe], share, cosine)))
+            patterns, regions = self.passages.around(probe, 0, 0), passages.around(passage, STRIDE, STRIDE)
+            sizes = np.count_nonzero(patterns, axis=1)
+            needed = np.maximum(self.retrieval.min_lcs_with_answer * sizes, self.retrieval.min_words)
+            lengths = common_subsequence_lengths(patterns, regions)
+            long = lengths >= needed
+            lengths[long] = compact_subsequence_lengths(patterns[long], regions[long])
+            columns = (passage, self.passages.text[probe], lengths / sizes, cosine)
+            yield from zip(*(column[lengths >= needed].tolist() for column in columns))
 
     def _answer_is_near(self, passages: Passages, passage: int, item: int) -> bool:
         """Whether the answer stands word for word within reach of where the item would lie."""
