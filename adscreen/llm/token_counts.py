@@ -37,7 +37,7 @@ class Tokenizer:
         with open(path, "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}, pattern)
 
-    def open(self) -> tuple[regex.Pattern, Callable[[str], int]]:
+    def open(self) -> tuple["regex.Pattern", Callable[[str], int]]:
         """The compiled pattern, and a function that counts the tokens of one pre-token."""
         unsplit = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={})
         count = lru_cache(_REMEMBERED_PIECES)(lambda piece: len(unsplit.encode_ordinary(piece)))

@@ -4,6 +4,8 @@ A byte-pair encoder first splits a text into pre-tokens by a pattern and then en
 So the count of a text is the sum over its pre-tokens, and an edit changes only those around it.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable
 from itertools import pairwise
 from operator import add
