@@ -16,25 +16,27 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adscreen.operators.distributed import constant_array, key_salts, materialize_columns, salted_lookup
+from adscreen.operators.distributed import key_salts, materialize_columns, salted_lookup
 
 # The band index is broadcast in blocks of about so many rows, some 50 MB; each block is one scan.
 INDEX_BLOCK_ROWS = 500_000
 
-WINDOW, STRIDE = 4, 2
-# Any 3 consecutive shingles lie within one window, where they make up 3 of at most 5 in its union with
-# their piece. The shortest templates have 2, which make up 2 of 4.
+WINDOW, STRIDE = 4, 3
+# Of any 4 consecutive shingles 3 lie within one window, and so make up 3 of 5 in its union with their
+# piece. A template's last 2 shingles are a piece too, and make up 2 of 4.
 LEAST_SIMILARITY = 0.5
 BAND_ROWS = 2
 MIN_TEMPLATE_WORDS = 3
 
+_PLACES = [f"shingle_{place}" for place in range(WINDOW)]
+
 
 @dataclass(frozen=True)
 class LicenseScan:
     """A template matches if the document holds at least ``containment`` of its distinct word pairs.
 
-    It is sure to be retrieved, but for a probability of ``miss_rate``, if four of its words in a row
-    stand in the document, or all of them if it has three.
+    It is sure to be retrieved, but for a probability of ``miss_rate``, if five of its words in a row
+    stand in the document, or its last three.
     """
 
     containment: float = 0.9
@@ -64,37 +66,36 @@ def _with_shingles(rows: DataFrame, *kept: str) -> DataFrame:
 
 
 def _banded_windows(rows: DataFrame, key: str, stride: int, scan: LicenseScan) -> DataFrame:
-    """``(key, window, band)`` for each band of each window. A window past the end repeats the last shingle."""
+    """The key, the shingles and ``band`` for each band of each window. Past the end, the last shingle repeats."""
     last = F.size("shingles") - 1
-    starts = F.sequence(F.lit(0), F.greatest(F.size("shingles") - WINDOW + stride - 1, F.lit(0)), F.lit(stride))
-    places = [f"shingle_{place}" for place in range(WINDOW)]
-    # 31 bits times an odd 32-bit factor fit a long, and the product's low half is a permutation.
-    windows = rows.select(key, "shingles", F.explode(starts).alias("start")).select(
-        key,
-        *[
-            F.shiftrightunsigned(F.col("shingles")[F.least(F.col("start") + place, last)], 33).alias(name)
-            for place, name in enumerate(places)
-        ],
-    )
+
+    def shingle(place: int) -> Column:
+        """31 bits of it. As it cannot be null, the join need not compute every band twice to test that."""
+        return F.coalesce(F.shiftrightunsigned(F.col("shingles")[F.least(F.col("start") + place, last)], 33), F.lit(0))
+
+    starts = rows.select(key, "shingles", F.explode(F.sequence(F.lit(0), last - 1, F.lit(stride))).alias("start"))
+    windows = starts.select(key, *[shingle(place).alias(name) for place, name in enumerate(_PLACES)])
+    # Each band has two odd 32-bit factors. The low half of a product with one is a permutation.
     draw = random.Random(scan.seed)
-    factors = [draw.getrandbits(63) | 1 << 32 | 1 for _ in range(scan.bands)]
-    banded = windows.withColumn("factors", F.explode(constant_array(factors, "bigint")))
+    factors = F.lit([draw.getrandbits(63) | 1 << 32 | 1 for _ in range(scan.bands)])
+    banded = windows.withColumn("factors", F.explode(factors))
     low_half = 2**32 - 1
     first, second = (
-        F.least(*[(F.col(name) * factor).bitwiseAND(low_half) for name in places])
+        F.least(*[(F.col(name) * factor).bitwiseAND(low_half) for name in _PLACES])
         for factor in (F.shiftright("factors", 32), F.col("factors").bitwiseAND(low_half))
     )
-    return banded.select(key, F.array(*places).alias("window"), F.shiftleft(first, 32).bitwiseOR(second).alias("band"))
+    return banded.select(key, *_PLACES, F.shiftleft(first, 32).bitwiseOR(second).alias("band"))
 
 
 def _retrieve(docs: DataFrame, templates: DataFrame, scan: LicenseScan) -> DataFrame:
     """``(doc_id, templates)``: the templates of which a piece is similar to a window of the document."""
-    pieces = _banded_windows(templates, "template", 1, scan).withColumnRenamed("window", "piece")
-    index = materialize_columns(pieces)
+    pieces = _banded_windows(templates, "template", 1, scan)
+    index = materialize_columns(pieces.select("template", F.array(*_PLACES).alias("piece"), "band"))
     n_blocks = max(math.ceil(index.count() / INDEX_BLOCK_ROWS), 1)
     block_no = F.pmod(F.xxhash64("template", "piece", "band"), F.lit(n_blocks))
     windows = _banded_windows(_with_shingles(docs, "doc_id"), "doc_id", STRIDE, scan)
-    similar = F.size(F.array_intersect("window", "piece")) >= LEAST_SIMILARITY * F.size(F.array_union("window", "piece"))
+    window = F.array(*_PLACES)
+    similar = F.size(F.array_intersect(window, "piece")) >= LEAST_SIMILARITY * F.size(F.array_union(window, "piece"))
     hits = [
         windows.join(F.broadcast(index.where(block_no == number)), "band").where(similar).select("doc_id", "template")
         for number in range(n_blocks)
