@@ -61,7 +61,7 @@ def signals(texts: pa.Array) -> dict[str, np.ndarray]:
     )
     return {
         "words": counts,
-        "bytes_per_word": n_bytes / n_words,
+        "bytes_per_word": (counts > 0) * n_bytes / n_words,
         "short_word_share": flagged(lengths <= 3, found.offsets) / n_words,
         "sentence_end_share": flagged(_ENDS_SENTENCE[data[found.ends - 1]], found.offsets) / n_words,
         "symbol_share": flagged(_IS_SYMBOL.take(data), byte_offsets) / n_bytes,
