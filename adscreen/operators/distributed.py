@@ -23,6 +23,7 @@ HOT_KEY_ROWS = 1_000
 # Of n keys by falling size, the last has at most one nth of the rows. So looking at this many keys
 # per shuffle task finds every key that would fill more than a quarter of a task.
 _KEYS_PER_TASK = 4
+ROWS_PER_FILE = 1_000_000
 
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
@@ -36,9 +37,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_columns(rows: DataFrame) -> DataFrame:
-    """As :func:`materialize`, but as Parquet: half the size, and later passes read only their columns."""
-    return write_dataset(rows, storage.scratch_folder(rows.sparkSession, "rows"))
+def materialize_columns(rows: DataFrame, expected_rows: float = math.inf) -> DataFrame:
+    """As :func:`materialize`, but as Parquet: half the size, and later passes read only their columns.
+
+    A job's shuffle tasks are sized for its largest table. A result whose ``expected_rows`` would fill
+    far fewer files is gathered into those, so that each later pass is spared a crowd of tiny ones.
+    """
+    spark = rows.sparkSession
+    files = max(expected_rows / ROWS_PER_FILE, spark.sparkContext.defaultParallelism)
+    if 10 * files < int(spark.conf.get(SHUFFLE_TASKS)):
+        rows = rows.repartition(math.ceil(files))
+    return write_dataset(rows, storage.scratch_folder(spark, "rows"))
 
 
 @contextmanager
@@ -61,15 +70,15 @@ def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]], at_once:
             pool.shutdown(cancel_futures=True)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, at_most: float = math.inf) -> DataFrame:
-    """Left-join a narrow table with one row per key: by broadcast if it is small, else salted.
+def lookup(rows: DataFrame, table: DataFrame, key: str, at_most: float = math.inf, how: str = "left") -> DataFrame:
+    """Join a narrow table with few rows per key: by broadcast if it is small, else as :func:`salted_lookup`.
 
     ``at_most`` is a bound on the table's rows that the caller knows. Unless it settles the matter,
     the table is counted.
     """
     if at_most <= BROADCAST_ROWS or table.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), key, "left")
-    return salted_lookup(rows, table, key)
+        return rows.join(F.broadcast(table), key, how)
+    return salted_lookup(rows, table, key, how)
 
 
 def key_salts(counts: DataFrame, key: str) -> dict[int, int]:
