@@ -11,17 +11,17 @@ there may be any number of sources.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adscreen.operators.distributed import (
-    key_salts,
-    lookup,
-    materialize_columns,
-    number_rows,
-    running_totals,
-    salted_lookup,
-)
+from adscreen.operators.distributed import lookup, materialize_columns, running_totals, small_running_totals
+from adscreen.session import SHUFFLE_TASKS
+
+# Up to so many sources are put in order by one task, and more range by range.
+SOURCES_PER_TASK = 10_000
+
+# Finish times beyond e to this power, which only a vanishing weight gives, share the last range.
+_LAST_LOG_TIME = 30
 
 
 @dataclass(frozen=True)
@@ -52,10 +52,16 @@ def _identity() -> Column:
     return F.struct("doc_id", _queue("source"), F.xxhash64("text").alias("text_hash")).alias("identity")
 
 
+def _sums_over_sources(sources: DataFrame, order_by: Sequence[Column], amounts: Sequence[str]) -> DataFrame:
+    totals = small_running_totals if sources.count() <= SOURCES_PER_TASK else running_totals
+    return totals(sources, order_by, amounts, by=())
+
+
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``(source, weight)``: the sources by code point, null last, weigh as ``cycle`` does, over and over."""
-    numbered, _ = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")], "place")
-    weight = F.array(*[F.lit(float(weight)) for weight in cycle])[(F.col("place") % len(cycle)).cast("int")]
+    sources = materialize_columns(docs.select("source", F.lit(1).alias("sources")).distinct(), docs.count())
+    numbered = _sums_over_sources(sources, [F.asc_nulls_last("source")], ["sources"])
+    weight = F.lit(list(map(float, cycle)))[((F.col("sources_so_far") - 1) % len(cycle)).cast("int")]
     return numbered.select("source", weight.alias("weight"))
 
 
@@ -80,10 +86,11 @@ class Mix:
         Rows equal in id, source and text are taken together or not at all.
         """
         measured = docs.select(_identity(), word_count("text").alias("size"))
-        sizes = materialize_columns(measured.groupBy("identity", "size").agg(F.count("*").alias("rows")))
+        n_docs = docs.count()
+        sizes = materialize_columns(measured.groupBy("identity", "size").agg(F.count("*").alias("rows")), n_docs)
         packets = sizes.select("identity", "identity.queue", (F.col("size") * F.col("rows")).alias("words"))
-        targets = materialize_columns(_targets(packets, weights, recipe))
-        return cls(sizes, targets, _schedule(packets, targets, recipe))
+        targets = _targets(packets, n_docs, weights, recipe)
+        return cls(sizes, targets, _schedule(packets, n_docs, targets, recipe))
 
     def ledger(self) -> DataFrame:
         """For every input row: ``doc_id, size, source_size, target, taken``, all in words, and ``copies``."""
@@ -102,12 +109,11 @@ class Mix:
         These two replace any columns of the same names.
         """
         rows = docs.drop("epoch", "word_offset").select(_identity(), F.struct("*").alias("row"))
-        salts = key_salts(self.sizes.select("identity", F.col("rows").alias("count")), "identity")
-        taken = salted_lookup(rows, self.schedule, "identity", "inner", salts)
+        taken = lookup(rows, self.schedule, "identity", how="inner")
         return taken.select("row.*", "epoch", "word_offset").orderBy("word_offset")
 
 
-def _targets(packets: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
+def _targets(packets: DataFrame, n_docs: int, weights: DataFrame, recipe: Recipe) -> DataFrame:
     """``(queue, source_size, target)`` by water-filling.
 
     Sources reach their limits in the order of limit per weight. If those before one are at their
@@ -115,15 +121,11 @@ def _targets(packets: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFram
     levels is the one at which the budget is met.
     """
     stated = weights.where(F.col("weight") > 0).groupBy(_queue("source")).agg(F.max("weight").alias("weight"))
-    sources = materialize_columns(
-        packets.groupBy("queue")
-        .agg(F.sum("words").alias("source_size"))
-        .join(stated, "queue", "left")
-        .withColumn("limit", F.col("source_size") * recipe.epochs)
-    )
+    sized = packets.groupBy("queue").agg(F.sum("words").alias("source_size")).join(stated, "queue", "left")
+    sources = materialize_columns(sized.withColumn("limit", F.col("source_size") * recipe.epochs), n_docs)
     budget = recipe.budget * (sources.agg(F.sum("source_size")).first()[0] or 0)
     order = [F.col("limit") / F.col("weight"), F.col("queue")]
-    filled = running_totals(sources.where(F.col("weight").isNotNull()), order, ["limit", "weight"])
+    filled = _sums_over_sources(sources.where(F.col("weight").isNotNull()), order, ["limit", "weight"])
     words_left = budget - F.col("limit_so_far") + F.col("limit")
     weight_left = F.col("weight_total") - F.col("weight_so_far") + F.col("weight")
     level = filled.agg(F.max(words_left / weight_left)).first()[0] or 0.0
@@ -131,18 +133,45 @@ def _targets(packets: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFram
     return sources.select("queue", "source_size", target.alias("target"))
 
 
-def _schedule(packets: DataFrame, targets: DataFrame, recipe: Recipe) -> DataFrame:
+def _with_words_so_far(
+    rows: DataFrame, by: Sequence[str], range_no: Column, n_ranges: float, order_by: Sequence[Column | str]
+) -> DataFrame:
+    """Add the running sum of ``words`` in each group of ``by``. ``range_no`` must ascend with the order.
+
+    Each range is sorted and summed on its own, and shifted by the totals of the ranges before it.
+    Ranges are computed from the rows, not from a sample, so a retried task finds the same ones.
+    """
+
+    def running(group: Sequence[str], order: Sequence[Column | str]) -> Column:
+        window = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum("words").over(window)
+
+    ranged = rows.withColumn("range", F.struct(*by, range_no.alias("number")))
+    totals = ranged.groupBy("range", *by).agg(F.sum("words").alias("words"))
+    starts = totals.select("range", (running(by, ["range"]) - F.col("words")).alias("range_start"))
+    so_far = F.col("range_start") + running(["range"], order_by)
+    return lookup(ranged, starts, "range", n_ranges).select(*rows.columns, so_far.alias("words_so_far"))
+
+
+def _schedule(packets: DataFrame, n_docs: int, targets: DataFrame, recipe: Recipe) -> DataFrame:
     """``(identity, epoch, word_offset)`` of every copy that the mix takes."""
+    n_sources, budget = targets.agg(F.count("*"), F.round(F.sum("target"), 3)).first()
+    n_copies, n_ranges = n_docs * recipe.epochs, 16 * int(packets.sparkSession.conf.get(SHUFFLE_TASKS))
+    # A copy's place in its queue is its epoch plus a random fraction.
+    fraction = F.shiftrightunsigned(F.xxhash64("identity", "epoch", F.lit(recipe.seed)), 24) / 2**40
     copies = (
-        lookup(packets.where(F.col("words") > 0), targets.select("queue", "target"), "queue")
+        lookup(packets.where(F.col("words") > 0), targets.select("queue", "target"), "queue", n_sources)
         .where(F.col("target") > 0)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.epochs - 1))))
+        .withColumn("place", F.col("epoch") + fraction)
     )
-    shuffled = [F.col("epoch"), F.xxhash64("identity", "epoch", F.lit(recipe.seed)), F.col("identity")]
-    queued = running_totals(copies, shuffled, ["words"], by=["queue"])
-    finish = F.col("words_so_far") / F.col("target")
-    timed = queued.select("identity", "queue", "epoch", "words", finish.alias("finish"))
-    served = running_totals(timed, [F.col("finish"), F.col("queue")], ["words"])
-    budget = round(targets.agg(F.sum("target")).first()[0] or 0.0, 3)
-    taken = served.where(F.col("words_so_far") - F.col("words") / 2 <= budget)
-    return taken.select("identity", "epoch", (F.col("words_so_far") - F.col("words")).alias("word_offset"))
+    by_place = F.floor(n_ranges * F.col("place") / recipe.epochs)
+    queued = _with_words_so_far(copies, ["queue"], by_place, n_sources * n_ranges, ["place", "identity"])
+    finish = (F.col("words_so_far") / F.col("target")).alias("finish")
+    timed = materialize_columns(queued.select("identity", "queue", "epoch", "words", finish), n_copies)
+    # Words finish at an even rate until time 1 and ever more thinly after it, so these ranges are balanced.
+    by_finish = F.floor(n_ranges * F.least(F.log1p("finish"), F.lit(_LAST_LOG_TIME)))
+    served = _with_words_so_far(timed, [], by_finish, n_ranges * _LAST_LOG_TIME + 1, ["finish", "queue"])
+    taken = served.where(F.col("words_so_far") - F.col("words") / 2 <= F.lit(budget))
+    word_offset = (F.col("words_so_far") - F.col("words")).alias("word_offset")
+    return materialize_columns(taken.select("identity", "epoch", word_offset), n_copies)
