@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adscreen.llm import words
-from adscreen.operators.distributed import constant_array, materialize_columns, salted_lookup
+from adscreen.operators.distributed import constant_array, lookup, materialize_columns
 
 MAX_WORD_LENGTH = 24
 # A word that the caller vouches for is at least this probable, whatever the corpus says.
@@ -57,7 +57,7 @@ class Unigrams:
     def learn(cls, corpus: DataFrame, known_words: Sequence[str] = ()) -> "Unigrams":
         """Count the words of every ``text`` of a corpus. Null texts have none."""
         partial = corpus.select("text").mapInArrow(_count_words, "word string, count long")
-        counts = materialize_columns(partial.groupBy("word").agg(F.sum("count").alias("count")))
+        counts = materialize_columns(partial.groupBy("word").agg(F.sum("count").alias("count")), corpus.count())
         total = counts.agg(F.sum("count")).first()[0] or 1
         vouched = corpus.sparkSession.range(1, numPartitions=1).select(
             F.explode(constant_array(list(known_words), "string")), F.lit(KNOWN_WORD_PROBABILITY)
@@ -69,7 +69,7 @@ class Unigrams:
         )
         return cls(table.select("word", F.log("probability").alias("log_probability")), -math.log(max(total, _LEAST_CORPUS)))
 
-    def segment(self, names: DataFrame) -> DataFrame:
+    def segment(self, names: DataFrame, expected_names: float = math.inf) -> DataFrame:
         """``(name, words)`` for each distinct ``name`` that is neither null nor empty."""
         unknown = self.unknown
 
@@ -79,7 +79,7 @@ class Unigrams:
             return pa.array([viterbi(*pair, unknown) for pair in zip(names.to_pylist(), known)], pa.list_(pa.string()))
 
         distinct = names.select("name").where(F.length("name") > 0).distinct()
-        numbered = materialize_columns(distinct.withColumn("name_no", F.monotonically_increasing_id()))
+        numbered = materialize_columns(distinct.withColumn("name_no", F.monotonically_increasing_id()), expected_names)
         tails = F.regexp_extract_all("name", F.lit(f"(?s)(?=(.{{1,{MAX_WORD_LENGTH}}}))"))
         substrings = (
             numbered.select("name_no", F.explode(F.array_distinct(tails)).alias("tail"))
@@ -88,6 +88,7 @@ class Unigrams:
         )
         # Sorted, so that a word that is both counted and vouched for ends up with its higher probability.
         entries = F.sort_array(F.collect_set(F.struct("log_probability", "word")))
-        found = salted_lookup(substrings, self.table, "word", "inner").groupBy("name_no").agg(entries.alias("entries"))
+        found = lookup(substrings, self.table, "word", how="inner").groupBy("name_no").agg(entries.alias("entries"))
         joined = numbered.join(found, "name_no", "left")
-        return joined.select("name", split("name", F.coalesce("entries", F.array())).alias("words"))
+        segmented = joined.select("name", split("name", F.coalesce("entries", F.array())).alias("words"))
+        return materialize_columns(segmented, expected_names)

@@ -62,14 +62,14 @@ def _letter_runs(column: str) -> Column:
 
 def url_words(addresses: DataFrame, unigrams: Unigrams) -> DataFrame:
     """``(host, path, host_words, path_words)`` for each distinct address: its runs of letters, split into words."""
-    distinct = addresses.select("host", "path").distinct()
-    numbered = materialize_columns(distinct.withColumn("address_no", F.monotonically_increasing_id()))
+    distinct, n_urls = addresses.select("host", "path").distinct(), addresses.count()
+    numbered = materialize_columns(distinct.withColumn("address_no", F.monotonically_increasing_id()), n_urls)
     host_runs, path_runs = (
         numbered.select("address_no", F.lit(part).alias("part"), F.posexplode(_letter_runs(part)).alias("place", "name"))
         for part in ("host", "path")
     )
     runs = host_runs.union(path_runs)
-    segmented = lookup(runs, materialize_columns(unigrams.segment(runs)), "name")
+    segmented = salted_lookup(runs, unigrams.segment(runs, n_urls), "name")
 
     def words_of(part: str) -> Column:
         in_order = F.sort_array(F.collect_list(F.when(F.col("part") == part, F.struct("place", "words"))))
@@ -77,12 +77,12 @@ def url_words(addresses: DataFrame, unigrams: Unigrams) -> DataFrame:
 
     worded = numbered.join(segmented.groupBy("address_no").agg(words_of("host"), words_of("path")), "address_no", "left")
     lists = [F.coalesce(name, F.array()).alias(name) for name in ("host_words", "path_words")]
-    return materialize_columns(worded.select("address_no", "host", "path", *lists))
+    return materialize_columns(worded.select("address_no", "host", "path", *lists), n_urls)
 
 
 def _tokens() -> Column:
-    """A word counts as one token in a host and as another in a path."""
-    return F.concat("host_words", F.transform("path_words", lambda word: F.concat(F.lit("/"), word)))
+    """A word is one token in a host and another in a path. Each counts once, so no URL outweighs the rest."""
+    return F.array_union("host_words", F.transform("path_words", lambda word: F.concat(F.lit("/"), word)))
 
 
 @dataclass(frozen=True)
@@ -97,10 +97,11 @@ class NaiveBayes:
         """Count the tokens of all ``examples(host_words, path_words, blocked)`` whose label is not null."""
         by_class = [F.count_if("blocked").alias("blocked"), F.count_if(~F.col("blocked")).alias("allowed")]
         labelled = examples.where(F.col("blocked").isNotNull())
-        counts = materialize_columns(labelled.select("blocked", F.explode(_tokens()).alias("token")).groupBy("token").agg(*by_class))
+        classes = labelled.agg(*by_class).first()
+        tokens = labelled.select("blocked", F.explode(_tokens()).alias("token"))
+        counts = materialize_columns(tokens.groupBy("token").agg(*by_class), sum(classes))
         totals = counts.agg(*[F.sum(F.col(name) + smoothing).alias(name) for name in ("blocked", "allowed")]).first()
         blocked, allowed = (F.log((F.col(name) + smoothing) / totals[name]) for name in ("blocked", "allowed"))
-        classes = labelled.agg(*by_class).first()
         prior = math.log((classes.blocked + smoothing) / (classes.allowed + smoothing)) if classes.blocked else -math.inf
         return cls(prior, counts.select("token", (blocked - allowed).alias("log_odds")))
 
