@@ -129,7 +129,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     valid = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
     by_id = vectors.where(valid).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return materialize_columns(by_id.agg(F.min("embedding").alias("embedding")))
+    return materialize_columns(by_id.agg(F.min("embedding").alias("embedding")), vectors.count())
 
 
 def _dealt(parts: int, salt: str) -> Column:
