@@ -1,9 +1,10 @@
 """Finding benchmark items, quoted or paraphrased, in a corpus by latent semantic retrieval.
 
-1. Documents and items are cut into overlapping passages, weighted by TF-IDF over the whole corpus.
+1. Documents and items are cut into passages, weighted by TF-IDF over the whole corpus.
 2. A randomised SVD (Halko, Martinsson and Tropp, 2011) of all passages gives a latent space. Its
    products with the passage matrix are sums over the corpus, which Spark computes.
-3. Every passage is compared with every item passage by their cosine as the latent space renders it.
+3. Every short, overlapping passage of a document is compared with every one of an item, by their
+   cosine as the latent space renders it.
 4. Each candidate is checked on the words themselves: by the longest common subsequence, and by
    whether the item's answer stands nearby.
 
@@ -28,13 +29,17 @@ from adscreen.llm.sums import sum_over_texts
 # A passage is two strides long, so any run of one stride and a word lies within some passage.
 STRIDE = 16
 PASSAGE = 2 * STRIDE
+# Weights and latent space are learned from passages of this length, in which related words do meet.
+CONTEXT = 256
 # Words are hashed to this many terms for retrieval. Term 0 is the padding.
 TERM_BITS = 18
 # The benchmark is searched for in blocks of about so many characters, each with its own latent space.
 BLOCK_CHARS = 500_000
 UNNAMED_ITEM = -1
-# At most so many cosines, or cells of gathered vectors, are held at once.
-_CELLS = 1 << 18
+
+_DENSE_CELLS = 1 << 21
+_PASSAGES_AT_ONCE = 96
+_CANDIDATES_AT_ONCE = 2_048
 
 _MATCHES = "array<struct<lcs_share: double, answer_found: boolean, cosine: double, item_id: long>>"
 
@@ -63,30 +68,32 @@ class Retrieval:
 
 
 class Passages(NamedTuple):
-    """The word hashes of texts in rows of one stride, zero-padded. A passage is row ``first`` and the next."""
+    """The word hashes of texts in zero-padded rows of one stride. A passage is ``span`` rows from ``first`` on."""
 
     strides: np.ndarray
+    span: int
     first: np.ndarray
     text: np.ndarray
     text_offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Passages":
+    def of(cls, texts: pa.Array, stride: int = STRIDE, span: int = PASSAGE // STRIDE) -> "Passages":
         found = words.plain_words(texts)
         counts = found.counts
-        n_strides = np.maximum(-(-counts // STRIDE), 2 * (counts > 0))
-        padded = np.insert(found.hashes(), np.repeat(found.offsets[1:], n_strides * STRIDE - counts), 0)
-        n_passages, starts = np.maximum(n_strides - 1, 0), words.offsets_of(n_strides)
+        n_strides = np.maximum(-(-counts // stride), span * (counts > 0))
+        n_passages, starts = np.maximum(n_strides - span + 1, 0), words.offsets_of(n_strides)
+        padded = np.zeros(starts[-1] * stride, np.uint64)
+        padded[np.repeat(starts[:-1] * stride - found.offsets[:-1], counts) + np.arange(counts.sum())] = found.hashes()
         text = np.repeat(np.arange(len(counts)), n_passages)
-        return cls(padded.reshape(-1, STRIDE), starts[text] + words.places(n_passages), text, starts * STRIDE)
+        return cls(padded.reshape(-1, stride), span, starts[text] + words.places(n_passages), text, starts * stride)
 
     def terms(self) -> np.ndarray:
         return (self.strides >> (64 - TERM_BITS)).astype(np.int32)
 
     def bags(self) -> tuple[np.ndarray, np.ndarray]:
         """The sorted terms of each passage, and which of them differ from the one before."""
-        terms = self.terms()
-        bags = np.sort(np.concatenate([terms[self.first], terms[self.first + 1]], axis=1), axis=1)
+        rows = self.terms().take(self.first[:, None] + np.arange(self.span), axis=0)
+        bags = np.sort(rows.reshape(len(rows), self.span * self.strides.shape[1]), axis=1)
         is_new = np.ones(bags.shape, bool)
         is_new[:, 1:] = bags[:, 1:] != bags[:, :-1]
         return bags, is_new
@@ -94,7 +101,7 @@ class Passages(NamedTuple):
     def norms(self, idf: np.ndarray) -> np.ndarray:
         """The length of each passage's TF-IDF vector. The first n odd numbers add up to n squared."""
         bags, is_new = self.bags()
-        place = np.arange(PASSAGE, dtype=np.int8)
+        place = np.arange(bags.shape[1], dtype=np.int16)
         repeats = place - np.maximum.accumulate(is_new * place, axis=1)
         weights = idf.take(bags)
         return np.sqrt(np.einsum("ij,ij->i", weights * (2 * repeats + 1), weights)) + np.float32(1e-6)
@@ -107,14 +114,8 @@ class Passages(NamedTuple):
         return np.where(inside, self.strides.ravel().take(at, mode="clip"), 0)
 
 
-def _gathered_sums(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
-    """For each row of ``picks``, the sum of the rows of ``table`` that it names."""
-    sums = np.empty((len(picks), table.shape[1]), table.dtype)
-    ones = np.ones(picks.shape[1], table.dtype)
-    at_once = max(_CELLS // (picks.shape[1] * max(table.shape[1], 1)), 1)
-    for start in range(0, len(picks), at_once):
-        np.matmul(ones, table.take(picks[start : start + at_once], axis=0), out=sums[start : start + at_once])
-    return sums
+def _contexts(texts: pa.Array) -> Passages:
+    return Passages.of(texts, CONTEXT, span=1)
 
 
 class TermMatrix:
@@ -127,48 +128,39 @@ class TermMatrix:
     def __init__(self, passages: Passages, idf: np.ndarray, terms: np.ndarray):
         column_of = np.zeros(len(idf), np.min_scalar_type(len(terms)))
         column_of[terms] = np.arange(len(terms))
-        self._columns, self._first = column_of.take(passages.terms()), passages.first
-        self._weights = idf[terms, None]
+        self._columns, self._weights = column_of.take(passages.terms()), idf[terms]
+        self._strides = passages.first[:, None] + np.arange(passages.span)
         self.norms = passages.norms(idf)
 
-    def times(self, by_term: np.ndarray) -> np.ndarray:
-        sums = _gathered_sums(self._weights * by_term, self._columns)
-        return (sums[self._first] + sums[self._first + 1]) / self.norms[:, None]
-
-    def transposed_times(self, by_passage: np.ndarray) -> np.ndarray:
-        by_stride = np.zeros((len(self._columns) + 1, by_passage.shape[1]), np.float32)
-        by_stride[self._first] = by_passage / self.norms[:, None]
-        by_stride[1:] += by_stride[:-1].copy()
-        columns = self._columns.ravel()
-        counts = np.bincount(columns, minlength=len(self._weights))
-        picks = np.argsort(columns, kind="stable")[counts[0] :] // STRIDE
-        counts[0] = 0
-        return self._weights * _run_totals(by_stride, picks, counts)
+    def _pieces(self, rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for start in range(0, len(self.norms), rows):
+            yield self._strides[start : start + rows], self.norms[start : start + rows, None]
 
+    def dense(self) -> Iterator[np.ndarray]:
+        """The matrix, a bounded number of rows at a time."""
+        for strides, norms in self._pieces(max(_DENSE_CELLS // len(self._weights), 1)):
+            columns = self._columns[strides].reshape(len(strides), -1)
+            matrix = np.zeros((len(strides), len(self._weights)), np.float32)
+            cells = columns + len(self._weights) * np.arange(len(strides))[:, None]
+            np.add.at(matrix.ravel(), cells.ravel(), (self._weights.take(columns) / norms).ravel())
+            yield matrix
 
-def _run_totals(table: np.ndarray, picks: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The sum of the picked rows of ``table`` for each run of ``counts`` picks; its last row must be zero.
+    def gram_times(self, basis: np.ndarray) -> np.ndarray:
+        return sum(matrix.T @ (matrix @ basis) for matrix in self.dense())
 
-    Runs are summed eight rows at a time, level by level, which is many times faster than ``reduceat``.
-    """
-    totals = np.zeros((len(counts), table.shape[1]), table.dtype)
-    runs = np.flatnonzero(counts)
-    counts = counts[runs]
-    while len(runs):
-        groups = -(-counts // 8)
-        padded = np.insert(picks, np.repeat(np.cumsum(counts), 8 * groups - counts), -1)
-        table = _gathered_sums(table, np.append(padded, [-1] * 8).reshape(-1, 8))
-        done = groups == 1
-        totals[runs[done]] = table[words.offsets_of(groups)[:-1][done]]
-        picks, runs, counts = np.flatnonzero(np.repeat(~done, groups)), runs[~done], groups[~done]
-    return totals
+    def projections(self, basis: np.ndarray) -> Iterator[np.ndarray]:
+        """The product with a basis, a few rows at a time. Short passages are sparse, so it adds up rows of the basis."""
+        by_term, ones = self._weights[:, None] * basis, np.ones(self._columns.shape[1], np.float32)
+        for strides, norms in self._pieces(_PASSAGES_AT_ONCE):
+            sums = ones @ by_term.take(self._columns[strides[0, 0] : strides[-1, -1] + 1], axis=0)
+            yield reduce(np.add, sums.take(strides.T - strides[0, 0], axis=0)) / norms
 
 
 def inverse_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     """The smoothed inverse passage frequency of every term, and the number of passages."""
 
     def add(counts: np.ndarray, texts: pa.Array) -> None:
-        bags, is_new = Passages.of(texts).bags()
+        bags, is_new = _contexts(texts).bags()
         counts[1:] += np.bincount(bags[is_new], minlength=len(counts))[1:]
         counts[0] += len(bags)
 
@@ -189,17 +181,16 @@ def latent_basis(
     """
     width = min(retrieval.rank + retrieval.oversampling, len(terms) - 1)
     random = np.random.default_rng(retrieval.seed)
-    image = items.transposed_times(random.standard_normal((len(items.norms), width), np.float32))
+    image = sum(matrix.T @ random.standard_normal((len(matrix), width), np.float32) for matrix in items.dense())
     image[1:] += 1e-3 * random.standard_normal((len(terms) - 1, width), np.float32)
     for _ in range(retrieval.passes):
         basis = np.linalg.qr(image.astype(np.float32))[0]
 
         def add(total: np.ndarray, texts: pa.Array, basis: np.ndarray = basis) -> None:
-            matrix = TermMatrix(Passages.of(texts), idf, terms)
-            total += matrix.transposed_times(matrix.times(basis))
+            total += TermMatrix(_contexts(texts), idf, terms).gram_times(basis)
 
         of_corpus = sum_over_texts(docs, basis.shape, add) * (len(items.norms) / max(n_passages, 1))
-        image = of_corpus + items.transposed_times(items.times(basis))
+        image = of_corpus + items.gram_times(basis)
     spread, axes = np.linalg.eigh(basis.T @ image)
     real = spread > 1e-5 * spread[-1]
     vectors, values, _ = np.linalg.svd(image @ axes[:, real] / np.sqrt(spread[real]), full_matrices=False)
@@ -213,7 +204,7 @@ def common_subsequence_lengths(patterns: np.ndarray, texts: np.ndarray) -> np.nd
     """
     state = np.full(len(patterns), 2**PASSAGE - 1, np.uint32)
     for word in texts.T:
-        equal = np.packbits(patterns == word[:, None], axis=1, bitorder="little").view("<u4").ravel()
+        equal = np.packbits(patterns == word[:, None], bitorder="little").view("<u4")
         matched = state & equal * (word != 0)
         state = (state + matched) | (state - matched)
     return np.bitwise_count(~state)
@@ -254,10 +245,12 @@ class BenchmarkIndex:
         if len(terms) == 1:
             return None
         matrix = TermMatrix(passages, idf, terms)
-        basis, _ = latent_basis(docs, matrix, idf, terms, n_passages, retrieval)
-        # Scaled so that an item has cosine 1 with itself, however much of it the latent space loses.
-        latent = matrix.times(basis)
-        probes = latent / (np.einsum("ij,ij->i", latent, latent)[:, None] + np.float32(1e-9))
+        basis, values = latent_basis(docs, matrix, idf, terms, n_passages, retrieval)
+        # Dividing by the singular values quietens what all passages share, such as their language. The
+        # probes are then scaled so that an item has cosine 1 with itself, however much of it is lost.
+        latent = np.concatenate(list(matrix.projections(basis)))
+        probes = latent / values.astype(np.float32) ** 2
+        probes /= np.einsum("ij,ij->i", latent, probes)[:, None] + np.float32(1e-9)
         answers = [
             (answer if len(answer) else text[-retrieval.answer_words :]).tobytes()
             for answer, text in zip(_word_lists(stated), _word_lists(texts))
@@ -267,15 +260,17 @@ class BenchmarkIndex:
     def candidates(self, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The passages and item passages that are close in the latent space, and their cosines."""
         matrix = TermMatrix(passages, self.idf, self.terms)
-        latent = matrix.times(self.basis)
-        at_once = max(_CELLS // len(self.probes), 1)
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
-        for start in range(0, len(latent), at_once):
-            cosines = latent[start : start + at_once] @ self.probes.T
-            attainable = np.minimum(self.norms / matrix.norms[start : start + at_once, None], 1)
-            close = np.flatnonzero(cosines >= self.retrieval.min_cosine * attainable)
-            found.append((start + close // len(self.probes), close % len(self.probes), cosines.ravel()[close]))
-        return tuple(np.concatenate(column) for column in zip(*found))
+        least = self.retrieval.min_cosine * np.minimum(self.norms.min() / matrix.norms[:, None], 1)
+        cells, cosines, start = [np.zeros(0, np.int64)], [np.zeros(0, np.float32)], 0
+        for latent in matrix.projections(self.basis):
+            piece = latent @ self.probes.T
+            high = np.flatnonzero(piece >= least[start : start + len(piece)])
+            cells.append(high + start * len(self.probes))
+            cosines.append(piece.take(high))
+            start += len(piece)
+        (passage, probe), cosine = np.divmod(np.concatenate(cells), len(self.probes)), np.concatenate(cosines)
+        close = cosine >= self.retrieval.min_cosine * np.minimum(self.norms[probe] / matrix.norms[passage], 1)
+        return passage[close], probe[close], cosine[close]
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, the best evidence for each item that it leaks."""
@@ -293,9 +288,8 @@ class BenchmarkIndex:
     def _aligned(self, passages: Passages) -> Iterator[tuple[int, int, float, float]]:
         """Passage, item, share of words in order and cosine of each candidate that may be a leak."""
         candidates = self.candidates(passages)
-        at_once = _CELLS // PASSAGE**2
-        for start in range(0, len(candidates[0]), at_once):
-            passage, probe, cosine = (column[start : start + at_once] for column in candidates)
+        for start in range(0, len(candidates[0]), _CANDIDATES_AT_ONCE):
+            passage, probe, cosine = (column[start : start + _CANDIDATES_AT_ONCE] for column in candidates)
             patterns, regions = self.passages.around(probe, 0, 0), passages.around(passage, STRIDE, STRIDE)
             sizes = np.count_nonzero(patterns, axis=1)
             needed = np.maximum(self.retrieval.min_lcs_with_answer * sizes, self.retrieval.min_words)
