@@ -1,7 +1,8 @@
 """Fitting MLlib's random forest on examples, and scoring examples with it.
 
 An example is a labelled row of the feature table with a unique ``ad_id`` and, for a model that uses
-phrases, a ``bag``. Oversampling is a weight on each fraud, so no ad is processed more than once.
+phrases, a ``bag``. Indexes, vocabulary and scaling count each fraud by its number of copies, which is
+exact. The forest gets the copies themselves, so that its bootstrap draws each on its own.
 """
 
 import math
@@ -27,8 +28,13 @@ from adscreen.operators.words import Dictionaries
 from adscreen.schema import DOUBLE, INT
 from adscreen.sources.tables import small_table
 
-MAX_ROWS_PER_PARTITION = 50_000
+MAX_PARTITION_BYTES = 512 * 2**20
+RAW_SCORES = ("raw_genuine", "raw_fraud")
 
+# MLlib expands every training row to so many bytes per slot, however sparse it is.
+_BYTES_PER_SLOT = 4
+# Passing a row down all trees costs about as much as expanding so many slots.
+_TREE_WORK = 10_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -50,20 +56,19 @@ class _Classifier(RandomForestClassifier):
 class ForestSettings:
     """A forest with Gini impurity, bootstrap samples and square-root feature subsets.
 
-    Every leaf holds at least ``min_leaf_share`` of the training set. MLlib expands each row to four
-    bytes per slot, a megabyte for the whole vocabulary; with this floor only the few thousand
-    phrases that could fill a leaf take that room, however many ads there are. 0 lifts the floor.
+    The classifier is given at most ``max_rows`` labelled rows of the rebalanced set, drawn by hash.
+    MLlib needs up to a megabyte per row for a full vocabulary, so raise it with the cluster's memory.
+    Indexes, vocabulary and scaling are always learned from all training ads.
     """
 
     trees: int = 100
     max_depth: int = 5
     max_bins: int = 32
-    min_leaf_share: float = 0.005
+    max_rows: int = 32_000
     seed: int = sampling.SEED
 
 
-TEXT_FOREST = ForestSettings()
-SCALAR_FOREST = ForestSettings(min_leaf_share=0.0)
+DEFAULT_FOREST = ForestSettings()
 
 
 def with_model_inputs(features: DataFrame, dictionaries: Dictionaries | None) -> DataFrame:
@@ -93,90 +98,111 @@ class Forest:
     trained_on: int
 
     def score(self, examples: DataFrame) -> DataFrame:
-        """Add the ``probability`` of fraud and the 0/1 ``prediction``. No label is needed."""
+        """Add :data:`RAW_SCORES`, the ``probability`` of fraud and the 0/1 ``prediction``. No label is needed.
+
+        A class's raw score sums, over the trees, its share of the leaf that the ad reaches.
+        """
         return self.score_vectors(self.space.with_vector(examples)).drop("vector")
 
     def score_vectors(self, vectors: DataFrame) -> DataFrame:
         """:meth:`score` for rows that have this space's ``vector`` already."""
+        n_trees = self.settings.trees
         if self.trees is None:
-            scored = vectors.withColumn("probability", F.lit(self.fraud_share))
+            scored = vectors.withColumn("votes", F.lit([n_trees * (1 - self.fraud_share), n_trees * self.fraud_share]))
         else:
-            scored = self.trees.transform(vectors).withColumn("probability", vector_to_array("probability")[1])
-        return scored.withColumn("prediction", predict(F.col("probability")))
+            scored = self.trees.transform(vectors).withColumn("votes", vector_to_array("votes"))
+        raw = {name: F.col("votes")[label] for label, name in enumerate(RAW_SCORES)}
+        probability = raw["raw_fraud"] / n_trees
+        return scored.withColumns({**raw, "probability": probability, "prediction": predict(probability)}).drop("votes")
+
+    @cached_property
+    def used_columns(self) -> dict[int, float]:
+        """The places in the vector that some tree splits on, with their importances."""
+        shares = [] if self.trees is None else self.trees.featureImportances.toArray().tolist()
+        return {column: share for column, share in enumerate(shares) if share > 0}
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Every ``slot`` and ``feature`` with its ``importance``, its mean share of a tree's gain."""
-        shares = [] if self.trees is None else self.trees.featureImportances.toArray().tolist()
-        used = [(slot, share) for slot, share in zip(self.space.splittable_slots, shares) if share > 0]
+        used = [(self.space.varying_slots[column], share) for column, share in self.used_columns.items()]
         table = small_table(spark, used, slot=INT, importance=DOUBLE)
         return lookup(self.space.slot_names(spark), table, "slot", len(used)).fillna(0.0, subset=["importance"])
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples and the space learned from them, ready for any number of forests.
-
-    ``rivals`` is how many forests will be fitted at the same time; they then need fewer tasks each.
-    """
+    """Examples and the space learned from them, ready for any number of forests."""
 
     examples: DataFrame
     classes: ClassCounts
     ratio: int
     space: FeatureSpace
     settings: ForestSettings
-    rivals: int = 1
 
     @classmethod
     def build(
-        cls,
-        examples: DataFrame,
-        settings: ForestSettings,
-        classes: ClassCounts | None = None,
-        oversample: bool = True,
-        rivals: int = 1,
+        cls, examples: DataFrame, settings: ForestSettings, classes: ClassCounts | None = None, oversample: bool = True
     ) -> "TrainingSet":
         classes = classes or sampling.count_classes(examples)
         ratio = classes.ratio if oversample else 1
-        space = FeatureSpace.learn(examples, classes.genuine + ratio * classes.fraud, ratio, settings.min_leaf_share)
-        return cls(examples, classes, ratio, space, settings, rivals)
+        space = FeatureSpace.learn(examples, classes.genuine + ratio * classes.fraud, ratio)
+        return cls(examples, classes, ratio, space, settings)
 
     @property
     def rows(self) -> int:
         """The size of the set with every copy counted."""
         return self.classes.genuine + self.ratio * self.classes.fraud
 
+    @property
+    def fitted_rows(self) -> int:
+        return min(self.rows, self.settings.max_rows)
+
+    @property
+    def fit_bytes(self) -> int:
+        """The memory that MLlib holds across the cluster during one fit."""
+        return _BYTES_PER_SLOT * self.fitted_rows * len(self.space.varying_slots)
+
+    def _with_copies(self) -> DataFrame:
+        """The examples that the classifier gets, each with its number of ``copies``."""
+        if self.rows <= self.settings.max_rows:
+            return self.examples.withColumn("copies", sampling.copies(self.ratio))
+        rebalanced = sampling.rebalance(self.examples.select("ad_id", "fraudulent"), self.ratio)
+        drawn = rebalanced.orderBy(F.xxhash64("ad_id", "copy_no", F.lit(self.settings.seed))).limit(self.fitted_rows)
+        copies = drawn.groupBy("ad_id").agg(F.count("*").alias("copies"))
+        return lookup(self.examples, copies, "ad_id", self.fitted_rows).where(F.col("copies").isNotNull())
+
     @cached_property
     def vectors(self) -> DataFrame:
-        """``vector``, ``label`` and ``weight``, in a layout that depends on the ads alone.
+        """``vector`` and ``label`` of every copy, in a layout that depends on the ads alone.
 
         MLlib draws bootstrap samples by partition and position, so this makes the forest repeatable,
         also after lost tasks. Every partition sends a histogram per tree level, so their number
-        grows only with the square root of the rows until they are full.
+        grows only with the square root of the work until they are full.
         """
-        ads = self.classes.labelled
-        partitions = math.ceil(max(math.sqrt(ads) / (13 * self.rivals), ads / MAX_ROWS_PER_PARTITION, 1))
-        vectors = self.space.with_vector(self.examples).select(
+        work = self.fitted_rows * (len(self.space.varying_slots) + _TREE_WORK)
+        partitions = math.ceil(max(math.sqrt(work) / 4_000, self.fit_bytes / MAX_PARTITION_BYTES, 1))
+        copy = ["ad_id", "copy_no"]
+        vectors = self.space.with_vector(self._with_copies()).select(
             "ad_id",
+            F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"),
             "vector",
             encode_label().cast("double").alias("label", metadata=_TWO_CLASSES),
-            sampling.copies(self.ratio).alias("weight"),
         )
-        return materialize(vectors.repartition(partitions, "ad_id").sortWithinPartitions("ad_id").drop("ad_id"))
+        return materialize(vectors.repartition(partitions, *copy).sortWithinPartitions(*copy).drop(*copy))
 
     def fit(self, **changes: int) -> Forest:
         """Fit a forest with this set's settings, or with another ``max_depth`` or ``max_bins``."""
         settings = replace(self.settings, **changes)
         trees = None
-        if self.classes.fraud and self.classes.genuine and self.space.splittable_slots:
+        if self.classes.fraud and self.classes.genuine and self.space.varying_slots:
             trees = _Classifier(
                 featuresCol="vector",
-                weightCol="weight",
-                rawPredictionCol="",
+                rawPredictionCol="votes",
+                probabilityCol="",
+                predictionCol="",
                 numTrees=settings.trees,
                 maxDepth=settings.max_depth,
                 maxBins=settings.max_bins,
-                minWeightFractionPerNode=settings.min_leaf_share,
-                featureSubsetStrategy="sqrt",
+                featureSubsetStrategy=str(self.space.slots_per_node),
                 seed=settings.seed,
             ).fit(self.vectors)
         fraud_share = self.ratio * self.classes.fraud / max(self.rows, 1)

@@ -4,6 +4,7 @@ Every slot is divided by its sample standard deviation over the training ads. Th
 subtracted, so vectors stay sparse, and a constant slot becomes 0.
 """
 
+import math
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -55,19 +56,14 @@ def _learn_scalars(features: DataFrame, ratio: int) -> tuple[dict[str, Frequency
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """What turns features and a ``bag`` of phrases into a vector. Without a vocabulary, scalars only.
-
-    ``min_leaf`` is the number of training ads that a tree's leaf must hold. A phrase in fewer ads
-    cannot make a split, so the vectors handed to the forest leave it out.
-    """
+    """What turns features and a ``bag`` of phrases into a vector. Without a vocabulary, scalars only."""
 
     flags: dict[str, FrequencyIndex]
     factors: tuple[float, ...]
     vocabulary: Vocabulary | None
-    min_leaf: float = 0.0
 
     @classmethod
-    def learn(cls, features: DataFrame, ads: int, ratio: int = 1, min_leaf_share: float = 0.0) -> "FeatureSpace":
+    def learn(cls, features: DataFrame, ads: int, ratio: int = 1) -> "FeatureSpace":
         """Learn from rows in which each fraud stands for ``ratio`` ads, and all together for ``ads``.
 
         A vocabulary is learned if the rows have a ``bag``.
@@ -78,7 +74,7 @@ class FeatureSpace:
 
         learners = [partial(_learn_scalars, features, ratio), learn_vocabulary]
         (flags, factors), vocabulary = concurrently(features.sparkSession, learners)
-        return cls(flags, factors, vocabulary, min_leaf_share * ads)
+        return cls(flags, factors, vocabulary)
 
     def scalars_only(self) -> "FeatureSpace":
         return replace(self, vocabulary=None)
@@ -109,22 +105,27 @@ class FeatureSpace:
         return cells.where(F.col("value") != 0)
 
     @cached_property
-    def _splittable_terms(self) -> Broadcast:
-        """The slots, keys and weight per match of the phrases that a tree could split on."""
-        splittable = (F.col("deviation") > 0) & (F.col("ads") >= self.min_leaf)
-        terms = self.vocabulary.terms(F.col("idf") / F.col("deviation"), splittable)
+    def _varying_terms(self) -> Broadcast:
+        """The slots, keys and weight per match of the phrases whose weight is not always 0."""
+        terms = self.vocabulary.terms(F.col("idf") / F.col("deviation"), F.col("deviation") > 0)
         return self.vocabulary.table.sparkSession.sparkContext.broadcast(terms)
 
     @cached_property
-    def splittable_slots(self) -> list[int]:
-        """The slots that a tree could split on, ascending: those neither constant nor too rare."""
-        phrases = [] if self.vocabulary is None else (self._splittable_terms.value[0] + len(SCALARS)).tolist()
+    def varying_slots(self) -> list[int]:
+        """The slots that are not 0 for every ad, ascending. The others hold no data, and vectors omit them."""
+        phrases = [] if self.vocabulary is None else (self._varying_terms.value[0] + len(SCALARS)).tolist()
         return np.flatnonzero(self.factors).tolist() + phrases
 
+    @property
+    def slots_per_node(self) -> int:
+        """How many varying slots a tree's node meets if it draws the square root of all slots."""
+        width = len(SCALARS) + (0 if self.vocabulary is None else self.vocabulary.size)
+        return math.ceil(len(self.varying_slots) * math.ceil(math.sqrt(width)) / width)
+
     def with_vector(self, features: DataFrame) -> DataFrame:
-        """Add ``vector``, a sparse MLlib vector of the :attr:`splittable_slots`, without a shuffle."""
-        factors, width = np.array(self.factors), len(self.splittable_slots)
-        terms = None if self.vocabulary is None else self._splittable_terms
+        """Add ``vector``, a sparse MLlib vector of the :attr:`varying_slots`, without a shuffle."""
+        factors, width = np.array(self.factors), len(self.varying_slots)
+        terms = None if self.vocabulary is None else self._varying_terms
 
         @F.arrow_udf(VectorUDT())
         def assemble(*columns: pa.Array) -> pa.Array:
@@ -147,7 +148,6 @@ class FeatureSpace:
             "flags": {name: index.save(f"{folder}/{name}") for name, index in self.flags.items()},
             "factors": self.factors,
             "phrases": None if self.vocabulary is None else self.vocabulary.size,
-            "min_leaf": self.min_leaf,
         }
 
     @classmethod
@@ -157,4 +157,4 @@ class FeatureSpace:
         if saved["phrases"] is not None:
             table = spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{folder}/vocabulary")
             vocabulary = Vocabulary(table, saved["phrases"])
-        return cls(flags, tuple(saved["factors"]), vocabulary, saved["min_leaf"])
+        return cls(flags, tuple(saved["factors"]), vocabulary)

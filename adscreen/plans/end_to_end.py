@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adscreen.functions.labels import class_tallies
 from adscreen.functions.spam import SpamPattern
 from adscreen.ledger.table import Ledger
-from adscreen.model.forest import TEXT_FOREST, ForestSettings
+from adscreen.model.forest import DEFAULT_FOREST, ForestSettings
 from adscreen.model.fraud_model import FraudModel
 from adscreen.operators.words import Dictionaries
 from adscreen.plans.ingest import ingest_with_ids
@@ -35,7 +35,7 @@ class Inputs:
     dictionaries: Dictionaries
 
 
-def run_all(spark: SparkSession, inputs: Inputs, folder: str, settings: ForestSettings = TEXT_FOREST) -> DataFrame:
+def run_all(spark: SparkSession, inputs: Inputs, folder: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Run every stage that has no result in ``folder`` yet, and return :func:`summarize`.
 
     Stages hand over through stored results only, and a result appears when its stage has finished.

@@ -1,17 +1,19 @@
 """The forest has no exact answer, so its parts are held to their invariants."""
 
 from dataclasses import replace
+from itertools import product
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from adscreen.functions.spam import SpamPattern
 from adscreen.model import tuning
-from adscreen.model.depths import scores_by_depth
+from adscreen.model.explanation import explain_fakes
 from adscreen.model.forest import ForestSettings, TrainingSet, fit_forest, labelled_examples
 from adscreen.model.fraud_model import FraudModel
 from adscreen.model.space import SCALARS
-from adscreen.operators import sampling
+from adscreen.operators import metrics, sampling
 from adscreen.operators.features import ad_features
 from adscreen.operators.words import Dictionaries
 from adscreen.sources.tables import read_table
@@ -28,33 +30,77 @@ def examples(spark, awkward_dir):
 
 @pytest.fixture(scope="module")
 def training(examples):
-    return TrainingSet.build(examples, replace(SMALL, min_leaf_share=0.05))
+    return TrainingSet.build(examples, SMALL)
 
 
-def test_vectors_hold_the_scaled_cells_of_every_slot_that_could_fill_a_leaf(examples, training):
+def test_vectors_hold_the_scaled_cells_of_every_slot(examples, training):
     space = training.space
-    copies = examples.select("ad_id", sampling.copies(training.ratio).alias("copies"))
-    cells = space.cells(examples).join(copies, "ad_id")
-    holders = dict(cells.groupBy("slot").sum("copies").collect())
-    splittable = sorted(slot for slot, ads in holders.items() if slot < len(SCALARS) or ads >= 0.05 * training.rows)
-    assert space.splittable_slots == splittable != sorted(holders)
-
-    expected = {(row.ad_id, row.slot): row.value for row in cells.collect() if row.slot in splittable}
+    expected = {(row.ad_id, row.slot): row.value for row in space.cells(examples).collect()}
     found = {
-        (row.ad_id, splittable[column]): value
+        (row.ad_id, space.varying_slots[column]): value
         for row in space.with_vector(examples).collect()
         for column, value in zip(row.vector.indices, row.vector.values)
     }
     assert found == pytest.approx(expected)
 
 
-def test_the_top_of_a_deep_forest_scores_like_a_forest_fitted_to_that_depth(examples):
-    training = TrainingSet.build(examples, SMALL)
-    vectors = training.space.with_vector(examples).select("ad_id", "vector")
-    read_off = scores_by_depth(training.fit(max_depth=10), vectors, (2, 5, 10)).cache()
-    for depth in (2, 5, 10):
-        fitted = training.fit(max_depth=depth).score_vectors(vectors).select("ad_id", "probability")
-        assert_same_rows(read_off.where(F.col("max_depth") == depth).select("ad_id", "probability"), fitted)
+def test_a_phrase_in_five_of_thousands_of_ads_reaches_the_vector(spark):
+    bag = "CASE WHEN id < 5 THEN map('rare', 1) WHEN id < 9 THEN map('rarer', 1) ELSE map('common', 1) END AS bag"
+    ads = spark.range(5000).selectExpr("id AS ad_id", "'f' AS fraudulent", bag, *[f"'0' AS {name}" for name in SCALARS])
+    space = TrainingSet.build(ads, SMALL).space
+    names = dict(space.slot_names(spark).collect())
+    assert [names[slot] for slot in space.varying_slots] == ["common", "rare"]
+    assert [list(row.vector.indices) for row in space.with_vector(ads.where("ad_id IN (4, 5)")).collect()] == [[1], []]
+
+
+def test_a_node_meets_its_share_of_the_square_root_of_all_slots(training):
+    space = training.space
+    width = len(SCALARS) + space.vocabulary.size
+    assert space.slots_per_node == pytest.approx(len(space.varying_slots) / width**0.5, abs=2)
+
+
+def test_the_forest_is_fitted_on_real_copies(training):
+    fitted = dict(training.vectors.groupBy("label").count().collect())
+    assert training.ratio > 1
+    assert fitted == {0: training.classes.genuine, 1: training.ratio * training.classes.fraud}
+    assert sum(fitted.values()) == training.rows
+
+
+def test_the_row_bound_limits_the_classifier_alone(examples, training):
+    bounded = TrainingSet.build(examples, replace(SMALL, max_rows=40))
+    assert bounded.vectors.count() == 40
+    assert (bounded.space.varying_slots, bounded.rows) == (training.space.varying_slots, training.rows)
+
+
+def test_the_grid_fits_every_setting_in_every_fold(examples, monkeypatch):
+    fit, fitted = TrainingSet.fit, []
+    monkeypatch.setattr(TrainingSet, "fit", lambda self, **changes: fitted.append(changes) or fit(self, **changes))
+    search = tuning.search_grid(examples, SMALL, depths=(2, 4), bins=(5, 10), folds=2)
+    assert sorted((each["max_depth"], each["max_bins"]) for each in fitted) == sorted([*product((2, 4), (5, 10))] * 2)
+
+    in_fold = sampling.validation_fold(folds=2) == 1
+    alone = fit_forest(examples.where(~in_fold), replace(SMALL, max_depth=2, max_bins=10))
+    area = metrics.evaluate(alone.score(examples.where(in_fold)), "probability").first().area_pr
+    assert {each[:2]: each.areas[1] for each in search.candidates}[2, 10] == pytest.approx(area)
+
+
+def test_effects_are_what_zeroing_each_slot_in_turn_changes(spark, examples, training):
+    forest = training.fit()
+    vectors = forest.space.with_vector(examples).select("ad_id", "vector")
+    explained = {row.ad_id: row for row in explain_fakes(forest, vectors).collect()}
+    fakes = [row for row in vectors.collect() if explained[row.ad_id].probability > 0.5]
+    variants = [
+        (ad_id, forest.space.varying_slots[column], Vectors.sparse(vector.size, {**cells, column: 0.0}))
+        for ad_id, vector in fakes
+        for cells in [dict(zip(vector.indices.tolist(), vector.values.tolist()))]
+        for column in cells
+    ]
+    scores = forest.score_vectors(spark.createDataFrame(variants, ["ad_id", "slot", "vector"])).drop("vector").collect()
+    effects = {(row.ad_id, row.slot): explained[row.ad_id].probability - row.probability for row in scores}
+    found = {(row.ad_id, slot): effect for row in explained.values() for slot, effect in zip(row.slots, row.effects)}
+    assert found and found == pytest.approx({key: effect for key, effect in effects.items() if abs(effect) > 1e-9})
+    names = dict(forest.space.slot_names(spark).collect())
+    assert all(row.features == [names[slot] for slot in sorted(row.slots)] for row in explained.values())
 
 
 def test_a_forest_does_not_depend_on_how_its_examples_are_partitioned(examples):
