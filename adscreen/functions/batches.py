@@ -2,11 +2,10 @@
 
 Spark has no hash lookup and no sequence matching inside an array. Doing this work with joins and
 windows means shuffling every word of every ad, although no ad needs another's words. Here each
-distinct token of a batch is looked up once, and the rest is array arithmetic.
+distinct word of a batch is looked up once, and the rest is array arithmetic.
 """
 
 from collections.abc import Mapping, Set
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -68,15 +67,12 @@ class WordBatch:
 
     @classmethod
     def from_texts(cls, texts: pa.Array, lookups: WordLookups) -> "WordBatch":
-        # Arrow would also split at a vertical tab, which here is one more non-letter inside a token.
-        tokens = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, "\v", "-"))
-        encoded = tokens.flatten().dictionary_encode()
-        distinct_tokens = encoded.dictionary.to_numpy(zero_copy_only=False)
-        words = ["".join(filter(str.isalpha, token.lower())) for token in distinct_tokens]
-        ids = encoded.indices.to_numpy()
-        has_letters = np.fromiter(map(bool, words), bool, len(words))[ids]
-        entries = pa.array(list(map(cache(lookups.entry), words)), _ENTRY)
-        return cls(len(texts), row_numbers(tokens)[has_letters], ids[has_letters], entries)
+        """From the results of ``letters_only``. What a letter is, and its lower case, is left to Spark alone."""
+        pieces = pc.ascii_split_whitespace(texts)
+        is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
+        words = pieces.flatten().dictionary_encode()
+        entries = pa.array(list(map(lookups.entry, words.dictionary.to_numpy(zero_copy_only=False))), _ENTRY)
+        return cls(len(texts), row_numbers(pieces)[is_word], words.indices.to_numpy()[is_word], entries)
 
     @classmethod
     def from_entries(cls, lists: pa.ListArray) -> "WordBatch":

@@ -97,9 +97,14 @@ def split_tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[^{_TOKEN_BREAKS}]+"), 0)
 
 
+def letters_only(text: Column) -> Column:
+    """The text in lower case, with nothing but its letters and the breaks between its tokens."""
+    return F.regexp_replace(F.lower(text), rf"[^{_TOKEN_BREAKS}\p{{L}}]+", "")
+
+
 def split_words(text: Column) -> Column:
     """The tokens in lower case with only their letters; tokens without letters are dropped."""
-    return split_tokens(F.regexp_replace(F.lower(text), rf"[^{_TOKEN_BREAKS}\p{{L}}]+", ""))
+    return split_tokens(letters_only(text))
 
 
 def shorten(value: Column, width: int = 20) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adscreen.functions.batches import WordBatch, WordLookups
 from adscreen.functions.keys import company_key
 from adscreen.functions.labels import is_fraud, is_labelled
-from adscreen.functions.text import full_description
+from adscreen.functions.text import full_description, letters_only
 from adscreen.operators import words
 from adscreen.operators.distributed import materialize, merge_group
 from adscreen.operators.sampling import count_classes
@@ -57,7 +57,7 @@ def map_words(
     """Add columns computed from each row's looked-up words: with small dictionaries, without a shuffle."""
     if dictionaries.are_small:
         lookups = dictionaries.broadcast
-        rows = rows.withColumn("_words", text)
+        rows = rows.withColumn("_words", letters_only(text))
 
         def read_batch(texts: pa.Array) -> WordBatch:
             return WordBatch.from_texts(texts, WordLookups(*lookups.value))

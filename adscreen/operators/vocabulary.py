@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from adscreen.functions.batches import SparseRows, row_numbers
 from adscreen.functions.keys import compact_key
-from adscreen.operators.distributed import lookup, number_rows
+from adscreen.operators.distributed import cached, lookup, number_rows
 from adscreen.operators.phrases import term_counts
 from adscreen.schema import DOUBLE, INT, LONG, STRING, struct_of
 
@@ -29,6 +29,16 @@ def bag_terms() -> tuple[Column, Column]:
     return F.transform(F.map_keys("bag"), compact_key), F.map_values("bag")
 
 
+def _cutoff(counts: DataFrame, max_size: int) -> int:
+    """The occurrences of the last phrase to get a slot. The long tail below it is never sorted or stored."""
+    phrases = 0
+    for occurrences, tied in counts.groupBy("occurrences").count().orderBy(F.desc("occurrences")).take(max_size):
+        phrases += tied
+        if phrases >= max_size:
+            return occurrences
+    return 0
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A table of :data:`VOCABULARY_SCHEMA` and its number of rows.
@@ -64,7 +74,9 @@ class Vocabulary:
                 F.expr("sum(double(copies) * tf * tf) AS squares"),
             )
         )
-        ranked, phrases = number_rows(counts, [F.desc("occurrences"), F.asc("phrase")], "slot")
+        with cached(counts):
+            frequent = counts.where(F.col("occurrences") >= _cutoff(counts, max_size))
+            ranked, phrases = number_rows(frequent, [F.desc("occurrences"), F.asc("phrase")], "slot")
         idf = F.when(F.col("ads") >= min_ads, F.log((ads + 1) / (F.col("ads") + 1))).otherwise(0.0)
         tf_variance = (F.col("squares") - F.pow("occurrences", 2) / max(ads, 1)) / max(ads - 1, 1)
         table = ranked.where(F.col("slot") < max_size).withColumns(

@@ -7,6 +7,7 @@ from adscreen.functions.text import full_description, split_tokens, split_words
 from adscreen.operators import phrases
 from adscreen.operators.context_tagger import ContextTagger
 from adscreen.operators.distributed import materialize_columns
+from adscreen.operators.perceptron_tagger import PerceptronTagger
 from adscreen.operators.vocabulary import Vocabulary
 from adscreen.operators.words import Dictionaries
 from adscreen.sources.storage import scratch_folder
@@ -47,7 +48,14 @@ def tag_parts_of_speech(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contextual_pos_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ad's lemmas with tags that depend on their neighbours, from a tagger trained and saved first."""
+    """Every ad's lemmas with tags that depend on their context, from the pretrained ``tagger_weights``."""
+    tagger = PerceptronTagger.from_table(read_table(spark, data_dir, "tagger_weights"))
+    dictionaries = Dictionaries.read(spark, data_dir, ("lemma_forms",))
+    return tagger.tag(read_ads(spark, data_dir), full_description(), dictionaries).select("ad_id", "lemmas", "tags")
+
+
+def self_trained_pos_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`contextual_pos_tagging` without a pretrained model: one is learned from the ads and the lexicon."""
     ads, text, dictionaries = read_ads(spark, data_dir), full_description(), Dictionaries.read(spark, data_dir)
     path = scratch_folder(spark, "tagger")
     ContextTagger.train(ads, text, dictionaries).save(spark, path)

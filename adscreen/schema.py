@@ -117,4 +117,5 @@ TABLE_SCHEMAS = {
     "lemma_forms": struct_of(form=STRING, lemma=STRING),
     "pos_lexicon": struct_of(lemma=STRING, tag=STRING),
     "stop_words": struct_of(word=STRING),
+    "tagger_weights": struct_of(feature=STRING, value=STRING, tag=STRING, weight=INT),
 }

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from adscreen.functions.spam import DEFAULT_PATTERNS
+from adscreen.operators.perceptron_tagger import FEATURES
 from adscreen.schema import AD_COLUMNS, CATEGORIES, TABLE_SCHEMAS, YES_NO_COLUMNS
 
 HEADER = ",".join(AD_COLUMNS)
@@ -130,6 +131,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "lemma_forms": [{"form": form, "lemma": lemma} for form, lemma in LEMMAS.items()],
         "pos_lexicon": [{"lemma": lemma, "tag": tag} for lemma, tag in TAGS.items()],
         "stop_words": [{"word": word} for word in ("The", "the", "and", "sql", "you'll", " to")],
+        "tagger_weights": [
+            {"feature": feature, "value": value, "tag": draw.choice(("NN", "VB", "jj")), "weight": draw.randint(-2, 2)}
+            for feature in FEATURES
+            for value in ("", "NN", "VB", "team", "eam", "be", "SQL", "チーム", "aße", "h r") * 2
+        ],
     }
 
 

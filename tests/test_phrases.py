@@ -1,6 +1,7 @@
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 
 from adscreen.functions.batches import WordBatch, WordLookups
 from adscreen.functions.text import full_description, split_words
-from adscreen.operators import sampling
+from adscreen.operators import distributed, sampling
 from adscreen.operators.context_tagger import OPEN_TAGS, ContextTagger
+from adscreen.operators.perceptron_tagger import FEATURES
 from adscreen.operators.phrases import annotate, with_bag
 from adscreen.operators.vocabulary import Vocabulary
 from adscreen.operators.words import Dictionaries
+from adscreen.queries import text
 from adscreen.sources.tables import read_table
 from tests import made_up
 from tests.support import assert_same_rows
@@ -26,8 +29,8 @@ RULES = {1: "J+N", 2: "N+N", 3: "V+N", 4: "N", 5: "V+N+J+N", 6: "V+J+N"}
 
 
 def test_phrases_of_a_hand_worked_sentence():
-    sentence = "Manage large teams and build product new design Good health plan"
-    batch = WordBatch.from_texts(pa.array([sentence, "", "100%"]), WordLookups(made_up.LEMMAS, made_up.TAGS, set()))
+    sentence = "manage large teams and build product new design good health plan"
+    batch = WordBatch.from_texts(pa.array([sentence, "", " \t"]), WordLookups(made_up.LEMMAS, made_up.TAGS, set()))
     by_rule = [
         *("large team", "new design", "good health"),
         "health plan",
@@ -43,7 +46,7 @@ def test_phrases_of_a_hand_worked_sentence():
 @given(st.lists(st.text("NNJVx", max_size=25), max_size=6))
 def test_matching_by_runs_finds_what_a_regex_scan_finds(codes):
     lookups = WordLookups({}, {"n": "NN", "j": "JJ", "v": "VB", "x": "NNS"}, set())
-    batch = WordBatch.from_texts(pa.array([" ".join(code) for code in codes], pa.string()), lookups)
+    batch = WordBatch.from_texts(pa.array([" ".join(code).lower() for code in codes], pa.string()), lookups)
     expected = [
         [
             {"rule_no": rule_no, "start_pos": match.start(), "phrase": " ".join(match[0].lower())}
@@ -56,8 +59,11 @@ def test_matching_by_runs_finds_what_a_regex_scan_finds(codes):
     assert list(map(dict, batch.bag().to_pylist())) == [Counter(m["phrase"] for m in matches) for matches in expected]
 
 
-def test_spark_and_arrow_split_words_alike(spark, empty_dir):
+@pytest.mark.parametrize("broadcast_bytes", [-1, 2**20])
+def test_small_and_large_dictionaries_see_the_words_of_the_tokenizer(spark, empty_dir, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("adscreen.operators.words.BROADCAST_BYTES", broadcast_bytes)
     scripts = [*range(0x250), *range(0x370, 0x530), *range(0x2000, 0x2070), *range(0x3040, 0x3100), 0x1D49C, 0x1F680]
+    scripts += [0xA7C1, 0x2EBF0, 0x31350]
     texts = [f"A{chr(point)}b {chr(point)}" for point in scripts] + ["ΟΔΟΣ ΣΟΦΟΣ, Σ ΑΣ\vΑ", "İI", None]
     rows = spark.createDataFrame(zip(texts), "text string")
     both = annotate(rows, F.col("text"), Dictionaries.read(spark, empty_dir), "lemmas")
@@ -81,6 +87,15 @@ def test_a_full_vocabulary_keeps_the_most_frequent_phrases_and_counts_the_rest_a
         assert row.unknown_matches == sum(n for phrase, n in held[row.ad_id].items() if phrase not in expected)
 
 
+def test_phrases_below_the_cutoff_are_neither_sorted_nor_stored(bags, monkeypatch):
+    materialize = Mock(wraps=distributed.materialize)
+    monkeypatch.setattr(distributed, "materialize", materialize)
+    cutoff = Vocabulary.learn(bags, bags.count(), max_size=150).table.agg(F.min("occurrences")).first()[0]
+    stored = [row.occurrences for row in materialize.call_args.args[0].collect()]
+    assert min(stored) == cutoff > 1
+    assert len(stored) > 150
+
+
 def test_weighted_rows_give_the_statistics_that_mllib_finds_in_real_copies(bags):
     labelled = bags.where("fraudulent IN ('t', 'f')")
     copied = sampling.rebalance(labelled, 4)
@@ -99,6 +114,32 @@ def test_weighted_rows_give_the_statistics_that_mllib_finds_in_real_copies(bags)
     np.testing.assert_allclose(table.deviation, scaler.std.toArray(), atol=1e-12)
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_the_pretrained_tagger_equals_a_word_by_word_loop(spark, request, tables):
+    data_dir, votes = request.getfixturevalue(tables), defaultdict(Counter)
+    for row in read_table(spark, data_dir, "tagger_weights").collect():
+        votes[row.feature, row.value][row.tag] += row.weight
+    all_tags = sorted({tag for weights in votes.values() for tag in weights})
+    tagged = text.contextual_pos_tagging(spark, data_dir).toArrow()
+    assert_same_rows(tagged.drop("tags"), text.lemmatize_ads(spark, data_dir).drop("changed"))
+    for row in tagged.to_pylist():
+        lemmas, tags = row["lemmas"], ["", ""]
+        for before, lemma, after in zip(["", *lemmas], lemmas, [*lemmas[1:], ""]):
+            scores = dict.fromkeys(all_tags, 0)
+            for feature in zip(FEATURES, ("", lemma, lemma[-3:], before, after, tags[-1], tags[-2])):
+                for tag, weight in votes.get(feature, {}).items():
+                    scores[tag] += weight
+            tags.append(max(scores, key=scores.get))
+        assert row["tags"] == tags[2:]
+
+
+def test_the_self_trained_tagger_counts_where_it_departs_from_the_lexicon(spark, sample_dir):
+    listed = text.tag_parts_of_speech(spark, sample_dir).select("ad_id", F.col("tags").alias("listed"))
+    rows = text.self_trained_pos_tagging(spark, sample_dir).join(listed, "ad_id", "full").collect()
+    assert all(len(row.lemmas) == len(row.tags) == len(row.listed) for row in rows)
+    assert 0 < sum(row.retagged for row in rows) < 0.2 * sum(len(row.tags) for row in rows)
+
+
 def test_context_makes_one_word_a_noun_here_and_a_verb_there(spark, sample_dir, tmp_path):
     dictionaries = Dictionaries.read(spark, sample_dir)
     tagger = ContextTagger.train(read_table(spark, sample_dir, "job_ads"), full_description(), dictionaries)
