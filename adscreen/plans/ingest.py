@@ -37,7 +37,7 @@ def validate_files(
     storage.require_outside(spark, output_folder, input_folder)
     if file_names is None:
         file_names = small_table(spark, zip(storage.list_names(spark, input_folder)), file_name=STRING)
-    report, malformed = quality.check_files(read_records(spark.read, input_folder, header=False), file_names)
+    report, malformed = quality.check_files(read_records(spark.read, input_folder), file_names)
     write_dataset(malformed, f"{output_folder}/quarantine")
     return write_dataset(report, f"{output_folder}/report")
 

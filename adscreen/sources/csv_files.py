@@ -4,10 +4,6 @@ A file has a header and then one record per ad. LF or CRLF ends a record, empty
 and a field in double quotes may hold commas, line breaks and doubled quotes. Empty fields are null,
 short records are padded with nulls and surplus fields are dropped. Because records can span lines,
 one file is read by one task: parallelism comes from the number of files.
-
-Spark's parser leaves three corners: a line that starts with an unquoted CR is skipped as empty, and
-the last column of a complete record loses a final CR even in quotes, and holds a quote if the file
-breaks off right after opening it.
 """
 
 import os
@@ -16,26 +12,29 @@ import uuid
 from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from adscreen.schema import AD_COLUMNS, AD_SCHEMA, STRING
+from adscreen.schema import AD_COLUMNS, AD_SCHEMA, STRING, struct_of
 from adscreen.sources import storage
 
+# Spark's parser sets aside room for this many fields, and fails on a record with more.
+MAX_FIELDS = 2**18
+
 # The second option would default to NUL, which would then vanish from quoted text.
 _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Left to detect line ends, Spark turns CRLF into LF inside quoted text, which would change a
-# company's identity. So LF is the declared line end, a line that starts with CR is skipped as the
-# empty line of a CRLF file, and `_clean_last_field` takes the CR off the end of a record.
+# company's identity. So LF is the declared line end, and the CR of a CRLF is taken off afterwards.
 _READ_OPTIONS = {
     "multiLine": True,
     **_DOUBLED_QUOTES,
     "lineSep": "\n",
-    "comment": "\r",
-    "maxColumns": 2**17,
+    "maxColumns": MAX_FIELDS,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "raw_record",
 }
@@ -61,36 +60,66 @@ def _clean_last_field(value: Column) -> Column:
     return F.nullif(cleaned.otherwise(F.regexp_replace(value, r"\r\z", "")), F.lit(""))
 
 
+def _as_csv(names: list[str]) -> Column:
+    def field(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike('[",\n]'), quoted).otherwise(F.coalesce(value, F.lit("")))
+
+    return F.concat_ws(",", F.transform(F.array(*names), field))
+
+
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first record of each file. A task reads its files one after the other, each from start to end."""
+    current = ""
+    for batch in batches:
+        paths = batch["file_path"]
+        before = pa.concat_arrays([pa.array([current], paths.type), paths])
+        current = before[-1].as_py()
+        yield batch.filter(pc.equal(paths, before[:-1]))
+
+
 def read_records(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType = AD_SCHEMA, header: bool = True
+    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType = AD_SCHEMA, header: bool = False
 ) -> DataFrame:
-    """The records of CSV files: ``file_name``, the schema's string columns, ``fields`` and ``raw_record``.
+    """The records of CSV files: ``file_path``, ``file_name``, the schema's string columns, ``fields``, ``raw_record``.
 
-    ``fields`` is the number of fields before padding or dropping. ``raw_record`` is the text of a
-    record that has the wrong number, else null. Without ``header``, a file's first record is kept.
+    ``fields`` is the number of fields before padding or dropping, and ``raw_record`` the record's
+    text. ``header`` skips the first line, for files that are known to begin with their header; see
+    :func:`drop_headers` for the others.
     """
-    columns = schema.names
+    # Spark keeps a record's text only if it does not fit the schema, so the schema gets a column too
+    # many. A record that does fit it is a long one, whose text is written anew from its fields.
+    columns, declared = schema.names, StructType([*schema, *struct_of(_spare=STRING, raw_record=STRING)])
+    parsed = reader.schema(declared).options(header=header, **_READ_OPTIONS).csv(path)
     outline = F.regexp_replace("raw_record", _QUOTED_FIELD, '"')
+    fields = F.coalesce(F.regexp_count(outline, F.lit(",")) + 1, F.lit(len(columns) + 1))
+    may_hold_its_end = F.expr(" OR ".join(f"""endswith(`{name}`, '\\r') OR `{name}` = '"'""" for name in columns))
     records = (
-        reader.schema(StructType([*schema, StructField("raw_record", STRING)]))
-        .options(header=header, **_READ_OPTIONS)
-        .csv(path)
-        .select(
-            F.col("_metadata.file_name"),
-            "*",
-            F.coalesce(F.regexp_count(outline, F.lit(",")) + 1, F.lit(len(columns))).alias("fields"),
-            outline.rlike(r'(^|,)"\z').alias("ends_quoted"),
-        )
-        .withColumn("last_field", F.when(F.col("fields") <= len(columns), F.elt("fields", *columns)))
+        parsed.select("_metadata.file_path", "_metadata.file_name", "*", F.when(may_hold_its_end, fields).alias("last"))
+        .withColumn("ends_quoted", F.when(F.col("last") <= len(columns), outline.rlike(r'(^|,)"\z')))
+        .withColumn("last_field", F.when(F.col("last") <= len(columns), F.elt("last", *columns)))
         .withColumn("last_field", _clean_last_field(F.col("last_field")))
     )
-    values = [f"if(fields = {place}, last_field, `{name}`) AS `{name}`" for place, name in enumerate(columns, 1)]
-    return records.selectExpr("file_name", *values, "fields", "raw_record")
+    is_empty_line = F.coalesce((F.col(columns[0]) == "\r") & ~F.col("raw_record").contains('"'), F.lit(False))
+    values = [F.expr(f"if(last = {place}, last_field, `{name}`) AS `{name}`") for place, name in enumerate(columns, 1)]
+    text = F.coalesce("raw_record", _as_csv([*columns, "_spare"]))
+    return records.where(~is_empty_line).select(
+        "file_path", "file_name", *values, fields.alias("fields"), text.alias("raw_record")
+    )
+
+
+def drop_headers(records: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of what :func:`read_records` gave, without each file's first record.
+
+    Spark's own option would take an empty CRLF line before the header for the header.
+    """
+    chosen = records.select("file_path", *columns)
+    return chosen.mapInArrow(_without_headers, chosen.schema).drop("file_path")
 
 
 def read_ads_csv(spark: SparkSession, path: str) -> DataFrame:
     """The ads in a CSV file or a folder of them: ``file_name`` and the 18 ad columns."""
-    return read_records(spark.read, path).select("file_name", *AD_COLUMNS)
+    return drop_headers(read_records(spark.read, path), "file_name", *AD_COLUMNS)
 
 
 def _write_files(folder_uri: str, files: Iterator[Row]) -> None:

@@ -10,9 +10,11 @@ from adscreen.operators import quality
 from adscreen.plans import ingest
 from adscreen.queries import ingestion, ingestion_sql
 from adscreen.schema import STRING, struct_of
-from adscreen.sources.csv_files import read_ads_csv, read_records, unpack_uploads
+from adscreen.sources.csv_files import drop_headers, read_ads_csv, read_records, unpack_uploads
+from adscreen.sources.feed import Feed
+from adscreen.streaming.intake import ingest_stream
 from tests.made_up import HEADER, START, ad, csv_record
-from tests.support import assert_same_rows, run_sql, sorted_rows, table_of
+from tests.support import assert_same_rows, physical_plan, run_sql, sorted_rows, table_of
 
 
 def write_files(folder, contents: dict[str, str]) -> str:
@@ -38,34 +40,45 @@ def python_records(content: str) -> list[list[str]]:
     return [record for record in csv.reader(io.StringIO(content, newline="")) if record]
 
 
-def breaks_off_at_the_last_opening_quote(content: str) -> bool:
-    return content.endswith(',"') and python_records(content + ",")[-1][2:] == [","]
-
-
 def test_random_and_cut_off_files_are_read_as_python_reads_them(spark, tmp_path):
     draw = random.Random(1)
     contents = {f"f{number}.csv": random_file(draw) for number in range(1500)}
     found = {name: [] for name in contents}
     three_columns = struct_of(a=STRING, b=STRING, c=STRING)
-    for row in read_records(spark.read, write_files(tmp_path, contents), three_columns).collect():
+    records = read_records(spark.read, write_files(tmp_path, contents), three_columns)
+    for row in drop_headers(records, "file_name", "a", "b", "c", "fields").collect():
         found[row.file_name].append((row.a, row.b, row.c, row.fields))
     for name, content in contents.items():
         records = python_records(content)
         padded = [(*[field or None for field in [*record, "", ""][:3]], len(record)) for record in records[1:]]
-        if padded and breaks_off_at_the_last_opening_quote(content):
-            # The one known difference: Spark keeps that quote as the field's value.
-            padded[-1] = (*padded[-1][:2], '"', 3)
         assert found[name] == padded, repr(content)
 
 
 def test_very_long_and_very_wide_records_are_read_whole(spark, tmp_path):
     long_text = 'say "hello",\r\n' * 200_000
     content = f"{HEADER}\n{csv_record(['long', long_text])}\nwide{',x' * 50_000}\n"
-    long, wide = read_records(spark.read, write_files(tmp_path, {"a.csv": content})).collect()
+    _, long, wide = read_records(spark.read, write_files(tmp_path, {"a.csv": content})).collect()
     assert (long.location == long_text, long.fields) == (True, 2)
     assert (wide.in_balanced_dataset, wide.fields) == ("x", 50_001)
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_stray_returns_open_quotes_and_huge_records_lose_nothing(spark, tmp_path, streamed):
+    to_last = "," * 17
+    cases = {
+        "return.csv": (f"\r\n\n\r\n{HEADER}\r\n\r\n\rkept,b\r\n", ad(title="\rkept", location="b")),
+        "quoted.csv": (f'{HEADER}\na{to_last}"t\r"\r\n', ad(title="a", in_balanced_dataset="t\r")),
+        "alone.csv": (f'{HEADER}\n"\r"\n', ad(title="\r")),
+        "open.csv": (f'{HEADER}\na{to_last}"', ad(title="a")),
+        "wide.csv": (f"{HEADER}\na{to_last}{',x' * 139_983}\n", ad(title="a")),
+    }
+    folder = write_files(tmp_path / "in", {name: content for name, (content, _) in cases.items()})
+    if streamed:
+        ingest_stream(spark, Feed(folder, 3), f"{tmp_path}/ads", f"{tmp_path}/checkpoint", None).awaitTermination()
+    ads = spark.read.parquet(f"{tmp_path}/ads") if streamed else read_ads_csv(spark, folder)
+    assert sorted_rows(ads) == sorted((name, *expected.values()) for name, (_, expected) in cases.items())
+
+
 def test_validation_lists_empty_files_and_quarantines_malformed_records(spark, tmp_path):
     whole = csv_record(ad(title="whole").values())
     folder = write_files(tmp_path / "in", {"empty.csv": "", "mixed.csv": f'a,b\n{whole}\nshort,"1,2"\n{whole},extra\n'})
@@ -110,3 +123,8 @@ def test_ids_survive_other_partitioning_and_later_files(spark, tmp_path):
     write_files(tmp_path, {"c.csv": content})
     after = quality.assign_ad_ids(read_ads_csv(spark, folder).repartition(5))
     assert_same_rows(after.where("file_name < 'c'"), before)
+
+
+def test_ids_are_assigned_without_parsing_the_files_again(spark, tmp_path, capsys):
+    keyed = quality.assign_ad_ids(read_ads_csv(spark, write_files(tmp_path, {"a.csv": f"{HEADER}\none\n"})))
+    assert "FileScan csv" not in physical_plan(keyed, capsys)
