@@ -16,6 +16,7 @@ LOG_SCHEMA = struct_of(company_id=LONG, fake_ads=LONG, batch_no=INT, written_at=
 COMPACT_AFTER = 50
 
 _CHANGES = "_changes"
+_FOLDED = "_folded_before_"
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,11 @@ class Ledger:
         complete = [place for place, version in enumerate(versions) if not version.endswith(_CHANGES)]
         return versions[max(complete, default=0) :]
 
+    def cutoff(self) -> int | None:
+        """The batch before which the history has been folded, or None if it is whole."""
+        _, folded, batch_no = next(iter(self._live_folders()), "").removeprefix(self.path).partition(_FOLDED)
+        return int(batch_no) if folded else None
+
     def _add(self, rows: DataFrame, suffix: str = "") -> None:
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in LOG_SCHEMA])
         write_dataset(typed, storage.next_version(self.spark, self.path) + suffix)
@@ -50,10 +56,13 @@ class Ledger:
         """``company_id``, ``fake_ads`` and the ``batch_no`` that wrote it.
 
         ``before_batch`` gives the ledger as it stood before that batch. ``among``, a table with one
-        row per company, limits it to those companies before anything is aggregated.
+        row per company, limits it to those companies before anything is aggregated. Raises
+        ``ValueError`` for a batch below the :meth:`cutoff`, whose counts are no longer known.
         """
         writes = self.writes()
         if before_batch is not None:
+            if (cutoff := self.cutoff()) is not None and before_batch < cutoff:
+                raise ValueError(f"{self.path} is compacted up to batch {cutoff} and cannot be read as of before that")
             writes = writes.where(log.precedes(before_batch))
         if among is not None:
             writes = writes.join(among, "company_id", "left_semi")
@@ -74,8 +83,12 @@ class Ledger:
         self.merge(totals.withColumns({"batch_no": F.lit(batch_no), "written_at": F.current_timestamp()}))
 
     def compact(self, cutoff: int) -> None:
-        """Fold the batches before ``cutoff`` into one row per company. Later reads are unaffected."""
-        self._add(log.compact(self.writes(), cutoff))
+        """Fold the batches before ``cutoff`` into one row per company. Later reads are unaffected.
+
+        Rows are stored in order of company, so that a lookup can skip files and row groups.
+        """
+        compacted = log.compact(self.writes(), cutoff).orderBy("company_id")
+        self._add(compacted, f"{_FOLDED}{max(cutoff, self.cutoff() or 0)}")
 
     def compact_if_due(self, cutoff: int) -> None:
         if len(self._live_folders()) > COMPACT_AFTER:

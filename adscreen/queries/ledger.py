@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adscreen.ledger import log, rules
+from adscreen.ledger import aliases, log, rules
 from adscreen.ledger.table import Ledger
 from adscreen.operators.distributed import materialize
 from adscreen.plans.backfill import backfill_ledger
@@ -55,6 +55,12 @@ def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.repeat_offenders(ads, starting_counts(spark, data_dir))
 
 
+def offender_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies of archive and feed that are one advertiser retyped, and which of them escape a block that way."""
+    archive, feed = (read_ads(spark, data_dir, name).select("company_profile") for name in ("job_ads", "new_ads"))
+    return aliases.company_families(archive.union(feed), starting_counts(spark, data_dir))
+
+
 def suppress_offender_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is stored of the archive once the ads of blocked companies are purged."""
     ads = rules.with_company(read_table(spark, data_dir, "job_ads"))

@@ -81,3 +81,14 @@ SELECT swept.threshold, count(DISTINCT company_id) FILTER (blocked) AS blocked_c
         SELECT max(fake_ads) AS last_count FROM steps WHERE steps.threshold = swept.threshold GROUP BY company_id)
     ) AS ledger_total
 FROM unnest([0, 1, 2, 5, 10]) swept(threshold) LEFT JOIN verdicts USING (threshold) GROUP BY swept.threshold"""
+
+OFFENDER_ALIASES = f"""
+SELECT company_id, min(company_id) OVER same AS family_id, ads, coalesce(stored.fake_ads, 0) AS fake_ads,
+    coalesce(sum(stored.fake_ads) OVER same, 0)::BIGINT AS family_fake_ads,
+    family_fake_ads > 1 AND coalesce(stored.fake_ads, 0) <= 1 AS escapes
+FROM (
+    SELECT {COMPANY_ID} AS company_id, count(*) AS ads,
+        lower(translate(company_profile, ' ' || chr(9) || chr(10) || chr(13) || chr(160), '')) AS wording
+    FROM (SELECT company_profile FROM job_ads UNION ALL SELECT company_profile FROM new_ads) GROUP BY ALL
+) LEFT JOIN company_ledger stored USING (company_id)
+WHERE company_id IS NOT NULL WINDOW same AS (PARTITION BY wording) QUALIFY count(*) OVER same > 1"""

@@ -75,3 +75,12 @@ def test_a_repeated_backfill_leaves_the_ledger_that_the_stream_would(spark, awkw
     assert_same_rows(*runs)
     rebuilt = Ledger(spark, f"{tmp_path}/ledger").read().drop("batch_no")
     assert_same_rows(rebuilt, run_sql(streams_sql.SCREEN_STREAM_LEDGER, awkward_dir))
+
+
+def test_the_past_that_compaction_has_folded_away_is_refused(spark, ledger):
+    ledger.compact(1)
+    ledger.compact(0)
+    assert counts(ledger, before_batch=1) == {1: 3, 2: 0, 3: 1}
+    with pytest.raises(ValueError, match="compacted up to batch 1"):
+        ledger.read(before_batch=0)
+    assert counts(ledger.reset(totals(spark, {1: 7})), before_batch=0) == {1: 7}

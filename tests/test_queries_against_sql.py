@@ -1,5 +1,6 @@
 """Every query with an exact result, against the SQL of the same name in the module beside it."""
 
+import os
 from importlib import import_module
 
 import pytest
@@ -28,6 +29,7 @@ SIZE_DEPENDENT = (
     preparation.scaled_feature_vectors,
     evaluation.feature_curve_areas,
     evaluation.score_curve_points,
+    ledger.offender_aliases,
     ledger.suppress_offender_ads,
     streams.screen_stream_ledger,
 )
@@ -40,6 +42,7 @@ def name_of(query) -> str:
 @pytest.fixture(scope="class")
 def results(request, spark):
     selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    selected = [case for case in selected if case["tables"] != "sample_dir" or "TEST_DATA_DIR" in os.environ]
     with running_ahead(spark, [(case["query"], request.getfixturevalue(case["tables"])) for case in selected]) as wait:
         yield wait
 
