@@ -28,4 +28,4 @@ def screen_folder(
         storage.require_outside(spark, path, feed.folder)
     model = FraudModel.load(spark, model_path)
     screen = Screen(model.score, Ledger(spark, ledger_path), exempt, output, block_above)
-    return screen.start(feed.ads(spark), checkpoint, seconds)
+    return screen.start(feed, checkpoint, seconds)

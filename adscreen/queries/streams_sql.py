@@ -55,7 +55,7 @@ FROM feed LEFT JOIN steps USING (company_id, delivery_no)"""
 
 SCREEN_STREAM_RESTART = f"WITH RECURSIVE {screened()} SELECT ad_id, delivery_no, {_VERDICTS}"
 
-SCREEN_UPLOADED_FILES = f"""
+UPLOAD_VERDICTS_WITHOUT_IDS = f"""
 WITH RECURSIVE {CSV_RECORDS},
 deliveries AS (
     SELECT file_name, dense_rank() OVER (ORDER BY floor(epoch(modified_at) / (14 * 24 * 3600))) - 1 AS delivery_no

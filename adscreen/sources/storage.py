@@ -7,11 +7,11 @@ readers take the last. Like Spark's own streaming checkpoints, this relies on an
 
 import posixpath
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 _VERSION_NAME = re.compile(r"v(\d{8})\w*")
@@ -49,6 +49,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of names that :func:`list_names` gives, without fetching them."""
+    file_system, pattern = _locate(spark, f"{folder}/[^_.]*")
+    return len(file_system.globStatus(pattern) or ())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, refusing a target that exists."""
     require_absent(spark, target)
@@ -57,11 +63,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    file_system, location = _locate(spark, path)
-    file_system.setTimes(location, epoch_millis, -1)
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, such as a model's settings."""
     file_system, location = _locate(spark, path)
@@ -134,14 +135,15 @@ def next_version(spark: SparkSession, folder: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that all executors share: ``spark.checkpoint.dir``.
 
-    Only a session that runs on one machine may leave it unset; it then gets a temporary folder.
+    Only a session that runs on one machine may leave it unset. It then uses its own folder under
+    ``spark.local.dir``, which Spark releases when the session ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="adscreen-")
+        folder = f"{SparkFiles.getRootDirectory()}/adscreen"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

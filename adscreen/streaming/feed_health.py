@@ -8,13 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DataType
 
 from adscreen.functions.keys import content_digest
 from adscreen.functions.labels import is_fraud, is_genuine
 from adscreen.functions.spam import SpamPattern
 from adscreen.functions.text import or_empty
+from adscreen.operators.distributed import cached
 from adscreen.operators.features import with_features
 from adscreen.schema import AD_COLUMNS, BINARY, DOUBLE, INT, LONG, STRING, struct_of
+from adscreen.sources.feed import Feed
 from adscreen.sources.tables import small_table
 from adscreen.streaming import runner
 
@@ -29,53 +32,47 @@ _SIGHTING_SCHEMA = struct_of(
 
 
 def totals_stream(
-    ads: DataFrame,
+    spark: SparkSession,
+    feed: Feed,
     patterns: Sequence[SpamPattern],
     output: str,
     checkpoint: str,
     seconds: float | None = runner.SCREEN_SECONDS,
 ) -> StreamingQuery:
-    """After each delivery, store its ads and new companies, and the totals and confusion counts so far.
+    """After each delivery of a numbered feed, store its ads and new companies, and the totals so far.
 
-    One streaming aggregation keeps a row of state per delivery and per company. Unlike
-    ``dropDuplicates`` it combines a busy company's ads before the shuffle. A company is new in the
-    delivery that is the lowest it was seen in.
+    The companies seen are a table beside the totals, not streaming state, which would be fixed to the
+    partitions that the stream began with. A delivery is reduced to one row per company first.
     """
-    spark = ads.sparkSession
-    runner.open_output(spark, output, checkpoint)
+    totals_folder, companies_folder = f"{output}/totals", f"{output}/companies"
+    for folder in (totals_folder, companies_folder):
+        runner.open_output(spark, folder, checkpoint)
     fraud, genuine, spam = is_fraud(), is_genuine(), F.col("spamwords") == 1
-    outcomes = {"tp": fraud & spam, "tn": genuine & ~spam, "fp": genuine & spam, "fn": fraud & ~spam}
-    state = (
-        with_features(ads, patterns)
-        .groupingSets([["delivery_no"], ["company_id"]], "delivery_no", "company_id")
-        .agg(
-            F.min("delivery_no").alias("first_seen"),
-            F.count("*").alias("ads"),
-            *[F.count_if(outcome).alias(name) for name, outcome in outcomes.items()],
-        )
-    )
+    outcomes = {"ads": F.lit(True), "tp": fraud & spam, "tn": genuine & ~spam, "fp": genuine & spam, "fn": fraud & ~spam}
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        of_delivery = F.col("delivery_no").isNotNull()
-        deliveries = changed.groupBy("first_seen").agg(
-            F.count("company_id").alias("new_companies"),
-            *[F.max(F.when(of_delivery, F.col(name))).alias(name) for name in ("ads", *outcomes)],
-        )
-        arrived = sorted(deliveries.where(F.col("ads").isNotNull()).collect())
-        stored = runner.read_batches(spark, output, struct_of(**_TOTALS_TYPES)).where(F.col("batch_id") < batch_id)
-        totals = stored.orderBy(F.desc("total_ads")).first() or dict.fromkeys(_CUMULATIVE, 0)
-        rows = []
-        for delivery in arrived:
-            totals = {name: totals[name] + delivery[count] for name, count in _CUMULATIVE.items()}
-            rows.append((delivery.first_seen, delivery.ads, delivery.new_companies, *totals.values()))
-        runner.store_batch(small_table(spark, rows, **_TOTALS_TYPES), output, batch_id)
+    def handle(ads: DataFrame, batch_id: int) -> None:
+        def stored_before(folder: str, **types: DataType) -> DataFrame:
+            return runner.read_batches(spark, folder, struct_of(**types)).where(F.col("batch_id") < batch_id)
+
+        counts = [F.count_if(outcome).alias(name) for name, outcome in outcomes.items()]
+        senders = with_features(ads, patterns).groupBy("delivery_no", "company_id").agg(*counts)
+        is_new = F.col("company_id").isNotNull() & F.col("batch_id").isNull()
+        with cached(senders.join(stored_before(companies_folder, company_id=LONG), "company_id", "left")) as known:
+            sums = [F.count_if(is_new).alias("new_companies"), *[F.sum(name).alias(name) for name in outcomes]]
+            delivery = known.groupBy("delivery_no").agg(*sums).first()
+            runner.store_batch(known.where(is_new).select("company_id"), companies_folder, batch_id)
+        if delivery is not None:
+            before = stored_before(totals_folder, **_TOTALS_TYPES).orderBy(F.desc("batch_id")).first()
+            totals = [delivery[count] + (before[name] if before else 0) for name, count in _CUMULATIVE.items()]
+            row = (delivery.delivery_no, delivery.ads, delivery.new_companies, *totals)
+            runner.store_batch(small_table(spark, [row], **_TOTALS_TYPES), totals_folder, batch_id)
 
-    return runner.for_each_batch(state, handle, checkpoint, seconds)
+    return runner.for_each_delivery(spark, feed, handle, checkpoint, seconds)
 
 
 def read_totals(spark: SparkSession, output: str) -> DataFrame:
     """The rows that :func:`totals_stream` has stored."""
-    return runner.read_batches(spark, output, struct_of(**_TOTALS_TYPES)).drop("batch_id")
+    return runner.read_batches(spark, f"{output}/totals", struct_of(**_TOTALS_TYPES)).drop("batch_id")
 
 
 def _watched_conditions() -> dict[str, Column]:

@@ -1,6 +1,6 @@
 """Screening a stream of ads against the company ledger, and keeping a copy of a ledger current."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,8 @@ from adscreen.ledger import log, rules
 from adscreen.ledger.table import Ledger
 from adscreen.operators.distributed import cached, lookup
 from adscreen.operators.quality import assign_ad_ids
-from adscreen.schema import AD_COLUMNS, VERDICT_SCHEMA
+from adscreen.schema import AD_COLUMNS, LONG_TEXTS, VERDICT_SCHEMA
+from adscreen.sources.feed import Feed
 from adscreen.streaming import runner
 
 _AFTER_ALL_BATCHES = 2**31 - 1
@@ -24,7 +25,8 @@ class Screen:
 
     A delivery is judged against the ledger as it stood before that micro-batch, so handling it again
     after a failure gives the same verdicts and totals. ``on_stored`` is called with the batch id once
-    both are stored and before the batch is marked done, for example to raise alerts.
+    both are stored and before the batch is marked done, for example to raise alerts. Besides what a verdict
+    records, the scorer is given only the ad columns in ``scored_columns``.
     """
 
     scorer: rules.Scorer
@@ -33,23 +35,25 @@ class Screen:
     output: str
     block_above: int = rules.BLOCK_ABOVE
     on_stored: Callable[[int], None] | None = None
+    scored_columns: Sequence[str] = (*LONG_TEXTS, "has_company_logo")
 
-    def start(self, ads: DataFrame, checkpoint: str, seconds: float | None = runner.SCREEN_SECONDS) -> StreamingQuery:
-        """Screen a stream in which each micro-batch is one delivery.
+    def start(self, feed: Feed, checkpoint: str, seconds: float | None = runner.SCREEN_SECONDS) -> StreamingQuery:
+        """Screen a feed, one delivery per micro-batch.
 
         Ads without an ``ad_id`` get one from their content, and the batch id as ``delivery_no``.
         """
-        spark = ads.sparkSession
+        spark = self.ledger.spark
         runner.open_output(spark, self.output, checkpoint)
         if not runner.is_resuming(spark, checkpoint) and self.ledger.writes().where("batch_no IS NOT NULL").take(1):
             raise ValueError(f"{self.ledger.path} holds another stream's batches; reset it to its current counts first")
-        return runner.for_each_batch(ads, self.handle, checkpoint, seconds)
+        return runner.for_each_delivery(spark, feed, self.handle, checkpoint, seconds)
 
     def handle(self, delivery: DataFrame, batch_id: int) -> None:
         """Store one delivery's verdicts, then upsert the totals that those stored verdicts name."""
         if "ad_id" not in delivery.columns:
             delivery = assign_ad_ids(delivery).withColumn("delivery_no", F.lit(batch_id))
-        with cached(rules.with_company(delivery.drop("fraudulent"))) as ads:
+        unused = [name for name in _UNRECORDED_COLUMNS if name not in self.scored_columns]
+        with cached(rules.with_company(delivery).drop(*unused)) as ads:
             verdicts = self._store_verdicts(ads, batch_id)
 
         caught = verdicts.where((F.col("status") != "genuine") & F.col("fake_ads_after").isNotNull())

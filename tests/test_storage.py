@@ -2,6 +2,7 @@ from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkFiles
 
 from adscreen.operators.quality import DataQualityError, require_no_nulls, require_unique
 from adscreen.sources import storage
@@ -32,13 +33,13 @@ def test_a_replacement_counts_only_once_it_is_complete(spark, tmp_path):
     assert spark.read.parquet(storage.latest_version(spark, folder)).count() == 5
 
 
-def fake_cluster_session(settings: dict):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+def fake_session(settings: dict, master: str = "yarn"):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
 def test_scratch_folders_lie_in_the_folder_that_the_cluster_names():
-    cluster = fake_cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    cluster = fake_session({"spark.checkpoint.dir": "hdfs:///shared/"})
     first, second = (storage.scratch_folder(cluster, "sets") for _ in range(2))
     assert first.startswith("hdfs:///shared/adscreen-sets-")
     assert first != second
@@ -46,4 +47,8 @@ def test_scratch_folders_lie_in_the_folder_that_the_cluster_names():
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.scratch_folder(fake_cluster_session({}), "sets")
+        storage.scratch_folder(fake_session({}), "sets")
+
+
+def test_one_machine_uses_the_folder_that_spark_releases_with_the_session(spark):
+    assert SparkFiles.getRootDirectory() in storage.scratch_folder(fake_session({}, "local[2]"), "sets")

@@ -1,6 +1,9 @@
 """Streams under failures, restarts and other groupings of their files. The ads are made up for the tests."""
 
+import json
+import os
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,21 +16,36 @@ from adscreen.model.forest import ForestSettings
 from adscreen.model.fraud_model import FraudModel
 from adscreen.operators.features import ad_features
 from adscreen.operators.words import Dictionaries
-from adscreen.queries import streams_sql
-from adscreen.sources.feed import Feed, replay, replay_deliveries
+from adscreen.queries import streams, streams_sql
+from adscreen.sources.feed import Feed, Manifest, replay, replay_deliveries
 from adscreen.sources.tables import read_table
 from adscreen.streaming import feed_health, intake, runner
 from adscreen.streaming.refresh import RefreshingScorer
 from adscreen.streaming.screening import Screen, mirror_ledger, read_verdicts
-from tests.made_up import HEADER, company_id
+from tests.made_up import HEADER, START, company_id
 from tests.support import assert_same_rows, run_sql, table_of
 
 
+def date_backwards(folder: Path) -> None:
+    """Make the files that come last by name look oldest."""
+    for seconds, path in enumerate(sorted(folder.rglob("*"))):
+        os.utime(path, (START.timestamp() - seconds,) * 2)
+
+
 @pytest.fixture(scope="module")
 def feed(spark, awkward_dir, tmp_path_factory):
-    """The awkward feed in three deliveries of two files each."""
-    ads = read_table(spark, awkward_dir, "new_ads").repartition(2)
-    return replay_deliveries(ads, f"{tmp_path_factory.mktemp('feed')}/watched")
+    """The awkward feed in three deliveries, of unequal numbers of files with misleading dates."""
+    ads, folder = read_table(spark, awkward_dir, "new_ads"), tmp_path_factory.mktemp("feed")
+    uneven = ads.where("delivery_no = 3").repartition(4).union(ads.where("delivery_no <> 3"))
+    watched = replay_deliveries(uneven, f"{folder}/watched")
+    date_backwards(folder)
+    return watched
+
+
+@pytest.fixture(scope="module")
+def model(spark, awkward_dir):
+    features = ad_features(read_table(spark, awkward_dir, "job_ads"))
+    return FraudModel.fit(features, DEFAULT_PATTERNS, Dictionaries.read(spark, awkward_dir), ForestSettings(trees=3))
 
 
 @pytest.fixture
@@ -57,16 +75,47 @@ def fail_once_then_finish(monkeypatch):
     return run
 
 
-def test_each_delivery_is_one_micro_batch_however_its_rows_are_partitioned(spark, tmp_path):
+@pytest.fixture
+def uneven_feed(spark, tmp_path):
+    """Deliveries -1, 2 and 10, in three files, one and four."""
     rows = [{"ad_id": n, "delivery_no": number} for n, number in enumerate([10] * 9 + [2] + [-1] * 3)]
-    watched = replay_deliveries(table_of(spark, "new_ads", rows).repartition(4), f"{tmp_path}/watched")
+    return replay_deliveries(table_of(spark, "new_ads", rows).repartition(4), f"{tmp_path}/watched")
+
+
+def drain(spark, watched: Feed, checkpoint: str) -> list[dict]:
     batches = []
 
     def note(batch, _batch_id):
         batches.append(dict(batch.groupBy("delivery_no").count().collect()))
 
-    runner.for_each_batch(watched.ads(spark), note, f"{tmp_path}/checkpoint", None).awaitTermination()
-    assert batches == [{-1: 3}, {2: 1}, {10: 9}]
+    runner.for_each_delivery(spark, watched, note, checkpoint, None).awaitTermination()
+    return batches
+
+
+def test_each_delivery_is_one_micro_batch_whatever_the_number_and_dates_of_its_files(spark, uneven_feed, tmp_path):
+    date_backwards(tmp_path)
+    assert drain(spark, uneven_feed, f"{tmp_path}/checkpoint") == [{-1: 3}, {2: 1}, {10: 9}]
+
+
+@pytest.mark.parametrize(
+    ("name", "manifest", "complaint"),
+    [
+        ("00000003.json", Manifest(10, "delivery=2", 1), "delivery 10 is announced after delivery 10"),
+        ("00000003.json", Manifest(11, "delivery=2", 2), "has 1 files instead of 2"),
+        ("00000003.json", Manifest(11, "delivery=2", 1), "hold an ad of another delivery"),
+        ("00000004.json", Manifest(12, "delivery=2", 1), "a later manifest has arrived"),
+    ],
+)
+def test_a_split_incomplete_or_early_delivery_is_refused(spark, uneven_feed, tmp_path, name, manifest, complaint):
+    (tmp_path / "watched" / "manifests" / name).write_text(json.dumps(manifest._asdict()))
+    with pytest.raises(StreamingQueryException, match=complaint):
+        drain(spark, uneven_feed, f"{tmp_path}/checkpoint")
+
+
+def test_uploads_are_screened_under_the_ids_that_they_get_on_arrival(spark, awkward_dir):
+    verdicts = streams.screen_uploaded_files(spark, awkward_dir)
+    assert_same_rows(verdicts.drop("ad_id"), run_sql(streams_sql.UPLOAD_VERDICTS_WITHOUT_IDS, awkward_dir))
+    assert verdicts.select("ad_id", "delivery_no").dropna().distinct().count() == verdicts.count()
 
 
 def test_hand_worked_deliveries_and_a_replay(spark, screen):
@@ -94,20 +143,20 @@ def test_screening_recovers_from_a_failure_between_verdicts_and_ledger_while_com
     spark, awkward_dir, feed, screen, tmp_path, fail_once_then_finish, monkeypatch
 ):
     monkeypatch.setattr("adscreen.ledger.table.COMPACT_AFTER", 1)
-    fail_once_then_finish(lambda: screen.start(feed.ads(spark), f"{tmp_path}/checkpoint", None))
+    fail_once_then_finish(lambda: screen.start(feed, f"{tmp_path}/checkpoint", None))
     verdicts = read_verdicts(spark, screen.output).drop("file_name", "title", "probability")
     assert_same_rows(verdicts, run_sql(streams_sql.SCREEN_STREAM_RESTART, awkward_dir))
     assert_same_rows(screen.ledger.read().drop("batch_no"), run_sql(streams_sql.SCREEN_STREAM_LEDGER, awkward_dir))
 
     with pytest.raises(FileExistsError, match="other than"):
-        screen.start(feed.ads(spark), f"{tmp_path}/new_checkpoint", None)
+        screen.start(feed, f"{tmp_path}/new_checkpoint", None)
     with pytest.raises(ValueError, match="another stream"):
-        replace(screen, output=f"{tmp_path}/new_output").start(feed.ads(spark), f"{tmp_path}/new_checkpoint", None)
+        replace(screen, output=f"{tmp_path}/new_output").start(feed, f"{tmp_path}/new_checkpoint", None)
 
 
 def test_running_totals_survive_a_failure(spark, awkward_dir, feed, tmp_path, fail_once_then_finish):
     paths = (f"{tmp_path}/totals", f"{tmp_path}/checkpoint")
-    fail_once_then_finish(lambda: feed_health.totals_stream(feed.ads(spark), DEFAULT_PATTERNS, *paths, None))
+    fail_once_then_finish(lambda: feed_health.totals_stream(spark, feed, DEFAULT_PATTERNS, *paths, None))
     assert_same_rows(feed_health.read_totals(spark, paths[0]), run_sql(streams_sql.STREAM_RUNNING_TOTALS, awkward_dir))
 
 
@@ -143,9 +192,17 @@ def test_the_monitor_runs_on_a_timer_until_it_is_stopped(spark, tmp_path):
     assert [row.title for row in spark.read.parquet(f"{tmp_path}/seen").collect()] == ["A title of over t..."]
 
 
-def test_a_model_scores_a_stream_as_it_scores_a_table(spark, awkward_dir, feed, tmp_path):
-    features = ad_features(read_table(spark, awkward_dir, "job_ads"))
-    model = FraudModel.fit(features, DEFAULT_PATTERNS, Dictionaries.read(spark, awkward_dir), ForestSettings(trees=3))
+def test_screening_with_a_forest_is_unchanged_by_a_restart(spark, feed, screen, model, tmp_path, fail_once_then_finish):
+    failed = replace(screen, scorer=model.score)
+    copy = Ledger(spark, f"{tmp_path}/calm_ledger").reset(screen.ledger.read())
+    calm = replace(failed, ledger=copy, output=f"{tmp_path}/calm")
+    calm.start(feed, f"{tmp_path}/calm_checkpoint", None).awaitTermination()
+    fail_once_then_finish(lambda: failed.start(feed, f"{tmp_path}/checkpoint", None))
+    assert_same_rows(read_verdicts(spark, failed.output), read_verdicts(spark, calm.output))
+    assert_same_rows(failed.ledger.read(), calm.ledger.read())
+
+
+def test_a_model_scores_a_stream_as_it_scores_a_table(spark, awkward_dir, feed, model, tmp_path):
     paths = (f"{tmp_path}/scores", f"{tmp_path}/checkpoint")
     intake.score_stream(feed.ads(spark), model.score, *paths, None).awaitTermination()
     # CSV has no empty strings, so in the stream an empty flag is a missing one.
@@ -162,8 +219,8 @@ def test_a_refreshed_model_never_scores_a_delivery_that_it_has_learned_from(
     def scorer(run: str) -> RefreshingScorer:
         return RefreshingScorer(archive, DEFAULT_PATTERNS, f"{tmp_path}/{run}", ForestSettings(trees=3, max_depth=2))
 
-    scorer("calm").start(feed.ads(spark), f"{tmp_path}/calm_checkpoint", None).awaitTermination()
-    fail_once_then_finish(lambda: scorer("failed").start(feed.ads(spark), f"{tmp_path}/failed_checkpoint", None))
+    scorer("calm").start(feed, f"{tmp_path}/calm_checkpoint", None).awaitTermination()
+    fail_once_then_finish(lambda: scorer("failed").start(feed, f"{tmp_path}/failed_checkpoint", None))
     assert_same_rows(scorer("failed").predictions(), scorer("calm").predictions())
 
     labelled = "fraudulent IN ('t', 'f')"
