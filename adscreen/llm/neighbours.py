@@ -21,7 +21,7 @@ from adscreen.llm.words import places
 from adscreen.operators.distributed import materialize_columns
 
 BITS = 64
-_QUERIES_AT_ONCE = 256
+_QUERIES_AT_ONCE = 2_048
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -55,34 +55,35 @@ class PrefixForest:
         planes = (np.random.default_rng(seed).standard_normal((vectors.shape[1], BITS), np.float32) for seed in self._seeds)
         return np.stack([np.packbits(vectors @ plane > 0).view(">u8").astype(np.uint64) for plane in planes])
 
-    def _descend(self, queries: np.ndarray) -> np.ndarray:
-        """The longest prefix that each query shares with a row of each tree, which is one next to it in order."""
-        depths = np.empty(queries.shape, np.int8)
+    def _descend(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each query would stand in each tree, and its longest shared prefix, which is with a row next to it."""
+        leaves, depths = np.empty((2, *queries.shape), np.int64)
         for tree, strings in enumerate(self._strings):
-            after = np.searchsorted(strings, queries[tree])
+            leaves[tree] = after = np.searchsorted(strings, queries[tree])
             differing = np.minimum(*(strings.take(at, mode="clip") ^ queries[tree] for at in (after - 1, after)))
             depths[tree] = BITS - np.searchsorted(1 << np.arange(BITS, dtype=np.uint64), differing, "right")
-        return depths
+        return leaves, depths
 
     def candidates(self, queries: np.ndarray, wanted: int) -> np.ndarray:
         """For the :meth:`hash_strings` of some queries, flags for at least ``wanted`` rows each, or for all."""
-        depths = self._descend(queries)
-        found = np.zeros((queries.shape[1], self._strings.shape[1]), bool)
-        needy, seen = np.ones(len(found), bool), np.zeros(queries.shape, np.int64)
+        n_trees, n_rows = self._strings.shape
+        wanted, (leaves, depths) = min(wanted, n_rows), self._descend(queries)
+        # The range that shares the present prefix, and the part of it whose rows are flagged already.
+        low, high, done_low, done_high = (leaves.copy() for _ in range(4))
+        found, needy = np.zeros((queries.shape[1], n_rows), bool), np.ones(queries.shape[1], bool)
         for depth in range(int(depths.max()), -1, -1):
-            free_bits = np.uint64((1 << BITS - depth) - 1)
-            reaching = needy & (depths >= depth)
+            free_bits, reaching = np.uint64((1 << BITS - depth) - 1), needy & (depths >= depth)
             for tree in np.flatnonzero(reaching.any(axis=1)):
                 asking = np.flatnonzero(reaching[tree])
-                low = np.searchsorted(self._strings[tree], queries[tree, asking] & ~free_bits)
-                sizes = np.searchsorted(self._strings[tree], queries[tree, asking] | free_bits, "right") - low
-                grown = sizes > seen[tree, asking]
-                seen[tree, asking] = sizes
-                sizes *= grown
-                found[np.repeat(asking, sizes), self._rows[tree, np.repeat(low, sizes) + places(sizes)]] = True
-            needy[needy] = np.count_nonzero(found[needy], axis=1) < min(wanted, found.shape[1])
-            if not needy.any():
-                break
+                low[tree, asking] = self._strings[tree].searchsorted(queries[tree, asking] & ~free_bits)
+                high[tree, asking] = self._strings[tree].searchsorted(queries[tree, asking] | free_bits, "right")
+            # A row may be in range in several trees, so long ranges only say that there may be enough.
+            for query in np.flatnonzero(needy & ((high - low).sum(axis=0) >= wanted)):
+                starts = np.stack([low[:, query], done_high[:, query]])
+                sizes = (np.stack([done_low[:, query], high[:, query]]) - starts).ravel()
+                found[query, self._rows.take(np.repeat(starts + n_rows * np.arange(n_trees), sizes) + places(sizes))] = True
+                done_low[:, query], done_high[:, query] = low[:, query], high[:, query]
+                needy[query] = np.count_nonzero(found[query]) < wanted
         return found
 
 
@@ -106,20 +107,28 @@ def _candidate_rows(vectors: np.ndarray, queries: np.ndarray, wanted: int, searc
         yield from map(np.flatnonzero, forest.candidates(strings[:, start : start + _QUERIES_AT_ONCE], wanted))
 
 
+def _contenders(units: np.ndarray, query: np.ndarray, picks: np.ndarray, k: int) -> np.ndarray:
+    """The picked rows that may be among the best ``k``, judging in single precision with room for its rounding."""
+    if len(picks) <= k:
+        return picks
+    rough = units.take(picks, axis=0) @ (query / np.linalg.norm(query)).astype(np.float32)
+    return picks[rough >= np.partition(rough, -k)[-k] - 2 * (len(query) + 2) * np.finfo(np.float32).eps]
+
+
 def _search_shard(rows: pa.Table, queries: pa.Table, k: int, search: Search) -> pa.Table:
     found = [_FOUND.empty_table()]
     indexed, asked = (_by_length(table) if len(table) else {} for table in (rows, queries))
     for length in indexed.keys() & asked.keys():
         (ids, vectors), (query_ids, query_vectors) = indexed[length], asked[length]
-        norms = np.linalg.norm(vectors, axis=1)
-        near = _candidate_rows(vectors, query_vectors, max(search.candidates, k + 1), search)
+        units = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+        near = _candidate_rows(units, query_vectors, max(search.candidates, k + 1), search)
         best = []
         for query_id, query, picks in zip(query_ids, query_vectors, near):
-            picks = picks[ids[picks] != query_id]
+            picks = _contenders(units, query, picks[ids[picks] != query_id], k)
             # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-            scores = np.einsum("ij,j->i", vectors.take(picks, axis=0), query) / (norms[picks] * np.linalg.norm(query))
-            top = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(picks) > k else np.arange(len(picks))
-            top = top[np.argsort(-scores[top], kind="stable")[:k]]
+            norms = np.linalg.norm(vectors[picks], axis=1) * np.linalg.norm(query)
+            scores = (vectors[picks] * query).sum(axis=1) / norms
+            top = np.argsort(-scores, kind="stable")[:k]
             best.append((np.full(len(top), query_id), ids[picks[top]], scores[top]))
         found.append(pa.table([np.concatenate(column) for column in zip(*best)], schema=_FOUND))
     return pa.concat_tables(found)
