@@ -40,13 +40,15 @@ def bootstrap_findings(docs: DataFrame, n_generated: int = 4_000) -> DataFrame:
 
     From ``docs(text)`` come the cases that are beyond doubt: assigned values and access keys are
     secrets, and candidates without letters, or with a word and a short number, are not. Generated keys
-    and harmless look-alikes teach the forms that the patterns do not know.
+    and harmless look-alikes teach the forms that the patterns do not know: ``n_generated`` of them,
+    and one more for each finding of the corpus, so that a large corpus cannot crowd them out.
     """
 
     def from_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in words.steps(batch["text"]):
-                yield _findings_batch([row for text in worth_reading(texts).values() for row in _sure_findings(text)])
+                found = [row for text in worth_reading(texts).values() for row in _sure_findings(text)]
+                yield _findings_batch(found + [_generated_finding(random.Random(repr(row))) for row in found])
 
     def generated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
