@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adscreen.operators.distributed import key_salts, materialize_columns, salted_lookup
+from adscreen.operators.distributed import key_salts, lookup, materialize_columns, salted_lookup
 
 # The band index is broadcast in blocks of about so many rows, some 50 MB; each block is one scan.
 INDEX_BLOCK_ROWS = 500_000
@@ -101,7 +101,7 @@ def _retrieve(docs: DataFrame, templates: DataFrame, scan: LicenseScan) -> DataF
         for number in range(n_blocks)
     ]
     found = reduce(DataFrame.union, hits).groupBy("doc_id").agg(F.collect_set("template").alias("templates"))
-    return materialize_columns(found)
+    return materialize_columns(found, docs.count())
 
 
 def find_licenses(docs: DataFrame, templates: DataFrame, scan: LicenseScan = LicenseScan()) -> DataFrame:
@@ -113,10 +113,11 @@ def find_licenses(docs: DataFrame, templates: DataFrame, scan: LicenseScan = Lic
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     named = templates.select("license", "text").where(F.col("license").isNotNull()).distinct()
-    templates = materialize_columns(_with_shingles(named, "license").withColumn("template", F.monotonically_increasing_id()))
+    numbered = _with_shingles(named, "license").withColumn("template", F.monotonically_increasing_id())
+    templates = materialize_columns(numbered, templates.count())
     retrieved = _retrieve(docs, templates, scan)
 
-    candidates = _with_shingles(docs.join(retrieved, "doc_id"), "doc_id", "templates").select(
+    candidates = _with_shingles(lookup(docs, retrieved, "doc_id", how="inner"), "doc_id", "templates").select(
         "doc_id", "shingles", F.explode("templates").alias("template")
     )
     wanted = templates.select("template", "license", F.array_distinct("shingles").alias("wanted"))
