@@ -125,6 +125,11 @@ def constant_array(values: list, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
+def with_row_key(rows: DataFrame, name: str, *identity: str) -> DataFrame:
+    """Add a unique long without a shuffle. Each task sorts by ``identity`` first, so a retry gives the same keys."""
+    return rows.sortWithinPartitions(*identity).withColumn(name, F.monotonically_increasing_id())
+
+
 def number_rows(rows: DataFrame, order_by: Sequence[Column], name: str) -> tuple[DataFrame, int]:
     """Number rows from 0 in a total order, and count them.
 
