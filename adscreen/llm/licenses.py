@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adscreen.operators.distributed import key_salts, lookup, materialize_columns, salted_lookup
+from adscreen.operators.distributed import key_salts, lookup, materialize_columns, salted_lookup, with_row_key
 
 # The band index is broadcast in blocks of about so many rows, some 50 MB; each block is one scan.
 INDEX_BLOCK_ROWS = 500_000
@@ -113,7 +113,7 @@ def find_licenses(docs: DataFrame, templates: DataFrame, scan: LicenseScan = Lic
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     named = templates.select("license", "text").where(F.col("license").isNotNull()).distinct()
-    numbered = _with_shingles(named, "license").withColumn("template", F.monotonically_increasing_id())
+    numbered = _with_shingles(with_row_key(named, "template", "license", "text"), "template", "license")
     templates = materialize_columns(numbered, templates.count())
     retrieved = _retrieve(docs, templates, scan)
 

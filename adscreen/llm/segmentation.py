@@ -1,7 +1,7 @@
 """Splitting run-together names such as ``cheappills`` into words, by Viterbi over a unigram model.
 
 The model is a table of any size. Each name looks up its own substrings by a join, so no vocabulary
-is cut short or broadcast.
+is cut short.
 """
 
 import math
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adscreen.llm import words
-from adscreen.operators.distributed import constant_array, lookup, materialize_columns
+from adscreen.operators.distributed import constant_array, lookup, materialize_columns, with_row_key
 
 MAX_WORD_LENGTH = 24
 # A word that the caller vouches for is at least this probable, whatever the corpus says.
@@ -66,8 +66,9 @@ class Unigrams:
             counts.select("word", (F.col("count") / total).alias("probability"))
             .union(vouched)
             .where(F.length("word") <= MAX_WORD_LENGTH)
+            .select("word", F.log("probability").alias("log_probability"))
         )
-        return cls(table.select("word", F.log("probability").alias("log_probability")), -math.log(max(total, _LEAST_CORPUS)))
+        return cls(table, -math.log(max(total, _LEAST_CORPUS)))
 
     def segment(self, names: DataFrame, expected_names: float = math.inf) -> DataFrame:
         """``(name, words)`` for each distinct ``name`` that is neither null nor empty."""
@@ -79,7 +80,7 @@ class Unigrams:
             return pa.array([viterbi(*pair, unknown) for pair in zip(names.to_pylist(), known)], pa.list_(pa.string()))
 
         distinct = names.select("name").where(F.length("name") > 0).distinct()
-        numbered = materialize_columns(distinct.withColumn("name_no", F.monotonically_increasing_id()), expected_names)
+        numbered = materialize_columns(with_row_key(distinct, "name_no", "name"), expected_names)
         tails = F.regexp_extract_all("name", F.lit(f"(?s)(?=(.{{1,{MAX_WORD_LENGTH}}}))"))
         substrings = (
             numbered.select("name_no", F.explode(F.array_distinct(tails)).alias("tail"))

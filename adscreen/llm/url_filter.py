@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adscreen.llm.segmentation import Unigrams
-from adscreen.operators.distributed import lookup, materialize_columns, salted_lookup
+from adscreen.operators.distributed import lookup, materialize_columns, salted_lookup, with_row_key
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -63,9 +63,11 @@ def _letter_runs(column: str) -> Column:
 def url_words(addresses: DataFrame, unigrams: Unigrams) -> DataFrame:
     """``(host, path, host_words, path_words)`` for each distinct address: its runs of letters, split into words."""
     distinct, n_urls = addresses.select("host", "path").distinct(), addresses.count()
-    numbered = materialize_columns(distinct.withColumn("address_no", F.monotonically_increasing_id()), n_urls)
+    numbered = materialize_columns(with_row_key(distinct, "address_no", "host", "path"), n_urls)
     host_runs, path_runs = (
-        numbered.select("address_no", F.lit(part).alias("part"), F.posexplode(_letter_runs(part)).alias("place", "name"))
+        numbered.select(
+            "address_no", F.lit(part).alias("part"), F.posexplode(_letter_runs(part)).alias("place", "name")
+        )
         for part in ("host", "path")
     )
     runs = host_runs.union(path_runs)
@@ -75,7 +77,8 @@ def url_words(addresses: DataFrame, unigrams: Unigrams) -> DataFrame:
         in_order = F.sort_array(F.collect_list(F.when(F.col("part") == part, F.struct("place", "words"))))
         return F.flatten(in_order["words"]).alias(f"{part}_words")
 
-    worded = numbered.join(segmented.groupBy("address_no").agg(words_of("host"), words_of("path")), "address_no", "left")
+    by_address = segmented.groupBy("address_no").agg(words_of("host"), words_of("path"))
+    worded = numbered.join(by_address, "address_no", "left")
     lists = [F.coalesce(name, F.array()).alias(name) for name in ("host_words", "path_words")]
     return materialize_columns(worded.select("address_no", "host", "path", *lists), n_urls)
 
@@ -102,7 +105,8 @@ class NaiveBayes:
         counts = materialize_columns(tokens.groupBy("token").agg(*by_class), sum(classes))
         totals = counts.agg(*[F.sum(F.col(name) + smoothing).alias(name) for name in ("blocked", "allowed")]).first()
         blocked, allowed = (F.log((F.col(name) + smoothing) / totals[name]) for name in ("blocked", "allowed"))
-        prior = math.log((classes.blocked + smoothing) / (classes.allowed + smoothing)) if classes.blocked else -math.inf
+        odds = (classes.blocked + smoothing) / (classes.allowed + smoothing)
+        prior = math.log(odds) if classes.blocked else -math.inf
         return cls(prior, counts.select("token", (blocked - allowed).alias("log_odds")))
 
     def score(self, addresses: DataFrame) -> DataFrame:
@@ -110,7 +114,8 @@ class NaiveBayes:
         tokens = addresses.select("address_no", F.explode(_tokens()).alias("token"))
         sums = lookup(tokens, self.weights, "token").groupBy("address_no").agg(F.sum("log_odds").alias("log_odds"))
         probability = 1 / (1 + F.exp(-self.prior - F.coalesce("log_odds", F.lit(0.0))))
-        return addresses.join(sums, "address_no", "left").withColumn("block_probability", F.round(probability, 9)).drop("log_odds")
+        summed = addresses.join(sums, "address_no", "left")
+        return summed.withColumn("block_probability", F.round(probability, 9)).drop("log_odds")
 
 
 def judge_urls(
