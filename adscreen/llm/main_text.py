@@ -11,12 +11,15 @@ from dataclasses import dataclass
 from adscreen.llm.html_tokens import Block
 from adscreen.llm.wrappers import Node, align
 
-# Wording is part of the template once so many pages agree on it.
-TEMPLATE_PAGES = 3
+# Wording is part of the template once so many pages, and such a share of the site's, agree on it.
+TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.1
+# A box with the title, and with paragraphs or this share of the text, is the article however long the rest is.
+TITLED_SHARE = 0.2
 MAX_LINK_SHARE = 0.7
 
-# Tags, and words of classes, ids and roles, that name the furniture of a page.
+# Tags, and words of classes, ids and roles, that name the parts of a page.
 _FRAME = frozenset("aside button dialog footer menu nav".split())
+_ARTICLE = frozenset("article entry main post story".split())
 _HEADER = frozenset("header masthead topbar".split())
 _FURNITURE = _FRAME | frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -35,30 +38,32 @@ class _Part:
     node: Node
     parts: list["_Part"]
     weight: float
-    is_template: bool
-    has_article: bool
-    has_title: bool
+    is_template: bool = False
+    repeats: bool = False
+    has_article: bool = False
+    has_title: bool = False
 
 
-def _weigh(node: Node, known: Node, in_article: bool, in_prose: bool) -> _Part | None:
+def _weigh(node: Node, known: Node, template_pages: float, in_article: bool, in_prose: bool) -> _Part | None:
     """Judge a node of a page by ``known``, which is its match in the wrapper or else the node itself."""
     if node.blocks:
         if not in_prose and known.link_chars > MAX_LINK_SHARE * known.chars:
             return None
-        is_template = known.constant is not None and known.constant == node.constant and known.pages >= TEMPLATE_PAGES
-        return _Part(node, [], 0 if is_template else known.chars / known.pages, is_template, False, False)
+        is_template = known.constant is not None and known.constant == node.constant and known.pages >= template_pages
+        return _Part(node, [], 0 if is_template else known.chars / known.pages, is_template)
     tag, *_ = names = node.label.split()
-    if tag in _FRAME or not (in_article or _HEADER.isdisjoint(names) or "post" in names or "entry" in names):
+    in_article, in_prose = in_article or not _ARTICLE.isdisjoint(names), in_prose or tag in _PROSE
+    if tag in _FRAME or not (in_article or _HEADER.isdisjoint(names)):
         return None
-    in_article, in_prose = in_article or tag in ("article", "main"), in_prose or tag in _PROSE
     pairs = ((child, match or child) for match, child in align(known.children, node.children) if child)
-    parts = [part for pair in pairs if (part := _weigh(*pair, in_article, in_prose))]
+    parts = [part for pair in pairs if (part := _weigh(*pair, template_pages, in_article, in_prose))]
     weight = sum(part.weight for part in parts)
     has_title = tag == "h1" and weight > 0 or any(part.has_title for part in parts)
     # A box around the whole page may well be called "with-sidebar", or be a form.
     if not parts or not (has_title or _FURNITURE.isdisjoint(names) or any(part.node.tag == "main" for part in parts)):
         return None
-    return _Part(node, parts, weight, False, tag == "article" or any(part.has_article for part in parts), has_title)
+    has_article = tag == "article" or any(part.has_article for part in parts)
+    return _Part(node, parts, weight, repeats=known.repeated, has_article=has_article, has_title=has_title)
 
 
 def _texts(part: _Part, with_template: bool) -> Iterator[Block]:
@@ -81,10 +86,14 @@ def _inner_region(region: _Part) -> _Part | None:
         return None
     if marked := [part for part in region.parts if part.has_article and (part.has_title or not region.has_title)]:
         return max(marked, key=lambda part: part.weight)
-    heaviest = max(region.parts, key=lambda part: part.weight)
-    has_own_prose = region.node.tag != "html" and any(part.node.tag == "p" and part.weight for part in region.parts)
-    is_layout = heaviest.node.tag in _BOXES and not has_own_prose
-    return heaviest if is_layout and heaviest.weight > region.weight / 2 else None
+    boxes = [part for part in region.parts if part.node.tag in _BOXES and (part.has_title or not part.repeats)]
+    for box in (box for box in boxes if box.has_title):
+        has_paragraphs = any(part.node.tag == "p" and part.repeats for part in box.parts)
+        if has_paragraphs or box.weight - next(_titles(box)).weight >= TITLED_SHARE * region.weight:
+            return box
+    if region.node.tag != "html" and any(part.node.tag == "p" and part.weight for part in region.parts):
+        return None
+    return next((box for box in boxes if box.weight > region.weight / 2), None)
 
 
 def main_text(page: Node, wrapper: Node | None) -> str:
@@ -93,7 +102,8 @@ def main_text(page: Node, wrapper: Node | None) -> str:
     Where the wrapper is missing or does not reach, the page is judged on its own. If no wording varies,
     as on a site of copies, none is taken for template.
     """
-    region = _weigh(page, wrapper or page, False, False)
+    known = wrapper or page
+    region = _weigh(page, known, max(TEMPLATE_PAGES, TEMPLATE_SHARE * known.pages), False, False)
     if region is None:
         return ""
     title = next(_titles(region), None)

@@ -16,13 +16,16 @@ from tests.llm.made_up import prose, with_clashes
 from tests.support import assert_same_rows
 
 LAYOUTS = {
-    "semantic": """<head><title>{title}</title><script>a = "</p><p>";</script></head><body><header><h1>Site</h1></header>
-        <nav>{menu}</nav><div class="cookie-notice">We use cookies.</div><main><article><header><h1>{title}</h1></header>
-        {body}<div class=ad-slot>{noise}</div><form><p>Sign up</p></form></article>
-        <section id="comments"><article><p>{noise}</p></article></section></main><aside>{noise}</aside><footer>{noise}""",
+    "semantic": """<head><title>{title}</title><script>a = "</p><p>";</script></head>
+        <header><h1>Site</h1></header><nav>{menu}</nav><div class="cookie-notice">We use cookies.</div>
+        <main><article><header><h1>{title}</h1></header>{body}<div class=ad-slot>{noise}</div>
+        <form><p>Sign up</p></form></article><section id="comments"><article><p>{noise}</p></article></section></main>
+        <aside>{noise}</aside><footer>{noise}""",
     "named": """<div id="page" class="with-sidebar"><div class="siteHeader"><h1>{noise}</h1></div>
-        <div class="post"><h1>{title}</h1><div class="content">{body}</div><div class="comment-list"><p>{noise}</div></div>
-        <div class="sidebar"><p>{noise}</p></div></div>""",
+        <div class="post"><header><h1>{title}</h1></header><div class="content">{body}</div>
+        <div class="comment-list"><p>{noise}</div></div><div class="sidebar"><p>{noise}</p></div></div>""",
+    "obscure": """<div class=a>{menu}</div><div class=b><div class=c><h1>{title}</h1>{body}</div>
+        <div class=d><div class=e><p>{noise}</div><div class=e><p>{noise}</div></div></div><p>{boilerplate}""",
     "bare": """<table><tr><td><ul>{menu}</ul><td><h1>{title}</h1>{body}<center>Thank you for reading this site.</center>
         <ul>{menu}</ul><td><p>{boilerplate}</table>""",
 }
@@ -35,15 +38,18 @@ def node_of(page: str) -> Node:
 def test_mismatches_become_slots_options_and_repetitions():
     wrapper = node_of("<h1>Books</h1><dl><dt>A<dd>1<dt>B<dd>2</dl><p class=note>Sale</p>")
     wrapper.absorb(node_of("<h1>Books</h1><h2>New</h2><dl><dt>C<dd>3</dl>"))
-    expected = "<html><h1>#text</h1>(<h2>#text</h2>)?<dl>(<dt>#slot</dt><dd>#slot</dd>)+</dl>(<p note>#text</p>)?</html>"
-    assert wrapper.expression() == Node.from_json(wrapper.to_json()).expression() == expected
+    expected = "<h1>#text</h1>(<h2>#text</h2>)?<dl>(<dt>#slot</dt><dd>#slot</dd>)+</dl>(<p note>#text</p>)?"
+    assert wrapper.expression() == Node.from_json(wrapper.to_json()).expression() == f"<html>{expected}</html>"
 
 
 @pytest.mark.parametrize(
     ("page", "text"),
     [
         ("just 1 < 2 &amp;amp; text", "just 1 < 2 &amp; text"),
-        ("<P title='a>b'>one <B>wo</b>rd\n\t&#x1F680;<br>two<p>three<!-- <p>no --></i><a href=", "one word 🚀\ntwo\nthree"),
+        (
+            "<P title='a>b'>one <B>wo</b>rd\n\t&#x1F680;<br>two<p>three<!-- <p>no --></i><a href=",
+            "one word 🚀\ntwo\nthree",
+        ),
         ("<article><p>a</p><p hidden>b</p><p>a</p><style>p{}", "a\na"),
         ("<div>" * 5000 + "deep", "deep"),
         (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
@@ -56,9 +62,13 @@ def test_a_lone_page_is_judged_on_its_own(page, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <ul> <li> </ul> <h2> <br> # #".split())), min_size=2, max_size=2))
+@given(st.lists(
+    st.lists(st.sampled_from("<p> </p> <div> </div> <ul> <li> </ul> <h2> <br> # #".split())), min_size=2, max_size=2
+))
 def test_no_block_of_an_article_is_lost_however_it_is_nested_or_the_wrapper_pruned(bodies):
-    pages = ["<article>" + "".join(f" w{n} " if part == "#" else part for n, part in enumerate(body)) for body in bodies]
+    pages = [
+        "<article>" + "".join(f" w{n} " if part == "#" else part for n, part in enumerate(body)) for body in bodies
+    ]
     wrapper = node_of(pages[0])
     wrapper.absorb(node_of(pages[1]))
     wrapper.prune(6)
@@ -75,7 +85,9 @@ def cases() -> list[tuple]:
             title, *blocks = (f"{prose(draw, draw.randint(1, 30))} <&>" for _ in range(draw.randint(2, 6)))
             menu = "".join(f'<li><a href="/">{prose(draw, 2)}</a>' for _ in range(draw.randint(1, 40)))
             body = "".join(f"<p>{html.escape(block)}</p>" for block in blocks)
-            page = layout.format(title=html.escape(title), menu=menu, body=body, noise=prose(draw, 200), boilerplate=boilerplate)
+            page = layout.format(
+                title=html.escape(title), menu=menu, body=body, noise=prose(draw, 200), boilerplate=boilerplate
+            )
             cases.append((f"http://{name}.test/{number}", page, "\n".join([title, *blocks])))
     long = [prose(draw, 10) for _ in range(20_000)]
     return [
@@ -97,7 +109,9 @@ def pages(spark, cases):
 @pytest.mark.parametrize("broadcast_bytes", [-1, html_extraction.BROADCAST_BYTES])
 def test_articles_come_back_out_of_their_templates(cases, pages, cluster_plans, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(html_extraction, "BROADCAST_BYTES", broadcast_bytes)
-    assert sorted(extract_main_text(pages).collect()) == [(number, url, text) for number, (url, _, text) in enumerate(cases)]
+    assert sorted(extract_main_text(pages).collect()) == [
+        (number, url, text) for number, (url, _, text) in enumerate(cases)
+    ]
 
 
 def test_wrappers_do_not_depend_on_partitioning(pages):
