@@ -29,9 +29,7 @@ _POSITIONS_AT_ONCE = 1 << 15
 # for its class and whether it stands before, in or after the string.
 _CHARACTERS = 129
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace)
-_CLASS_OF = np.array(
-    [next((n for n, members in enumerate(_CLASSES) if chr(code) in members), len(_CLASSES)) for code in range(_CHARACTERS)]
-)
+_CLASS_OF = np.array([[*(chr(code) in each for each in _CLASSES), True].index(True) for code in range(_CHARACTERS)])
 _ROLES = 3 * (len(_CLASSES) + 1)
 
 

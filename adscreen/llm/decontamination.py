@@ -149,7 +149,7 @@ class TermMatrix:
         return sum(matrix.T @ (matrix @ basis) for matrix in self.dense())
 
     def projections(self, basis: np.ndarray) -> Iterator[np.ndarray]:
-        """The product with a basis, a few rows at a time. Short passages are sparse, so it adds up rows of the basis."""
+        """The product with a basis, a few rows at a time. For short passages, adding up its rows is fastest."""
         by_term, ones = self._weights[:, None] * basis, np.ones(self._columns.shape[1], np.float32)
         for strides, norms in self._pieces(_PASSAGES_AT_ONCE):
             sums = ones @ by_term.take(self._columns[strides[0, 0] : strides[-1, -1] + 1], axis=0)

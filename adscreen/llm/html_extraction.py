@@ -81,7 +81,8 @@ def _merge_level(wrappers: DataFrame, n_groups: int) -> DataFrame:
         yield _batch(done)
 
     grouped = wrappers.select("wrapper", "host", (F.col("shape") % n_groups).alias("group"), "shape")
-    return grouped.repartition("host", "group").sortWithinPartitions("host", "group", "shape").mapInArrow(merge, _WRAPPERS)
+    in_order = grouped.repartition("host", "group").sortWithinPartitions("host", "group", "shape")
+    return in_order.mapInArrow(merge, _WRAPPERS)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:

@@ -29,10 +29,11 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+_UNSEEN = "script|style|title|textarea|select|noscript|template|iframe|svg"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)
-        |(script|style|title|textarea|select|noscript|template|iframe|svg)(?![\w-]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)
+        |({_UNSEEN})(?![\w-]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)
         |(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)
         |[!?/][^>]*+(?:>|\Z))""",
     re.I | re.S | re.X,

@@ -61,5 +61,6 @@ NOTICES = (*_WORDINGS, *((key, f"License-Identifier: {key}") for key in dict(_WO
 
 def common_notices(spark: SparkSession) -> DataFrame:
     """:data:`NOTICES` as a table of templates ``(license, text)``."""
-    notices = constant_array([{"license": key, "text": text} for key, text in NOTICES], "struct<license: string, text: string>")
+    rows = [{"license": key, "text": text} for key, text in NOTICES]
+    notices = constant_array(rows, "struct<license: string, text: string>")
     return spark.range(1, numPartitions=1).select(F.inline(notices))

@@ -51,8 +51,8 @@ class PrefixForest:
 
     def hash_strings(self, vectors: np.ndarray) -> np.ndarray:
         """For each tree and vector, on which side of each of the tree's random hyperplanes it lies."""
-        vectors = vectors.astype(np.float32)
-        planes = (np.random.default_rng(seed).standard_normal((vectors.shape[1], BITS), np.float32) for seed in self._seeds)
+        vectors, shape = vectors.astype(np.float32), (vectors.shape[1], BITS)
+        planes = (np.random.default_rng(seed).standard_normal(shape, np.float32) for seed in self._seeds)
         return np.stack([np.packbits(vectors @ plane > 0).view(">u8").astype(np.uint64) for plane in planes])
 
     def _descend(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +81,8 @@ class PrefixForest:
             for query in np.flatnonzero(needy & ((high - low).sum(axis=0) >= wanted)):
                 starts = np.stack([low[:, query], done_high[:, query]])
                 sizes = (np.stack([done_low[:, query], high[:, query]]) - starts).ravel()
-                found[query, self._rows.take(np.repeat(starts + n_rows * np.arange(n_trees), sizes) + places(sizes))] = True
+                added = np.repeat(starts + n_rows * np.arange(n_trees), sizes) + places(sizes)
+                found[query, self._rows.take(added)] = True
                 done_low[:, query], done_high[:, query] = low[:, query], high[:, query]
                 needy[query] = np.count_nonzero(found[query]) < wanted
         return found

@@ -85,7 +85,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, and its length in code points."""
-    return extract_main_text(spread(read_table(spark, data_dir, "pages"))).withColumn("n_chars", F.length("text").cast("long"))
+    articles = extract_main_text(spread(read_table(spark, data_dir, "pages")))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,9 @@ class SecretScanner:
         for (place, kind, start, end), probability in zip(candidates, self.classifier.probabilities(findings).tolist()):
             if kind != LEARNED_KIND or probability >= self.classifier.threshold:
                 spans[place].append((kind, start, end, probability))
-        return {place: sorted(found, key=lambda span: (span[1], KINDS.index(span[0]))) for place, found in spans.items()}
+        return {
+            place: sorted(found, key=lambda span: (span[1], KINDS.index(span[0]))) for place, found in spans.items()
+        }
 
     def spans(self, text: Column | str) -> Column:
         """A list of ``(kind, start, end, probability)`` by start, then by kind in the order of :data:`KINDS`.

@@ -21,6 +21,8 @@ from adscreen.llm.words import row_steps
 # How GPT-2 and its relatives split a text into pre-tokens.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+EDITS_TYPE = "array<struct<start: long, length: long, replacement: string>>"
+
 _REMEMBERED_PIECES = 1 << 18
 
 
@@ -80,9 +82,10 @@ def apply_edits(indexed: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def edit(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = tokenizer.open()
         for columns in batches:
-            yield pa.concat_arrays([pa.array([_edited(*row, encoder) for row in rows], edited) for rows in row_steps(*columns)])
+            steps = ([_edited(*row, encoder) for row in rows] for rows in row_steps(*columns))
+            yield pa.concat_arrays([pa.array(step, edited) for step in steps])
 
-    result = edit("text", "token_tree", F.col("edits").cast("array<struct<start: long, length: long, replacement: string>>"))
+    result = edit("text", "token_tree", F.col("edits").cast(EDITS_TYPE))
     return indexed.withColumns({name: result[name] for name in edited.names}).drop("edits")
 
 

@@ -89,7 +89,8 @@ class TokenTree:
         """Deal pre-tokens over some leaves and mend the sums above them. If they overflow, add leaves."""
         if len(pieces) > 4 * LEAF_PIECES * (last - first + 1):
             for sums, leaves in zip(self._sums, _leaves(pieces, count, len(pieces) // LEAF_PIECES)):
-                sums[:] = _summed([size for size in (*sums[len(sums) // 2 : first], *leaves, *sums[last + 1 :]) if size])
+                spliced = (*sums[len(sums) // 2 : first], *leaves, *sums[last + 1 :])
+                sums[:] = _summed([size for size in spliced if size])
             return
         for sums, leaves in zip(self._sums, _leaves(pieces, count, last - first + 1)):
             sums[first : last + 1] = leaves

@@ -58,8 +58,8 @@ def test_quoted_and_paraphrased_items_are_found_and_clean_texts_are_left(spark,
     draw = random.Random(2)
     items = [prose(draw, draw.choice((12, 20, 35, 90))) for _ in range(400)]
     question, answer, unnamed = prose(draw, 30), "forty two zebras", prose(draw, 25)
-    half_reworded = " ".join(word if place % 2 else "reworded" for place, word in enumerate(question.split()))
-    half_reworded = " ".join(word.replace("reworded", draw.choice(("ba", "be", "bi", "bo"))) for word in half_reworded.split())
+    fillers = [draw.choice(("ba", "be", "bi", "bo")) for _ in question.split()]
+    half_reworded = " ".join(pair[place % 2] for place, pair in enumerate(zip(fillers, question.split())))
 
     def within_prose(leak: str, n_words: int = 200) -> str:
         return f"{prose(draw, draw.randint(0, n_words))} {leak} {prose(draw, draw.randint(0, 40))}"
@@ -77,7 +77,14 @@ def test_quoted_and_paraphrased_items_are_found_and_clean_texts_are_left(spark,
         *((text, None) for text in [*ODD_TEXTS, *(prose(draw, 400) for _ in range(200))]),
     ]
     rows = [(number, text, None) for number, text in enumerate(items)]
-    odd_items = [rows[0], (900, question, answer), (None, unnamed, None), (901, None, None), (902, "", ""), (903, "ba be", None)]
+    odd_items = [
+        rows[0],
+        (900, question, answer),
+        (None, unnamed, None),
+        (901, None, None),
+        (902, "", ""),
+        (903, "ba be", None),
+    ]
     benchmark = spark.createDataFrame(rows + odd_items, "item_id long, text string, answer string")
     docs = documents(spark, [*((number, text) for number, (text, _) in enumerate(cases)), (0, cases[0][0]), (None, "")])
 
@@ -89,5 +96,7 @@ def test_quoted_and_paraphrased_items_are_found_and_clean_texts_are_left(spark,
 
 @pytest.mark.parametrize("items", [[], [(1, "?!")]])
 def test_without_any_words_in_the_benchmark_everything_is_clean(spark, items):
-    found = contamination(documents(spark, [(1, "some text")]), spark.createDataFrame(items, "item_id long, text string"))
+    found = contamination(
+        documents(spark, [(1, "some text")]), spark.createDataFrame(items, "item_id long, text string")
+    )
     assert found.collect() == [(1, False, 0, None, None, None, None)]

@@ -26,7 +26,11 @@ def test_matches_equal_those_of_trying_every_template(spark, monkeypatch, block_
     monkeypatch.setattr(licenses, "INDEX_BLOCK_ROWS", block_rows)
     draw = random.Random(5)
     texts = [
-        *(f"{prose(draw, before)} {text} {prose(draw, after)}" for _, text in NOTICES for before, after in [(0, 0), (1, 0), (6, 9), (7, 9)]),
+        *(
+            f"{prose(draw, before)} {text} {prose(draw, after)}"
+            for _, text in NOTICES
+            for before, after in [(0, 0), (1, 0), (6, 9), (7, 9)]
+        ),
         *(f"{prose(draw, 20)} {edited(draw, text, 1)}" for _, text in NOTICES),
         NOTICES[2][1].upper().replace(" ", "\n * "),
         f"{prose(draw, 30_000)} All rights reserved",
@@ -40,7 +44,9 @@ def test_matches_equal_those_of_trying_every_template(spark, monkeypatch, block_
                 expected[doc_id, name] = max(share, expected.get((doc_id, name), 0))
 
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0])])
-    odd = spark.createDataFrame([(None, texts[0]), ("short", "two words"), ("none", None), NOTICES[0]], "license string, text string")
+    odd = spark.createDataFrame(
+        [(None, texts[0]), ("short", "two words"), ("none", None), NOTICES[0]], "license string, text string"
+    )
     found = find_licenses(docs, common_notices(spark).union(odd)).collect()
     assert sorted(found) == sorted((*key, share) for key, share in expected.items())
 
@@ -48,7 +54,9 @@ def test_matches_equal_those_of_trying_every_template(spark, monkeypatch, block_
 def test_the_report_has_every_row_and_runs_no_python(spark, monkeypatch, capsys):
     stored = Mock(wraps=licenses.materialize_columns)
     monkeypatch.setattr(licenses, "materialize_columns", stored)
-    docs = documents(spark, [(1, "Under the MIT license. All rights reserved."), (2, None), (None, "All rights reserved")])
+    docs = documents(
+        spark, [(1, "Under the MIT license. All rights reserved."), (2, None), (None, "All rights reserved")]
+    )
     report = license_report(docs, common_notices(spark))
     assert set(report.collect()) == {
         (1, "LicenseRef-Proprietary", 1.0, "LicenseRef-Proprietary,MIT"),

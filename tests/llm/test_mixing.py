@@ -18,7 +18,9 @@ def water_filled(sizes: dict, weights: dict, budget: float) -> dict:
     full = {}
     while True:
         level = (budget - sum(full.values())) / sum(weight for source, weight in weights.items() if source not in full)
-        over = {source: 2 * sizes[source] for source in weights.keys() - full if level * weights[source] > 2 * sizes[source]}
+        over = {
+            source: 2 * sizes[source] for source in weights.keys() - full if level * weights[source] > 2 * sizes[source]
+        }
         if not over:
             return {source: full.get(source, level * weight) for source, weight in weights.items()}
         full |= over
@@ -64,8 +66,12 @@ def test_targets_are_met_in_total_and_all_along_the_mix(rows, docs, cluster_plan
 
 
 def test_reruns_agree_and_sources_without_weight_get_nothing(spark, docs):
-    weights = spark.createDataFrame([("hot", 1.0), ("hot", 3.0), (None, 1.0), ("a", 0.0), ("B", None)], "source string, weight double")
+    weights = spark.createDataFrame(
+        [("hot", 1.0), ("hot", 3.0), (None, 1.0), ("a", 0.0), ("B", None)], "source string, weight double"
+    )
     first, second = (Mix.plan(docs.repartition(parts), weights, Recipe(budget=0.2)).ledger() for parts in (1, 5))
     assert_same_rows(first, second)
-    targets = dict(first.join(docs.select("doc_id", "source"), "doc_id").where("taken > 0").select("source", "target").collect())
+    targets = dict(
+        first.join(docs.select("doc_id", "source"), "doc_id").where("taken > 0").select("source", "target").collect()
+    )
     assert targets == {"hot": pytest.approx(3 * targets[None]), None: targets[None]}

@@ -39,15 +39,25 @@ def test_recall_over_shards_and_blocks_is_measured_as_brute_force_measures_it(sp
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     truth = {(query, other) for query in range(0, 2000, 50) for other in np.argsort(-units @ units[query])[1:6]}
     found = nearest_neighbours(table, queries, 5, search).collect()
-    assert [row.score for row in found] == pytest.approx([units[row.query_id] @ units[row.vec_id] for row in found], abs=1e-14)
+    assert [row.score for row in found] == pytest.approx(
+        [units[row.query_id] @ units[row.vec_id] for row in found], abs=1e-14
+    )
     recall = len(truth & {(row.query_id, row.vec_id) for row in found}) / len(truth)
     assert measure_recall(table, queries, 5, search) == recall >= 0.9
 
 
 def test_ties_go_to_smaller_ids_and_odd_vectors_take_no_part(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    rows = [(number, [3.0, 4.0]) for number in range(100, 400)] + list(enumerate(odd)) + [(100, [3.0, 4.0]), (None, [3.0, 4.0])]
+    rows = [
+        (number, [3.0, 4.0]) for number in range(100, 400)
+    ] + list(enumerate(odd)) + [(100, [3.0, 4.0]), (None, [3.0, 4.0])]
     table = table_of(spark, [*rows, (50, [1e300, 0.0, 0.0]), (51, [-1e-300, 0.0, 0.0]), (52, [1.0])])
     found = nearest_neighbours(table, table.where("vec_id < 60 OR vec_id = 101"), 3, Search(4, 10, 100))
-    assert sorted(found.collect()) == [(50, 1, 51, -1), (51, 1, 50, -1), (101, 1, 100, 1), (101, 2, 102, 1), (101, 3, 103, 1)]
+    assert sorted(found.collect()) == [
+        (50, 1, 51, -1),
+        (51, 1, 50, -1),
+        (101, 1, 100, 1),
+        (101, 2, 102, 1),
+        (101, 3, 103, 1),
+    ]
     assert nearest_neighbours(table.limit(0), table).collect() == []

@@ -18,7 +18,9 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def write_tables(spark, folder, texts: list[tuple], trusted: list[int], items: list[str]) -> str:
-    rows = [(doc_id, text, None, ("a", "b", None)[(doc_id or 0) % 3], text and len(text) or None) for doc_id, text in texts]
+    rows = [
+        (doc_id, text, None, ("a", "b", None)[(doc_id or 0) % 3], text and len(text) or None) for doc_id, text in texts
+    ]
     tables = {
         "documents": with_clashes(spark.createDataFrame(rows, DOCUMENTS)),
         "labels": spark.createDataFrame([(doc_id, 1) for doc_id in trusted], "doc_id long, quality int"),
@@ -61,17 +63,20 @@ def test_empty_tables_pass_through_every_stage(spark, tmp_path):
 
 
 def test_quality_is_right_on_held_out_labels(spark, sample_dir):
-    scores = queries.document_quality(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id").toPandas()
+    labels = read_table(spark, sample_dir, "labels")
+    scores = queries.document_quality(spark, sample_dir).join(labels, "doc_id").toPandas()
     assert scores.held_out.tolist() == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scores.doc_id]
     assert (scores.predicted == scores.quality)[scores.held_out].mean() > 0.97
 
 
 def test_secret_digests_cover_the_base_spans_in_order(spark, sample_dir):
-    rows = queries.secret_findings(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id", "full").collect()
+    docs = read_table(spark, sample_dir, "documents")
+    rows = queries.secret_findings(spark, sample_dir).join(docs, "doc_id", "full").collect()
     for row in rows:
         spans = sorted(base_spans(row.text), key=lambda span: span[1])
-        assert row.base_sha256 == hashlib.sha256(",".join("{}:{}:{}".format(*span) for span in spans).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in BASE_KINDS] == [sum(span[0] == kind for span in spans) for kind in BASE_KINDS]
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert [row[f"n_{kind}"] for kind in BASE_KINDS] == list(map(listed.count, BASE_KINDS))
     assert any(row.n_assign for row in rows)
 
 

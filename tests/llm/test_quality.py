@@ -39,7 +39,9 @@ def test_signals_of_hand_worked_texts():
 def test_prior_and_verdicts_are_learned_without_a_single_negative(spark, good_share):
     draw = random.Random(4)
     is_good = [draw.random() < good_share for _ in range(3000)]
-    docs = documents(spark, [(n, prose(draw, draw.randint(20, 200)) if good else junk(draw)) for n, good in enumerate(is_good)])
+    docs = documents(
+        spark, [(n, prose(draw, draw.randint(20, 200)) if good else junk(draw)) for n, good in enumerate(is_good)]
+    )
     trusted = spark.createDataFrame([(n,) for n, good in enumerate(is_good) if good and n % 3 == 0] * 2, "doc_id long")
     profiles = docs.select("doc_id", text_profile("text").alias("profile"))
     model = QualityModel.fit(profiles, trusted)
@@ -62,4 +64,6 @@ def test_odd_rows_are_scored_by_their_texts_alone(spark):
 
 
 def test_without_trusted_texts_nothing_is_rejected(spark):
-    assert quality_scores(documents(spark, [(1, "!!")]), spark.createDataFrame([], "doc_id long")).collect() == [(1, 0.5)]
+    assert quality_scores(
+        documents(spark, [(1, "!!")]), spark.createDataFrame([], "doc_id long")
+    ).collect() == [(1, 0.5)]

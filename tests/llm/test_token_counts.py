@@ -30,7 +30,9 @@ def small_counters():
 
 
 @settings(deadline=None, max_examples=400, database=None)
-@given(TRICKY, st.lists(st.tuples(st.floats(0, 1), st.integers(0, 80), TRICKY), max_size=8), st.sampled_from([1, 2, 32]))
+@given(
+    TRICKY, st.lists(st.tuples(st.floats(0, 1), st.integers(0, 80), TRICKY), max_size=8), st.sampled_from([1, 2, 32])
+)
 def test_counts_after_any_edits_equal_encoding_the_whole_text(small_counters, text, edits, leaf_pieces):
     encoder, count = small_counters
     with pytest.MonkeyPatch.context() as patch:
@@ -59,7 +61,7 @@ def test_an_edit_to_a_long_text_encodes_little_of_it():
 def test_a_stored_index_follows_odd_edits_without_a_shuffle(spark, tmp_path, capsys):
     rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "all a'll")]
     index_tokens(documents(spark, rows), SMALL).write.parquet(f"{tmp_path}/index")
-    edits = """array(struct(-5, 6, 'al'), NULL, struct(NULL, 1, 'lost'), struct(99999, NULL, ' 1'), struct(1, 1, NULL))"""
+    edits = "array(struct(-5, 6, 'al'), NULL, struct(NULL, 1, 'lost'), struct(99999, NULL, ' 1'), struct(1, 1, NULL))"
     stored = spark.read.parquet(f"{tmp_path}/index").drop("edits")
     updated = apply_edits(stored.selectExpr("*", "text AS old", "n_tokens AS old_tokens", f"{edits} AS edits"), SMALL)
     assert "Exchange" not in physical_plan(updated, capsys)

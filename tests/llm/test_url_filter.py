@@ -50,17 +50,23 @@ def test_the_longest_rule_decides_and_the_model_judges_the_rest(spark, cluster_p
         "http://luckyspinbonus.test/": ("luckyspinbonus.test", "/", None, "block"),
         "http://gardenroads.test/": ("gardenroads.test", "/", None, "allow"),
     }
-    lessons = [f"http://{name}{n}.test/" for name in ("luckyspincasino", "pokerbonus", "gardentools", "citynews", "cityroads") for n in range(9)]
+    lessons = [
+        f"http://{name}{n}.test/"
+        for name in ("luckyspincasino", "pokerbonus", "gardentools", "citynews", "cityroads")
+        for n in range(9)
+    ]
     corpus = corpus_of(spark, "Lucky spin, bonus! City garden tools.", None, "")
     found = judge_urls(pages_of(spark, [*cases, *lessons, *cases]), corpus, URL_RULES).orderBy("page_id").collect()
-    assert [row[1:5] for row in found[: len(cases)]] == [row[1:5] for row in found[-len(cases) :]] == list(cases.values())
+    assert [row[1:5] for row in found[: len(cases)] + found[-len(cases) :]] == list(cases.values()) * 2
     assert [row.host_words for row in found[-2:]] == ["lucky spin bonus test", "garden roads test"]
 
 
 def test_probabilities_are_those_of_counting_by_hand(spark):
     reviews = [("x://red.red/", True), ("x://blue/red", False), ("x://bluered/", False), ("x://green/", None)]
     reviewed = spark.createDataFrame(reviews, "url string, blocked boolean")
-    judged = judge_urls(pages_of(spark, ["x://redredblue.green/"]), corpus_of(spark, "red blue green"), reviewed=reviewed)
+    judged = judge_urls(
+        pages_of(spark, ["x://redredblue.green/"]), corpus_of(spark, "red blue green"), reviewed=reviewed
+    )
     odds = 2 / 3 * (2 / 4) / (2 / 7) * (1 / 4) / (3 / 7)
     assert judged.first().block_probability == pytest.approx(odds / (1 + odds))
 
