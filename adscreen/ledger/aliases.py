@@ -23,7 +23,9 @@ def company_families(ads: DataFrame, ledger: DataFrame, threshold: int = BLOCK_A
     counted = advertisers.dropna(subset="company_id").join(ledger, "company_id", "left")
     companies = materialize(counted.withColumn("fake_ads", total()))
     families = companies.groupBy("family").agg(
-        F.count("*").alias("members"), F.min("company_id").alias("family_id"), F.sum("fake_ads").alias("family_fake_ads")
+        F.count("*").alias("members"), F.min("company_id").alias("family_id"), F.sum("fake_ads").alias(
+            "family_fake_ads"
+        )
     )
     escapes = is_blocked(F.col("family_fake_ads"), threshold) & ~is_blocked(F.col("fake_ads"), threshold)
     return (

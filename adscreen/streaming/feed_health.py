@@ -48,7 +48,13 @@ def totals_stream(
     for folder in (totals_folder, companies_folder):
         runner.open_output(spark, folder, checkpoint)
     fraud, genuine, spam = is_fraud(), is_genuine(), F.col("spamwords") == 1
-    outcomes = {"ads": F.lit(True), "tp": fraud & spam, "tn": genuine & ~spam, "fp": genuine & spam, "fn": fraud & ~spam}
+    outcomes = {
+        "ads": F.lit(True),
+        "tp": fraud & spam,
+        "tn": genuine & ~spam,
+        "fp": genuine & spam,
+        "fn": fraud & ~spam,
+    }
 
     def handle(ads: DataFrame, batch_id: int) -> None:
         def stored_before(folder: str, **types: DataType) -> DataFrame:
