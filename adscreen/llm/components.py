@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adscreen.operators.distributed import lookup, materialize
+from adscreen.operators.distributed import lookup, materialize_columns
 
 
 def _ranked(node: str, seed: int) -> Column:
@@ -20,18 +20,21 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each step every node takes the name of the first node, in a random order, within two links of
     it, and nodes of one name merge. A star closes in one step and a chain in logarithmically many.
-    Minima are combined before they are shuffled, so a node may have any number of links.
+    Minima are combined before they are shuffled, so a node may have any number of links. The links
+    are read several times, so they should be a stored table.
     """
     links = links.select("node", "other")
-    edges = materialize(links.union(links.select("other", "node")))
+    edges = links.union(links.select("other", "node"))
     labels = None
     step = 0
     while n_edges := edges.count():
-        nearest = edges.groupBy("other").agg(F.min(F.least(_ranked("node", step), _ranked("other", step))).alias("best"))
+        nearest = edges.groupBy("other").agg(
+            F.min(F.least(_ranked("node", step), _ranked("other", step))).alias("best")
+        )
         reached = lookup(edges, nearest, "other", at_most=n_edges)
-        names = materialize(reached.groupBy("node").agg(F.min("best")["name"].alias("component")))
+        names = materialize_columns(reached.groupBy("node").agg(F.min("best")["name"].alias("component")), n_edges)
         labels = names if labels is None else _renamed(labels, "component", names, n_edges)
         merged = _renamed(_renamed(edges, "node", names, n_edges), "other", names, n_edges)
-        edges = materialize(merged.where(F.col("node") != F.col("other")).distinct())
+        edges = materialize_columns(merged.where(F.col("node") != F.col("other")), n_edges)
         step += 1
-    return edges.toDF("node", "component") if labels is None else materialize(labels)
+    return edges.toDF("node", "component") if labels is None else materialize_columns(labels)

@@ -16,7 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adscreen.llm import words
@@ -117,21 +117,22 @@ def near_duplicates(docs: DataFrame, hashing: MinMaxHash = MinMaxHash()) -> Data
     docs = docs.select("doc_id", "text")
     sketch = words.per_text(hashing.sketch, f"size long, digest {_DIGEST}, buckets array<long>")
     sketches = materialize_columns(docs.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*"))
-    nodes = materialize_columns(
+    n_docs = sketches.count()
+    distinct = (
         sketches.where((F.col("size") > 0) & F.col("doc_id").isNotNull())
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count"), F.first("buckets").alias("buckets"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
     )
-    components = connected_components(_confirmed_links(docs, nodes, hashing))
-    members = materialize_columns(
-        lookup(nodes.drop("buckets"), components, "node")
-        .where(F.col("component").isNotNull() | (F.col("count") > 1))
-        .select("digest", "doc_id", "count", F.coalesce("component", "node").alias("component"))
+    nodes = materialize_columns(distinct.withColumn("node", F.monotonically_increasing_id()), n_docs)
+    members = (
+        lookup(nodes.drop("buckets"), connected_components(_confirmed_links(docs, nodes, hashing)), "node", n_docs)
+        .where(F.col("component").isNotNull() | (F.col("copies") > 1))
+        .select("digest", "doc_id", F.coalesce("component", "node").alias("component"))
     )
+    members = materialize_columns(members, n_docs)
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    named = lookup(members, smallest, "component", at_most=members.count()).select("digest", "smallest")
-    found = salted_lookup(sketches.drop("buckets"), named, "digest", salts=key_salts(members, "digest"))
+    named = lookup(members, smallest, "component", n_members := members.count()).select("digest", "smallest")
+    found = lookup(sketches.drop("buckets"), named, "digest", n_members)
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id"))
     return found.select(
         "doc_id",
@@ -144,66 +145,70 @@ def near_duplicates(docs: DataFrame, hashing: MinMaxHash = MinMaxHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, hashing: MinMaxHash = MinMaxHash()) -> DataFrame:
     """The document with the smallest id of each group of near copies, with all its columns.
 
-    Rows that are equal in id and text stay once. Rows without an id are compared with nothing else.
+    Rows that are equal in id and text stay once. Rows that differ under one id stay or go together, and
+    rows without an id all stay.
     """
-    dropped = near_duplicates(docs, hashing).where(~F.col("kept")).select("doc_id").distinct()
-    identity = ["doc_id", "text_hash"]
-    wrapped = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    repeated = docs.groupBy("doc_id").count().where(F.col("count") > 1)
-    remaining = salted_lookup(wrapped, dropped, "doc_id", "left_anti", salts=key_salts(repeated, "doc_id"))
-    return (remaining if repeated.isEmpty() else remaining.dropDuplicates(identity)).select("row.*")
+    repeats = F.count("*") > 1
+    ids = near_duplicates(docs, hashing).groupBy("doc_id").agg(F.max("kept").alias("kept"), repeats.alias("repeats"))
+    exceptions = materialize_columns(ids.where(~F.col("kept") | F.col("repeats")), docs.count())
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    remaining = lookup(rows, exceptions.where(~F.col("kept")), "doc_id", how="left_anti")
+    if not exceptions.where("repeats").isEmpty():
+        remaining = remaining.dropDuplicates(["doc_id", "text_hash"])
+    return remaining.select("row.*")
 
 
 def _confirmed_links(docs: DataFrame, nodes: DataFrame, hashing: MinMaxHash) -> DataFrame:
     """Enough links ``(node, other)`` to connect every linked pair of nodes that share a bucket."""
+    n_nodes = nodes.count()
     postings = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = materialize_columns(postings.groupBy("bucket").count().where(F.col("count") > 1))
-    salts = key_salts(shared, "bucket")
+    shared = materialize_columns(postings.groupBy("bucket").count().where(F.col("count") > 1), n_nodes)
+    n_buckets = shared.count()
     # The original of a family of edited copies meets more nodes in its buckets than any copy does.
-    candidates = materialize_columns(
-        salted_lookup(postings, shared, "bucket", "inner", salts)
-        .groupBy("node")
-        .agg(F.sum("count").alias("centrality"), F.collect_list("bucket").alias("buckets"))
-    )
-    sets = _full_sets(docs, nodes.join(candidates, "node", "left_semi"), hashing)
+    meetings = lookup(postings, shared, "bucket", n_buckets, "inner").groupBy("node")
+    candidates = meetings.agg(F.sum("count").alias("centrality"), F.collect_list("bucket").alias("buckets"))
+    candidates = materialize_columns(candidates, n_nodes)
+    n_candidates = candidates.count()
+    named = lookup(nodes.select("node", "doc_id", "digest"), candidates, "node", n_candidates, "left_semi")
+    sets = _full_sets(docs, named, n_candidates, hashing)
 
     members = candidates.select("node", "centrality", F.explode("buckets").alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("hub"))
-    spokes = materialize_columns(
-        salted_lookup(members, hubs, "bucket", "inner", salts)
-        .groupBy("node")
-        .agg(F.max("hub")["node"].alias("other"))
-        .where(F.col("node") != F.col("other"))
-    )
-    to_hubs = _confirmed(spokes, sets, hashing)
+    nearest = lookup(members, hubs, "bucket", n_buckets).groupBy("node").agg(F.max("hub")["node"].alias("other"))
+    to_hubs = _confirmed(nearest.where(F.col("node") != F.col("other")), n_candidates, sets, hashing)
 
-    grouped = lookup(candidates, to_hubs, "node").select(
+    grouped = lookup(candidates, to_hubs, "node", n_candidates).select(
         "node", F.coalesce("other", "node").alias("group"), F.explode("buckets").alias("bucket")
     )
     unsettled = grouped.groupBy("bucket").agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed")
-    open_nodes = salted_lookup(grouped, unsettled, "bucket", "left_semi", salts).select("node", "group").distinct()
-    open_sets = materialize_columns(sets.join(open_nodes, "node"))
-    return to_hubs.union(_confirmed(_pairs_between_groups(open_sets, hashing), open_sets, hashing))
+    open_nodes = lookup(grouped, unsettled, "bucket", n_buckets, "left_semi").select("node", "group").distinct()
+    open_sets = lookup(sets, materialize_columns(open_nodes, n_candidates), "node", n_candidates, "inner")
+    return to_hubs.union(_confirmed(_pairs_between_groups(open_sets, hashing), n_candidates, sets, hashing))
 
 
-def _full_sets(docs: DataFrame, nodes: DataFrame, hashing: MinMaxHash) -> DataFrame:
+def _full_sets(docs: DataFrame, nodes: DataFrame, n_nodes: int, hashing: MinMaxHash) -> DataFrame:
     """``(node, shingles)``, computed anew from the texts: storing every set would double the corpus."""
     full_set = words.per_text(hashing.full_set, f"digest {_DIGEST}, shingles array<long>")
-    texts = docs.join(nodes.select("doc_id", "node", "digest"), "doc_id")
-    found = texts.select("node", "digest", full_set("text").alias("set"))
-    is_own = F.col("set.digest") == F.col("digest")
-    return materialize_columns(found.groupBy("node").agg(F.max_by("set.shingles", is_own).alias("shingles")))
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, hashing: MinMaxHash) -> DataFrame:
-    """Those pairs ``(node, other)`` whose full sets are similar enough."""
-    sets = sets.select("node", "shingles")
-    one_side = salted_lookup(pairs, sets, "node", "inner")
-    salts = key_salts(pairs.groupBy("other").count(), "other")
+    found = lookup(docs, nodes, "doc_id", n_nodes, "inner").select("node", "digest", full_set("text").alias("set"))
+    is_own = (F.col("set.digest") == F.col("digest")).alias("is_own")
+    sets = materialize_columns(found.select("node", "set.shingles", is_own))
+    if sets.count() > n_nodes:
+        # Some id stands on several rows.
+        sets = materialize_columns(sets.where("is_own").dropDuplicates(["node"]))
+    return sets.drop("is_own")
+
+
+def _confirmed(pairs: DataFrame, expected_pairs: int, sets: DataFrame, hashing: MinMaxHash) -> DataFrame:
+    """Those pairs ``(node, other)`` whose full sets are similar enough. Either end may be in any number of pairs."""
+    pairs = materialize_columns(pairs, expected_pairs)
+    if pairs.isEmpty():
+        return pairs
+    salts = key_salts(pairs.select(F.explode(F.array("node", "other")).alias("node")).groupBy("node").count(), "node")
+    one_side = salted_lookup(pairs, sets, "node", "inner", salts)
     both = salted_lookup(one_side, sets.toDF("other", "other_shingles"), "other", "inner", salts)
     overlap = F.size(F.array_intersect("shingles", "other_shingles"))
     similar = hashing.links(overlap, F.size("shingles"), F.size("other_shingles"))
-    return materialize_columns(both.where(similar).select("node", "other"))
+    return materialize_columns(both.where(similar).select("node", "other"), expected_pairs)
 
 
 def _prefixes(sets: DataFrame, hashing: MinMaxHash) -> DataFrame:
@@ -212,16 +217,13 @@ def _prefixes(sets: DataFrame, hashing: MinMaxHash) -> DataFrame:
     ``rest`` counts the set's shingles from that one on, and so bounds the overlap. Shingles that no
     other set holds come first in the order and are left out, which removes most sets altogether.
     """
+    n_shingles = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
     shingles = sets.select("node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    common = materialize_columns(shingles.groupBy("shingle").count().where(F.col("count") > 1))
-    ordered = (
-        salted_lookup(shingles, common, "shingle", "inner", key_salts(common, "shingle"))
-        .groupBy("node", "group", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)["shingle"].alias("commonest_first"))
-    )
-    placed = ordered.select("node", "group", "size", F.posexplode("commonest_first").alias("place", "shingle"))
-    ranked = placed.withColumn("rest", F.col("place") + 1).drop("place")
-    return materialize_columns(ranked.where(hashing.reached_by(F.col("rest"), F.col("size"))))
+    common = materialize_columns(shingles.groupBy("shingle").count().where(F.col("count") > 1), n_shingles / 2)
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    ranked = lookup(shingles, common, "shingle", how="inner").withColumn("rest", F.row_number().over(commonest_first))
+    prefixes = ranked.where(hashing.reached_by(F.col("rest"), F.col("size"))).drop("count")
+    return materialize_columns(prefixes, n_shingles * (1 - hashing.threshold))
 
 
 def _pairs_between_groups(sets: DataFrame, hashing: MinMaxHash) -> DataFrame:
@@ -231,6 +233,7 @@ def _pairs_between_groups(sets: DataFrame, hashing: MinMaxHash) -> DataFrame:
     that group, which may be huge, is never joined with itself.
     """
     prefixes = _prefixes(sets, hashing)
+    n_postings = prefixes.count()
     contested = (
         prefixes.groupBy("shingle", "group")
         .agg(F.count("*").alias("members"), F.min("size").alias("size"))
@@ -242,17 +245,19 @@ def _pairs_between_groups(sets: DataFrame, hashing: MinMaxHash) -> DataFrame:
         )
         .where(F.col("groups") > 1)
     )
-    postings = materialize_columns(
-        salted_lookup(prefixes, contested, "shingle", "inner")
+    viable = (
+        lookup(prefixes, contested, "shingle", n_postings / 2, "inner")
         .where(hashing.links(F.col("rest"), F.col("size"), F.col("least_size")))
         .select("shingle", "node", "group", "size", "rest", (F.col("group") == F.col("largest")).alias("in_largest"))
     )
-    outsiders = postings.where(~F.col("in_largest")).select(
-        "shingle", F.struct("node", "group", "size", "rest").alias("other")
+    postings = materialize_columns(viable, n_postings)
+    other = F.struct("node", "group", "size", "rest").alias("other")
+    met = lookup(
+        postings, postings.where(~F.col("in_largest")).select("shingle", other), "shingle", n_postings, "inner"
     )
-    met = salted_lookup(postings, outsiders, "shingle", "inner").where(
+    possible = met.where(
         (F.col("in_largest") | (F.col("group") < F.col("other.group")))
         & hashing.links(F.least("rest", "other.rest"), F.col("size"), F.col("other.size"))
     )
     ends = [F.least("node", "other.node").alias("node"), F.greatest("node", "other.node").alias("other")]
-    return materialize_columns(met.select(*ends).distinct())
+    return possible.select(*ends).distinct()
