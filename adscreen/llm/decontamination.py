@@ -53,7 +53,7 @@ class Retrieval:
     It is a leak if ``min_lcs`` of the item passage's words stand in order and close together, or
     ``min_lcs_with_answer`` of them and the answer does too. Either way they must be ``min_words``
     words or more, because fewer are found by chance. An item without an answer is taken to end in
-    it: its last ``answer_words`` words.
+    it: its last ``answer_words`` words. A quotation of ``quoted_words`` words in a row is a leak too.
     """
 
     rank: int = 128
@@ -64,6 +64,7 @@ class Retrieval:
     min_lcs_with_answer: float = 0.4
     min_words: int = 8
     answer_words: int = 5
+    quoted_words: int = 13
     seed: int = 42
 
 
@@ -210,6 +211,15 @@ def common_subsequence_lengths(patterns: np.ndarray, texts: np.ndarray) -> np.nd
     return np.bitwise_count(~state)
 
 
+def common_run_lengths(patterns: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Row by row, the most words in a row that a passage and a text have in common."""
+    runs, longest = np.zeros((len(patterns), PASSAGE + 1), np.int8), np.zeros(len(patterns), np.int8)
+    for word in texts.T[:, :, None]:
+        runs[:, 1:] = (runs[:, :-1] + 1) * ((patterns == word) & (word != 0))
+        np.maximum(longest, runs.max(axis=1), out=longest)
+    return longest
+
+
 def compact_subsequence_lengths(patterns: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """As :func:`common_subsequence_lengths`, within the best stretch that is half as long again as the passage.
 
@@ -276,17 +286,17 @@ class BenchmarkIndex:
         """For each text, the best evidence for each item that it leaks."""
         passages = Passages.of(texts)
         best: list[dict] = [{} for _ in range(len(texts))]
-        for passage, item, share, cosine in self._aligned(passages):
+        for passage, item, share, cosine, is_quoted in self._aligned(passages):
             answer_found = self._answer_is_near(passages, passage, item)
-            if answer_found or share >= self.retrieval.min_lcs:
+            if is_quoted or answer_found or share >= self.retrieval.min_lcs:
                 leaks, item_id = best[passages.text[passage]], int(self.item_ids[item])
                 evidence = (share, answer_found, round(min(cosine, 1.0), 2), item_id)
                 leaks[item_id] = max(evidence, leaks.get(item_id, evidence))
         fields = {"lcs_share": pa.float64(), "answer_found": pa.bool_(), "cosine": pa.float64(), "item_id": pa.int64()}
         return pa.array([list(leaks.values()) for leaks in best], pa.list_(pa.struct(fields)))
 
-    def _aligned(self, passages: Passages) -> Iterator[tuple[int, int, float, float]]:
-        """Passage, item, share of words in order and cosine of each candidate that may be a leak."""
+    def _aligned(self, passages: Passages) -> Iterator[tuple[int, int, float, float, bool]]:
+        """Passage, item, share of words in order, cosine and quotation flag of each candidate that may be a leak."""
         candidates = self.candidates(passages)
         for start in range(0, len(candidates[0]), _CANDIDATES_AT_ONCE):
             passage, probe, cosine = (column[start : start + _CANDIDATES_AT_ONCE] for column in candidates)
@@ -294,10 +304,11 @@ class BenchmarkIndex:
             sizes = np.count_nonzero(patterns, axis=1)
             needed = np.maximum(self.retrieval.min_lcs_with_answer * sizes, self.retrieval.min_words)
             lengths = common_subsequence_lengths(patterns, regions)
-            long = lengths >= needed
+            long, quoted = lengths >= needed, lengths >= self.retrieval.quoted_words
+            quoted[quoted] = common_run_lengths(patterns[quoted], regions[quoted]) >= self.retrieval.quoted_words
             lengths[long] = compact_subsequence_lengths(patterns[long], regions[long])
-            columns = (passage, self.passages.text[probe], lengths / sizes, cosine)
-            yield from zip(*(column[lengths >= needed].tolist() for column in columns))
+            columns = (passage, self.passages.text[probe], lengths / sizes, cosine, quoted)
+            yield from zip(*(column[quoted | (lengths >= needed)].tolist() for column in columns))
 
     def _answer_is_near(self, passages: Passages, passage: int, item: int) -> bool:
         """Whether the answer stands word for word within reach of where the item would lie."""

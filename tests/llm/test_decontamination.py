@@ -71,6 +71,8 @@ def test_quoted_and_paraphrased_items_are_found_and_clean_texts_are_left(spark,
         (f"{prose(draw, 150_000)} {items[1]}", 1),
         (within_prose(unnamed), UNNAMED_ITEM),
         (within_prose(f"{half_reworded} {answer}"), 900),
+        (within_prose(" ".join(question.split()[8:22])), 900),
+        (within_prose(" ".join(question.split()[8:15])), None),
         (within_prose(half_reworded), None),
         (within_prose(answer), None),
         (" ".join(sorted(question.split())), None),
