@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adscreen.functions.keys import compact_key
 from adscreen.operators.distributed import lookup, materialize_columns, running_totals, small_running_totals
 from adscreen.session import SHUFFLE_TASKS
 
@@ -43,8 +44,8 @@ def word_count(text: Column | str) -> Column:
 
 
 def _queue(source: str) -> Column:
-    """A key for a source that is never null, so that documents without a source are a queue too."""
-    return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("queue")
+    """A short key for a source that is never null, so that documents without a source are a queue too."""
+    return F.coalesce(F.concat(F.lit("="), compact_key(F.col(source).cast("string"))), F.lit("")).alias("queue")
 
 
 def _identity() -> Column:
