@@ -48,11 +48,11 @@ def spearman_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = _as_doubles(rows, columns)
     totals = running_totals(_value_counts(values), [F.asc("value")], ["count"], by=["variable"])
     centred_rank = (2 * F.col("count_so_far") - F.col("count") - F.col("count_total")) / F.col("count_total")
-    ranks = materialize(totals.select("variable", "value", centred_rank.alias("rank")))
+    ranks = materialize(totals.select("variable", "value", "count", centred_rank.alias("rank")))
     distinct_values = dict(ranks.groupBy("variable").count().collect())
     for name in columns:
-        own_ranks = ranks.where(F.col("variable") == name).select(F.col("value").alias(name), "rank")
-        ranked = lookup(values, own_ranks, name, distinct_values.get(name, 0))
+        own_ranks = ranks.where(F.col("variable") == name).select(F.col("value").alias(name), "rank", "count")
+        ranked = lookup(values, own_ranks.drop("count"), name, distinct_values.get(name, 0), counts=own_ranks)
         values = ranked.drop(name).withColumnRenamed("rank", name)
     return _correlate(values, columns).drop("ads")
 

@@ -70,15 +70,22 @@ def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]], at_once:
             pool.shutdown(cancel_futures=True)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, at_most: float = math.inf, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    at_most: float = math.inf,
+    how: str = "left",
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """Join a narrow table with few rows per key: by broadcast if it is small, else as :func:`salted_lookup`.
 
     ``at_most`` is a bound on the table's rows that the caller knows. Unless it settles the matter,
-    the table is counted.
+    the table is counted. A caller that has the ``count`` of rows per key can pass it as ``counts``.
     """
     if at_most <= BROADCAST_ROWS or table.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, how)
-    return salted_lookup(rows, table, key, how)
+    return salted_lookup(rows, table, key, how, None if counts is None else key_salts(counts, key))
 
 
 def key_salts(counts: DataFrame, key: str) -> dict[int, int]:
