@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adscreen.operators import quality
-from adscreen.schema import STRING
 from adscreen.sources import storage
-from adscreen.sources.csv_files import read_ads_csv, read_records
-from adscreen.sources.tables import small_table, write_dataset
+from adscreen.sources.csv_files import list_uploads, read_ads_csv, read_records
+from adscreen.sources.tables import write_dataset
 
 
 def ingest_files(spark: SparkSession, input_folder: str, table: str) -> DataFrame:
@@ -36,7 +35,7 @@ def validate_files(
     """
     storage.require_outside(spark, output_folder, input_folder)
     if file_names is None:
-        file_names = small_table(spark, zip(storage.list_names(spark, input_folder)), file_name=STRING)
+        file_names = list_uploads(spark, input_folder)
     report, malformed = quality.check_files(read_records(spark.read, input_folder), file_names)
     write_dataset(malformed, f"{output_folder}/quarantine")
     return write_dataset(report, f"{output_folder}/report")

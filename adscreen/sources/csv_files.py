@@ -122,6 +122,22 @@ def read_ads_csv(spark: SparkSession, path: str) -> DataFrame:
     return drop_headers(read_records(spark.read, path), "file_name", *AD_COLUMNS)
 
 
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return re.sub("^s3a:", "s3:", storage.qualified(spark, folder)).removeprefix("file:")
+
+
+def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every file in a folder, listed by an executor. Spark's own scans pass over empty files."""
+    folder_uri = _arrow_uri(spark, folder)
+
+    def names(_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = arrow_fs.FileSystem.from_uri(folder_uri)
+        found = [entry.base_name for entry in file_system.get_file_info(arrow_fs.FileSelector(path)) if entry.is_file]
+        yield pa.record_batch({"file_name": pa.array(found, pa.string())})
+
+    return spark.range(1, numPartitions=1).mapInArrow(names, "file_name string").where("file_name NOT RLIKE '^[_.]'")
+
+
 def _write_files(folder_uri: str, files: Iterator[Row]) -> None:
     """Write one task's files. Each appears whole, so a retried task leaves alone those that it finds."""
     file_system, folder = arrow_fs.FileSystem.from_uri(folder_uri)
@@ -145,6 +161,5 @@ def unpack_uploads(uploads: DataFrame, folder: str) -> None:
     """
     spark = uploads.sparkSession
     storage.make_folder(spark, folder)
-    folder_uri = re.sub("^s3a:", "s3:", storage.qualified(spark, folder)).removeprefix("file:")
     files = uploads.select("file_name", F.unix_micros("modified_at"), F.col("content").cast("binary"))
-    files.foreachPartition(partial(_write_files, folder_uri))
+    files.foreachPartition(partial(_write_files, _arrow_uri(spark, folder)))
