@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -98,6 +99,15 @@ def key_salts(counts: DataFrame, key: str) -> dict[int, int]:
     }
 
 
+def _salts_of(key: str, salts: dict[int, int]) -> Column:
+    """A row's number of salts. It is rounded up to a power of two, so that a few set lookups find it."""
+    tiers = defaultdict(list)
+    for key_hash, count in salts.items():
+        tiers[1 << (count - 1).bit_length()].append(f"{key_hash}L")
+    cases = [f"WHEN xxhash64(`{key}`) IN ({', '.join(hashes)}) THEN {count}" for count, hashes in tiers.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "left", salts: dict[int, int] | None = None
 ) -> DataFrame:
@@ -111,19 +121,10 @@ def salted_lookup(
         salts = key_salts(rows.groupBy(key).count(), key)
     if not salts:
         return rows.join(table, key, how)
-    pairs = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(constant_array(list(salts.items()), "array<bigint>")).alias("pair")
-    )
-    hot = F.broadcast(pairs.select(F.col("pair")[0].alias("_hot_key"), F.col("pair")[1].alias("_salts")))
-    n_salts = F.coalesce("_salts", F.lit(1))
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, F.xxhash64(key) == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
-
+    n_salts = _salts_of(key, salts)
     # The input partition is a salt that also separates identical rows, and that a retry reproduces.
-    salted = with_salt(rows, F.spark_partition_id() % n_salts)
-    copies = with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
