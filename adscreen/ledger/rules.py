@@ -110,12 +110,14 @@ def judge(ads: DataFrame, scorer: Scorer, threshold: int = BLOCK_ABOVE) -> DataF
     return scored.unionByName(ads.where(blocked).withColumn("status", F.lit("blocked")), allowMissingColumns=True)
 
 
-def counts_after(judged: DataFrame) -> DataFrame:
+def counts_after(judged: DataFrame, exempt: DataFrame) -> DataFrame:
     """``fake_ads_after`` for each company of a judged delivery; null for one that still has no entry."""
-    flagged_ads = F.count_if((F.col("status") == "fake") & F.col("counted"))
-    gain = F.when(F.bool_or(F.col("status") == "blocked"), 1).otherwise(flagged_ads)
-    after = F.when(gain > 0, F.max(total()) + gain).otherwise(F.max("fake_ads"))
-    return judged.groupBy("company_id").agg(after.alias("fake_ads_after"))
+    senders = judged.groupBy("company_id", "fake_ads").agg(
+        F.count_if(F.col("status") == "fake").alias("flagged"), F.bool_or(F.col("status") == "blocked").alias("blocked")
+    )
+    is_counted = F.col("company_id").isNotNull() & ~F.col("company_id").isin(exempt.select("company_id").dropna())
+    gain = F.when(F.col("blocked"), 1).when(is_counted & (F.col("flagged") > 0), F.col("flagged"))
+    return senders.select("company_id", F.coalesce(total() + gain, "fake_ads").alias("fake_ads_after"))
 
 
 def rescreen(scored: DataFrame, ledger: DataFrame, exempt: DataFrame, thresholds: Sequence[int]) -> DataFrame:

@@ -64,14 +64,12 @@ class Screen:
 
     def _store_verdicts(self, ads: DataFrame, batch_id: int) -> DataFrame:
         """The ledger is cut down to the delivery's companies first, so the ads rarely have to be shuffled."""
-        senders = ads.select("company_id").dropna().distinct()
-        counts_before = self.ledger.read(before_batch=batch_id, among=senders)
-        with cached(rules.with_standing(senders, counts_before, self.exempt)) as standing:
-            companies = standing.count()
-            with_status = rules.judge(lookup(ads, standing, "company_id", companies), self.scorer, self.block_above)
-            with cached(with_status.drop(*_UNRECORDED_COLUMNS)) as judged:
-                verdicts = lookup(judged, rules.counts_after(judged), "company_id", companies)
-                return runner.store_batch(verdicts.select(*VERDICT_SCHEMA.names), self.output, batch_id)
+        n_ads, senders = ads.count(), ads.select("company_id").distinct()
+        counts_before = self.ledger.read(before_batch=batch_id, among=senders).drop("batch_no")
+        with_status = rules.judge(lookup(ads, counts_before, "company_id", n_ads), self.scorer, self.block_above)
+        with cached(with_status.drop(*_UNRECORDED_COLUMNS)) as judged:
+            verdicts = lookup(judged, rules.counts_after(judged, self.exempt), "company_id", n_ads)
+            return runner.store_batch(verdicts.select(*VERDICT_SCHEMA.names), self.output, batch_id)
 
 
 def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
