@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from adscreen.llm import words
 from adscreen.llm.components import connected_components
+from adscreen.operators import distributed
 from adscreen.operators.distributed import key_salts, lookup, materialize_columns, salted_lookup
 
 _DIGEST = "struct<high: long, low: long>"
@@ -165,7 +166,7 @@ def _confirmed_links(docs: DataFrame, nodes: DataFrame, hashing: MinMaxHash) ->
     shared = materialize_columns(postings.groupBy("bucket").count().where(F.col("count") > 1), n_nodes)
     n_buckets = shared.count()
     # The original of a family of edited copies meets more nodes in its buckets than any copy does.
-    meetings = lookup(postings, shared, "bucket", n_buckets, "inner").groupBy("node")
+    meetings = lookup(postings, shared, "bucket", n_buckets, "inner", counts=shared).groupBy("node")
     candidates = meetings.agg(F.sum("count").alias("centrality"), F.collect_list("bucket").alias("buckets"))
     candidates = materialize_columns(candidates, n_nodes)
     n_candidates = candidates.count()
@@ -174,15 +175,17 @@ def _confirmed_links(docs: DataFrame, nodes: DataFrame, hashing: MinMaxHash) ->
 
     members = candidates.select("node", "centrality", F.explode("buckets").alias("bucket"))
     hubs = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("hub"))
-    nearest = lookup(members, hubs, "bucket", n_buckets).groupBy("node").agg(F.max("hub")["node"].alias("other"))
+    met = lookup(members, hubs, "bucket", n_buckets, counts=shared)
+    nearest = met.groupBy("node").agg(F.max("hub")["node"].alias("other"))
     to_hubs = _confirmed(nearest.where(F.col("node") != F.col("other")), n_candidates, sets, hashing)
 
     grouped = lookup(candidates, to_hubs, "node", n_candidates).select(
         "node", F.coalesce("other", "node").alias("group"), F.explode("buckets").alias("bucket")
     )
     unsettled = grouped.groupBy("bucket").agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed")
-    open_nodes = lookup(grouped, unsettled, "bucket", n_buckets, "left_semi").select("node", "group").distinct()
-    open_sets = lookup(sets, materialize_columns(open_nodes, n_candidates), "node", n_candidates, "inner")
+    in_doubt = lookup(grouped, unsettled, "bucket", n_buckets, "left_semi", counts=shared)
+    open_nodes = materialize_columns(in_doubt.select("node", "group").distinct(), n_candidates)
+    open_sets = lookup(sets, open_nodes, "node", n_candidates, "inner")
     return to_hubs.union(_confirmed(_pairs_between_groups(open_sets, hashing), n_candidates, sets, hashing))
 
 
@@ -201,11 +204,15 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, n_nodes: int, hashing: MinMaxH
 def _confirmed(pairs: DataFrame, expected_pairs: int, sets: DataFrame, hashing: MinMaxHash) -> DataFrame:
     """Those pairs ``(node, other)`` whose full sets are similar enough. Either end may be in any number of pairs."""
     pairs = materialize_columns(pairs, expected_pairs)
-    if pairs.isEmpty():
+    if not (n_pairs := pairs.count()):
         return pairs
     salts = key_salts(pairs.select(F.explode(F.array("node", "other")).alias("node")).groupBy("node").count(), "node")
-    one_side = salted_lookup(pairs, sets, "node", "inner", salts)
-    both = salted_lookup(one_side, sets.toDF("other", "other_shingles"), "other", "inner", salts)
+    both = pairs
+    for end, column in (("node", "shingles"), ("other", "other_shingles")):
+        wanted = sets.toDF(end, column)
+        if n_pairs <= distributed.BROADCAST_ROWS:
+            wanted = wanted.join(F.broadcast(pairs), end, "left_semi")
+        both = salted_lookup(both, wanted, end, "inner", salts)
     overlap = F.size(F.array_intersect("shingles", "other_shingles"))
     similar = hashing.links(overlap, F.size("shingles"), F.size("other_shingles"))
     return materialize_columns(both.where(similar).select("node", "other"), expected_pairs)
@@ -221,7 +228,8 @@ def _prefixes(sets: DataFrame, hashing: MinMaxHash) -> DataFrame:
     shingles = sets.select("node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     common = materialize_columns(shingles.groupBy("shingle").count().where(F.col("count") > 1), n_shingles / 2)
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    ranked = lookup(shingles, common, "shingle", how="inner").withColumn("rest", F.row_number().over(commonest_first))
+    counted = lookup(shingles, common, "shingle", how="inner", counts=common)
+    ranked = counted.withColumn("rest", F.row_number().over(commonest_first))
     prefixes = ranked.where(hashing.reached_by(F.col("rest"), F.col("size"))).drop("count")
     return materialize_columns(prefixes, n_shingles * (1 - hashing.threshold))
 
