@@ -58,8 +58,11 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert set(mixed) <= set(redacted) and len(mixed) == pytest.approx(1.5 * len(redacted), rel=0.05)
 
 
-def test_empty_tables_pass_through_every_stage(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], ["an item " * 9])).collect() == []
+def test_empty_tables_pass_through_every_stage_and_report(spark, tmp_path):
+    data_dir = write_tables(spark, tmp_path, [], [], ["an item " * 9])
+    reports = (queries.benchmark_leaks, queries.document_quality, queries.secret_findings, queries.source_mix)
+    for query in (corpus_pipeline.run, *reports):
+        assert query(spark, data_dir).collect() == []
 
 
 def test_quality_is_right_on_held_out_labels(spark, sample_dir):
