@@ -228,7 +228,7 @@ def _prefixes(sets: DataFrame, hashing: MinMaxHash) -> DataFrame:
     shingles = sets.select("node", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     common = materialize_columns(shingles.groupBy("shingle").count().where(F.col("count") > 1), n_shingles / 2)
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    counted = lookup(shingles, common, "shingle", how="inner", counts=common)
+    counted = salted_lookup(shingles, common, "shingle", "inner", key_salts(common, "shingle"))
     ranked = counted.withColumn("rest", F.row_number().over(commonest_first))
     prefixes = ranked.where(hashing.reached_by(F.col("rest"), F.col("size"))).drop("count")
     return materialize_columns(prefixes, n_shingles * (1 - hashing.threshold))
