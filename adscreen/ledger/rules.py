@@ -91,12 +91,15 @@ def reconcile(confirmed: DataFrame, ledger: DataFrame, threshold: int = BLOCK_AB
     return both.select("company_id", total(), "stored_fake_ads", source.otherwise("neither").alias("blocked_by"))
 
 
+def _with_counted(senders: DataFrame, exempt: DataFrame) -> DataFrame:
+    marks = exempt.select("company_id", F.lit(False).alias("counted")).distinct()
+    counted = F.coalesce("counted", F.col("company_id").isNotNull())
+    return senders.join(marks, "company_id", "left").withColumn("counted", counted)
+
+
 def with_standing(senders: DataFrame, ledger: DataFrame, exempt: DataFrame) -> DataFrame:
     """Add to rows aggregated by company its count ``fake_ads``, and whether its fakes are ``counted``."""
-    marks = exempt.select("company_id", F.lit(False).alias("counted")).distinct()
-    counts = ledger.select("company_id", "fake_ads")
-    known = senders.join(counts, "company_id", "left").join(marks, "company_id", "left")
-    return known.withColumn("counted", F.coalesce("counted", F.col("company_id").isNotNull()))
+    return _with_counted(senders.join(ledger.select("company_id", "fake_ads"), "company_id", "left"), exempt)
 
 
 def judge(ads: DataFrame, scorer: Scorer, threshold: int = BLOCK_ABOVE) -> DataFrame:
@@ -115,9 +118,9 @@ def counts_after(judged: DataFrame, exempt: DataFrame) -> DataFrame:
     senders = judged.groupBy("company_id", "fake_ads").agg(
         F.count_if(F.col("status") == "fake").alias("flagged"), F.bool_or(F.col("status") == "blocked").alias("blocked")
     )
-    is_counted = F.col("company_id").isNotNull() & ~F.col("company_id").isin(exempt.select("company_id").dropna())
-    gain = F.when(F.col("blocked"), 1).when(is_counted & (F.col("flagged") > 0), F.col("flagged"))
-    return senders.select("company_id", F.coalesce(total() + gain, "fake_ads").alias("fake_ads_after"))
+    gain = F.when(F.col("blocked"), 1).when(F.col("counted") & (F.col("flagged") > 0), F.col("flagged"))
+    after = F.coalesce(total() + gain, "fake_ads").alias("fake_ads_after")
+    return _with_counted(senders, exempt).select("company_id", after)
 
 
 def rescreen(scored: DataFrame, ledger: DataFrame, exempt: DataFrame, thresholds: Sequence[int]) -> DataFrame:

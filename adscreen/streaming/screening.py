@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adscreen.ledger import log, rules
 from adscreen.ledger.table import Ledger
-from adscreen.operators.distributed import cached, lookup
+from adscreen.operators.distributed import cached, lookup, materialize
 from adscreen.operators.quality import assign_ad_ids
 from adscreen.schema import AD_COLUMNS, LONG_TEXTS, VERDICT_SCHEMA
 from adscreen.sources.feed import Feed
@@ -63,13 +63,16 @@ class Screen:
             self.on_stored(batch_id)
 
     def _store_verdicts(self, ads: DataFrame, batch_id: int) -> DataFrame:
-        """The ledger is cut down to the delivery's companies first, so the ads rarely have to be shuffled."""
+        """The ledger is cut down to the delivery's companies first, so the ads rarely have to be shuffled.
+
+        The judged ads are checkpointed without their texts, so losing an executor never scores them again.
+        """
         n_ads, senders = ads.count(), ads.select("company_id").distinct()
         counts_before = self.ledger.read(before_batch=batch_id, among=senders).drop("batch_no")
         with_status = rules.judge(lookup(ads, counts_before, "company_id", n_ads), self.scorer, self.block_above)
-        with cached(with_status.drop(*_UNRECORDED_COLUMNS)) as judged:
-            verdicts = lookup(judged, rules.counts_after(judged, self.exempt), "company_id", n_ads)
-            return runner.store_batch(verdicts.select(*VERDICT_SCHEMA.names), self.output, batch_id)
+        judged = materialize(with_status.drop(*_UNRECORDED_COLUMNS))
+        verdicts = lookup(judged, rules.counts_after(judged, self.exempt), "company_id", n_ads)
+        return runner.store_batch(verdicts.select(*VERDICT_SCHEMA.names), self.output, batch_id)
 
 
 def read_verdicts(spark: SparkSession, output: str) -> DataFrame:

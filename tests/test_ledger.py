@@ -9,7 +9,7 @@ from adscreen.queries import streams_sql
 from adscreen.sources import storage
 from adscreen.sources.tables import read_patterns, read_table
 from tests.made_up import START
-from tests.support import assert_same_rows, run_sql, table_of
+from tests.support import assert_same_rows, physical_plan, run_sql, table_of
 
 
 def counts(ledger: Ledger, **how) -> dict[int, int]:
@@ -84,3 +84,12 @@ def test_the_past_that_compaction_has_folded_away_is_refused(spark, ledger):
     with pytest.raises(ValueError, match="compacted up to batch 1"):
         ledger.read(before_batch=0)
     assert counts(ledger.reset(totals(spark, {1: 7})), before_batch=0) == {1: 7}
+
+
+def test_exempt_companies_are_matched_by_key_however_many_there_are(spark, cluster_plans, capsys):
+    ads = [(1, None, "fake"), (1, None, "fake"), (2, 1, "fake"), (3, 4, "blocked"), (None, None, "fake")]
+    judged = spark.createDataFrame(ads, "company_id long, fake_ads long, status string")
+    exempt = table_of(spark, "exempt_companies", [{"company_id": key} for key in (2, 2, 3, None)])
+    after = rules.counts_after(judged, exempt)
+    assert after.count() == 4 and dict(after.collect()) == {1: 2, 2: 1, 3: 5, None: None}
+    assert "Broadcast" not in physical_plan(after, capsys)
