@@ -4,7 +4,8 @@
 2. A randomised SVD (Halko, Martinsson and Tropp, 2011) of all passages gives a latent space. Its
    products with the passage matrix are sums over the corpus, which Spark computes.
 3. Every short, overlapping passage of a document is compared with every one of an item, by their
-   cosine as the latent space renders it.
+   cosine as the latent space renders it. A short quotation, or a loose paraphrase with the answer, shares
+   too little with its item for that. So passages near an exact quotation or answer are candidates too.
 4. Each candidate is checked on the words themselves: by the longest common subsequence, and by
    whether the item's answer stands nearby.
 
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adscreen.llm import words
+from adscreen.llm.anchors import Anchors, ranges
 from adscreen.llm.sums import sum_over_texts
 
 # A passage is two strides long, so any run of one stride and a word lies within some passage.
@@ -49,7 +51,8 @@ class Retrieval:
     """How candidates are found and judged.
 
     The latent space has ``rank`` dimensions and takes ``passes`` scans to fit. A candidate needs
-    ``min_cosine`` of the cosine that it would have if the shorter passage stood whole in the longer.
+    ``min_cosine`` of the cosine that it would have if the shorter passage stood whole in the longer,
+    unless it is near a quotation of the item or its answer.
     It is a leak if ``min_lcs`` of the item passage's words stand in order and close together, or
     ``min_lcs_with_answer`` of them and the answer does too. Either way they must be ``min_words``
     words or more, because fewer are found by chance. An item without an answer is taken to end in
@@ -244,6 +247,8 @@ class BenchmarkIndex:
     basis: np.ndarray
     probes: np.ndarray
     norms: np.ndarray
+    reaches: np.ndarray
+    anchors: Anchors
     retrieval: Retrieval
 
     @classmethod
@@ -265,22 +270,47 @@ class BenchmarkIndex:
             (answer if len(answer) else text[-retrieval.answer_words :]).tobytes()
             for answer, text in zip(_word_lists(stated), _word_lists(texts))
         ]
-        return cls(items["item_id"].to_numpy(), answers, passages, idf, terms, basis, probes, matrix.norms, retrieval)
-
-    def candidates(self, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The passages and item passages that are close in the latent space, and their cosines."""
-        matrix = TermMatrix(passages, self.idf, self.terms)
-        least = self.retrieval.min_cosine * np.minimum(self.norms.min() / matrix.norms[:, None], 1)
-        cells, cosines, start = [np.zeros(0, np.int64)], [np.zeros(0, np.float32)], 0
+        reaches = np.diff(passages.text_offsets) + [len(answer) // 8 + PASSAGE for answer in answers]
+        anchors = Anchors.of(_anchor_runs(passages, answers, reaches, retrieval))
+        item_ids = items["item_id"].to_numpy()
+        return cls(item_ids, answers, passages, idf, terms, basis, probes, matrix.norms, reaches, anchors, retrieval)
+
+    def candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
+        """The passages and item passages that are close in the latent space or tied by an anchor, and their cosines.
+
+        They come a bounded number at a time, because an answer such as "yes" ties very many.
+        """
+        held, n_held = [], 0
+        for found in self._candidate_pieces(passages):
+            for start in range(0, len(found[0]), _CANDIDATES_AT_ONCE):
+                held.append([column[start : start + _CANDIDATES_AT_ONCE] for column in found])
+                n_held += len(held[-1][0])
+                if n_held >= _CANDIDATES_AT_ONCE:
+                    yield tuple(map(np.concatenate, zip(*held)))
+                    held, n_held = [], 0
+        if held:
+            yield tuple(map(np.concatenate, zip(*held)))
+
+    def _candidate_pieces(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        matrix, start = TermMatrix(passages, self.idf, self.terms), 0
+        anchored, runs = self._anchored(passages)
         for latent in matrix.projections(self.basis):
-            piece = latent @ self.probes.T
-            high = np.flatnonzero(piece >= least[start : start + len(piece)])
-            cells.append(high + start * len(self.probes))
-            cosines.append(piece.take(high))
-            start += len(piece)
-        (passage, probe), cosine = np.divmod(np.concatenate(cells), len(self.probes)), np.concatenate(cosines)
-        close = cosine >= self.retrieval.min_cosine * np.minimum(self.norms[probe] / matrix.norms[passage], 1)
-        return passage[close], probe[close], cosine[close]
+            cosines, end = latent @ self.probes.T, start + len(latent)
+            chosen = cosines >= self.retrieval.min_cosine * np.minimum(self.norms / matrix.norms[start:end, None], 1)
+            near = slice(*anchored.searchsorted((start, end)))
+            if near.start < near.stop:
+                owner, probe = self.anchors.targets_of(runs[near])
+                chosen[anchored[near][owner] - start, probe] = True
+            passage, probe = np.divmod(np.flatnonzero(chosen), len(self.probes))
+            yield start + passage, probe, cosines[passage, probe]
+            start = end
+
+    def _anchored(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """The passages within reach of an anchor, in ascending order, and the anchors."""
+        place, run = self.anchors.find(passages.strides.ravel())
+        starts, reach, n_runs = STRIDE * passages.first, self.anchors.reach[run], len(self.anchors.hashes)
+        hit, passage = ranges(starts.searchsorted(place - reach - PASSAGE), starts.searchsorted(place + reach, "right"))
+        return np.divmod(np.unique(passage * n_runs + run[hit]), n_runs)
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, the best evidence for each item that it leaks."""
@@ -297,9 +327,7 @@ class BenchmarkIndex:
 
     def _aligned(self, passages: Passages) -> Iterator[tuple[int, int, float, float, bool]]:
         """Passage, item, share of words in order, cosine and quotation flag of each candidate that may be a leak."""
-        candidates = self.candidates(passages)
-        for start in range(0, len(candidates[0]), _CANDIDATES_AT_ONCE):
-            passage, probe, cosine = (column[start : start + _CANDIDATES_AT_ONCE] for column in candidates)
+        for passage, probe, cosine in self.candidates(passages):
             patterns, regions = self.passages.around(probe, 0, 0), passages.around(passage, STRIDE, STRIDE)
             sizes = np.count_nonzero(patterns, axis=1)
             needed = np.maximum(self.retrieval.min_lcs_with_answer * sizes, self.retrieval.min_words)
@@ -312,9 +340,19 @@ class BenchmarkIndex:
 
     def _answer_is_near(self, passages: Passages, passage: int, item: int) -> bool:
         """Whether the answer stands word for word within reach of where the item would lie."""
-        answer = self.answers[item]
-        reach = int(np.diff(self.passages.text_offsets[item : item + 2])[0]) + len(answer) // 8 + PASSAGE
-        return answer in passages.around(np.array([passage]), reach, reach).tobytes()
+        reach = int(self.reaches[item])
+        return self.answers[item] in passages.around(np.array([passage]), reach, reach).tobytes()
+
+
+def _anchor_runs(
+    passages: Passages, answers: list[bytes], reaches: np.ndarray, retrieval: Retrieval
+) -> Iterator[tuple[list[int], int, int]]:
+    """For each item passage, how its answer begins and its shortest quotations, and how far away each counts."""
+    width = retrieval.quoted_words
+    for probe, (item, padded) in enumerate(zip(passages.text, passages.around(np.arange(len(passages.text)), 0, 0))):
+        yield np.frombuffer(answers[item], np.uint64)[:width].tolist(), probe, reaches[item]
+        pattern = padded[padded != 0].tolist()
+        yield from ((pattern[start : start + width], probe, STRIDE) for start in range(len(pattern) - width + 1))
 
 
 def _word_lists(texts: pa.Array) -> list[np.ndarray]:

@@ -8,6 +8,7 @@ from adscreen.llm import decontamination
 from adscreen.llm.decontamination import (
     CONTEXT,
     PASSAGE,
+    STRIDE,
     UNNAMED_ITEM,
     Passages,
     Retrieval,
@@ -96,6 +97,37 @@ def test_quoted_and_paraphrased_items_are_found_and_clean_texts_are_left(spark,
     assert all(row.contaminated == row.n_items == (row.item_id is not None) for row in found)
 
 
+def missed_leaks(spark, leaks_of) -> list[int]:
+    """Plant what ``leaks_of(draw, words, answer)`` makes of some items at every alignment; the cases not found."""
+    draw = random.Random(3)
+    items = [(number, prose(draw, PASSAGE), f"solution {number}") for number in range(400)]
+    cases = [
+        (f"{prose(draw, 3 * STRIDE + shift)} {' '.join(leak)} {prose(draw, 40)}", number)
+        for number, text, answer in items[:12]
+        for leak in leaks_of(draw, text.split(), answer)
+        for shift in range(STRIDE)
+    ]
+    docs = documents(spark, [(number, text) for number, (text, _) in enumerate(cases)])
+    found = contamination(docs, spark.createDataFrame(items, "item_id long, text string, answer string")).collect()
+    return [row.doc_id for row in found if row.item_id != cases[row.doc_id][1]]
+
+
+def reworded(draw: random.Random, words: list[str], n_kept: int) -> list[str]:
+    kept = draw.sample(range(len(words)), n_kept)
+    return [word if place in kept else f"other{draw.randrange(10**6)}" for place, word in enumerate(words)]
+
+
+def test_the_shortest_quotation_is_found_at_every_alignment(spark):
+    assert not missed_leaks(spark, lambda draw, words, answer: (words[at : at + 13] for at in range(len(words) - 12)))
+
+
+def test_the_loosest_paraphrase_with_its_answer_is_found_at_every_alignment(spark):
+    def leaks_of(draw, words, answer):
+        return ([*reworded(draw, words, 13), prose(draw, gap), answer] for gap in (0, 20, 50))
+
+    assert not missed_leaks(spark, leaks_of)
+
+
 @pytest.mark.parametrize("items", [[], [(1, "?!")]])
 def test_without_any_words_in_the_benchmark_everything_is_clean(spark, items):
     found = contamination(
