@@ -1,10 +1,13 @@
 """The main text of web pages, by wrappers inferred from all pages of each host.
 
-Pages are generalised where they are read, and only the resulting expressions are shuffled. A host's
-expressions are merged in two levels, so no task sees all of a large site.
+Pages are generalised where they are read, and only the resulting expressions are shuffled. Of the pages
+of a host that have the same prose, one is kept. A host's expressions are merged in two levels, so no
+task sees all of a large site.
 """
 
 import json
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adscreen.llm.html_tokens import parse
-from adscreen.llm.main_text import main_text
+from adscreen.llm.main_text import main_text, prose_and_article
 from adscreen.llm.url_filter import host_and_path
 from adscreen.llm.words import row_steps
 from adscreen.llm.wrappers import Node
@@ -31,30 +34,56 @@ _WRAPPERS = "host string, shape long, wrapper string, count long"
 _WRAPPER_FIELDS = pa.struct({"host": pa.string(), "shape": pa.int64(), "wrapper": pa.string(), "count": pa.int64()})
 
 
-def _batch(wrappers: list[tuple[str, int, Node]]) -> pa.RecordBatch:
-    rows = [(host, shape, wrapper.to_json(), wrapper.pages) for host, shape, wrapper in wrappers]
+def _batch(wrappers: list[tuple[str, int, Node, int]]) -> pa.RecordBatch:
+    rows = [(host, shape, wrapper.to_json(), count) for host, shape, wrapper, count in wrappers]
     return pa.RecordBatch.from_struct_array(pa.array(rows, _WRAPPER_FIELDS))
 
 
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+
+
 def _generalise_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the pages of one host and shape. That gives the same in any order and however they are split."""
-    held: dict[tuple[str, int], Node] = {}
-    held_chars = 0
+    """The expression of each page, and the digest of its prose."""
     for batch in batches:
         for rows in row_steps(batch["html"], batch["host"]):
+            expressions, digests = [], []
             for html, host in rows:
                 page = Node.of_page(parse(html or ""))
+                prose, article = prose_and_article(page)
+                articles = [zlib.crc32(article.encode())] if article else []
                 for node in page.walk():
-                    node.blocks = []
-                shape = json.dumps(page.shape())
-                if (wrapper := held.setdefault((host, xxhash.xxh3_64_intdigest(shape.encode()) >> 1), page)) is page:
-                    held_chars += len(host) + len(shape)
+                    node.blocks, node.articles = [], articles
+                expressions.append((host, _digest(json.dumps(page.shape())), page, 1))
+                digests.append(_digest(prose))
+            yield _batch(expressions).append_column("prose", pa.array(digests, pa.int64()))
+
+
+def _distinct_pages(pages: DataFrame) -> DataFrame:
+    """One expression for each group of copies, with the ``count`` of its rows."""
+    hosted = pages.select("html", host_and_path("url")[0])
+    copies = hosted.mapInArrow(_generalise_pages, f"{_WRAPPERS}, prose long").groupBy("host", "prose")
+    kept = copies.agg(F.min(F.struct("shape", "wrapper")).alias("first"), F.sum("count").alias("count"))
+    return kept.select("host", "first.*", "count")
+
+
+def _merge_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the pages of one host and shape. That gives the same in any order and however they are split."""
+    held: dict[tuple[str, int], Node] = {}
+    counts, held_chars = Counter(), 0
+    for batch in batches:
+        for rows in row_steps(batch["wrapper"], batch["host"], batch["shape"], batch["count"]):
+            for stored, host, shape, count in rows:
+                page = Node.from_json(stored)
+                counts[host, shape] += count
+                if (wrapper := held.setdefault((host, shape), page)) is page:
+                    held_chars += len(host) + len(stored)
                 else:
                     wrapper.absorb(page)
             if held_chars > _HELD_CHARS:
-                yield _batch([(*key, wrapper) for key, wrapper in held.items()])
-                held, held_chars = {}, 0
-    yield _batch([(*key, wrapper) for key, wrapper in held.items()])
+                yield _batch([(*key, wrapper, counts[key]) for key, wrapper in held.items()])
+                held, counts, held_chars = {}, Counter(), 0
+    yield _batch([(*key, wrapper, counts[key]) for key, wrapper in held.items()])
 
 
 def _merge_level(wrappers: DataFrame, n_groups: int) -> DataFrame:
@@ -64,30 +93,32 @@ def _merge_level(wrappers: DataFrame, n_groups: int) -> DataFrame:
         rows = (row for batch in batches for step in row_steps(*batch.columns) for row in step)
         done = []
         for (host, group), members in groupby(rows, lambda row: row[1:3]):
-            wrapper = None
+            wrapper, total = None, 0
             for _, alike in groupby(members, lambda row: row[3]):
-                first, *_ = next(alike)
+                first, *_, count = next(alike)
                 shaped = Node.from_json(first)
-                for stored, *_ in alike:
+                total += count
+                for stored, *_, count in alike:
                     shaped.absorb(Node.from_json(stored))
+                    total += count
                 if wrapper:
                     wrapper.absorb(shaped)
                 wrapper = wrapper or shaped
                 wrapper.prune(MAX_WRAPPER_NODES)
-            done.append((host, group, wrapper))
+            done.append((host, group, wrapper, total))
             if len(done) == 100:
                 yield _batch(done)
                 done = []
         yield _batch(done)
 
-    grouped = wrappers.select("wrapper", "host", (F.col("shape") % n_groups).alias("group"), "shape")
+    grouped = wrappers.select("wrapper", "host", (F.col("shape") % n_groups).alias("group"), "shape", "count")
     in_order = grouped.repartition("host", "group").sortWithinPartitions("host", "group", "shape")
     return in_order.mapInArrow(merge, _WRAPPERS)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``(host, wrapper, count)`` from all ``pages(url, html)``; :meth:`Node.from_json` reads a wrapper."""
-    parts = pages.select("html", host_and_path("url")[0]).mapInArrow(_generalise_pages, _WRAPPERS)
+    parts = _distinct_pages(pages).mapInArrow(_merge_alike, _WRAPPERS)
     return _merge_level(_merge_level(parts, MERGE_GROUPS), 1).drop("shape")
 
 
@@ -110,7 +141,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     The text is the article without the page's furniture: its blocks in order, one to a line, with
     character references decoded and white space collapsed. It is empty for null or empty html.
     ``wrappers`` are stored results of :func:`infer_wrappers`, by default from these pages. A page
-    without a host or without a wrapper is judged on its own. Repeated rows each count and each get a text.
+    without a host or without a wrapper is judged on its own. Copies count once, and each gets a text.
     """
     hosted = pages.select("page_id", "url", "html", host_and_path("url")[0])
     salts = None

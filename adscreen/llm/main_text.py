@@ -5,14 +5,14 @@ site keeps most of its varying text, also on a page whose own article is shorter
 varies but is no article, such as comments, is known by the names of its elements.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from adscreen.llm.html_tokens import Block
-from adscreen.llm.wrappers import Node, align
+from adscreen.llm.wrappers import TEMPLATE_PAGES, Node, align
 
-# Wording is part of the template once so many pages, and such a share of the site's, agree on it.
-TEMPLATE_PAGES, TEMPLATE_SHARE = 3, 0.1
+# Wording is part of the template once such a share of the site's pages agree on it. Copies count as one page.
+TEMPLATE_SHARE = 0.1
 # A box with the title, and with paragraphs or this share of the text, is the article however long the rest is.
 TITLED_SHARE = 0.2
 MAX_LINK_SHARE = 0.7
@@ -42,6 +42,7 @@ class _Part:
     repeats: bool = False
     has_article: bool = False
     has_title: bool = False
+    n_articles: int = 0
 
 
 def _weigh(node: Node, known: Node, template_pages: float, in_article: bool, in_prose: bool) -> _Part | None:
@@ -50,7 +51,8 @@ def _weigh(node: Node, known: Node, template_pages: float, in_article: bool, in_
         if not in_prose and known.link_chars > MAX_LINK_SHARE * known.chars:
             return None
         is_template = known.constant is not None and known.constant == node.constant and known.pages >= template_pages
-        return _Part(node, [], 0 if is_template else known.chars / known.pages, is_template)
+        weight = 0 if is_template else known.chars / known.pages
+        return _Part(node, [], weight, is_template, n_articles=len(known.articles))
     tag, *_ = names = node.label.split()
     in_article, in_prose = in_article or not _ARTICLE.isdisjoint(names), in_prose or tag in _PROSE
     if tag in _FRAME or not (in_article or _HEADER.isdisjoint(names)):
@@ -63,14 +65,15 @@ def _weigh(node: Node, known: Node, template_pages: float, in_article: bool, in_
     if not parts or not (has_title or _FURNITURE.isdisjoint(names) or any(part.node.tag == "main" for part in parts)):
         return None
     has_article = tag == "article" or any(part.has_article for part in parts)
-    return _Part(node, parts, weight, repeats=known.repeated, has_article=has_article, has_title=has_title)
+    return _Part(node, parts, weight, False, known.repeated, has_article, has_title, len(known.articles))
 
 
-def _texts(part: _Part, with_template: bool) -> Iterator[Block]:
-    if with_template or not part.is_template:
+def _texts(part: _Part, with_template: bool, n_articles: int = 0) -> Iterator[Block]:
+    """Wording that has stood with fewer than ``n_articles`` belongs to them, however many pages show them."""
+    if with_template or not part.is_template or part.n_articles < n_articles:
         yield from part.node.blocks
     for inner in part.parts:
-        yield from _texts(inner, with_template or part.node.tag == "h1")
+        yield from _texts(inner, with_template or part.node.tag == "h1", n_articles)
 
 
 def _titles(part: _Part) -> Iterator[_Part]:
@@ -96,19 +99,31 @@ def _inner_region(region: _Part) -> _Part | None:
     return next((box for box in boxes if box.weight > region.weight / 2), None)
 
 
-def main_text(page: Node, wrapper: Node | None) -> str:
-    """The blocks of the article in page order, one to a line.
+def _lines(blocks: Iterable[Block]) -> str:
+    return "\n".join(block.text for block in sorted(blocks, key=lambda block: block.number))
 
-    Where the wrapper is missing or does not reach, the page is judged on its own. If no wording varies,
-    as on a site of copies, none is taken for template.
-    """
-    known = wrapper or page
-    region = _weigh(page, known, max(TEMPLATE_PAGES, TEMPLATE_SHARE * known.pages), False, False)
+
+def _article(region: _Part | None) -> str:
     if region is None:
         return ""
     title = next(_titles(region), None)
     while inner := _inner_region(region):
         region = inner
     chosen = [region, title] if title and not region.has_title else [region]
-    blocks = [block for part in chosen for block in _texts(part, with_template=not region.weight)]
-    return "\n".join(block.text for block in sorted(blocks, key=lambda block: block.number))
+    return _lines(block for part in chosen for block in _texts(part, not region.weight, region.n_articles))
+
+
+def prose_and_article(page: Node) -> tuple[str, str]:
+    """All of a page that is no furniture, which copies share, and its article, as far as the page alone tells."""
+    whole = _weigh(page, page, TEMPLATE_PAGES, False, False)
+    return _lines(_texts(whole, with_template=True) if whole else ()), _article(whole)
+
+
+def main_text(page: Node, wrapper: Node | None) -> str:
+    """The blocks of the article in page order, one to a line.
+
+    Where the wrapper is missing or does not reach, the page is judged on its own. If no wording varies,
+    as on a site of copies, none is taken for template.
+    """
+    known = wrapper or page
+    return _article(_weigh(page, known, max(TEMPLATE_PAGES, TEMPLATE_SHARE * known.pages), False, False))

@@ -8,13 +8,15 @@ so a site's wrapper can be built in parts and merged.
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 
 from adscreen.llm.html_tokens import TEXT, Block, Element
 
 MAX_GROUP = 4
+# Wording must recur on so many different pages to be template, so a node need not tell more articles apart.
+TEMPLATE_PAGES = 3
 
 
 @dataclass(slots=True)
@@ -23,6 +25,7 @@ class Node:
 
     A text has the checksum of its ``constant`` wording, or None once it is a slot. ``joined`` puts a
     repeated node in one group with the node before it. ``blocks`` are the texts of a single page.
+    ``articles`` are the lowest :data:`TEMPLATE_PAGES` checksums of the articles that it has stood with.
     """
 
     label: str
@@ -35,6 +38,7 @@ class Node:
     chars: int = 0
     link_chars: int = 0
     blocks: list[Block] = field(default_factory=list)
+    articles: Sequence[int] = ()
 
     @classmethod
     def of_page(cls, part: Element | Block) -> "Node":
@@ -67,6 +71,8 @@ class Node:
         self.chars += other.chars
         self.link_chars += other.link_chars
         self.blocks += other.blocks
+        if self.articles != other.articles:
+            self.articles = sorted({*self.articles, *other.articles})[:TEMPLATE_PAGES]
         merged = []
         for own, theirs in align(self.children, other.children):
             if own and theirs:
@@ -101,7 +107,7 @@ class Node:
         return [self.label, self.optional, self.repeated, self.joined, [child.shape() for child in self.children]]
 
     def totals(self) -> list[list]:
-        return [[node.constant, node.pages, node.chars, node.link_chars] for node in self.walk()]
+        return [[node.constant, node.pages, node.chars, node.link_chars, *node.articles] for node in self.walk()]
 
     def to_json(self) -> str:
         return json.dumps([self.shape(), self.totals()], separators=(",", ":"))
@@ -114,7 +120,7 @@ class Node:
         shape, totals = json.loads(stored)
         root = shaped(*shape)
         for node, figures in zip(root.walk(), totals):
-            node.constant, node.pages, node.chars, node.link_chars = figures
+            node.constant, node.pages, node.chars, node.link_chars, *node.articles = figures
         return root
 
 

@@ -114,6 +114,25 @@ def test_articles_come_back_out_of_their_templates(cases, pages, cluster_plans,
     ]
 
 
+def texts_of_site(spark, site: list[str]) -> list[str]:
+    rows = [(number, f"http://site.test/{number}", page) for number, page in enumerate(site)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(3))
+    return [row.text for row in sorted(found.collect())]
+
+
+@pytest.mark.parametrize(
+    ("n_copies", "tag", "beside"),
+    [(3, "h2", ""), (10, "h2", "<aside>{}</aside>"), (10, "pre", "<div class=x>{}</div>"), (300, "blockquote", "")],
+)
+def test_copies_keep_their_own_blocks_and_lose_the_template(spark, n_copies, tag, beside):
+    draw = random.Random(8)
+    others = [[(name, prose(draw, 20)) for name in ("h1", "p", "p")] for _ in range(20)]
+    articles = others + [[(name, prose(draw, 20)) for name in ("h1", "p", "p", tag)]] * n_copies
+    bodies = ["".join(f"<{name}>{text}</{name}>" for name, text in article) for article in articles]
+    site = [f"<article>{body}<center>Thanks.</center></article>{beside.format(prose(draw, 5))}" for body in bodies]
+    assert texts_of_site(spark, site) == ["\n".join(text for _, text in article) for article in articles]
+
+
 def test_wrappers_do_not_depend_on_partitioning(pages):
     assert_same_rows(infer_wrappers(pages.coalesce(1)), infer_wrappers(pages.repartition(5)))
     assert extract_main_text(pages.limit(0)).collect() == []
