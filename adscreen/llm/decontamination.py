@@ -57,6 +57,8 @@ class Retrieval:
     ``min_lcs_with_answer`` of them and the answer does too. Either way they must be ``min_words``
     words or more, because fewer are found by chance. An item without an answer is taken to end in
     it: its last ``answer_words`` words. A quotation of ``quoted_words`` words in a row is a leak too.
+    So is an item of under ``min_words`` words that stands word for word near its stated answer. If the two
+    together are still that short, they must be fewer words apart than the item has.
     """
 
     rank: int = 128
@@ -237,7 +239,7 @@ def compact_subsequence_lengths(patterns: np.ndarray, texts: np.ndarray) -> np.n
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """One block of a benchmark in its latent space."""
+    """One block of a benchmark in its latent space. ``is_short`` flags the items that only their answer gives away."""
 
     item_ids: np.ndarray
     answers: list[bytes]
@@ -248,6 +250,7 @@ class BenchmarkIndex:
     probes: np.ndarray
     norms: np.ndarray
     reaches: np.ndarray
+    is_short: np.ndarray
     anchors: Anchors
     retrieval: Retrieval
 
@@ -272,8 +275,9 @@ class BenchmarkIndex:
         ]
         reaches = np.diff(passages.text_offsets) + [len(answer) // 8 + PASSAGE for answer in answers]
         anchors = Anchors.of(_anchor_runs(passages, answers, reaches, retrieval))
-        item_ids = items["item_id"].to_numpy()
-        return cls(item_ids, answers, passages, idf, terms, basis, probes, matrix.norms, reaches, anchors, retrieval)
+        is_short = (words.plain_words(texts).counts < retrieval.min_words) & (words.plain_words(stated).counts > 0)
+        ids, norms = items["item_id"].to_numpy(), matrix.norms
+        return cls(ids, answers, passages, idf, terms, basis, probes, norms, reaches, is_short, anchors, retrieval)
 
     def candidates(self, passages: Passages) -> Iterator[tuple[np.ndarray, ...]]:
         """The passages and item passages that are close in the latent space or tied by an anchor, and their cosines.
@@ -335,9 +339,23 @@ class BenchmarkIndex:
             long, quoted = lengths >= needed, lengths >= self.retrieval.quoted_words
             quoted[quoted] = common_run_lengths(patterns[quoted], regions[quoted]) >= self.retrieval.quoted_words
             lengths[long] = compact_subsequence_lengths(patterns[long], regions[long])
-            columns = (passage, self.passages.text[probe], lengths / sizes, cosine, quoted)
+            item = self.passages.text[probe]
+            for at in np.flatnonzero(self.is_short[item] & (lengths == sizes)):
+                quoted[at] |= self._stands_with_answer(passages, passage[at], item[at], patterns[at, : sizes[at]])
+            columns = (passage, item, lengths / sizes, cosine, quoted)
             yield from zip(*(column[quoted | (lengths >= needed)].tolist() for column in columns))
 
+    def _stands_with_answer(self, passages: Passages, passage: int, item: int, question: np.ndarray) -> bool:
+        """Whether a short item stands word for word near its answer. An answer within the question does not count."""
+        answer, reach = np.frombuffer(self.answers[item], np.uint64), int(self.reaches[item])
+        near = passages.around(np.array([passage]), reach, reach)[0]
+        asked, answered = (
+            np.flatnonzero((sliding_window_view(near, len(run)) == run).all(axis=1)) for run in (question, answer)
+        )
+        gaps = np.maximum(answered - asked[:, None] - len(question), asked[:, None] - answered - len(answer))
+        too_far = len(near) if len(question) + len(answer) >= self.retrieval.min_words else len(question)
+        return bool(((gaps >= 0) & (gaps < too_far)).any())
+
     def _answer_is_near(self, passages: Passages, passage: int, item: int) -> bool:
         """Whether the answer stands word for word within reach of where the item would lie."""
         reach = int(self.reaches[item])
@@ -385,8 +403,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval =
 
     Columns: ``doc_id, contaminated, n_items``, then ``item_id, lcs_share, answer_found, cosine`` of the
     best match, which are null for a clean document. Case and punctuation are ignored. Null and empty
-    texts are clean. Each row is judged by its own text, whatever its id. Items that are null or
-    shorter than ``min_words`` match nothing; an item without an id is reported as :data:`UNNAMED_ITEM`.
+    texts are clean. Each row is judged by its own text, whatever its id. Items that are null, or shorter
+    than ``min_words`` and without an answer, match nothing; an item without an id is reported as
+    :data:`UNNAMED_ITEM`.
     """
     found = docs.select("doc_id", _leaks(docs, benchmark, retrieval).alias("leaks"))
     return found.select(

@@ -128,6 +128,32 @@ def test_the_loosest_paraphrase_with_its_answer_is_found_at_every_alignment(spar
     assert not missed_leaks(spark, leaks_of)
 
 
+def test_a_short_question_is_a_leak_only_word_for_word_and_with_its_answer(spark):
+    # The questions and answers are made up for the test.
+    items = [
+        (1, "Who first mapped the lakes of Zorn?", "Ola Vint"),
+        (2, "Capital of Zorn?", "Quill"),
+        (3, "Is Zorn flat or round?", "round"),
+        (4, "Who rules Zorn?", None),
+    ]
+    draw = random.Random(4)
+    leaks = {
+        f"Who first mapped the lakes of Zorn? {prose(draw, 20)} Ola Vint": 1,
+        "Capital of Zorn? Answer: Quill": 2,
+        "Quill, capital of Zorn": 2,
+        "Is Zorn flat or round? Round.": 3,
+        "Who first mapped the lakes of Zorn?": None,
+        "Who first mapped the deep lakes of Zorn? Ola Vint": None,
+        f"Capital of Zorn? {prose(draw, 20)} Quill": None,
+        "Is Zorn flat or round?": None,
+        "Who rules Zorn?": None,
+    }
+    cases = [(f"{prose(draw, n)} {leak} {prose(draw, n)}", item) for leak, item in leaks.items() for n in range(40)]
+    docs = documents(spark, [(number, text) for number, (text, _) in enumerate(cases)])
+    found = contamination(docs, spark.createDataFrame(items, "item_id long, text string, answer string")).collect()
+    assert [row.item_id for row in sorted(found)] == [item for _, item in cases]
+
+
 @pytest.mark.parametrize("items", [[], [(1, "?!")]])
 def test_without_any_words_in_the_benchmark_everything_is_clean(spark, items):
     found = contamination(
