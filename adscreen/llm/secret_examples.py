@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from adscreen.llm import words
-from adscreen.llm.secret_scan import base_spans, candidate_spans, coverage, in_context, worth_reading
+from adscreen.llm.secret_scan import base_spans, candidate_spans, coverage, cued_spans, in_context, worth_reading
 
 _FINDING = pa.schema({"before": pa.string(), "value": pa.string(), "after": pa.string(), "is_secret": pa.bool_()})
 # Numbers and addresses, and words with one short number such as mail7.example.org.
@@ -26,6 +26,7 @@ _KEY_SHAPES = (
     ("xoxb-", _BASE62, 40),
     ("AIza", _BASE62 + "_-", 35),
     ("ASIA", string.ascii_uppercase + string.digits, 16),
+    ("ASIA", string.ascii_uppercase, 16),
     ("eyJ", _BASE62 + "_-.", 70),
     ("", _BASE62 + "+/", 40),
     ("", _BASE62, 32),
@@ -33,15 +34,20 @@ _KEY_SHAPES = (
 )
 _SECRET_CUES = ("Authorization: Bearer ", "access_key=", "private_key: ", "auth=", "pwd=", "my password is ", "key = '")
 _HARMLESS_CUES = ("commit ", "sha256: ", "checksum ", "md5=", "request id ", "revision ", "ETag: ")
+_PASSWORD_CUES = ("pwd=", "PWD: ", "password=", "Password: ", 'passphrase = "', "my password is ", "the passphrase is ")
+_PROSE_CUES = ("the key is ", "The secret was ", "this token is ", "your password is ", "key: ", "the bearer ")
+_COMMON_PAIRS = "TH HE IN ER AN RE ON AT EN ND TI ES OR TE OF ED IS IT AL AR ST TO NG HA OU IO LE CH SH UN".split()
+_ENDINGS = ("able", "al", "ally", "ant", "ated", "ation", "ed", "ent", "ible", "ing", "ity", "ive", "ly", "ment", "ous")
 
 
 def bootstrap_findings(docs: DataFrame, n_generated: int = 4_000) -> DataFrame:
     """Labelled findings ``(before, value, after, is_secret)`` for when nobody has reviewed any.
 
     From ``docs(text)`` come the cases that are beyond doubt: assigned values and access keys are
-    secrets, and candidates without letters, or with a word and a short number, are not. Generated keys
-    and harmless look-alikes teach the forms that the patterns do not know: ``n_generated`` of them,
-    and one more for each finding of the corpus, so that a large corpus cannot crowd them out.
+    secrets, and candidates without letters, with a word and a short number, or of capitals amid
+    capitals are not. Generated keys and harmless look-alikes teach the forms that the patterns do not
+    know: ``n_generated`` of them, and one more for each finding of the corpus, so that a large corpus
+    cannot crowd them out.
     """
 
     def from_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,10 +72,16 @@ def _findings_batch(rows: list[tuple]) -> pa.RecordBatch:
 def _sure_findings(text: str) -> Iterator[tuple[str, str, str, bool]]:
     secrets = [span for span in base_spans(text) if span[0] != "hex"]
     yield from ((*in_context(text, start, end), True) for _, start, end in secrets)
-    covered = coverage(text, secrets)
+    covered = coverage(text, [*secrets, *((None, *span) for span in cued_spans(text))])
     for start, end in candidate_spans(text):
-        if covered.find(1, start, end) < 0 and _HARMLESS.fullmatch(text, start, end):
-            yield *in_context(text, start, end), False
+        finding = in_context(text, start, end)
+        if covered.find(1, start, end) < 0 and (_HARMLESS.fullmatch(finding.value) or _is_shouted(*finding)):
+            yield *finding, False
+
+
+def _is_shouted(before: str, value: str, after: str) -> bool:
+    is_key = any(prefix and value.startswith(prefix) for prefix, *_ in _KEY_SHAPES)
+    return value.isalpha() and value.isupper() and (before + after).isupper() and not is_key
 
 
 def _word(draw: random.Random) -> str:
@@ -95,15 +107,49 @@ def _look_alike(draw: random.Random) -> str:
     )
 
 
+def _password(draw: random.Random) -> tuple[str, str]:
+    """A cue and a password such as people choose: words in a row, a disguised word, or any characters."""
+    names = [_word(draw) + draw.choice(("", "", *"dklnrsty", "ct", "st")) for _ in range(draw.randint(4, 6))]
+    disguised = names[0].capitalize().translate(str.maketrans(*draw.choice((("", ""), ("ao", "40"), ("ei", "31")))))
+    values = (
+        draw.choice(("", "", "-")).join(names),
+        f"{disguised}{draw.choice(('', *'!#$%&*@'))}{draw.randrange(100)}{draw.choice(('', '!', names[1]))}",
+        "".join(draw.choices(_BASE62 + "!#$%&*?@^", k=draw.randint(8, 24))),
+    )
+    return draw.choice(_PASSWORD_CUES), draw.choice(values)
+
+
+def _plain_wording(draw: random.Random) -> tuple[str, str]:
+    """A cue and what is a candidate but no secret: a long word, also in capitals, or a placeholder."""
+    word = draw.choice(("", "un", "in", "con", "ex", "pre", "trans"))
+    while len(word) < 10:
+        word += _word(draw) + draw.choice(("", "n", "r", "st"))
+    word += draw.choice(_ENDINGS)
+    placeholder = draw.choice((f"${{{_word(draw).upper()}}}", f"<{_word(draw)}>", "*" * draw.randint(3, 12)))
+    return draw.choice(
+        (
+            (draw.choice(_PROSE_CUES), word),
+            ("", word.upper()),
+            ("", "".join(draw.choices(_COMMON_PAIRS, k=draw.randint(6, 9)))),
+            (draw.choice(_PASSWORD_CUES), placeholder),
+            (draw.choice(("key=", "key: ", "the key is ")), str(draw.randrange(1000))),
+        )
+    )
+
+
 def _generated_finding(draw: random.Random) -> tuple[str, str, str, bool]:
     """A made-up finding. A run of hex digits is a secret or a checksum by the words before it alone."""
     is_secret = draw.random() < 0.5
     cue = draw.choice(_SECRET_CUES if is_secret else _HARMLESS_CUES)
     if draw.random() < 0.2:
         value = "".join(draw.choices(draw.choice((_HEX, _HEX.upper())), k=draw.choice((32, 40, 64))))
+    elif draw.random() < 0.35:
+        cue, value = _password(draw) if is_secret else _plain_wording(draw)
     else:
         prefix, alphabet, length = draw.choice(_KEY_SHAPES)
         value = prefix + "".join(draw.choices(alphabet, k=length)) if is_secret else _look_alike(draw)
         cue = draw.choice((cue, ""))
     before, after = (" ".join(_word(draw) for _ in range(draw.randrange(7))) for _ in range(2))
+    if not cue and draw.random() < 0.25:
+        before, after = before.upper() + draw.choice(("", ".", "!")), after.upper()
     return f"{before} {cue}".lstrip(), value, draw.choice((" ", "\n", ". ", "' ")) + after, is_secret

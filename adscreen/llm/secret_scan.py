@@ -26,12 +26,17 @@ _BASE_PATTERNS = {
     "access": (re.compile("(AKIA[A-Z0-9]+)"), 18),
     "hex": (re.compile("([0-9a-f]{16,})"), 16),
 }
-# A candidate is a long run of the characters of keys that is no plain word: it has a digit, or a
-# capital after a small letter.
+# A candidate is a long run of the characters of keys that is no plain word: it has a digit, a capital
+# after a small letter, or many capitals in a row.
 _RUN = re.compile(rf"[A-Za-z0-9][A-Za-z0-9+/_.-]{{{_MIN_LENGTH - 2},}}[A-Za-z0-9]={{0,2}}")
-_UNWORDLIKE = re.compile("[0-9]|[a-z][A-Z]")
+_UNWORDLIKE = re.compile(f"[0-9]|[a-z][A-Z]|[A-Z]{{{_MIN_LENGTH}}}")
+# So is the value after a cue, up to its closing quote or else to white space, unless it is one short word.
+_CUE_NAMES = rf"{_NAMES}|passphrase|passcode|pwd|auth|credentials?|(?:\b|_|access|private|secret)key"
+_CUE = rf"""(?i:(?:{_CUE_NAMES})(?:["']?[ \t]*[:=]+>?| (?:is|was):? )|bearer )"""
+_CUED = re.compile(rf"""{_CUE}[ \t]*+(?:"([^"\n]+)"|'([^'\n]+)'|["']?(\S*[^\s.,;"')\]}}]))""", re.A)
+_SHORT_WORD = re.compile(rf"[^\W\d_]{{0,{_MIN_LENGTH - 1}}}[!?:]?")
 # Every text with a base span or a candidate matches this, which is many times faster to look for.
-_WORTH_READING = rf"""{_UNWORDLIKE.pattern}|[a-f]{{16}}|AKIA|(?i:{_NAMES})["']?\x20*[:=]"""
+_WORTH_READING = rf"{_UNWORDLIKE.pattern}|[a-f]{{16}}|AKIA|{_CUE}"
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "probability": pa.float64()})
 
@@ -46,8 +51,14 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     ]
 
 
+def cued_spans(text: str) -> list[tuple[int, int]]:
+    values = (match.span(match.lastindex) for match in _CUED.finditer(text))
+    return [span for span in values if _UNWORDLIKE.search(text, *span) or not _SHORT_WORD.fullmatch(text, *span)]
+
+
 def candidate_spans(text: str) -> list[tuple[int, int]]:
-    return [match.span() for match in _RUN.finditer(text) if _UNWORDLIKE.search(match[0])]
+    runs = (match.span() for match in _RUN.finditer(text) if _UNWORDLIKE.search(match[0]))
+    return sorted({*runs, *cued_spans(text)})
 
 
 def in_context(text: str, start: int, end: int) -> Finding:
