@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,6 +26,7 @@ from adscreen.sources import storage
 
 # Spark's parser sets aside room for this many fields, and fails on a record with more.
 MAX_FIELDS = 2**18
+NAMES_PER_BATCH = 10_000
 
 # The second option would default to NUL, which would then vanish from quoted text.
 _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -126,15 +128,25 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
     return re.sub("^s3a:", "s3:", storage.qualified(spark, folder)).removeprefix("file:")
 
 
-def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every file in a folder, listed by an executor. Spark's own scans pass over empty files."""
-    folder_uri = _arrow_uri(spark, folder)
+def _file_names(folder_uri: str) -> Iterator[str]:
+    """A mounted folder is read entry by entry. For other file systems, Arrow only offers the whole listing."""
+    file_system, path = arrow_fs.FileSystem.from_uri(folder_uri)
+    if isinstance(file_system, arrow_fs.LocalFileSystem):
+        with os.scandir(path) as entries:
+            yield from (entry.name for entry in entries if entry.is_file())
+    else:
+        yield from (info.base_name for info in file_system.get_file_info(arrow_fs.FileSelector(path)) if info.is_file)
+
 
-    def names(_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = arrow_fs.FileSystem.from_uri(folder_uri)
-        found = [entry.base_name for entry in file_system.get_file_info(arrow_fs.FileSelector(path)) if entry.is_file]
+def _name_batches(folder_uri: str, _batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = _file_names(folder_uri)
+    while found := list(islice(names, NAMES_PER_BATCH)):
         yield pa.record_batch({"file_name": pa.array(found, pa.string())})
 
+
+def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every file in a folder, listed by an executor. Spark's own scans pass over empty files."""
+    names = partial(_name_batches, _arrow_uri(spark, folder))
     return spark.range(1, numPartitions=1).mapInArrow(names, "file_name string").where("file_name NOT RLIKE '^[_.]'")
 
 

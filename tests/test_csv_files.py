@@ -10,7 +10,7 @@ from adscreen.operators import quality
 from adscreen.plans import ingest
 from adscreen.queries import ingestion, ingestion_sql
 from adscreen.schema import STRING, struct_of
-from adscreen.sources.csv_files import drop_headers, read_ads_csv, read_records, unpack_uploads
+from adscreen.sources.csv_files import drop_headers, list_uploads, read_ads_csv, read_records, unpack_uploads
 from adscreen.sources.feed import Feed
 from adscreen.streaming.intake import ingest_stream
 from tests.made_up import HEADER, START, ad, csv_record
@@ -128,3 +128,21 @@ def test_ids_survive_other_partitioning_and_later_files(spark, tmp_path):
 def test_ids_are_assigned_without_parsing_the_files_again(spark, tmp_path, capsys):
     keyed = quality.assign_ad_ids(read_ads_csv(spark, write_files(tmp_path, {"a.csv": f"{HEADER}\none\n"})))
     assert "FileScan csv" not in physical_plan(keyed, capsys)
+
+
+def test_a_large_folder_is_listed_whole_in_bounded_batches(spark, tmp_path, monkeypatch):
+    names = [f"upload_{number:05}.csv" for number in range(10_001)]
+    for name in (*names, "_hidden"):
+        (tmp_path / name).touch()
+    (tmp_path / "inner").mkdir()
+    assert sorted(row.file_name for row in list_uploads(spark, str(tmp_path)).collect()) == names
+
+    sizes = []
+
+    def run_here(_frame, task, schema):
+        sizes.extend(map(len, task(iter(()))))
+        return spark.createDataFrame([], schema)
+
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", run_here)
+    list_uploads(spark, str(tmp_path))
+    assert max(sizes) <= 10_000
