@@ -38,19 +38,35 @@ _SHORT_WORD = re.compile(rf"[^\W\d_]{{0,{_MIN_LENGTH - 1}}}[!?:]?")
 # Every text with a base span or a candidate matches this, which is many times faster to look for.
 _WORTH_READING = rf"{_UNWORDLIKE.pattern}|[a-f]{{16}}|AKIA|{_CUE}"
 
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "probability": pa.float64()})
-
-
-def base_spans(text: str) -> list[tuple[str, int, int]]:
-    """Kind, start and end of what the fixed patterns find. Each kind matches leftmost, without overlaps."""
+_SPAN = pa.struct(
+    {
+        "kind": pa.string(),
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "probability": pa.float64(),
+        "match_start": pa.int32(),
+    }
+)
+
+
+def base_matches(text: str) -> list[tuple[str, int, int, int]]:
+    """What the fixed patterns find: the kind, the secret's start and end, and the start of the whole match.
+
+    Each kind matches leftmost, without overlaps.
+    """
     return [
-        (kind, *match.span(pattern.groups))
+        (kind, *match.span(pattern.groups), match.start())
         for kind, (pattern, least) in _BASE_PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= least
     ]
 
 
+def base_spans(text: str) -> list[tuple[str, int, int]]:
+    """Kind, start and end of the secret in each of the :func:`base_matches`."""
+    return [match[:3] for match in base_matches(text)]
+
+
 def cued_spans(text: str) -> list[tuple[int, int]]:
     values = (match.span(match.lastindex) for match in _CUED.finditer(text))
     return [span for span in values if _UNWORDLIKE.search(text, *span) or not _SHORT_WORD.fullmatch(text, *span)]
@@ -87,30 +103,34 @@ class SecretScanner:
     def _spans(self, texts: dict[int, str]) -> dict[int, list[tuple]]:
         spans, candidates = {place: [] for place in texts}, []
         for place, text in texts.items():
-            base = base_spans(text)
+            base = base_matches(text)
             covered = coverage(text, base)
-            uncovered = [(LEARNED_KIND, *span) for span in candidate_spans(text) if covered.find(0, *span) >= 0]
-            candidates += [(place, *span) for span in base + uncovered]
-        findings = [in_context(texts[place], start, end) for place, _, start, end in candidates]
-        for (place, kind, start, end), probability in zip(candidates, self.classifier.probabilities(findings).tolist()):
+            uncovered = [span for span in candidate_spans(text) if covered.find(0, *span) >= 0]
+            candidates += [(place, *match) for match in base]
+            candidates += [(place, LEARNED_KIND, start, end, start) for start, end in uncovered]
+        findings = [in_context(texts[place], start, end) for place, _, start, end, _ in candidates]
+        probabilities = self.classifier.probabilities(findings).tolist()
+        for (place, kind, start, end, match_start), probability in zip(candidates, probabilities):
             if kind != LEARNED_KIND or probability >= self.classifier.threshold:
-                spans[place].append((kind, start, end, probability))
+                spans[place].append((kind, start, end, probability, match_start))
         return {
             place: sorted(found, key=lambda span: (span[1], KINDS.index(span[0]))) for place, found in spans.items()
         }
 
     def spans(self, text: Column | str) -> Column:
-        """A list of ``(kind, start, end, probability)`` by start, then by kind in the order of :data:`KINDS`.
+        """A list of ``(kind, start, end, probability, match_start)`` by start, then in the order of :data:`KINDS`.
 
         It holds every base span, whatever its probability, and each candidate that reaches the
-        classifier's threshold and does not lie wholly within base spans.
+        classifier's threshold and does not lie wholly within base spans. ``start`` and ``end`` enclose
+        the secret. The whole match begins at ``match_start``, which for an assignment is at its name.
         """
 
         def find(texts: pa.Array) -> pa.Array:
             spans = self._spans(worth_reading(texts))
             return pa.array([spans.get(place, []) for place in range(len(texts))], pa.list_(_SPAN))
 
-        return words.per_text(find, "array<struct<kind: string, start: int, end: int, probability: double>>")(text)
+        span = "struct<kind: string, start: int, end: int, probability: double, match_start: int>"
+        return words.per_text(find, f"array<{span}>")(text)
 
     def redacted(self, text: Column | str, placeholder: str = "[SECRET]") -> Column:
         """The text with each stretch of touching or overlapping spans replaced; null if it has no span."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from adscreen.llm import queries
 from adscreen.llm.production import read_table
-from adscreen.llm.secret_scan import BASE_KINDS, base_spans
+from adscreen.llm.secret_scan import BASE_KINDS, base_matches
 from adscreen.sources.tables import write_dataset
 from tests.llm.made_up import ODD_TEXTS, edited, prose, with_clashes
 
@@ -72,12 +72,27 @@ def test_quality_is_right_on_held_out_labels(spark, sample_dir):
     assert (scores.predicted == scores.quality)[scores.held_out].mean() > 0.97
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # These keys are made up for the test.
+    cases = {
+        f'🚀 Token = "{"0a" * 10}"': "assign:2:31,hex:11:31",
+        f"{'f' * 16}api_key:AKIA{'X' * 14}": "hex:0:17,assign:16:42,access:24:42",
+        "secret=short": "",
+        None: "",
+    }
+    data_dir = write_tables(spark, tmp_path, list(enumerate(cases)), [], [])
+    rows = queries.secret_findings(spark, data_dir).orderBy("doc_id").collect()
+    assert [row.spans for row in rows] == list(cases.values())
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(each.encode()).hexdigest() for each in cases.values()]
+    assert [row[1:4] for row in rows] == [(1, 0, 1), (1, 1, 1), (0, 0, 0), (0, 0, 0)]
+
+
 def test_secret_digests_cover_the_base_spans_in_order(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     rows = queries.secret_findings(spark, sample_dir).join(docs, "doc_id", "full").collect()
     for row in rows:
-        spans = sorted(base_spans(row.text), key=lambda span: span[1])
-        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        spans = sorted(base_matches(row.text), key=lambda span: span[3])
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, _, end, start in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert [row[f"n_{kind}"] for kind in BASE_KINDS] == list(map(listed.count, BASE_KINDS))
     assert any(row.n_assign for row in rows)
