@@ -7,7 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from adscreen.model import sparse_forest
-from adscreen.model.forest import ForestSettings, fit_forest
+from adscreen.model.forest import ForestSettings, TrainingSet, fit_forest
 from adscreen.model.space import SCALARS
 from adscreen.model.sparse_forest import ColumnDraw, SparseTrainer, bootstrap_draws
 
@@ -77,3 +77,9 @@ def test_each_copy_is_drawn_on_its_own(copies):
     hashes = np.random.default_rng(0).integers(-(2**63), 2**63, (1000, 100))
     draws = bootstrap_draws(hashes, np.full(1000, copies))
     assert (draws.mean(), draws.var()) == pytest.approx((copies, copies), rel=0.02)
+
+
+def test_the_top_of_a_deep_forest_is_the_shallow_forest(examples, forest, sparse):
+    training = TrainingSet.build(examples, SMALL)
+    assert max(tree.depth[-1] for tree in training.fit(max_depth=5).trees.trees) > SMALL.max_depth
+    np.testing.assert_equal(training.fit().trees.trees, forest.trees.trees)
