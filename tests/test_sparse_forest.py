@@ -7,6 +7,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from adscreen.model import sparse_forest
+from adscreen.model.explanation import explain_fakes
 from adscreen.model.forest import ForestSettings, TrainingSet, fit_forest
 from adscreen.model.space import SCALARS
 from adscreen.model.sparse_forest import ColumnDraw, SparseTrainer, bootstrap_draws
@@ -79,6 +80,13 @@ def test_each_copy_is_drawn_on_its_own(copies):
     assert (draws.mean(), draws.var()) == pytest.approx((copies, copies), rel=0.02)
 
 
+def test_a_fake_is_explained_by_the_phrase_that_gives_it_away(examples, forest):
+    explained = explain_fakes(forest, forest.space.with_vector(examples).select("ad_id", "vector")).collect()
+    effects = {row.ad_id: dict(zip(row.features, row.effects)) for row in explained if row.slots}
+    assert len(explained) == 400 and set(effects) == set(range(0, 400, 10))
+    assert all(each["wire transfer"] > 0 and "salary" not in each for each in effects.values())
+
+
 def test_the_top_of_a_deep_forest_is_the_shallow_forest(examples, forest, sparse):
     training = TrainingSet.build(examples, SMALL)
     assert max(tree.depth[-1] for tree in training.fit(max_depth=5).trees.trees) > SMALL.max_depth
