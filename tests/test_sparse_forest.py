@@ -6,7 +6,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from adscreen.model import sparse_forest
+from adscreen.model import sparse_forest, tuning
 from adscreen.model.explanation import explain_fakes
 from adscreen.model.forest import ForestSettings, TrainingSet, fit_forest
 from adscreen.model.space import SCALARS
@@ -87,6 +87,14 @@ def test_a_fake_is_explained_by_the_phrase_that_gives_it_away(examples, forest):
     assert all(each["wire transfer"] > 0 and "salary" not in each for each in effects.values())
 
 
+def test_the_grid_grows_each_level_once_for_all_depths(examples, sparse, monkeypatch):
+    grow, levels = SparseTrainer._next_level, []
+    monkeypatch.setattr(SparseTrainer, "_next_level", lambda *args: levels.append(args[2]) or grow(*args))
+    search = tuning.search_grid(examples, SMALL, depths=(1, 2), bins=(5,), folds=2)
+    assert sorted(levels) == [0, 0, 1, 1]
+    assert [each.mean_area > 0.9 for each in search.candidates] == [True, True]
+
+
 def test_the_top_of_a_deep_forest_is_the_shallow_forest(examples, forest, sparse):
     training = TrainingSet.build(examples, SMALL)
     assert max(tree.depth[-1] for tree in training.fit(max_depth=5).trees.trees) > SMALL.max_depth
