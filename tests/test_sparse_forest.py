@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from adscreen.model import sparse_forest, tuning
 from adscreen.model.explanation import explain_fakes
 from adscreen.model.forest import ForestSettings, TrainingSet, fit_forest
+from adscreen.model.fraud_model import FraudModel
 from adscreen.model.space import SCALARS
 from adscreen.model.sparse_forest import ColumnDraw, SparseTrainer, bootstrap_draws
+from tests.support import assert_same_rows
 
 SMALL = ForestSettings(trees=20, max_depth=3)
 
@@ -95,6 +97,12 @@ def test_the_grid_grows_each_level_once_for_all_depths(examples, sparse, monkeyp
     assert [each.mean_area > 0.9 for each in search.candidates] == [True, True]
 
 
+def test_a_saved_forest_gives_the_same_scores(spark, examples, forest, tmp_path):
+    FraudModel((), None, forest).save(spark, f"{tmp_path}/model")
+    loaded = FraudModel.load(spark, f"{tmp_path}/model").forest
+    assert_same_rows(*[each.score(examples).select("ad_id", "probability") for each in (loaded, forest)])
+
+
 def test_the_top_of_a_deep_forest_is_the_shallow_forest(examples, forest, sparse):
     training = TrainingSet.build(examples, SMALL)
     assert max(tree.depth[-1] for tree in training.fit(max_depth=5).trees.trees) > SMALL.max_depth
