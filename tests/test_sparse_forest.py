@@ -103,6 +103,13 @@ def test_a_saved_forest_gives_the_same_scores(spark, examples, forest, tmp_path)
     assert_same_rows(*[each.score(examples).select("ad_id", "probability") for each in (loaded, forest)])
 
 
+def test_deliveries_of_blank_ads_or_of_none_are_scored(spark, forest):
+    blank = spark.range(2).selectExpr("map('unknown', 1) AS bag", *[f"string(NULL) AS {name}" for name in SCALARS])
+    first, second = forest.score(blank).collect()
+    assert 0 <= first.probability == second.probability <= 1
+    assert forest.score(blank.where("rand() > 1")).collect() == []
+
+
 def test_the_top_of_a_deep_forest_is_the_shallow_forest(examples, forest, sparse):
     training = TrainingSet.build(examples, SMALL)
     assert max(tree.depth[-1] for tree in training.fit(max_depth=5).trees.trees) > SMALL.max_depth
