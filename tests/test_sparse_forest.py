@@ -110,6 +110,13 @@ def test_deliveries_of_blank_ads_or_of_none_are_scored(spark, forest):
     assert forest.score(blank.where("rand() > 1")).collect() == []
 
 
+def test_a_large_wide_set_is_fitted_whole_and_unexpanded(spark):
+    training = TrainingSet.build(made_up_examples(spark, 40_000, 7_001), SMALL)
+    samples = np.array([tree.counts[0] for tree in training.fit().trees.trees])
+    assert training.fitted_rows == training.rows == 72_000
+    assert samples.mean(axis=0) == pytest.approx([36_000, 36_000], rel=0.01)
+
+
 def test_the_top_of_a_deep_forest_is_the_shallow_forest(examples, forest, sparse):
     training = TrainingSet.build(examples, SMALL)
     assert max(tree.depth[-1] for tree in training.fit(max_depth=5).trees.trees) > SMALL.max_depth
