@@ -117,6 +117,12 @@ def test_a_large_wide_set_is_fitted_whole_and_unexpanded(spark):
     assert samples.mean(axis=0) == pytest.approx([36_000, 36_000], rel=0.01)
 
 
+def test_importances_are_those_of_mllib(twin_trees):
+    _, grown, expected = twin_trees
+    shares = {column: share for column, share in enumerate(expected.featureImportances.toArray()) if share}
+    assert grown.importances() == pytest.approx(shares)
+
+
 def test_the_top_of_a_deep_forest_is_the_shallow_forest(examples, forest, sparse):
     training = TrainingSet.build(examples, SMALL)
     assert max(tree.depth[-1] for tree in training.fit(max_depth=5).trees.trees) > SMALL.max_depth
