@@ -12,6 +12,7 @@ from adscreen.model.forest import ForestSettings, TrainingSet, fit_forest
 from adscreen.model.fraud_model import FraudModel
 from adscreen.model.space import SCALARS
 from adscreen.model.sparse_forest import ColumnDraw, SparseTrainer, bootstrap_draws
+from adscreen.operators import metrics
 from tests.support import assert_same_rows
 
 SMALL = ForestSettings(trees=20, max_depth=3)
@@ -123,6 +124,11 @@ def test_importances_are_those_of_mllib(twin_trees):
     assert grown.importances() == pytest.approx(shares)
 
 
+def test_the_middle_threshold_parts_classes_that_a_phrase_tells_apart(examples, forest):
+    table = metrics.threshold_table(forest.score(examples), "probability")
+    assert table.where("threshold_percent = 50").select("tp", "tn", "fp", "fn").collect() == [(40, 360, 0, 0)]
+
+
 def test_the_top_of_a_deep_forest_is_the_shallow_forest(examples, forest, sparse):
     training = TrainingSet.build(examples, SMALL)
     assert max(tree.depth[-1] for tree in training.fit(max_depth=5).trees.trees) > SMALL.max_depth
