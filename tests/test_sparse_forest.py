@@ -129,6 +129,12 @@ def test_the_middle_threshold_parts_classes_that_a_phrase_tells_apart(examples,
     assert table.where("threshold_percent = 50").select("tp", "tn", "fp", "fn").collect() == [(40, 360, 0, 0)]
 
 
+def test_partitions_and_blocks_do_not_change_a_forest(examples, forest, sparse, monkeypatch):
+    monkeypatch.setattr(sparse_forest, "CELLS_PER_BLOCK", 300)
+    monkeypatch.setattr(sparse_forest, "ROWS_PER_TASK", 150)
+    np.testing.assert_equal(fit_forest(examples.repartition(3), SMALL).trees.trees, forest.trees.trees)
+
+
 def test_the_top_of_a_deep_forest_is_the_shallow_forest(examples, forest, sparse):
     training = TrainingSet.build(examples, SMALL)
     assert max(tree.depth[-1] for tree in training.fit(max_depth=5).trees.trees) > SMALL.max_depth
