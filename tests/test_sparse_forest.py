@@ -12,8 +12,8 @@ from adscreen.model.forest import ForestSettings, TrainingSet, fit_forest
 from adscreen.model.fraud_model import FraudModel
 from adscreen.model.space import SCALARS
 from adscreen.model.sparse_forest import ColumnDraw, SparseTrainer, bootstrap_draws
-from adscreen.operators import metrics
-from tests.support import assert_same_rows
+from adscreen.operators import metrics, sampling
+from tests.support import assert_same_rows, roc_area
 
 SMALL = ForestSettings(trees=20, max_depth=3)
 
@@ -135,6 +135,12 @@ def test_partitions_and_blocks_do_not_change_a_forest(examples, forest, sparse,
     np.testing.assert_equal(fit_forest(examples.repartition(3), SMALL).trees.trees, forest.trees.trees)
 
 
+def test_frauds_of_unseen_companies_rank_high(examples, sparse):
+    ads = examples.withColumn("company_id", F.nullif(F.col("ad_id") % 37, F.lit(0)))
+    test = tuning.holdout_scores(ads, SMALL, sampling.company_group()).where("split = 'test'").collect()
+    assert roc_area([row.probability for row in test], [row.fraudulent == "t" for row in test]) > 0.95
+
+
 def test_the_top_of_a_deep_forest_is_the_shallow_forest(examples, forest, sparse):
     training = TrainingSet.build(examples, SMALL)
     assert max(tree.depth[-1] for tree in training.fit(max_depth=5).trees.trees) > SMALL.max_depth
