@@ -141,6 +141,11 @@ def test_frauds_of_unseen_companies_rank_high(examples, sparse):
     assert roc_area([row.probability for row in test], [row.fraudulent == "t" for row in test]) > 0.95
 
 
+def test_scalars_and_phrases_can_each_be_fitted_alone(examples, sparse):
+    variants = tuning.compare_variants(examples, ForestSettings(trees=20, max_depth=1)).collect()
+    assert len(variants) == 6 and all(row.area_roc > 0.9 for row in variants)
+
+
 def test_the_top_of_a_deep_forest_is_the_shallow_forest(examples, forest, sparse):
     training = TrainingSet.build(examples, SMALL)
     assert max(tree.depth[-1] for tree in training.fit(max_depth=5).trees.trees) > SMALL.max_depth
