@@ -146,6 +146,12 @@ def test_scalars_and_phrases_can_each_be_fitted_alone(examples, sparse):
     assert len(variants) == 6 and all(row.area_roc > 0.9 for row in variants)
 
 
+def test_folds_that_are_fitted_side_by_side_score_every_ad_once(examples, sparse):
+    scores = tuning.out_of_fold_scores(examples, SMALL, folds=2).collect()
+    assert sorted(row.ad_id for row in scores) == list(range(400))
+    assert roc_area([row.probability for row in scores], [row.fraudulent == "t" for row in scores]) > 0.95
+
+
 def test_the_top_of_a_deep_forest_is_the_shallow_forest(examples, forest, sparse):
     training = TrainingSet.build(examples, SMALL)
     assert max(tree.depth[-1] for tree in training.fit(max_depth=5).trees.trees) > SMALL.max_depth
