@@ -24,3 +24,10 @@ def test_long_texts_are_taken_a_few_at_a_time(spark, dictionaries):
     rows = phrases.map_words(texts, F.col("text"), dictionaries, outputs).drop("text").collect()
     assert [row.changed for row in rows] == list(range(20_000, 20_040))
     assert max(row.beside for row in rows) <= 6
+
+
+def test_results_stay_with_their_rows_across_steps(spark, dictionaries, monkeypatch):
+    monkeypatch.setattr(phrases, "BYTES_PER_STEP", 25)
+    texts = spark.range(0, 30, 1, 1).selectExpr("id % 5 AS n", "nullif(repeat('the plans ', int(id % 5)), '') AS text")
+    rows = phrases.annotate(texts, F.col("text"), dictionaries, "kept", "removed").collect()
+    assert [(row.n, row.kept, row.removed) for row in rows] == [(n, ["plan"] * n, n) for n in range(5)] * 6
