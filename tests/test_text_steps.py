@@ -31,3 +31,10 @@ def test_results_stay_with_their_rows_across_steps(spark, dictionaries, monkeypa
     texts = spark.range(0, 30, 1, 1).selectExpr("id % 5 AS n", "nullif(repeat('the plans ', int(id % 5)), '') AS text")
     rows = phrases.annotate(texts, F.col("text"), dictionaries, "kept", "removed").collect()
     assert [(row.n, row.kept, row.removed) for row in rows] == [(n, ["plan"] * n, n) for n in range(5)] * 6
+
+
+def test_a_phrase_longer_than_a_step_stays_whole(spark, dictionaries, monkeypatch):
+    monkeypatch.setattr(phrases, "BYTES_PER_STEP", 25)
+    texts = spark.range(20, 23, 1, 1).selectExpr("repeat('plans ', int(id)) AS text")
+    rows = phrases.annotate(texts, F.col("text"), dictionaries, "chunks").collect()
+    assert [tuple(row.chunks[0]) for row in rows] == [(2, 0, " ".join(["plan"] * n)) for n in range(20, 23)]
