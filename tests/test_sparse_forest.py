@@ -1,5 +1,7 @@
 """The forest for sets that are too large to expand. Small made-up sets are sent down that path."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -7,7 +9,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from adscreen.model import sparse_forest, tuning
-from adscreen.model.explanation import explain_fakes
+from adscreen.model.explanation import _without_each_slot, explain_fakes
 from adscreen.model.forest import ForestSettings, TrainingSet, fit_forest
 from adscreen.model.fraud_model import FraudModel
 from adscreen.model.space import SCALARS
@@ -156,3 +158,14 @@ def test_the_top_of_a_deep_forest_is_the_shallow_forest(examples, forest, sparse
     training = TrainingSet.build(examples, SMALL)
     assert max(tree.depth[-1] for tree in training.fit(max_depth=5).trees.trees) > SMALL.max_depth
     np.testing.assert_equal(training.fit().trees.trees, forest.trees.trees)
+
+
+def test_a_fake_is_repeated_without_the_columns_that_no_tree_uses(examples, forest):
+    few = replace(forest, trees=sparse_forest.SparseForest(forest.trees.trees[:2]))
+    used, vectors = set(few.used_columns), forest.space.with_vector(examples).selectExpr("vector", "vector AS whole")
+    trials = _without_each_slot(few, vectors).collect()
+    assert len(trials) == sum(len(used.intersection(row.whole.indices)) for row in vectors.collect())
+    assert any(set(row.whole.indices) - used for row in trials)
+    for row in trials:
+        whole, trial = (dict(zip(vector.indices, vector.values)) for vector in (row.whole, row.vector))
+        assert trial == {column: value for column, value in whole.items() if column in used - {row.column}}
