@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from adscreen.model.space import SCALARS, FeatureSpace
+from adscreen.model.sparse_forest import SparseForest
+from adscreen.model.sparse_trees import LEAF, Tree, key_of
 
 ADS, CELLS_PER_AD = 1_000, 4_000
 
@@ -46,3 +48,14 @@ def test_vectors_of_long_ads_are_built_a_few_at_a_time(spark, worker_functions):
     assert vectors.to_pylist() == of_known_phrases.to_pylist()
     assert vectors[-1].as_py()["indices"] == list(range(len(SCALARS) + 2))
     assert peak < 2 * ADS * CELLS_PER_AD
+
+
+def test_long_ads_are_scored_a_few_at_a_time(spark, worker_functions):
+    thresholds = [*key_of(np.array([7]), [0.5]), LEAF, LEAF]
+    SparseForest([Tree(*map(np.array, ([0, 1, 1], thresholds, [1, 1, 2], [[4, 4], [4, 0], [0, 4]])))]).votes("vector")
+    fake = np.arange(ADS) % 3 == 0
+    cells = np.tile(np.arange(CELLS_PER_AD, dtype=np.int32), ADS), np.repeat(fake + 0.25, CELLS_PER_AD)
+    vectors = pa.StructArray.from_arrays([lists_of(each, CELLS_PER_AD) for each in cells], ["indices", "values"])
+    votes, peak = with_peak_bytes(worker_functions[-1], vectors)
+    assert votes.to_pylist() == np.column_stack([1.0 - fake, fake]).tolist()
+    assert peak < 2 * ADS * CELLS_PER_AD
