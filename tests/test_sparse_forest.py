@@ -8,6 +8,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from adscreen.functions.labels import encode_label
 from adscreen.model import sparse_forest, tuning
 from adscreen.model.explanation import _without_each_slot, explain_fakes
 from adscreen.model.forest import ForestSettings, TrainingSet, fit_forest
@@ -169,3 +170,24 @@ def test_a_fake_is_repeated_without_the_columns_that_no_tree_uses(examples, fore
     for row in trials:
         whole, trial = (dict(zip(vector.indices, vector.values)) for vector in (row.whole, row.vector))
         assert trial == {column: value for column, value in whole.items() if column in used - {row.column}}
+
+
+@pytest.fixture
+def stored_blocks(monkeypatch):
+    """The tables that trainers store, as they are before storing."""
+    tables, materialize = [], sparse_forest.materialize
+    monkeypatch.setattr(sparse_forest, "materialize", lambda rows: tables.append(rows) or materialize(rows))
+    return tables
+
+
+def test_one_worker_builds_and_packs_the_training_vectors(examples, sparse, stored_blocks, capsys):
+    training = TrainingSet.build(examples, SMALL)
+    grown, space = training.fit().trees, training.space
+    stored_blocks[0].explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "ArrowEvalPython" not in plan
+
+    rows = space.with_vector(examples).withColumns({"label": encode_label(), "copies": sampling.copies(training.ratio)})
+    draw = ColumnDraw(len(space.varying_slots), space.slots_per_node, SMALL.seed)
+    from_vectors = SparseTrainer(rows, 400, training.rows, SMALL.trees, draw).fit(SMALL.max_depth, SMALL.max_bins)
+    np.testing.assert_equal(grown.trees, from_vectors.trees)
