@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from adscreen.functions.labels import encode_label
@@ -191,3 +192,16 @@ def test_one_worker_builds_and_packs_the_training_vectors(examples, sparse, stor
     draw = ColumnDraw(len(space.varying_slots), space.slots_per_node, SMALL.seed)
     from_vectors = SparseTrainer(rows, 400, training.rows, SMALL.trees, draw).fit(SMALL.max_depth, SMALL.max_bins)
     np.testing.assert_equal(grown.trees, from_vectors.trees)
+
+
+def test_a_large_block_is_stored_as_small_rows(spark, sparse, stored_blocks):
+    fit_forest(made_up_examples(spark, 20_000, 7), replace(SMALL, max_depth=1))
+    sizes = [len(row[0]) for row in stored_blocks[0].collect()]
+    assert sum(sizes) > 2**19 and max(sizes) <= 2**16
+
+
+def test_blocks_that_share_a_task_are_put_together_whole(monkeypatch):
+    monkeypatch.setattr(sparse_forest, "BYTES_PER_PIECE", 7)
+    blocks = [(np.arange(length), "x" * length) for length in range(15)]
+    pieces = [Row(**row) for block in blocks for row in sparse_forest._pieces(block).to_pylist()]
+    np.testing.assert_equal(list(sparse_forest._unpacked(pieces)), blocks)
