@@ -205,3 +205,12 @@ def test_blocks_that_share_a_task_are_put_together_whole(monkeypatch):
     blocks = [(np.arange(length), "x" * length) for length in range(15)]
     pieces = [Row(**row) for block in blocks for row in sparse_forest._pieces(block).to_pylist()]
     np.testing.assert_equal(list(sparse_forest._unpacked(pieces)), blocks)
+
+
+def test_folds_that_are_scored_once_store_no_vectors(examples, sparse, monkeypatch):
+    stored, materialize = [], tuning.materialize
+    monkeypatch.setattr(tuning, "materialize", lambda rows: stored.extend(rows.columns) or materialize(rows))
+    scores = tuning.out_of_fold_scores(examples, SMALL, folds=2)
+    assert "probability" in stored and not {"vector", "bag"} & set(stored)
+    fold = tuning.prepare_folds(examples, SMALL, 2, 2)[1]
+    assert_same_rows(scores.where("fold = 1"), fold.scores(fold.stored_vectors()))
