@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from adscreen.functions.labels import encode_label
 from adscreen.model import sparse_forest, tuning
 from adscreen.model.explanation import _without_each_slot, explain_fakes
-from adscreen.model.forest import ForestSettings, TrainingSet, fit_forest
+from adscreen.model.forest import Forest, ForestSettings, TrainingSet, fit_forest
 from adscreen.model.fraud_model import FraudModel
 from adscreen.model.space import SCALARS
 from adscreen.model.sparse_forest import ColumnDraw, SparseTrainer, bootstrap_draws
@@ -214,3 +214,18 @@ def test_folds_that_are_scored_once_store_no_vectors(examples, sparse, monkeypat
     assert "probability" in stored and not {"vector", "bag"} & set(stored)
     fold = tuning.prepare_folds(examples, SMALL, 2, 2)[1]
     assert_same_rows(scores.where("fold = 1"), fold.scores(fold.stored_vectors()))
+
+
+def test_scoring_looks_up_only_the_phrases_that_trees_use(examples, forest, monkeypatch):
+    few = replace(forest, trees=sparse_forest.SparseForest(forest.trees.trees[:2]))
+    whole, scored, score_vectors = few.space.with_vector(examples), [], Forest.score_vectors
+    expected = few.score_vectors(whole)
+    monkeypatch.setattr(Forest, "score_vectors", lambda self, rows: scored.append(rows) or score_vectors(self, rows))
+    assert_same_rows(*[each.select("ad_id", "probability") for each in (few.score(examples), expected)])
+
+    def filled_phrases(vectors) -> set[int]:
+        filled = {column for row in vectors.collect() for column in row.vector.indices}
+        return {column for column in filled if few.space.varying_slots[column] >= len(SCALARS)}
+
+    assert filled_phrases(scored[0]) == filled_phrases(whole) & set(few.used_columns)
+    assert set() < filled_phrases(scored[0]) < filled_phrases(whole)
