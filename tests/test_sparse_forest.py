@@ -16,7 +16,7 @@ from adscreen.model.forest import Forest, ForestSettings, TrainingSet, fit_fores
 from adscreen.model.fraud_model import FraudModel
 from adscreen.model.space import SCALARS
 from adscreen.model.sparse_forest import ColumnDraw, SparseTrainer, bootstrap_draws
-from adscreen.operators import metrics, sampling
+from adscreen.operators import metrics, sampling, vocabulary
 from tests.support import assert_same_rows, roc_area
 
 SMALL = ForestSettings(trees=20, max_depth=3)
@@ -229,3 +229,11 @@ def test_scoring_looks_up_only_the_phrases_that_trees_use(examples, forest, monk
 
     assert filled_phrases(scored[0]) == filled_phrases(whole) & set(few.used_columns)
     assert set() < filled_phrases(scored[0]) < filled_phrases(whole)
+
+
+def test_the_counts_of_all_phrases_are_not_held_in_memory(examples, monkeypatch):
+    levels, cutoff = [], vocabulary._cutoff
+    monkeypatch.setattr(vocabulary, "_cutoff", lambda *args: levels.append(args[0].storageLevel) or cutoff(*args))
+    learned = vocabulary.Vocabulary.learn(examples, 400, max_size=1)
+    assert learned.table.select("phrase", "occurrences").collect() == [("salary", 360)]
+    assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)]
