@@ -237,3 +237,11 @@ def test_the_counts_of_all_phrases_are_not_held_in_memory(examples, monkeypatch)
     learned = vocabulary.Vocabulary.learn(examples, 400, max_size=1)
     assert learned.table.select("phrase", "occurrences").collect() == [("salary", 360)]
     assert [(level.useDisk, level.useMemory) for level in levels] == [(True, False)]
+
+
+def test_the_threshold_table_is_the_same_without_the_unused_phrases(examples, forest):
+    few = replace(forest, trees=sparse_forest.SparseForest(forest.trees.trees[:2]), settings=replace(SMALL, trees=2))
+    vectors = [few.space.with_vector(examples, only) for only in (few.used_columns, None)]
+    narrow, whole = (sum(len(row.vector.indices) for row in each.collect()) for each in vectors)
+    assert narrow < whole
+    assert_same_rows(*[metrics.threshold_table(few.score_vectors(each), "probability") for each in vectors])
