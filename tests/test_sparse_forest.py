@@ -245,3 +245,11 @@ def test_the_threshold_table_is_the_same_without_the_unused_phrases(examples, fo
     narrow, whole = (sum(len(row.vector.indices) for row in each.collect()) for each in vectors)
     assert narrow < whole
     assert_same_rows(*[metrics.threshold_table(few.score_vectors(each), "probability") for each in vectors])
+
+
+def test_one_large_company_is_fitted_from_small_rows_and_scored_whole(spark, sparse, stored_blocks):
+    ads = made_up_examples(spark, 20_000, 7).withColumn("company_id", F.when(F.col("ad_id") < 10_000, 1))
+    scored = tuning.holdout_scores(ads, replace(SMALL, max_depth=1), sampling.company_group())
+    assert scored.where("probability BETWEEN 0 AND 1").count() == 20_000
+    assert scored.where("company_id = 1").select("split").distinct().count() == 1
+    assert max(len(row[0]) for row in stored_blocks[0].collect()) <= 2**16
