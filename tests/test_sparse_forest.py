@@ -253,3 +253,11 @@ def test_one_large_company_is_fitted_from_small_rows_and_scored_whole(spark, spa
     assert scored.where("probability BETWEEN 0 AND 1").count() == 20_000
     assert scored.where("company_id = 1").select("split").distinct().count() == 1
     assert max(len(row[0]) for row in stored_blocks[0].collect()) <= 2**16
+
+
+def test_every_variant_packs_its_vectors_in_one_worker(examples, sparse, stored_blocks, capsys):
+    tuning.compare_variants(examples, ForestSettings(trees=2, max_depth=1))
+    for blocks in stored_blocks:
+        blocks.explain()
+    plans = capsys.readouterr().out
+    assert plans.count("MapInArrow") == 6 and "ArrowEvalPython" not in plans
