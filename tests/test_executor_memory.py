@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from adscreen.functions.keys import compact_key, compact_keys
 from adscreen.functions.spam import DEFAULT_PATTERNS
+from adscreen.model import tuning
 from adscreen.model.forest import ForestSettings, TrainingSet, with_model_inputs
 from adscreen.model.fraud_model import FraudModel
 from adscreen.model.space import SCALARS, FeatureSpace
+from adscreen.operators import metrics, sampling
 from adscreen.operators.features import ad_features, with_features
 from adscreen.operators.words import Dictionaries
 from adscreen.schema import AD_COLUMNS
@@ -98,3 +100,11 @@ def test_one_worker_scores_raw_ads_as_their_bags_are_scored(spark, empty_dir, mo
     from_texts, from_bags = (dict(each.select("ad_id", "vector").collect()) for each in vectors)
     assert from_texts == from_bags
     assert_same_rows(*[each.select("ad_id", "probability") for each in (model.score(ads), model.forest.score(bags))])
+
+
+def test_the_threshold_table_counts_every_test_ad_from_small_batches(long_examples, batch_bytes):
+    scored = tuning.holdout_scores(long_examples, STUMPS, F.col("ad_id"), test_only=True)
+    table = metrics.threshold_table(scored, "probability").collect()
+    _, test = sampling.train_test_split(long_examples)
+    assert [row.tp + row.tn + row.fp + row.fn for row in table] == [test.count()] * 19
+    assert max(batch_bytes.value) < MAX_BATCH_BYTES
