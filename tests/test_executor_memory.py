@@ -8,10 +8,11 @@ import pytest
 from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
+from adscreen.functions.batches import text_steps
 from adscreen.functions.keys import compact_key, compact_keys
 from adscreen.functions.spam import DEFAULT_PATTERNS
 from adscreen.model import tuning
-from adscreen.model.forest import ForestSettings, TrainingSet, with_model_inputs
+from adscreen.model.forest import ForestSettings, TrainingSet, labelled_examples, with_model_inputs
 from adscreen.model.fraud_model import FraudModel
 from adscreen.model.space import SCALARS, FeatureSpace
 from adscreen.operators import metrics, sampling
@@ -108,3 +109,18 @@ def test_the_threshold_table_counts_every_test_ad_from_small_batches(long_exampl
     _, test = sampling.train_test_split(long_examples)
     assert [row.tp + row.tn + row.fp + row.fn for row in table] == [test.count()] * 19
     assert max(batch_bytes.value) < MAX_BATCH_BYTES
+
+
+def test_a_split_by_company_goes_from_texts_to_scores_in_small_batches(spark, empty_dir, batch_bytes, monkeypatch):
+    def measured_steps(texts, *limits):
+        batch_bytes.add((texts.nbytes,))
+        return text_steps(texts, *limits)
+
+    monkeypatch.setattr("adscreen.operators.phrases.text_steps", measured_steps)
+    ads = raw_ads(spark, ADS, "repeat(if(id % 4 = 0, 'transfer urgently ', 'salary monthly '), 500)")
+    ads = ads.withColumn("company_profile", F.expr("string(ad_id % 37)"))
+    examples = labelled_examples(ad_features(ads, ()), Dictionaries.read(spark, empty_dir))
+    scored = tuning.holdout_scores(examples, STUMPS, sampling.company_group()).collect()
+    assert sorted(row.ad_id for row in scored) == list(range(ADS))
+    assert len({(row.company_id, row.split) for row in scored}) == 37
+    assert max(batch_bytes.value) < MAX_BATCH_BYTES < sum(batch_bytes.value)
