@@ -124,3 +124,11 @@ def test_a_split_by_company_goes_from_texts_to_scores_in_small_batches(spark, em
     assert sorted(row.ad_id for row in scored) == list(range(ADS))
     assert len({(row.company_id, row.split) for row in scored}) == 37
     assert max(batch_bytes.value) < MAX_BATCH_BYTES < sum(batch_bytes.value)
+
+
+def test_variants_that_run_side_by_side_all_get_small_batches(spark, long_examples, batch_bytes):
+    variants = tuning.compare_variants(long_examples, STUMPS).collect()
+    _, test = sampling.train_test_split(long_examples)
+    assert [row.tp + row.tn + row.fp + row.fn for row in variants] == [test.count()] * 6
+    assert max(batch_bytes.value) < MAX_BATCH_BYTES
+    assert not any(spark.conf.get(name, None) for name in SMALL_BATCHES)
